@@ -12,6 +12,7 @@ _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _CELL = rf'(?:{_OPEN_QUOTE}"?+)?+{_PLAIN}'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_QUOTED_CELL = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # What a cell must look like to be of a type. Whole numbers may end in `.0`, as they do when a
@@ -36,8 +37,10 @@ def raw_cells(record: Column) -> Column:
 
 
 def unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"([^"]*+(?:""[^"]*+)*+)"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """A cell's text. What follows a closing quote is plain text."""
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
 def has_unclosed_quote(cell: Column) -> Column:

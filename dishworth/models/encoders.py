@@ -23,7 +23,7 @@ COLOUR_PROFILE_WIDTH = COLOUR_LEVELS**3 + 3 * POOLING_GRID**2
 _VECTORS = pa.list_(pa.float64())
 
 
-def encode_texts(text: Column | str, encoder: TextEncoder, batch_size: int) -> Column:
+def encode_texts(text: Column | str, encoder: TextEncoder, batch_size: int = 1024) -> Column:
     """Each text's vector; a null text is encoded as the empty one."""
 
     def encode(texts: list[str | None]) -> pa.Array:
@@ -32,7 +32,7 @@ def encode_texts(text: Column | str, encoder: TextEncoder, batch_size: int) -> C
     return _in_batches(text, encode, batch_size)
 
 
-def encode_pictures(content: Column | str, encoder: PictureEncoder, batch_size: int) -> Column:
+def encode_pictures(content: Column | str, encoder: PictureEncoder, batch_size: int = 32) -> Column:
     """The vector of each picture's normalised tensor; null if the picture can't be decoded."""
 
     def encode(files: list[bytes | None]) -> pa.Array:

@@ -14,7 +14,6 @@ from dishworth.models.checkpoints import best_checkpoint
 from dishworth.models.grid import Grid
 from dishworth.operators.splitting import DEV, TRAIN, in_split
 from dishworth.session import side_by_side
-from dishworth.storage import filesystem
 from dishworth.storage.tables import current_folders, latest_commit, publish
 from dishworth.storage.workspace import materialize
 

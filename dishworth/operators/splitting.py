@@ -11,6 +11,7 @@ from dishworth.session import side_by_side
 
 TRAIN, DEV, TEST = SPLITS = ("train", "dev", "test")
 
+SEED = 42
 RATIO_TOLERANCE = 1e-7
 BITS_PER_PASS = 12
 LOTS_TO_FETCH = 20_000
@@ -55,7 +56,9 @@ def in_split(split: str) -> Column:
     return F.col("split") == split
 
 
-def exact_split(rows: DataFrame, ratios: SplitRatios = SplitRatios(), seed: int = 42) -> DataFrame:
+def exact_split(
+    rows: DataFrame, ratios: SplitRatios = SplitRatios(), seed: int = SEED
+) -> DataFrame:
     """Add `split`, with exactly `ratios.sizes(n)` rows in each. Equal rows are split separately.
 
     Every row draws a lot, and the lowest lots go to train, the next to dev. Nothing is sorted:

@@ -1,84 +1,17 @@
 """The main entry point: from menu files to dataset, corpus and thumbnails, stage by stage."""
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishworth.operators import preparation
-from dishworth.operators.splitting import SplitRatios
-from dishworth.plans import datasets, interim
-from dishworth.plans.pictures import store_thumbnails
+from dishworth.operators.splitting import SEED, SplitRatios
+from dishworth.plans.steps import run_stages, store_corpus, store_thumbnails, table_stages
 from dishworth.session import side_by_side
-from dishworth.sources.csv_files import MENU_FILES
 from dishworth.sources.inputs import read_input
 from dishworth.storage import filesystem
-from dishworth.storage.tables import StoredTable
 from dishworth.storage.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
-BUILT, REUSED = "built", "reused"
-
-# The stages, in groups whose members don't depend on each other.
-STAGE_ORDER = (("coordinates", "images", "items"), ("full",), ("dataset",))
-
-
-@dataclass(frozen=True)
-class Stage:
-    table: StoredTable
-    build: Callable[[], object]
-
-    def ensure(self, rebuild: bool = False) -> str:
-        """Build the table unless it is finished and has rows, and say which it was."""
-        if not rebuild and self.table.has_rows():
-            return REUSED
-        log.info("building %s", self.table.path)
-        self.build()
-        return BUILT
-
-
-def table_stages(
-    spark: SparkSession,
-    data_dir: str,
-    output: str,
-    ratios: SplitRatios = SplitRatios(),
-    seed: int = datasets.SEED,
-) -> dict[str, Stage]:
-    """The stages by name. Each reads only inputs and the stored tables of earlier stages."""
-    read = partial(read_input, spark, data_dir)
-    coordinates = StoredTable(spark, f"{output}/coordinates")
-    images, items, full = (interim.zoned_table(spark, output, n) for n in ("images", "items", "full"))
-
-    def build_full() -> None:
-        full.write(preparation.full_table(items.read(), coordinates.read(), images.read()))
-
-    def build_dataset() -> None:
-        datasets.store_dataset(preparation.dataset_rows(full.read()), output, ratios, seed)
-
-    return {
-        "coordinates": Stage(coordinates, lambda: coordinates.write(read("zone_coordinates"))),
-        "images": Stage(images, lambda: interim.load_pictures(read("bucket_objects"), images, output)),
-        "items": Stage(
-            items, lambda: interim.load_csv_files(read("csv_files"), MENU_FILES, items, output)
-        ),
-        "full": Stage(full, build_full),
-        "dataset": Stage(datasets.split_table(spark, output), build_dataset),
-    }
-
-
-def run_stages(
-    spark: SparkSession, stages: dict[str, Stage], rebuild: Sequence[str] = ()
-) -> dict[str, str]:
-    """Build what is missing, half-written or named in `rebuild`; tell what became of each stage."""
-    actions = {}
-    for group in STAGE_ORDER:
-        steps = [partial(stages[name].ensure, name in rebuild) for name in group]
-        actions.update(zip(group, side_by_side(spark, steps)))
-    return actions
-
 
 def make_dataset(
     spark: SparkSession,
@@ -86,7 +19,7 @@ def make_dataset(
     output_dir: str | None = None,
     overwrite: bool = False,
     ratios: SplitRatios = SplitRatios(),
-    seed: int = datasets.SEED,
+    seed: int = SEED,
     corpus: bool = True,
     thumbnails: bool = True,
 ) -> DataFrame:
@@ -103,7 +36,7 @@ def make_dataset(
     dataset = stages["dataset"].table.read()
     exports = []
     if corpus:
-        exports.append(partial(datasets.store_corpus, dataset, output, "train.txt", strict=False))
+        exports.append(partial(store_corpus, dataset, output, "train.txt", strict=False))
     if thumbnails:
         files = read_input(spark, data_dir, "image_files")
         exports.append(partial(store_thumbnails, dataset, files, output))

@@ -1,7 +1,6 @@
 """Making model datasets, and the ways in which training reads them."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +8,18 @@ from pyspark.sql import functions as F
 from dishworth.operators import preparation, recrawls
 from dishworth.operators.filters import Alternatives, select_where
 from dishworth.operators.joins import rows_per_key
-from dishworth.operators.keys import require_unique
 from dishworth.operators.ordering import stored_order, with_position
 from dishworth.operators.pictures import with_picture
 from dishworth.operators.preparation import ITEM_FIELDS, Preparation
 from dishworth.operators.shuffling import shuffled_batches
-from dishworth.operators.splitting import TRAIN, SplitRatios, exact_split, in_split
-from dishworth.plans.interim import joined_inputs
+from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, in_split
+from dishworth.plans.steps import joined_inputs, store_corpus, store_dataset
 from dishworth.sources import documents
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, read_input
 from dishworth.sources.listing import listed_pictures
-from dishworth.storage.exports import export_text, require_text_name, write_report
 from dishworth.storage.tables import StoredTable, quarantine
 from dishworth.storage.workspace import materialize, output_folder
 
-SEED = 42
-
 # Dear train dishes, plausibly priced southern dev and test dishes, and cheap eastern ones.
 REVIEW_FILTER = (
     (("split", "=", "train"), ("price_fractional", ">=", 1000)),
@@ -34,38 +29,6 @@ REVIEW_FILTER = (
 REVIEW_COLUMNS = ("item_id", "split", "price_fractional", "txt")
 
 
-def split_table(spark: SparkSession, output: str, name: str = "dataset") -> StoredTable:
-    return StoredTable(spark, f"{output}/{name}", ["split"])
-
-
-def store_dataset(
-    rows: DataFrame, output: str, ratios: SplitRatios, seed: int, unique_ids: bool = False
-) -> DataFrame:
-    """Split the rows, and write them as `dataset`, partitioned by split and ordered by item id."""
-    spark = rows.sparkSession
-    dataset = exact_split(rows, ratios, seed)
-    if unique_ids:
-        require_unique(dataset, ["item_id"])
-    table = split_table(spark, output).write(dataset, order_by=["item_id", stored_order()])
-    write_report(spark, output, "split", {"ratios": asdict(ratios), "seed": seed})
-    return table.read()
-
-
-def store_corpus(dataset: DataFrame, output: str, name: str, strict: bool) -> DataFrame:
-    """Export the train texts, one per line in id order, and report the rows without a text."""
-    require_text_name(name)
-    train = dataset.where(in_split(TRAIN)).select("item_id", F.col("txt").alias("line"))
-    untexted = train.where(F.col("line").isNull()).select("item_id")
-    count = untexted.count()
-    if strict and count:
-        raise ValueError(f"{count} train rows have no text, such as {untexted.first().item_id}")
-    write_report(dataset.sparkSession, output, "corpus", {"train_rows_without_text": count})
-    quarantine(dataset.sparkSession, output, "untexted_rows").write(untexted)
-    lines = train.where(F.col("line").isNotNull())
-    export_text(lines, f"{output}/{name}", ["line"], ["item_id", stored_order()])
-    return lines
-
-
 def prepare_dataset(
     spark: SparkSession,
     data_dir: str,

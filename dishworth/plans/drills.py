@@ -14,8 +14,7 @@ from dishworth.models import features
 from dishworth.models.network import Architecture, Network
 from dishworth.models.trainer import TrainingSettings, train_network
 from dishworth.operators.batches import small_result
-from dishworth.plans import build
-from dishworth.plans.fusion import usable_inputs
+from dishworth.plans.steps import run_stages, table_stages, usable_inputs
 from dishworth.plans.training import train_models
 from dishworth.session import side_by_side
 from dishworth.sources import csv_files
@@ -33,7 +32,7 @@ def resume_dataset_build(
 ) -> DataFrame:
     """Stop a dataset build while it writes the items, restart it, and tell what each stage did."""
     output = output_folder(spark, output_dir, "build-drill")
-    stages = build.table_stages(spark, data_dir, output)
+    stages = table_stages(spark, data_dir, output)
     items = stages["items"].table
 
     def write_one_task_and_stop(folder: str) -> None:
@@ -47,10 +46,10 @@ def resume_dataset_build(
         stages["items"], build=lambda: publish(spark, items.path, write_one_task_and_stop)
     )
     with suppress(DrillStop):
-        build.run_stages(spark, stages | {"items": doomed})
+        run_stages(spark, stages | {"items": doomed})
 
-    stages = build.table_stages(spark, data_dir, output)
-    actions = build.run_stages(spark, stages)
+    stages = table_stages(spark, data_dir, output)
+    actions = run_stages(spark, stages)
     counts = side_by_side(spark, [stages[name].table.read().count for name in actions])
     outcomes = list(zip(actions, actions.values(), counts))
     return small_result(spark, outcomes, "stage string, action string, row_count bigint")

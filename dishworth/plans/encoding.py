@@ -22,6 +22,7 @@ from dishworth.operators.evaluation import compute_once, spread
 from dishworth.operators.keys import compute_missing
 from dishworth.operators.pictures import pictures_of
 from dishworth.operators.splitting import TRAIN, in_split
+from dishworth.plans.steps import with_colour_profiles
 from dishworth.sources.inputs import read_input
 from dishworth.storage import filesystem
 from dishworth.storage.tables import StoredTable
@@ -47,7 +48,7 @@ def encode_texts_pretrained(
     dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
 
     def pretrain() -> list[Projection]:
-        counts = encoders.encode_texts("txt", WORD_COUNTS, 1024)
+        counts = encoders.encode_texts("txt", WORD_COUNTS)
         described = spread(dataset).withColumn("features", counts)
         moments = pretrained.train_moments(described, WORD_COUNTS.width)
         return [pretrained.principal_components(moments, features.TXT_WIDTH)]
@@ -155,15 +156,8 @@ def finetune_encoders(
     return run.submit(name, catalog.trained_network(examples, start, run, name, settings))
 
 
-def with_colour_profiles(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows with a readable picture, its colour profile as `features`. Each is decoded once."""
-    profile = encoders.encode_pictures("content", colour_profile, BATCH_SIZE).alias("features")
-    profiles = materialize(pictures_of(rows, spread(files)).select("img_path", profile))
-    return rows.join(profiles.where(F.col("features").isNotNull()), "img_path")
-
-
 def _described_pairs(rows: DataFrame, files: DataFrame) -> DataFrame:
-    counts = encoders.encode_texts("txt", WORD_COUNTS, 1024).alias("counts")
+    counts = encoders.encode_texts("txt", WORD_COUNTS).alias("counts")
     pictured = compute_once(with_colour_profiles(rows, files), counts)
     return pictured.withColumn("features", F.concat("counts", "features"))
 

@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from dishworth.models import features, serving
 from dishworth.models.network import PROJECTIONS
 from dishworth.operators.splitting import TRAIN, in_split
+from dishworth.plans.steps import usable_inputs
 from dishworth.sources.inputs import read_input
 from dishworth.storage.exports import export_csv
 from dishworth.storage.tables import StoredTable, quarantine
 from dishworth.storage.workspace import materialize, output_folder
 
 
-def usable_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced dataset rows that have a sound encoding, with that encoding."""
-    dataset = read_input(spark, data_dir, "dataset_rows")
-    return features.usable_rows(dataset, read_input(spark, data_dir, "item_encodings"))
-
-
 def _sound_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     encodings = read_input(spark, data_dir, "item_encodings")
     return encodings.where(features.has_sound_encoding())

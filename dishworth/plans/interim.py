@@ -7,39 +7,14 @@ from dishworth.operators import geocoding, pictures
 from dishworth.operators.evaluation import spread
 from dishworth.operators.joins import stack
 from dishworth.operators.keys import compute_missing
-from dishworth.operators.preparation import ITEM_FIELDS, full_table
+from dishworth.operators.preparation import ITEM_FIELDS
+from dishworth.plans.steps import joined_inputs, load_csv_files, load_pictures, zoned_table
 from dishworth.sources import csv_files, documents, layout
-from dishworth.sources.csv_files import MENU_FILES, STORE_FILES, CsvKind
+from dishworth.sources.csv_files import MENU_FILES, STORE_FILES
 from dishworth.sources.inputs import ITEM_KEY, ZONE_KEY, read_input
-from dishworth.sources.listing import keyed_pictures, listed_pictures, misnamed_pictures
+from dishworth.sources.listing import keyed_pictures
 from dishworth.storage.tables import StoredTable, quarantine
-from dishworth.storage.workspace import cached, materialize, output_folder
-
-
-def zoned_table(spark: SparkSession, output: str, name: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/{name}", ZONE_KEY)
-
-
-def load_csv_files(files: DataFrame, kind: CsvKind, table: StoredTable, output: str) -> StoredTable:
-    """Make `table` the good records of the files, and quarantine the others."""
-    with cached(csv_files.parse_records(files, kind).drop("modified_at")) as records:
-        quarantine(table.spark, output, f"{kind.name}_records").write(csv_files.bad_records(records))
-        return table.write(csv_files.good_records(records))
-
-
-def load_pictures(listing: DataFrame, table: StoredTable, output: str) -> StoredTable:
-    """Make `table` the listing's pictures, and quarantine the paths that name no menu line."""
-    quarantine(table.spark, output, "picture_paths").write(misnamed_pictures(listing))
-    return table.write(listed_pictures(listing))
-
-
-def joined_inputs(spark: SparkSession, data_dir: str, items: DataFrame | None = None) -> DataFrame:
-    """The full table of `items`, by default those of the loaded items table."""
-    return full_table(
-        read_input(spark, data_dir, "menu_items") if items is None else items,
-        read_input(spark, data_dir, "zone_coordinates"),
-        listed_pictures(read_input(spark, data_dir, "bucket_objects")),
-    )
+from dishworth.storage.workspace import materialize, output_folder
 
 
 def build_items_table(

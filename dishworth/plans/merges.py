@@ -3,27 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dishworth.operators import recrawls
-from dishworth.plans.datasets import split_table
-from dishworth.plans.interim import zoned_table
+from dishworth.plans.steps import merge_menus, split_table, zoned_table
 from dishworth.sources import csv_files
 from dishworth.sources.inputs import STORE_KEY, read_input
 from dishworth.sources.listing import keyed_pictures
-from dishworth.storage.tables import StoredTable, quarantine
+from dishworth.storage.tables import quarantine
 from dishworth.storage.workspace import materialize, output_folder
 
 
-def merge_menus(table: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Merge delivered menu lines into the table of current menus, and return the changed stores.
-
-    Only the zones with a changed store are read in full and rewritten.
-    """
-    stored = table.read()
-    changes = materialize(recrawls.menu_changes(stored, delivered))
-    if not changes.isEmpty():
-        table.replace_partitions(recrawls.changed_zones(stored, delivered, changes))
-    return changes
-
-
 def upsert_recrawled_menus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,19 +7,11 @@ from dishworth.imaging.pixels import TENSOR_SIDE
 from dishworth.models.encoders import PictureEncoder, encode_pictures, pooled_means
 from dishworth.operators import pictures
 from dishworth.operators.evaluation import compute_once, spread
+from dishworth.plans.steps import store_thumbnails
 from dishworth.sources.inputs import read_input
-from dishworth.storage.tables import StoredTable
 from dishworth.storage.workspace import output_folder
 
 
-def store_thumbnails(
-    dataset: DataFrame, files: DataFrame, output: str, box: int = pictures.THUMBNAIL_BOX
-) -> StoredTable:
-    """Write the table `thumbnails`: unlike a file per item, it stays cheap to list and to scan."""
-    table = StoredTable(dataset.sparkSession, f"{output}/thumbnails", compression="snappy")
-    return table.write(pictures.thumbnails(dataset, files, box), rebalance=False)
-
-
 def make_thumbnails(
     spark: SparkSession,
     data_dir: str,

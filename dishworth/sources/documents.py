@@ -118,7 +118,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
     rows = compute_once(rows, verdict.alias("verdict"))
     is_valid = F.col("verdict") == VALID
     item_fault = F.concat(first_fault, F.lit(" of item "), first_bad_row.cast("string"))
-    reason = F.concat_ws(": ", "verdict", F.coalesce("restaurant_fault", item_fault))
+    fault = F.when(~F.col("not_json"), F.coalesce("restaurant_fault", item_fault))
+    reason = F.concat_ws(": ", "verdict", fault)
     return rows.select(
         "path",
         *layout.store_columns("path", layout.DOCUMENT_ENDING),

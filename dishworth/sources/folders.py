@@ -1,37 +1,41 @@
-"""Reading a bucket as the crawler leaves it: a tree of single files."""
+"""Reading a bucket as the crawler leaves it: a tree of single files.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Paths are given from below `root`. Spark's file sources pass over empty files, and over names that
+start with `_` or `.`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.storage import filesystem
 
 
 def list_objects(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The `path` below `root`, `size_bytes` and `modified_at` of each file that holds any bytes.
-
-    No content is read.
-    """
+    """Each file's `path`, `size_bytes` and `modified_at`. No content is read."""
     return _scan(spark, root, name_pattern).select("path", "size_bytes", "modified_at")
 
 
-def read_binary_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The `path` below `root`, `modified_at` and `content` of each file that holds any bytes."""
-    return _scan(spark, root, name_pattern).select("path", "modified_at", "content")
-
-
-def read_text_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """As `read_binary_files`, with the content as UTF-8 text, invalid bytes replaced."""
-    files = read_binary_files(spark, root, name_pattern)
-    return files.withColumn("content", as_text("content"))
+def read_binary_files(
+    spark: SparkSession, root: str, name_pattern: str = "*", area: str | None = None
+) -> DataFrame:
+    """Each file's `path`, `modified_at` and `content`; with `area`, only under `data/AREA`."""
+    return _scan(spark, root, name_pattern, area).select("path", "modified_at", "content")
 
 
-def as_text(content: str) -> Column:
-    return F.make_valid_utf8(F.col(content).cast("string"))
+def read_text_files(
+    spark: SparkSession, root: str, name_pattern: str = "*", area: str | None = None
+) -> DataFrame:
+    """As `read_binary_files`, with the content as UTF-8 text and invalid bytes replaced."""
+    files = read_binary_files(spark, root, name_pattern, area)
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
-def _scan(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
+def _scan(spark: SparkSession, root: str, name_pattern: str, area: str | None = None) -> DataFrame:
     reader = spark.read.format("binaryFile")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(root)
+    if area:
+        # A filter on the metadata column keeps the other files from being opened at all.
+        files = files.where(F.col("_metadata.file_path").contains(f"/data/{area}/"))
     below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
     return files.select(
         below_root.alias("path"),

@@ -25,6 +25,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: Column) ->
     earlier ones, so retried tasks and reruns leave the same files. Text is stored as UTF-8.
     Path pieces `.` and `..` are percent-encoded, which keeps every file inside `folder`.
     """
+    filesystem.create_folder(rows.sparkSession, folder)
     root_uri = filesystem.uri(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

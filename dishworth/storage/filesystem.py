@@ -48,6 +48,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    fs, location = _locate(spark, path)
+    fs.mkdirs(location)
+
+
 def create_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that is removed when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -74,7 +74,7 @@ class StoredTable:
 
     def partition_values(self) -> list[str]:
         """The stored values of the first partition column, known from folder names alone."""
-        leaves = [leaf for top in self._commit()["folders"] for leaf in self._partition_folders(top)]
+        leaves = self._partition_folders(self._commit()["folders"])
         values = {unquote(leaf.split("/")[1].partition("=")[2]) for leaf in leaves}
         return sorted("" if value == EMPTY_PARTITION else value for value in values)
 
@@ -106,8 +106,10 @@ class StoredTable:
         """Replace the partitions that occur in `rows`, leaving the others' files as they are."""
 
         def newest(old: list[str], new: str) -> list[str]:
-            leaves = [leaf for folder in (*old, new) for leaf in self._partition_folders(folder)]
-            return list({leaf.partition("/")[2]: leaf for leaf in leaves}.values())
+            written = self._partition_folders([new])
+            replaced = {leaf.partition("/")[2] for leaf in written}
+            earlier = self._partition_folders(old)
+            return [leaf for leaf in earlier if leaf.partition("/")[2] not in replaced] + written
 
         return self._store(self._rebalanced(rows), newest)
 
@@ -133,16 +135,18 @@ class StoredTable:
         publish(self.spark, self.path, write)
         return self
 
-    def _partition_folders(self, folder: str) -> list[str]:
-        depth = folder.count("/")
-        if depth == len(self.partition_by):
-            return [folder]
-        return [
-            leaf
-            for name in filesystem.entries(self.spark, f"{self.path}/{folder}")
-            if name.startswith(f"{self.partition_by[depth]}=")
-            for leaf in self._partition_folders(f"{folder}/{name}")
-        ]
+    def _partition_folders(self, folders: list[str]) -> list[str]:
+        """The innermost partition folders in or among `folders`."""
+        leaves = []
+        for folder in folders:
+            depth = folder.count("/")
+            if depth == len(self.partition_by):
+                leaves.append(folder)
+                continue
+            names = filesystem.entries(self.spark, f"{self.path}/{folder}")
+            inner = [name for name in names if name.startswith(f"{self.partition_by[depth]}=")]
+            leaves += self._partition_folders([f"{folder}/{name}" for name in inner])
+        return leaves
 
     def _read_with_version(self) -> DataFrame:
         commit = self._commit()
