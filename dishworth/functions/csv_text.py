@@ -18,9 +18,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # What a cell must look like to be of a type. Whole numbers may end in `.0`, as they do when a
 # column with gaps was written as floating point.
 _CELL_FORMS = {
-    "boolean": r"\A((?i:true|false))\z",
-    "bigint": r"\A([+-]?[0-9]++)(?:\.0)?\z",
-    "double": r"\A([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?)\z",
+    "boolean": r"\A(?i:true|false)\z",
+    "bigint": r"\A[+-]?[0-9]++(?:\.0)?\z",
+    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?\z",
 }
 
 
@@ -51,5 +51,5 @@ def typed(value: Column, data_type: str) -> Column:
     """A cell's value as `data_type`; null if it doesn't have that type's form."""
     if data_type == "string":
         return value
-    form = _CELL_FORMS[data_type]
-    return F.when(value.rlike(form), F.regexp_extract(value, form, 1).try_cast(data_type))
+    digits = F.substring_index(value, ".", 1) if data_type == "bigint" else value
+    return F.when(value.rlike(_CELL_FORMS[data_type]), digits.try_cast(data_type))

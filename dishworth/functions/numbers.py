@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A KLL sketch of this size misplaces a quantile by about 0.04 percent of the rows at most.
+QUANTILE_SKETCH_SIZE = 8192
+
 
 def is_finite(value: Column | str) -> Column:
     """True unless the value is null, NaN or infinite; never null."""
@@ -27,7 +30,8 @@ def is_sound(vector: Column | str, width: int) -> Column:
 
 def constant_vector(values: Sequence[float]) -> Column:
     """An array of doubles, as one literal however long it is."""
-    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -86,11 +86,14 @@ def shrink(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
     """Each new pixel is the mean of those that it covers, so fine patterns don't alias."""
     if pixels.shape[:2] == (height, width):
         return pixels
-    rows = np.arange(height + 1) * pixels.shape[0] // height
-    columns = np.arange(width + 1) * pixels.shape[1] // width
-    sums = np.add.reduceat(np.add.reduceat(pixels, rows[:-1], 0, np.uint32), columns[:-1], 1)
-    areas = np.outer(np.diff(rows), np.diff(columns))[..., None]
-    return (sums / areas + 0.5).astype(np.uint8)
+    for axis, size in enumerate((height, width)):
+        borders = np.arange(size + 1) * pixels.shape[axis] // size
+        spans = np.diff(borders).reshape(-1, *[1] * (2 - axis))
+        pixels = sum(
+            pixels.take(borders[:-1] + step, axis, mode="clip") * np.float32((step < spans) / spans)
+            for step in range(spans.max())
+        )
+    return (pixels + 0.5).astype(np.uint8)
 
 
 def normalized_tensor(pixels: np.ndarray, side: int = TENSOR_SIDE) -> np.ndarray:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishworth.functions.numbers import constant_vector, is_finite, is_sound
+from dishworth.functions.numbers import QUANTILE_SKETCH_SIZE, constant_vector, is_finite, is_sound
+from dishworth.operators.skew import balanced_join
 
 TXT_WIDTH = 48
 IMG_WIDTH = 64
@@ -26,13 +27,13 @@ def picture_then_text() -> Column:
 
 def priced_rows(dataset: DataFrame) -> DataFrame:
     """The dataset rows with a finite price, which becomes their `label`."""
-    return dataset.where(is_finite("price_fractional")).withColumnRenamed("price_fractional", "label")
+    return dataset.withColumnRenamed("price_fractional", "label").where(is_finite("label"))
 
 
 def usable_rows(dataset: DataFrame, encodings: DataFrame) -> DataFrame:
     """The priced rows whose item has a sound encoding, with its `txt_vec` and `img_vec`."""
     sound = encodings.where(has_sound_encoding()).select("item_id", "txt_vec", "img_vec")
-    return priced_rows(dataset).join(sound, "item_id")
+    return balanced_join(priced_rows(dataset), sound, ["item_id"])
 
 
 def examples(usable: DataFrame, features: Column) -> DataFrame:
@@ -52,17 +53,19 @@ def left_out_rows(dataset: DataFrame, encodings: DataFrame) -> DataFrame:
     return reasons.dropna().groupBy("split", "reason").agg(F.count("*").alias("row_count"))
 
 
-def bin_edges(rows: DataFrame, bins: int, rank_error: float) -> DataFrame:
+def bin_edges(rows: DataFrame, bins: int) -> DataFrame:
     """Per feature, the values that cut it into `bins` of about equal counts."""
-    quantiles = constant_vector([edge / bins for edge in range(1, bins)])
     sketched = (
         rows.select(F.posexplode("features").alias("feature", "value"))
         .groupBy("feature")
-        .agg(
-            F.count("*").alias("train_rows"),
-            F.percentile_approx("value", quantiles, round(1 / rank_error)).alias("edges"),
-        )
+        .agg(F.kll_sketch_agg_float("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    shares = constant_vector([edge / bins for edge in range(1, bins)])
+    counted = sketched.withColumn("train_rows", F.kll_sketch_get_n_float("sketch"))
+    edges = counted.select(
+        "feature",
+        "train_rows",
+        F.posexplode(F.kll_sketch_get_quantile_float("sketch", shares)).alias("index", "edge"),
     )
-    edges = sketched.select("feature", "train_rows", F.posexplode("edges").alias("index", "edge"))
     edge_no = (F.col("index") + 1).alias("edge_no")
     return edges.select("feature", edge_no, "train_rows", F.col("edge").cast("double"))

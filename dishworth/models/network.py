@@ -85,10 +85,13 @@ class Network:
         return network
 
     def linear(self, layer: str, rows: np.ndarray) -> np.ndarray:
-        return rows @ self.weights[layer].T + self.biases[layer]
+        result = rows @ self.weights[layer].T
+        result += self.biases[layer]
+        return result
 
     def rectified(self, layer: str, rows: np.ndarray) -> np.ndarray:
-        return np.maximum(self.linear(layer, rows), 0)
+        result = self.linear(layer, rows)
+        return np.maximum(result, 0, out=result)
 
     def fuse(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The `joined` modalities, the gate's `shares` if it has one, and the `fused` result."""

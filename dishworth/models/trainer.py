@@ -14,7 +14,7 @@ import math
 import zipfile
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,20 @@ log = logging.getLogger(__name__)
 CHECKPOINT_METRIC = "avg_val_loss"
 CHECKPOINT_EXTENSION = ".ckpt"
 MIN_SHARD_ROWS, MAX_SHARD_ROWS = 512, 65_536
-SHARDS_PER_TASK = 4
-EVALUATION_ROWS = 1024
+MAX_TASK_ROWS = 4 * MAX_SHARD_ROWS
+EVALUATION_ROWS = 256
+
+# Named means, each with the number of rows behind it.
+Means = dict[str, tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train. `patience` and `plateau_patience` count epochs without a lower dev loss."""
+    """How to train.
+
+    An epoch makes progress if it lowers the dev loss by the share `min_progress`. After more than
+    `plateau_patience` epochs without, the learning rate falls; after `patience`, training stops.
+    """
 
     max_epochs: int = 40
     batch_size: int = 128
@@ -51,7 +58,8 @@ class TrainingSettings:
     learning_rate: float = 3e-3
     weight_decay: float = 0.1
     clip_norm: float = 5.0
-    patience: int = 10
+    min_progress: float = 0.01
+    patience: int = 6
     plateau_patience: int = 2
     plateau_factor: float = 0.2
     min_learning_rate: float = 1e-7
@@ -87,10 +95,11 @@ class TrainingState:
         """The number of the next epoch."""
         return len(self.history)
 
-    @property
-    def epochs_since_best(self) -> int:
-        losses = [monitored_loss(entry) for entry in self.history]
-        return len(losses) - 1 - int(np.argmin(losses)) if losses else 0
+    def epochs_without_progress(self, min_progress: float = 0.0) -> int:
+        mark, waited = math.inf, 0
+        for loss in map(monitored_loss, self.history):
+            mark, waited = (loss, 0) if loss < mark * (1 - min_progress) else (mark, waited + 1)
+        return waited
 
     def network(self) -> Network:
         """The network in double precision, predicting in the labels' own units."""
@@ -134,8 +143,8 @@ def train_network(
     spark = examples.sparkSession
     rows = examples.where(F.col("split").isin(TRAIN, DEV)).select("split", "label", "features")
     rows = with_identity(rows)
-    statistics = [F.count("*"), F.avg("label"), F.stddev_pop("label")]
-    count, mean, deviation = rows.where(in_split(TRAIN)).agg(*statistics).first()
+    label = F.when(in_split(TRAIN), F.col("label"))
+    count, mean, deviation = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
 
     state = _last_backup(spark, folder)
     if state is None:
@@ -148,15 +157,16 @@ def train_network(
         raise ValueError(f"the backups in {folder} are of another network: {state.architecture}")
     attempt = state.history[-1]["attempt"] + 1 if state.history else 1
 
-    with cached(_pack_shards(rows, count, start.architecture.input_width, settings.seed)) as shards:
-        ahead = None
+    packed, tasks = _pack_shards(rows, count, start.architecture.input_width, settings.seed)
+    with cached(packed) as shards:
+        run_pass, ahead = partial(_run_pass, shards, tasks, settings), None
         while not _is_finished(state, settings):
-            state = ahead or _run_pass(shards, state, settings, train=True)[1]
-            # The pass that measures this epoch already trains the next one. That work is kept
-            # unless the measurement changes the learning rate.
+            state = ahead or run_pass(state, train=True)[1]
             entry = {"epoch": state.epoch, "attempt": attempt, "learning_rate": state.learning_rate}
             state = replace(state, history=[*state.history, entry])
-            losses, ahead = _run_pass(shards, state, settings, state.epoch < settings.max_epochs)
+            # The pass that measures this epoch already trains the next one. That work is kept
+            # unless the measurement changes the learning rate.
+            losses, ahead = run_pass(state, train=state.epoch < settings.max_epochs)
             entry.update(losses)
             if (rate := _next_rate(state, settings)) != state.learning_rate:
                 state, ahead = replace(state, learning_rate=rate), None
@@ -173,11 +183,12 @@ def best_network(spark: SparkSession, folder: str) -> Network:
 
 
 def _is_finished(state: TrainingState, settings: TrainingSettings) -> bool:
-    return state.epoch >= settings.max_epochs or state.epochs_since_best >= settings.patience
+    waited = state.epochs_without_progress(settings.min_progress)
+    return state.epoch >= settings.max_epochs or waited >= settings.patience
 
 
 def _next_rate(state: TrainingState, settings: TrainingSettings) -> float:
-    waited = state.epochs_since_best
+    waited = state.epochs_without_progress(settings.min_progress)
     if not waited or waited % (settings.plateau_patience + 1):
         return state.learning_rate
     return max(state.learning_rate * settings.plateau_factor, settings.min_learning_rate)
@@ -189,7 +200,7 @@ def _record(
     entry = state.history[-1]
     log.info("%s: %s", folder, entry)
     epoch = f"epoch={entry['epoch']:04d}"
-    if state.epochs_since_best == 0:
+    if state.epochs_without_progress() == 0:
         score = f"{CHECKPOINT_METRIC}={monitored_loss(entry):.6f}"
         state.save(spark, f"{folder}/{epoch}-{score}{CHECKPOINT_EXTENSION}")
     if state.epoch % settings.backup_every == 0:
@@ -209,13 +220,13 @@ def _last_backup(spark: SparkSession, folder: str) -> TrainingState | None:
     return None
 
 
-def _pack_shards(rows: DataFrame, train_rows: int, width: int, seed: int) -> DataFrame:
-    """One row per shard and split, with its features and labels as packed numbers."""
+def _pack_shards(rows: DataFrame, count: int, width: int, seed: int) -> tuple[DataFrame, int]:
+    """One row per shard and split, its features and labels packed; and the number of tasks."""
     # Shards grow with the root of the data, so that more rows add both tasks and steps per epoch.
-    shard_rows = min(max(16 * math.isqrt(train_rows), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
-    shards = max(math.ceil(train_rows / shard_rows), math.ceil(rows.count() / 2 / MAX_SHARD_ROWS), 1)
+    shard_rows = min(max(16 * math.isqrt(count), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+    shards = max(math.ceil(count / shard_rows), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, math.ceil(shards * shard_rows / SHARDS_PER_TASK / MAX_SHARD_ROWS)))
+    tasks = min(shards, max(cores, math.ceil(count / MAX_TASK_ROWS)))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by("order")
@@ -225,40 +236,44 @@ def _pack_shards(rows: DataFrame, train_rows: int, width: int, seed: int) -> Dat
 
     lot = draw(seed)
     shard = F.pmod(lot["high"], F.lit(shards)).cast("int").alias("shard")
-    return (
+    packed = (
         rows.select(shard, "split", lot["low"].alias("order"), "features", "label")
         .repartitionById(tasks, "shard")
         .groupBy("shard", "split")
         .applyInArrow(pack, "shard int, split string, features binary, labels binary")
     )
+    return packed, tasks
 
 
 def _run_pass(
-    shards: DataFrame, state: TrainingState, settings: TrainingSettings, train: bool
+    shards: DataFrame, tasks: int, settings: TrainingSettings, state: TrainingState, train: bool
 ) -> tuple[dict, TrainingState]:
     """Measure `state` on train and dev and, if asked to, train it for one more epoch."""
 
-    def summarise(batch: pa.RecordBatch) -> dict:
-        return reduce(_add, (_visit(shard, state, settings, train) for shard in batch.to_pylist()))
-
-    sums = fold_batches(shards, summarise, _add) or {}
-    losses = {
-        f"{split}_mse": float(sums[split][0] / sums[split][1]) if split in sums else None
-        for split in (TRAIN, DEV)
-    }
-    if "vectors" in sums:
-        rows = sums[TRAIN][1]
-        vectors, steps = sums["vectors"] / rows, sums["steps"] / rows
-        state = replace(state, vectors=vectors.astype(np.float32), steps=tuple(steps.tolist()))
+    def summarise(batch: pa.RecordBatch) -> Means:
+        return reduce(_pool, (_visit(shard, state, settings, train) for shard in batch.to_pylist()))
+
+    pooled = fold_batches(shards, summarise, _pool, tasks) or {}
+    means = {name: mean for name, (_, mean) in pooled.items()}
+    losses = {f"{s}_mse": float(means[s]) if s in means else None for s in (TRAIN, DEV)}
+    if "vectors" in means:
+        steps = tuple(means["steps"].tolist())
+        state = replace(state, vectors=means["vectors"].astype(np.float32), steps=steps)
     return losses, state
 
 
-def _add(left: dict, right: dict) -> dict:
-    return {name: left.get(name, 0) + right.get(name, 0) for name in left.keys() | right.keys()}
+def _pool(left: Means, right: Means) -> Means:
+    """Merge means in double precision, so that the order of merging leaves no trace."""
+    pooled = left | right
+    for name in left.keys() & right.keys():
+        rows = left[name][0] + right[name][0]
+        parts = (np.float64(weight / rows) * mean for weight, mean in (left[name], right[name]))
+        pooled[name] = rows, sum(parts)
+    return pooled
 
 
-def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train: bool) -> dict:
-    """A shard's squared errors and rows and, weighted by those rows, its trained state."""
+def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train: bool) -> Means:
+    """A shard's mean squared error under its split's name, and its trained state."""
     labels = np.frombuffer(shard["labels"])
     features = np.frombuffer(shard["features"], np.float32).reshape(len(labels), -1)
     network, errors = state.network(), 0.0
@@ -266,13 +281,12 @@ def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train:
         part = slice(start, start + EVALUATION_ROWS)
         predicted = network.forward(features[part].astype(np.float64))["output"]
         errors += np.square(predicted - labels[part]).sum()
-    sums = {shard["split"]: np.array([errors, len(labels)])}
+    means = {shard["split"]: errors / len(labels)}
     if train and shard["split"] == TRAIN:
         random = np.random.default_rng([settings.seed, state.epoch, shard["shard"]])
         targets = ((labels - state.label_mean) / state.label_scale).astype(np.float32)
-        vectors, steps = _descend(features, targets, state, settings, random)
-        sums |= {"vectors": vectors.astype(np.float64) * len(labels), "steps": steps * len(labels)}
-    return sums
+        means["vectors"], means["steps"] = _descend(features, targets, state, settings, random)
+    return {name: (len(labels), mean) for name, mean in means.items()}
 
 
 def _descend(
@@ -294,7 +308,9 @@ def _descend(
         gradient = network.gradient(features[batch], targets[batch], settings.dropout, random)
         if 0 not in groups:
             gradient[:border] = 0
-        gradient = clipped(np.nan_to_num(gradient, posinf=0, neginf=0), settings.clip_norm)
+        if not np.isfinite(gradient @ gradient):
+            continue
+        gradient = clipped(gradient, settings.clip_norm)
         for group, (part, rate) in groups.items():
             steps[group] += 1
             parameters, *means = vectors[:, part]

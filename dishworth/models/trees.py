@@ -20,8 +20,6 @@ from dishworth.storage.workspace import materialize
 log = logging.getLogger(__name__)
 
 SCORE_NAME = "dev_rmse"
-# Rounds times learning rate after which the dev error has usually stopped falling.
-USUAL_PATH_LENGTH = 8.0
 
 
 @dataclass(frozen=True)
@@ -44,18 +42,20 @@ class TreeData:
     """The train and dev rows, stored once for any number of fits."""
 
     train: DataFrame
+    train_rows: int
     dev: DataFrame | None
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TreeData":
         # MLlib pairs rows with their residuals by position. Stored files keep that position when
         # an executor is lost, whereas a recomputed shuffle does not.
-        fitted = examples.where(in_split(TRAIN) | in_split(DEV)).select("split", "label", "features")
-        rows = materialize(fitted.hint("rebalance")).withColumn("vector", array_to_vector("features"))
-        train, dev = rows.where(in_split(TRAIN)), rows.where(in_split(DEV))
-        if train.isEmpty():
+        rows = examples.where(in_split(TRAIN) | in_split(DEV)).select("split", "label", "features")
+        rows = materialize(rows.hint("rebalance")).withColumn("vector", array_to_vector("features"))
+        counts = dict(rows.groupBy("split").count().collect())
+        if TRAIN not in counts:
             raise ValueError("there are no usable train rows to fit trees on")
-        return cls(train, None if dev.isEmpty() else dev)
+        dev = rows.where(in_split(DEV)) if DEV in counts else None
+        return cls(rows.where(in_split(TRAIN)), counts[TRAIN], dev)
 
 
 @dataclass(frozen=True)
@@ -94,20 +94,23 @@ def fit_trees(data: TreeData, settings: BoostingSettings = BoostingSettings()) -
     """Boost until the dev error has stalled, and keep the trees up to its best round.
 
     MLlib can only stop at the first round without progress, and can't continue a model. So a
-    generous number of rounds is fitted and judged afterwards; only if the dev error is still
-    falling at the end is the fit repeated with three times as many.
+    budget of rounds is fitted and judged afterwards. Only if the dev error is still falling at
+    its end is the fit repeated with all rounds.
     """
     stops_early = data.dev is not None and settings.patience is not None
-    budget = settings.max_rounds
+    budgets = {settings.max_rounds}
     if stops_early:
-        budget = min(math.ceil(USUAL_PATH_LENGTH / settings.eta) + settings.patience, budget)
-    while True:
+        # More rows and smaller steps both put off overfitting, so large data gets all rounds.
+        likely = math.ceil(0.7 * math.cbrt(data.train_rows) / settings.eta) + settings.patience
+        budgets.add(min(likely, settings.max_rounds))
+    for budget in sorted(budgets):
         model = _regressor(settings, budget).fit(data.train)
         errors = data.dev and list(model.evaluateEachIteration(data.dev, "squared"))
-        rounds, stalled = rounds_to_keep(errors, settings.patience) if stops_early else (budget, True)
-        if stalled or budget == settings.max_rounds:
-            break
-        budget = min(3 * budget, settings.max_rounds)
+        rounds = budget
+        if stops_early:
+            rounds, stalled = rounds_to_keep(errors, settings.patience)
+            if stalled:
+                break
 
     model = _first_trees(model, rounds)
     train_rmse = math.sqrt(model.evaluateEachIteration(data.train, "squared")[-1])

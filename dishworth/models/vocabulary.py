@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.operators.ordering import with_position
+from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -41,7 +42,7 @@ def with_word_ids(
         def gather(tokens: DataFrame) -> DataFrame:
             word_id = F.coalesce("word_id", F.lit(UNKNOWN_ID)).alias("word_id")
             in_order = F.sort_array(F.collect_list(F.struct("place", word_id)))["word_id"]
-            found = tokens.join(vocabulary, "word", "left")
+            found = balanced_join(tokens, vocabulary, ["word"], "left")
             return found.groupBy("_text").agg(in_order.alias("token_ids"))
 
         return per_text(rows, gather).withColumn("token_ids", F.coalesce("token_ids", F.array()))
@@ -61,10 +62,12 @@ def fits_in_broadcast(table: DataFrame, value_bytes: int, limit: int) -> bool:
     return (table.agg(size).first()[0] or 0) <= limit
 
 
-def look_up(tokens: pa.Array, numbers: dict[str, int], default: int) -> tuple[np.ndarray, np.ndarray]:
+def look_up(
+    tokens: pa.Array, numbers: dict[str, int], default: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For a batch of token lists: where each list starts, and the number of every token."""
     coded = tokens.flatten().dictionary_encode()
-    distinct = np.array([numbers.get(word, default) for word in coded.dictionary.to_pylist()], np.int64)
+    distinct = np.int64([numbers.get(word, default) for word in coded.dictionary.to_pylist()])
     offsets = tokens.offsets.to_numpy()
     return offsets - offsets[0], distinct[coded.indices.to_numpy()]
 
@@ -72,7 +75,6 @@ def look_up(tokens: pa.Array, numbers: dict[str, int], default: int) -> tuple[np
 def per_text(rows: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add what `gather` makes of each distinct text's rows of `_text`, `place` and `word`."""
     keyed = rows.withColumn("_text", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
-    texts = keyed.select("_text", "tokens").distinct()
+    texts = materialize(keyed.select("_text", "tokens").distinct())
     gathered = gather(texts.select("_text", F.posexplode("tokens").alias("place", "word")))
-    # Spark splits a hot join key only if both sides come fresh from a shuffle, not an aggregate.
-    return keyed.join(materialize(gathered), "_text", "left").drop("_text")
+    return balanced_join(keyed, gathered, ["_text"], "left").drop("_text")

@@ -15,6 +15,7 @@ from dishworth.functions.text import words
 from dishworth.models import vocabulary
 from dishworth.operators.batches import to_arrow, to_matrix
 from dishworth.operators.evaluation import compute_once, spread
+from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import TRAIN, in_split
 from dishworth.storage.tables import StoredTable
 from dishworth.storage.workspace import materialize
@@ -54,7 +55,8 @@ def stored_word_vectors(
     dataset: DataFrame, path: str, settings: WordVectorSettings = WordVectorSettings()
 ) -> DataFrame:
     """Learn word vectors, save them at `path`, and read them from there."""
-    return StoredTable(dataset.sparkSession, path).write(learn_word_vectors(dataset, settings)).read()
+    table = StoredTable(dataset.sparkSession, path, compression="snappy")
+    return table.write(learn_word_vectors(dataset, settings), rebalance=False).read()
 
 
 def _cooccurrence_vectors(
@@ -73,49 +75,51 @@ def _cooccurrence_vectors(
         .agg(F.sum(settings.window - F.col("gap")).alias("weight"))
     )
     swapped = F.struct(F.col("context").alias("word"), F.col("word").alias("context"))
-    both_ways = F.inline(F.array(F.struct("word", "context"), swapped))
-    pairs = materialize(
-        forward.join(counts, "word", "semi")
-        .join(counts.select(F.col("word").alias("context")), "context", "semi")
-        .select(both_ways, "weight")
-        .groupBy("word", "context")
-        .agg(F.sum("weight").cast("double").alias("weight"))
-    )
-    margins = materialize(pairs.groupBy("word").agg(F.sum("weight").alias("word_weight")))
+    both_ways = forward.select(F.inline(F.array(F.struct("word", "context"), swapped)), "weight")
+    weight = F.sum("weight").cast("double")
+    pairs = materialize(both_ways.groupBy("word", "context").agg(weight.alias("weight")))
+    margins = pairs.groupBy("word").agg(weight.alias("word_weight")).join(counts, "word", "semi")
+    margins = materialize(margins)
+
+    pairs = balanced_join(pairs, margins, ["word"])
+    pairs = balanced_join(pairs, margins.toDF("context", "context_weight"), ["context"])
     total = margins.select(F.sum("word_weight")).scalar()
     information = F.log(F.col("weight") * total / F.col("word_weight") / F.col("context_weight"))
     affinities = (
-        pairs.join(margins, "word")
-        .join(margins.toDF("context", "context_weight"), "context")
-        .select("word", "context", information.alias("affinity"))
+        pairs.select("word", "context", information.alias("affinity"))
         .where(F.col("affinity") > 0)
         .union(counts.select("word", "word", F.lit(OWN_CONTEXT_WEIGHT)))
     )
-    return _project(affinities, settings)
+    return _project(affinities, settings.width, settings.seed)
 
 
-def _project(affinities: DataFrame, settings: WordVectorSettings) -> DataFrame:
+def _project(affinities: DataFrame, width: int, seed: int) -> DataFrame:
     """Sum each word's affinities into hashed positions, one per context in each band."""
-    bands = math.gcd(settings.width, POSITIONS_PER_CONTEXT)
-    code = F.xxhash64(F.lit(settings.seed), "band", "context")
-    position = F.pmod(code, F.lit(settings.width // bands)) * bands + F.col("band")
-    cells = (
+
+    @F.arrow_udf("array<float>")
+    def dense(cells: pa.Array) -> pa.Array:
+        vectors, entries = np.zeros((len(cells), width), np.float32), cells.flatten()
+        vectors[cells.value_parent_indices(), entries.field("position")] = entries.field("value")
+        return to_arrow(vectors)
+
+    bands = math.gcd(width, POSITIONS_PER_CONTEXT)
+    code = F.xxhash64(F.lit(seed), "band", "context")
+    position = F.pmod(code, F.lit(width // bands)) * bands + F.col("band")
+    return (
         affinities.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("word", position.cast("int").alias("position"))
+        .groupBy("word", position.alias("position"))
         .agg(F.sum(F.signum(code) * F.col("affinity")).alias("value"))
         .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("cells"))
+        .agg(F.collect_list(F.struct("position", "value")).alias("cells"))
+        .select("word", dense("cells").alias("vector"))
     )
-    positions = F.sequence(F.lit(0), F.lit(settings.width - 1))
-    dense = F.transform(positions, lambda at: F.zeroifnull(F.try_element_at("cells", at)))
-    return cells.select("word", dense.cast("array<float>").alias("vector"))
 
 
 def _skipgram_vectors(
     texts: DataFrame, counts: DataFrame, settings: WordVectorSettings
 ) -> DataFrame:
     if not vocabulary.fits_in_broadcast(counts, 4 * settings.width, vocabulary.MAX_BROADCAST_BYTES):
-        raise ValueError("skip-gram training broadcasts all vectors; use cooccurrence for this many")
+        raise ValueError("too many words to broadcast for skipgram; use cooccurrence")
     occurrences = counts.agg(F.sum("occurrences")).first()[0]
     if not occurrences:
         return counts.select("word", F.array().cast("array<float>").alias("vector"))
@@ -182,4 +186,5 @@ def _sentences_by_join(tokens: DataFrame, vectors: DataFrame) -> DataFrame:
     )
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("unit"))), "float32")
     sentence = F.struct(F.count("*").cast("int").alias("known_words"), mean.alias("vector"))
-    return tokens.join(directions, "word").groupBy("_text").agg(sentence.alias("sentence"))
+    known = balanced_join(tokens, directions, ["word"])
+    return known.groupBy("_text").agg(sentence.alias("sentence"))

@@ -64,12 +64,13 @@ def fold_batches(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], Partial],
     merge: Callable[[Partial, Partial], Partial],
+    tasks: int | None = None,
 ) -> Partial | None:
     """Merge the summaries of all batches into one; None without rows.
 
     A summary must be of fixed size and made of plain Python and NumPy values. Each task merges
     its own; those of many tasks are merged in a tree, so that nothing receives more than a few
-    dozen of them.
+    dozen of them. A caller that knows the number of `tasks` saves asking Spark for it.
     """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +79,9 @@ def fold_batches(
             yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
     per_task = rows.mapInArrow(fold, "summary binary")
-    tasks = per_task.rdd.getNumPartitions()
+    tasks = tasks or per_task.rdd.getNumPartitions()
     if tasks <= MERGE_FAN_IN:
-        summaries = [pickle.loads(row.summary) for row in per_task.collect()]
+        summaries = [pickle.loads(packed) for packed in per_task.toArrow()["summary"].to_pylist()]
         return reduce(merge, summaries) if summaries else None
 
     def merge_present(left: Partial | None, right: Partial | None) -> Partial | None:

@@ -1,5 +1,7 @@
 """Control over where and how often costly per-row work runs."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def repeatable_serial(rows: DataFrame) -> Column:
+    """A number to scatter equal rows by, which a retried task gives to the same rows again.
+
+    Rows straight from files always come in the same order, so they can simply be counted. After a
+    shuffle only a partition's content is certain, so the number rests on that.
+    """
+    if follows_a_shuffle(rows):
+        return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.monotonically_increasing_id()
+
+
+def follows_a_shuffle(rows: DataFrame) -> bool:
+    """Whether the plan has a shuffle, or a part that could hide one."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"\b(Exchange|ReusedExchange|ExistingRDD)\b", plan))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan rests on the files' sizes."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.operators.ordering import with_position
+from dishworth.operators.skew import balanced_join
 
 
 @dataclass(frozen=True)
 class JoinSide:
-    """A table's part in a join: the columns that it brings and those that it is joined on."""
+    """A table's part in a join: its columns, those it is joined on, and whether those repeat."""
 
     rows: DataFrame
     columns: Sequence[str]
     join_on: Sequence[str]
+    repeats: bool = True
 
     def __post_init__(self) -> None:
         if undeclared := [name for name in self.join_on if name not in self.columns]:
@@ -26,11 +28,7 @@ class JoinSide:
 
 
 def left_join_all(sides: Sequence[JoinSide]) -> DataFrame:
-    """Left-join each further table to the first, on the join columns that the two share.
-
-    No side is forced to be broadcast: Spark does so where it has measured one to be small, and
-    otherwise shuffles and splits the partitions of hot keys.
-    """
+    """Left-join each further table to the first, on the join columns that the two share."""
     if len(sides) < 2:
         raise ValueError("a join takes at least two tables")
     first, *others = sides
@@ -39,7 +37,8 @@ def left_join_all(sides: Sequence[JoinSide]) -> DataFrame:
         shared = [name for name in first.join_on if name in side.join_on]
         if not shared:
             raise ValueError(f"{list(side.join_on)} shares no join column with the first table")
-        joined = joined.join(side.rows.select(*side.columns), shared, "left")
+        rows = side.rows.select(*side.columns)
+        joined = balanced_join(joined, rows, shared, "left", side.repeats)
     return joined
 
 

@@ -5,26 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dishworth.operators.evaluation import repeatable_serial
 from dishworth.storage.workspace import materialize
 
 
 def range_sorted(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    """Sort across partitions, so that files written from the result are in order."""
+    """Sort across partitions, so that files written from the result are in order.
+
+    A last, meaningless key lets a huge run of equal rows span many partitions.
+    """
+    order_by = [*order_by, repeatable_serial(rows)]
     keys = {f"_key{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
     names = [key if isinstance(key, str) else f"_key{i}" for i, key in enumerate(order_by)]
     ranged = rows.withColumns(keys).repartitionByRange(*names)
     return ranged.sortWithinPartitions(*names).drop(*keys)
 
 
-def stored_order() -> Column:
-    """A last sort key that lets a huge run of equal rows span many partitions.
-
-    Use it only on rows that come straight from files: their order, and so this key, is the same
-    when a task is retried.
-    """
-    return F.monotonically_increasing_id()
-
-
 def with_position(
     rows: DataFrame,
     order_by: Sequence[str | Column],

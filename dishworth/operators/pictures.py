@@ -1,4 +1,4 @@
-"""Columns computed from picture bytes. Pixels exist only inside a task, and broken files are null."""
+"""Columns computed from picture bytes. Pixels exist only inside a task."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from dishworth.imaging import pixels, png
 from dishworth.operators.evaluation import compute_once
+from dishworth.operators.skew import balanced_join
 
 THUMBNAIL_BOX = 450
 
@@ -23,7 +24,10 @@ def _per_picture(
 
     @F.arrow_udf(schema)
     def describe_pictures(contents: pa.Array) -> pa.Array:
-        return pa.array([describe(content.as_py()) for content in contents], arrow_type)
+        # A placeholder picture may stand for many dishes; it is decoded once per batch.
+        coded = contents.dictionary_encode(null_encoding="encode")
+        described = [describe(content.as_py()) for content in coded.dictionary]
+        return pa.array(described, arrow_type).take(coded.indices)
 
     return describe_pictures(content)
 
@@ -81,7 +85,7 @@ def thumbnails(dataset: DataFrame, files: DataFrame, box: int = THUMBNAIL_BOX) -
 def with_picture(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add `picture`, the bytes of the file at the row's `img_path`; null if it wasn't fetched."""
     pictures = files.select(F.col("path").alias("img_path"), F.col("content").alias("picture"))
-    return rows.join(pictures, "img_path", "left")
+    return balanced_join(rows, pictures, ["img_path"], "left")
 
 
 def pictures_of(dataset: DataFrame, files: DataFrame) -> DataFrame:

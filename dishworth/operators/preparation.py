@@ -27,7 +27,7 @@ def full_table(items: DataFrame, coordinates: DataFrame, pictures: DataFrame) ->
     """Every item with its zone's coordinates, once per picture of its key, or once without."""
     sides = [
         JoinSide(items, (*ITEM_KEY, *ITEM_FIELDS), ITEM_KEY),
-        JoinSide(coordinates, (*ZONE_KEY, "lat", "lon"), ZONE_KEY),
+        JoinSide(coordinates, (*ZONE_KEY, "lat", "lon"), ZONE_KEY, repeats=False),
         JoinSide(pictures, (*ITEM_KEY, "img_path"), ITEM_KEY),
     ]
     return left_join_all(sides).select(*FULL_COLUMNS)

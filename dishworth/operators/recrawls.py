@@ -8,6 +8,7 @@ from dishworth.functions.text import item_id, item_text
 from dishworth.operators import series
 from dishworth.operators.keys import greatest_per_key
 from dishworth.operators.preparation import FULL_COLUMNS, ITEM_FIELDS
+from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import TRAIN
 from dishworth.sources import layout
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY
@@ -24,7 +25,7 @@ def latest_crawl(items: DataFrame, coordinates: DataFrame, pictures: DataFrame)
     """The full table of each store's latest file, each item with one picture of that same crawl."""
     recency = ["crawled_at", "file_path"]
     files = greatest_per_key(items.select(*STORE_KEY, *recency).distinct(), STORE_KEY, recency)
-    current = items.join(files, [*STORE_KEY, *recency], "left_semi").select(*MENU_COLUMNS).distinct()
+    current = menus_in(items, files)
     pictures = pictures.select(*ITEM_KEY, *layout.crawl_columns("img_path"), "img_path")
     return (
         current.select("*", *layout.crawl_columns("file_path"))
@@ -43,7 +44,9 @@ def newest_files(items: DataFrame) -> DataFrame:
 
 def menus_in(items: DataFrame, files: DataFrame) -> DataFrame:
     """The menu lines of the given files, a line loaded twice counting once."""
-    return items.join(files, [*STORE_KEY, "file_path"], "left_semi").select(*MENU_COLUMNS).distinct()
+    key = [*STORE_KEY, "file_path"]
+    lines = balanced_join(items.select(*MENU_COLUMNS), files.select(*key), key, "semi")
+    return lines.select(*MENU_COLUMNS).distinct()
 
 
 def menu_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -62,10 +65,9 @@ def menu_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return changed.select(*STORE_KEY, "offered.file_path", action.alias("action"))
 
 
-def changed_zones(stored: DataFrame, delivered: DataFrame, changes: DataFrame) -> DataFrame:
-    """All menu lines, after the `changes`, of the zones that they touch."""
-    neighbours = stored.join(changes.select(*ZONE_KEY).distinct(), list(ZONE_KEY), "left_semi")
-    unchanged = neighbours.join(changes, list(STORE_KEY), "left_anti")
+def with_changes(stored: DataFrame, delivered: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored menu lines, with those of the changed stores taken from the delivery."""
+    unchanged = balanced_join(stored, changes.select(*STORE_KEY), STORE_KEY, "anti")
     return menus_in(delivered, changes).unionByName(unchanged)
 
 

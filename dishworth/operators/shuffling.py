@@ -14,8 +14,7 @@ def with_identity(rows: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
     """Add the IDENTITY columns: a 128-bit hash of the row, and its number among equal rows.
 
     Equal rows are counted rather than sorted, so they collapse before the shuffle, and a row with
-    very many copies is expanded again by many tasks. The result is read from stored files in a
-    repeatable order.
+    very many copies is expanded again by many tasks.
     """
     # The hash skips nulls, so where they are is hashed as well.
     content = [*rows.columns, *[F.isnull(name) for name in rows.columns]]
@@ -31,8 +30,7 @@ def with_identity(rows: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
         step = F.lit(copies_per_slice)
         further = crowded.withColumn("_start", F.explode(F.sequence(step, copies - 1, step)))
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        key = [*IDENTITY[:2], "_start"]
-        slices = slices.union(further.repartition(tasks, *key).sortWithinPartitions(*key))
+        slices = slices.union(further.repartition(tasks))
     numbers = F.sequence(start, F.least(start + copies_per_slice, copies) - 1)
     return slices.withColumn("_copy", F.explode(numbers)).drop("_copies", "_start")
 

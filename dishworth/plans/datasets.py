@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from dishworth.operators import preparation, recrawls
 from dishworth.operators.filters import Alternatives, select_where
 from dishworth.operators.joins import rows_per_key
-from dishworth.operators.ordering import stored_order, with_position
+from dishworth.operators.ordering import with_position
 from dishworth.operators.pictures import with_picture
 from dishworth.operators.preparation import ITEM_FIELDS, Preparation
 from dishworth.operators.shuffling import shuffled_batches
+from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, in_split
 from dishworth.plans.steps import joined_inputs, store_corpus, store_dataset
 from dishworth.sources import documents
@@ -137,9 +138,8 @@ def lookup_dataset_items(
         wanted = spark.createDataFrame([(item_id,) for item_id in item_ids], "item_id string")
         dataset = dataset.where(F.col("item_id").isin(list(item_ids)))
     counts = rows_per_key({"requests": wanted, "matches": dataset}, ["item_id"])
-    # Stored counts reach the join through a plain shuffle, which lets Spark split a hot id.
     counts = materialize(counts.where(F.col("requests") > 0).drop("requests"))
-    found = dataset.join(counts, "item_id")
+    found = balanced_join(dataset, counts, ["item_id"])
     return found.unionByName(counts.where(F.col("matches") == 0), allowMissingColumns=True)
 
 
@@ -147,7 +147,7 @@ def index_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each split's rows in id order: the positional index and label vector of training."""
     rows = read_input(spark, data_dir, "dataset_rows")
     rows = rows.select("split", "item_id", "img_path", F.col("price_fractional").alias("label"))
-    indexed = with_position(rows, ["item_id", "img_path", "label", stored_order()], ["split"])
+    indexed = with_position(rows, ["item_id", "img_path", "label"], ["split"])
     return indexed.select("split", "position", "item_id", "img_path", "label")
 
 
@@ -160,7 +160,9 @@ def shuffle_train_batches(
     return shuffled_batches(rows, epochs, batch_size, seed)
 
 
-def assemble_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store self-contained samples of id, picture bytes, text, coordinates and label, by split."""
     rows = with_picture(
         read_input(spark, data_dir, "dataset_rows"), read_input(spark, data_dir, "image_files")

@@ -21,6 +21,7 @@ from dishworth.models.trainer import TrainingSettings
 from dishworth.operators.evaluation import compute_once, spread
 from dishworth.operators.keys import compute_missing
 from dishworth.operators.pictures import pictures_of
+from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import TRAIN, in_split
 from dishworth.plans.steps import with_colour_profiles
 from dishworth.sources.inputs import read_input
@@ -58,7 +59,7 @@ def encode_texts_pretrained(
     else:
         encoder = ProjectedEncoder(WORD_COUNTS, *_frozen(spark, output, "text", pretrain))
     vectors = _text_vectors(dataset, encoder, output, batch_size)
-    return dataset.join(vectors, "txt").select("item_id", "split", "txt_vec")
+    return balanced_join(dataset, vectors, ["txt"]).select("item_id", "split", "txt_vec")
 
 
 def encode_images_pretrained(
@@ -83,7 +84,7 @@ def encode_images_pretrained(
     else:
         encoder = ProjectedEncoder(colour_profile, *_frozen(spark, output, "picture", pretrain))
     vectors = _picture_vectors(dataset, files, encoder, output, batch_size)
-    encoded = dataset.join(vectors, "img_path", "left")
+    encoded = balanced_join(dataset, vectors, ["img_path"], "left")
     return encoded.select("item_id", "split", "img_path", "img_vec")
 
 
@@ -97,7 +98,7 @@ def encode_pairs_pretrained(
     max_tokens: int = 77,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Encode each row's text and picture into one space, with the cosine `similarity` of the two."""
+    """Encode each row's text and picture into one space, with their cosine `similarity`."""
     output = output_folder(spark, output_dir, "encodings")
     dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
     files = read_input(spark, data_dir, "image_files")
@@ -111,12 +112,13 @@ def encode_pairs_pretrained(
         text_tower = pretrained.OnnxTextEncoder(spark, text_model_path, tokenizer_path, max_tokens)
         picture_tower = pretrained.OnnxPictureEncoder(spark, picture_model_path)
     else:
-        projections = _frozen(spark, output, "dual", pretrain)
-        text_tower, picture_tower = map(ProjectedEncoder, (WORD_COUNTS, colour_profile), projections)
+        of_texts, of_pictures = _frozen(spark, output, "dual", pretrain)
+        text_tower = ProjectedEncoder(WORD_COUNTS, of_texts)
+        picture_tower = ProjectedEncoder(colour_profile, of_pictures)
 
     texts = _text_vectors(dataset, text_tower, output, batch_size)
     pictures = _picture_vectors(dataset, files, picture_tower, output, batch_size)
-    encoded = dataset.join(texts, "txt").join(pictures, "img_path", "left")
+    encoded = balanced_join(balanced_join(dataset, pictures, ["img_path"], "left"), texts, ["txt"])
     return encoded.select(
         "item_id", "split", "txt_vec", "img_vec", cosine("txt_vec", "img_vec").alias("similarity")
     )
@@ -185,7 +187,9 @@ def _cached_vectors(
     return cache.append(compute_missing(wanted, known, [key], encode)).read()
 
 
-def _text_vectors(rows: DataFrame, encoder: FrozenEncoder, output: str, batch_size: int) -> DataFrame:
+def _text_vectors(
+    rows: DataFrame, encoder: FrozenEncoder, output: str, batch_size: int
+) -> DataFrame:
     vector = encoders.encode_texts("txt", encoder, batch_size).cast("array<float>")
 
     def encode(missing: DataFrame) -> DataFrame:

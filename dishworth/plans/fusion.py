@@ -28,25 +28,23 @@ def build_feature_matrices(
     encodings = read_input(spark, data_dir, "item_encodings")
     left_out = StoredTable(spark, f"{output}/reports/left_out_rows", ["split"])
 
-    stored = table.partition_values() if reuse and table.exists() else []
+    stored = [split for (split,) in table.partitions()] if reuse and table.exists() else []
     dataset = dataset.where(~F.col("split").isin(stored))
     usable = features.usable_rows(dataset, encodings)
     matrices = features.examples(usable, features.picture_then_text())
     if not stored:
         left_out.write(features.left_out_rows(dataset, encodings))
-        table.write(matrices)
+        table.write(matrices, rebalance=False)
     elif not dataset.isEmpty():
         left_out.replace_partitions(features.left_out_rows(dataset, encodings))
         table.replace_partitions(matrices)
     return table.read()
 
 
-def feature_bin_edges(
-    spark: SparkSession, data_dir: str, bins: int = 256, rank_error: float = 0.001
-) -> DataFrame:
+def feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) -> DataFrame:
     """Find approximate equal-count bin edges per feature of the train split, for tree training."""
     train = usable_inputs(spark, data_dir).where(in_split(TRAIN))
-    return features.bin_edges(train.select(features.picture_then_text()), bins, rank_error)
+    return features.bin_edges(train.select(features.picture_then_text()), bins)
 
 
 def layer_normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,9 @@ def gate_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sound_encodings(spark, data_dir).select("item_id", gated).select("item_id", "gated.*")
 
 
-def score_saved_head(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_saved_head(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict a price for every soundly encoded item with the saved network."""
     output = output_folder(spark, output_dir, "scoring")
     network = serving.network_from_table(read_input(spark, data_dir, "head_weights"))

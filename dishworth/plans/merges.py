@@ -25,7 +25,8 @@ def upsert_recrawled_menus(
         loaded = read_input(spark, data_dir, "menu_items")
         table.write(recrawls.menus_in(loaded, recrawls.newest_files(loaded)))
 
-    records = csv_files.parse_records(read_input(spark, data_dir, "csv_files"), csv_files.MENU_FILES)
+    files = read_input(spark, data_dir, "csv_files")
+    records = csv_files.parse_records(files, csv_files.MENU_FILES)
     records = materialize(records.select(*recrawls.MENU_COLUMNS, "reason"))
     quarantine(spark, output, "menu_records").write(csv_files.bad_records(records))
     actions = merge_menus(table, csv_files.good_records(records)).drop("file_path")
@@ -47,5 +48,5 @@ def refresh_dataset_release(
     merged = materialize(recrawls.refresh_release(release, items, pictures))
     rows = merged.select(*release.columns)
     if not is_stored or not rows.exceptAll(release).isEmpty():
-        table.write(rows)
+        table.write(rows, rebalance=False)
     return merged.select("item_id", "img_path", "price_fractional", "txt", "split", "action")

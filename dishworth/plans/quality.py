@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishworth.functions.numbers import constant_vector, is_finite
+from dishworth.functions.numbers import QUANTILE_SKETCH_SIZE, constant_vector, is_finite
 from dishworth.operators import recrawls
 from dishworth.operators.joins import rows_per_key, unify_categories
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY, read_input
@@ -58,16 +58,20 @@ def join_coverage_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.join(coordinates, list(ZONE_KEY), "left").fillna({"has_coordinates": False})
 
 
-def approx_price_quantiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.001
-) -> DataFrame:
-    """Profile the label: approximate price percentiles per zone, per city and overall."""
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the label: approximate price percentiles per zone, per city and overall.
+
+    Only zones are sketched from rows; their sketches merge into those of the cities and the whole.
+    """
     priced = read_input(spark, data_dir, "menu_items").where(is_finite("price_fractional"))
+    sketch = F.kll_sketch_agg_double("price_fractional", QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     shares = constant_vector([percent / 100 for percent in PERCENTILES])
-    groups = priced.rollup(*ZONE_KEY).agg(
+    zones = priced.groupBy(*ZONE_KEY).agg(sketch.alias("sketch"))
+    groups = zones.rollup(*ZONE_KEY).agg(
         F.grouping_id().alias("rolled_up"),
-        F.count("*").alias("priced_rows"),
-        F.percentile_approx("price_fractional", shares, round(1 / rank_error)).alias("prices"),
+        F.kll_sketch_get_n_double(merged).alias("priced_rows"),
+        F.kll_sketch_get_quantile_double(merged, shares).alias("prices"),
     )
     level = F.when(F.col("rolled_up") == 0, "zone").when(F.col("rolled_up") == 1, "city")
     return groups.fillna(ANY, ZONE_KEY).select(
@@ -90,9 +94,10 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("row_count"),
         *[F.theta_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items()],
     )
+    merged = {name: F.theta_union_agg(name, SKETCH_BITS) for name in keys}
     estimates = cities.rollup("city").agg(
         F.when(F.grouping("city") == 0, "city").otherwise("all").alias("level"),
         F.sum("row_count").alias("row_count"),
-        *[F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in keys],
+        *[F.theta_sketch_estimate(merged[name]).alias(name) for name in keys],
     )
     return estimates.fillna({"city": ANY}).select("level", "city", "row_count", *keys)

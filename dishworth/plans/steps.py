@@ -13,7 +13,7 @@ from dishworth.models.encoders import colour_profile, encode_pictures
 from dishworth.operators import pictures, preparation, recrawls
 from dishworth.operators.evaluation import spread
 from dishworth.operators.keys import require_unique
-from dishworth.operators.ordering import stored_order
+from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, exact_split, in_split
 from dishworth.session import side_by_side
 from dishworth.sources import csv_files
@@ -76,7 +76,7 @@ def store_dataset(
     dataset = exact_split(rows, ratios, seed)
     if unique_ids:
         require_unique(dataset, ["item_id"])
-    table = split_table(spark, output).write(dataset, order_by=["item_id", stored_order()])
+    table = split_table(spark, output).write(dataset, order_by=["item_id"])
     write_report(spark, output, "split", {"ratios": asdict(ratios), "seed": seed})
     return table.read()
 
@@ -92,7 +92,7 @@ def store_corpus(dataset: DataFrame, output: str, name: str, strict: bool) -> Da
     write_report(dataset.sparkSession, output, "corpus", {"train_rows_without_text": count})
     quarantine(dataset.sparkSession, output, "untexted_rows").write(untexted)
     lines = train.where(F.col("line").isNotNull())
-    export_text(lines, f"{output}/{name}", ["line"], ["item_id", stored_order()])
+    export_text(lines, f"{output}/{name}", ["line"], ["item_id"])
     return lines
 
 
@@ -109,10 +109,12 @@ def merge_menus(table: StoredTable, delivered: DataFrame) -> DataFrame:
 
     Only the zones with a changed store are read in full and rewritten.
     """
-    stored = table.read()
-    changes = materialize(recrawls.menu_changes(stored, delivered))
-    if not changes.isEmpty():
-        table.replace_partitions(recrawls.changed_zones(stored, delivered, changes))
+    changes = materialize(recrawls.menu_changes(table.read(), delivered))
+    # A zone is a folder of the table, so there are no more of them than a listing holds.
+    zones = [tuple(zone) for zone in changes.select(*ZONE_KEY).distinct().collect()]
+    if zones:
+        touched = table.read_partitions(zones)
+        table.replace_partitions(recrawls.with_changes(touched, delivered, changes))
     return changes
 
 
@@ -120,7 +122,7 @@ def with_colour_profiles(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows with a readable picture, its colour profile as `features`. Each is decoded once."""
     profile = encode_pictures("content", colour_profile).alias("features")
     profiles = materialize(pictures.pictures_of(rows, spread(files)).select("img_path", profile))
-    return rows.join(profiles.where(F.col("features").isNotNull()), "img_path")
+    return balanced_join(rows, profiles.where(F.col("features").isNotNull()), ["img_path"])
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,9 @@ def table_stages(
     """The stages by name. Each reads only inputs and the stored tables of earlier stages."""
     read = partial(read_input, spark, data_dir)
     coordinates = StoredTable(spark, f"{output}/coordinates")
-    images, items, full = (zoned_table(spark, output, n) for n in ("images", "items", "full"))
+    images = zoned_table(spark, output, "images")
+    items = zoned_table(spark, output, "items")
+    full = zoned_table(spark, output, "full")
 
     def build_full() -> None:
         full.write(preparation.full_table(items.read(), coordinates.read(), images.read()))
@@ -158,9 +162,7 @@ def table_stages(
     return {
         "coordinates": Stage(coordinates, lambda: coordinates.write(read("zone_coordinates"))),
         "images": Stage(images, lambda: load_pictures(read("bucket_objects"), images, output)),
-        "items": Stage(
-            items, lambda: load_csv_files(read("csv_files"), MENU_FILES, items, output)
-        ),
+        "items": Stage(items, lambda: load_csv_files(read("csv_files"), MENU_FILES, items, output)),
         "full": Stage(full, build_full),
         "dataset": Stage(split_table(spark, output), build_dataset),
     }

@@ -34,10 +34,10 @@ def tokenize_texts(
 ) -> DataFrame:
     """Turn each text into lower-case tokens, and into ids from a vocabulary of the train split."""
     output = output_folder(spark, output_dir, "tokens")
-    rows = _dataset_texts(spark, data_dir).withColumn("tokens", text.words(F.lower("txt")))
-    counts = vocabulary.count_words(rows.where(in_split(TRAIN)), text.words(F.lower("txt")), min_count)
+    rows, tokens = _dataset_texts(spark, data_dir), text.words(F.lower("txt"))
+    counts = vocabulary.count_words(rows.where(in_split(TRAIN)), tokens, min_count)
     table = StoredTable(spark, f"{output}/vocabulary").write(vocabulary.number_words(counts))
-    return vocabulary.with_word_ids(rows.drop("txt"), table.read())
+    return vocabulary.with_word_ids(rows.withColumn("tokens", tokens).drop("txt"), table.read())
 
 
 def train_word_vectors(
@@ -64,7 +64,8 @@ def embed_sentences(
 ) -> DataFrame:
     """Give each text the mean of its known words' unit vectors, learned on the train split."""
     vectors = train_word_vectors(spark, data_dir, output_dir, settings, vectors_path)
-    return with_sentence_vectors(_dataset_texts(spark, data_dir), vectors, settings.width).drop("txt")
+    rows = _dataset_texts(spark, data_dir)
+    return with_sentence_vectors(rows, vectors, settings.width).drop("txt")
 
 
 def encode_texts_in_batches(

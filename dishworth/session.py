@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few kilobytes of pictures, or of rows for many folders, are already worth their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # The JVM never compiles longer methods, such as whole-stage code for two dozen typed cells.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a key to repeat; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -143,7 +143,7 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
     places = F.transform(
         F.lit(list(kind.fields)), lambda field: F.array_position("header", field).cast("int") - 1
     )
-    rows = files.withColumn("places", places).select(
+    rows = files.withColumns({"places": places, "width": F.size("header")}).select(
         "*", F.posexplode_outer("records").alias("line", "record")
     )
     rows = compute_once(rows, csv_text.raw_cells(F.col("record")).alias("cells"))
@@ -151,8 +151,8 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
     rows = compute_once(rows, bound.alias("values"))
 
     values = {field: F.expr(f"nullif(values[{i}], '')") for i, field in enumerate(kind.fields)}
-    typed = {field: csv_text.typed(values[field], kind.fields[field]) for field in kind.fields}
-    return rows.select(
+    typed = {column_name(f): csv_text.typed(values[f], kind.fields[f]) for f in kind.fields}
+    return rows.withColumns(typed).select(
         "path",
         "city",
         "zone",
@@ -160,16 +160,16 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
         "modified_at",
         "header",
         (F.col("line") + _HEADER_ROW).cast("bigint").alias("menu_row"),
-        *[value.alias(column_name(field)) for field, value in typed.items()],
-        _reason(kind, values, typed).alias("reason"),
+        *typed,
+        _reason(kind, values).alias("reason"),
     )
 
 
-def _reason(kind: CsvKind, values: dict[str, Column], typed: dict[str, Column]) -> Column:
+def _reason(kind: CsvKind, values: Mapping[str, Column]) -> Column:
     reason = F.when(csv_text.has_unclosed_quote(F.element_at("cells", -1)), "unclosed quote")
-    reason = reason.when(F.size("cells") > F.size("header"), "more cells than the header")
+    reason = reason.when(F.size("cells") > F.col("width"), "more cells than the header")
     for field, data_type in kind.fields.items():
         if data_type != "string":
-            mistyped = values[field].isNotNull() & typed[field].isNull()
+            mistyped = values[field].isNotNull() & F.isnull(column_name(field))
             reason = reason.when(mistyped, f"{field} is not a {data_type}")
     return reason

@@ -7,7 +7,7 @@ removed: superseded versions are left to the store's retention rules. A table ha
 a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -53,6 +53,11 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in commit["folders"]]
 
 
+def _partition_of(folder: str) -> tuple[str, ...]:
+    values = (unquote(piece.partition("=")[2]) for piece in folder.split("/")[1:])
+    return tuple("" if value == EMPTY_PARTITION else value for value in values)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table, optionally partitioned by text columns that are never null."""
@@ -72,15 +77,19 @@ class StoredTable:
         """Whether a stream's batch is in the table already, so that a replay must skip it."""
         return self._commit().get("batch_id", -1) >= batch_id
 
-    def partition_values(self) -> list[str]:
-        """The stored values of the first partition column, known from folder names alone."""
-        leaves = self._partition_folders(self._commit()["folders"])
-        values = {unquote(leaf.split("/")[1].partition("=")[2]) for leaf in leaves}
-        return sorted("" if value == EMPTY_PARTITION else value for value in values)
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of the stored partitions, known from folder names alone."""
+        return sorted(set(map(_partition_of, self._partition_folders(self._commit()["folders"]))))
 
     def read(self) -> DataFrame:
         return self._read_with_version().drop(VERSION)
 
+    def read_partitions(self, partitions: Iterable[tuple[str, ...]]) -> DataFrame:
+        """The rows of some partitions; the others' files are not even listed."""
+        wanted, leaves = set(partitions), self._partition_folders(self._commit()["folders"])
+        folders = [leaf for leaf in leaves if _partition_of(leaf) in wanted]
+        return self._read_with_version(folders).drop(VERSION)
+
     def write(
         self, rows: DataFrame, order_by: Sequence[str | Column] = (), rebalance: bool = True
     ) -> "StoredTable":
@@ -107,9 +116,9 @@ class StoredTable:
 
         def newest(old: list[str], new: str) -> list[str]:
             written = self._partition_folders([new])
-            replaced = {leaf.partition("/")[2] for leaf in written}
+            replaced = set(map(_partition_of, written))
             earlier = self._partition_folders(old)
-            return [leaf for leaf in earlier if leaf.partition("/")[2] not in replaced] + written
+            return [leaf for leaf in earlier if _partition_of(leaf) not in replaced] + written
 
         return self._store(self._rebalanced(rows), newest)
 
@@ -148,15 +157,16 @@ class StoredTable:
             leaves += self._partition_folders([f"{folder}/{name}" for name in inner])
         return leaves
 
-    def _read_with_version(self) -> DataFrame:
+    def _read_with_version(self, folders: list[str] | None = None) -> DataFrame:
         commit = self._commit()
         if not commit:
             raise FileNotFoundError(f"no finished table at {self.path}")
         schema = StructType.fromJson(commit["schema"]).add(VERSION, LongType())
-        if not commit["folders"]:
+        folders = commit["folders"] if folders is None else folders
+        if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{name}" for name in commit["folders"]])
+        rows = reader.parquet(*[f"{self.path}/{name}" for name in folders])
         # Spark reads the folder of an empty partition value back as null.
         restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
         return rows.withColumns(restored).select(*schema.names)

@@ -56,8 +56,8 @@ def stream_store_registry(
             rejects.append(documents.invalid_documents(parsed), batch_id)
             entries = documents.valid_documents(parsed).drop("verdict", "reason")
             if registry.exists():
-                earlier = registry.read().join(entries.select(*STORE_KEY), list(STORE_KEY), "semi")
-                entries = entries.unionByName(earlier)
+                stores = entries.select(*STORE_KEY).distinct()
+                entries = entries.unionByName(registry.read().join(stores, list(STORE_KEY), "semi"))
             registry.upsert(_latest_entries(entries), batch_id)
 
     deliveries = stream_input(spark, data_dir, "store_documents", files_per_batch)

@@ -7,9 +7,10 @@ from dishworth.models import serving
 from dishworth.models.features import has_sound_encoding
 from dishworth.operators import losses
 from dishworth.operators.losses import TRAINING_KEY, TRIAL_KEY
+from dishworth.operators.skew import balanced_join
 from dishworth.sources.inputs import read_input, stream_input
 from dishworth.storage.tables import KeyedTable, StoredTable, quarantine
-from dishworth.storage.workspace import materialize, output_folder
+from dishworth.storage.workspace import output_folder
 from dishworth.streaming.runner import catch_up, first_arrivals, into
 
 
@@ -33,7 +34,7 @@ def stream_training_monitor(
         into(epochs)(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         stored = epochs.read()
         touched = stored.where(F.col("batch_id") == batch_id).select(*TRAINING_KEY).distinct()
-        curves = stored.join(materialize(touched), list(TRAINING_KEY), "semi")
+        curves = balanced_join(stored, touched, TRAINING_KEY, "semi")
         status.upsert(losses.training_status(curves, patience), batch_id)
 
     log = stream_input(spark, data_dir, "training_log", files_per_batch)

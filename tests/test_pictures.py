@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from dishworth.imaging import pixels
 from dishworth.plans import interim, pictures
 from tests.support import input_rows, rows_of, stored_rows
 from tests.test_imaging import decoded_by_spark

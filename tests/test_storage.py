@@ -23,7 +23,8 @@ def test_partition_values_come_back_verbatim(spark, output):
     rows = zones(spark, *[(zone, 1) for zone in ("007", "7", "", " a/b=%2F ", "città", "2023-01-01")])
     table = StoredTable(spark, output, ["zone"]).write(rows)
     assert_same_rows(table.read(), rows)
-    assert table.partition_values() == sorted(row.zone for row in rows.collect())
+    assert table.partitions() == sorted((row.zone,) for row in rows.collect())
+    assert sorted(table.read_partitions([("7",), ("",), ("x",)]).collect()) == [("", 1), ("7", 1)]
     assert_same_rows(table.replace_partitions(rows.limit(2)).read(), rows)
 
 
