@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A KLL sketch of this size misplaces a quantile by about 0.04 percent of the rows at most.
-QUANTILE_SKETCH_SIZE = 8192
+# A KLL sketch of this size misplaces a quantile by about 0.07 percent of the rows at most.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def is_finite(value: Column | str) -> Column:

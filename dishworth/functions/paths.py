@@ -12,7 +12,7 @@ def literal_pattern(text: str) -> str:
 
 
 def file_name(path: Column | str) -> Column:
-    return F.substring_index(path, "/", -1)
+    return F.element_at(F.split(path, "/"), -1)
 
 
 def parent_folder(path: Column | str) -> Column:
@@ -22,9 +22,7 @@ def parent_folder(path: Column | str) -> Column:
 
 def folder_above(path: Column | str, levels: int = 1) -> Column:
     """The name of the folder `levels` above the file name; null if the path is too short."""
-    tail = F.substring_index(path, "/", -levels - 1)
-    reaches = F.octet_length(tail) > F.octet_length(F.substring_index(path, "/", -levels))
-    return F.when(reaches, F.substring_index(tail, "/", 1))
+    return F.try_element_at(F.split(path, "/"), F.lit(-levels - 1))
 
 
 def extension(path: Column | str) -> Column:

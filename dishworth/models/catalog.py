@@ -84,7 +84,9 @@ def word_vector_model(
 def fusion_head(
     rows: DataFrame, run: Run, name: str, settings: ModelSettings, gated: bool
 ) -> DataFrame:
-    shape = Architecture(features.TXT_WIDTH, features.IMG_WIDTH, gated=gated, hidden=settings.hidden)
+    shape = Architecture(
+        features.TXT_WIDTH, features.IMG_WIDTH, gated=gated, hidden=settings.hidden
+    )
     examples = features.examples(rows, features.text_then_picture())
     start = Network.initial(shape, settings.training.seed)
     return trained_network(examples, start, run, name, settings.training)

@@ -44,13 +44,19 @@ def examples(usable: DataFrame, features: Column) -> DataFrame:
 def left_out_rows(dataset: DataFrame, encodings: DataFrame) -> DataFrame:
     """How many rows of each split aren't usable, by the first reason that applies."""
     checked = encodings.select("item_id", has_sound_encoding().alias("is_sound"))
+    counted = dataset.groupBy("item_id", "split", is_finite("price_fractional").alias("is_priced"))
     reason = (
-        F.when(~is_finite("price_fractional"), "no finite price")
+        F.when(~F.col("is_priced"), "no finite price")
         .when(F.col("is_sound").isNull(), "no encoding")
         .when(~F.col("is_sound"), "unsound encoding")
     )
-    reasons = dataset.join(checked, "item_id", "left").select("split", reason.alias("reason"))
-    return reasons.dropna().groupBy("split", "reason").agg(F.count("*").alias("row_count"))
+    return (
+        counted.count()
+        .join(checked, "item_id", "left")
+        .where(reason.isNotNull())
+        .groupBy("split", reason.alias("reason"))
+        .agg(F.sum("count").alias("row_count"))
+    )
 
 
 def bin_edges(rows: DataFrame, bins: int) -> DataFrame:

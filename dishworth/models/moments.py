@@ -41,7 +41,8 @@ def moments_by_split(rows: DataFrame, vector: Column, width: int) -> dict[str, M
         return summary
 
     def merge(left: dict[str, tuple], right: dict[str, tuple]) -> dict[str, tuple]:
-        return left | right | {name: _pooled(left[name], right[name]) for name in left.keys() & right}
+        shared = left.keys() & right.keys()
+        return left | right | {split: _pooled(left[split], right[split]) for split in shared}
 
     rows = rows.where(F.col("split").isin(*SPLITS)).select("split", vector.alias("vector"))
     summary = fold_batches(rows, summarise, merge) or {}
@@ -50,7 +51,8 @@ def moments_by_split(rows: DataFrame, vector: Column, width: int) -> dict[str, M
 
 def _pooled(left: tuple, right: tuple) -> tuple:
     """Merge centred moments, which keeps their precision where raw sums would cancel."""
-    count = left[0] + right[0]
-    share, gap = right[0] / count, right[1] - left[1]
-    within = (1 - share) * left[2] + share * right[2]
-    return count, left[1] + share * gap, within + share * (1 - share) * np.outer(gap, gap)
+    (left_rows, left_mean, left_spread), (right_rows, right_mean, right_spread) = left, right
+    share, gap = right_rows / (left_rows + right_rows), right_mean - left_mean
+    within = (1 - share) * left_spread + share * right_spread
+    between = share * (1 - share) * np.outer(gap, gap)
+    return left_rows + right_rows, left_mean + share * gap, within + between

@@ -58,8 +58,11 @@ def projection(network: Network, layer: str, vector: str) -> Column:
     """The rectified layer applied to the vector; null unless the vector is sound."""
     width = network.weights[layer].shape[1]
     sound = F.when(is_sound(vector, width), F.col(vector))
-    fields = "projected array<double>"
-    return map_vectors(sound, width, lambda rows: [network.rectified(layer, rows)], fields).projected
+
+    def project(rows: np.ndarray) -> list[np.ndarray]:
+        return [network.rectified(layer, rows)]
+
+    return map_vectors(sound, width, project, "projected array<double>").projected
 
 
 def gating(network: Network, features: Column | str) -> Column:

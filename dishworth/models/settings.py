@@ -1,6 +1,7 @@
 """The configuration of a training run: one section of settings per model family."""
 
 import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -8,10 +9,12 @@ from pyspark.sql import SparkSession
 
 from dishworth.models.grid import Grid
 from dishworth.models.trainer import TrainingSettings
-from dishworth.models.trees import BoostingSettings
 from dishworth.models.word_vectors import WordVectorSettings
 from dishworth.storage import filesystem
 
+# The path of a TOML file, or its sections as a mapping.
+Configuration = str | Mapping[str, Mapping[str, object]] | None
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -22,28 +25,24 @@ class ModelSettings:
     word_vectors: WordVectorSettings
 
 
-def load_settings(spark: SparkSession, path: str | None = None) -> ModelSettings:
-    """The packaged settings, overridden by those of a TOML file. Unknown names are refused."""
+def load_settings(spark: SparkSession, config: Configuration = None) -> ModelSettings:
+    """The packaged settings, overridden by those of `config`. Unknown names are refused."""
     sections = tomllib.loads(files("dishworth.models").joinpath("settings.toml").read_text())
-    overrides = tomllib.loads(filesystem.read_bytes(spark, path).decode()) if path else {}
-    for family, values in overrides.items():
-        if family not in sections or not isinstance(values, dict):
-            raise ValueError(f"{family!r} in {path} is no model family; use {list(sections)}")
+    if isinstance(config, str):
+        config = tomllib.loads(filesystem.read_bytes(spark, config).decode())
+    for family, values in (config or {}).items():
+        if family not in sections or not isinstance(values, Mapping):
+            raise ValueError(f"{family!r} is no model family; use {list(sections)}")
+        if unknown := [name for name in values if name not in sections[family]]:
+            raise ValueError(f"unknown {family} settings {unknown}; use {list(sections[family])}")
         sections[family] |= values
 
     hidden = sections["network"].pop("hidden")
     max_iter = sections["trees"].pop("max_iter")
-    penalty = sections["linear"].pop("penalty")
-    try:
-        if sections["linear"]:
-            raise TypeError(list(sections["linear"]))
-        BoostingSettings(**sections["trees"])
-        return ModelSettings(
-            hidden=tuple(hidden) if isinstance(hidden, list) else (hidden,),
-            training=TrainingSettings(**sections["network"]),
-            tree_grid=Grid(sections["trees"], max_iter),
-            ridge_penalty=penalty,
-            word_vectors=WordVectorSettings(**sections["word_vectors"]),
-        )
-    except TypeError as error:
-        raise ValueError(f"unknown setting in {path}: {error}") from error
+    return ModelSettings(
+        hidden=(hidden,) if isinstance(hidden, int) else tuple(hidden),
+        training=TrainingSettings(**sections["network"]),
+        tree_grid=Grid(sections["trees"], max_iter),
+        ridge_penalty=sections["linear"]["penalty"],
+        word_vectors=WordVectorSettings(**sections["word_vectors"]),
+    )

@@ -11,7 +11,9 @@ from dishworth.functions.text import WORD
 HASH_BUCKETS = 1 << 15
 
 
-def fit_text_regression(train: DataFrame, prior_rows: float = 4, max_steps: int = 20) -> PipelineModel:
+def fit_text_regression(
+    train: DataFrame, prior_rows: float = 4, max_steps: int = 20
+) -> PipelineModel:
     """Fit `label` on which lower-case words `txt` has. The resulting pipeline adds `pred_price`.
 
     The ridge penalty acts as if each word had been seen in `prior_rows` more rows with no effect.

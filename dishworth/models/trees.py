@@ -100,8 +100,9 @@ def fit_trees(data: TreeData, settings: BoostingSettings = BoostingSettings()) -
     stops_early = data.dev is not None and settings.patience is not None
     budgets = {settings.max_rounds}
     if stops_early:
-        # More rows and smaller steps both put off overfitting, so large data gets all rounds.
-        likely = math.ceil(0.7 * math.cbrt(data.train_rows) / settings.eta) + settings.patience
+        # Fuller leaves and smaller steps both put off overfitting, so large data gets all rounds.
+        rows_per_leaf = data.train_rows / 2**settings.max_depth
+        likely = math.ceil(3 * math.cbrt(rows_per_leaf) / settings.eta) + settings.patience
         budgets.add(min(likely, settings.max_rounds))
     for budget in sorted(budgets):
         model = _regressor(settings, budget).fit(data.train)

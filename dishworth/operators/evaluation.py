@@ -14,7 +14,8 @@ def compute_once(rows: DataFrame, *columns: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that it pushes down,
     which would parse a file once per condition. Nothing is pushed through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    computed = rows.withColumn("_computed", F.struct(*columns))
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def errors_by_city(submissions: DataFrame, baseline: str = BASELINE_MODEL) -> Da
         )
     )
     of_baseline = F.max(F.when(F.col("model") == baseline, F.col("rmse")))
-    errors = errors.withColumn("baseline_rmse", of_baseline.over(Window.partitionBy("run_id", "city")))
+    rivals = Window.partitionBy("run_id", "city")
+    errors = errors.withColumn("baseline_rmse", of_baseline.over(rivals))
     return errors.withColumn("rmse_ratio", F.try_divide("rmse", "baseline_rmse"))
 
 
@@ -65,8 +66,8 @@ def audit(submissions: DataFrame, dataset: DataFrame) -> DataFrame:
     """
     test = dataset.where(in_split(TEST))
     # Inside a struct, null equals null and NaN equals NaN.
-    labels = test.groupBy("item_id", F.struct(F.col("price_fractional").alias("price")).alias("label"))
-    labels = labels.agg(F.count("*").alias("label_rows"))
+    label = F.struct(F.col("price_fractional").alias("price")).alias("label")
+    labels = test.groupBy("item_id", label).agg(F.count("*").alias("label_rows"))
     items = labels.groupBy("item_id").agg(F.sum("label_rows").alias("test_rows"))
 
     claimed = F.struct(F.col("true_price").alias("price")).alias("label")

@@ -64,7 +64,8 @@ def _salted_join(
     for dealt, salts in enumerate((left_salts, right_salts)):
         if salts:
             name = f"_salt{dealt}"
-            count = constant_vector([salts.get(n, 1) for n in range(BUCKETS)])[bucket].cast("bigint")
+            per_bucket = constant_vector([salts.get(number, 1) for number in range(BUCKETS)])
+            count = per_bucket[bucket].cast("bigint")
             own = F.pmod(F.xxhash64(repeatable_serial(sides[dealt])), count)
             every = F.explode(F.sequence(F.lit(0), count - 1))
             sides[dealt] = sides[dealt].withColumn(name, own)

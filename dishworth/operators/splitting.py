@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishworth.operators.batches import small_result
 from dishworth.operators.shuffling import IDENTITY, draw, with_identity
 from dishworth.session import side_by_side
 
@@ -16,6 +17,11 @@ RATIO_TOLERANCE = 1e-7
 BITS_PER_PASS = 12
 LOTS_TO_FETCH = 20_000
 
+_REPORT_FIELDS = """
+    split string, row_count bigint, expected_rows bigint, as_expected boolean,
+    item_ids bigint, shared_item_ids bigint
+"""
+
 
 @dataclass(frozen=True)
 class SplitRatios:
@@ -84,6 +90,29 @@ def exact_split(
     return drawn.select(*rows.columns, split.alias("split"))
 
 
+def split_report(dataset: DataFrame, ratios: SplitRatios) -> DataFrame:
+    """Per split: its rows against those that `ratios` call for, and its ids found in other splits.
+
+    Rows are split, not ids, so an id with several rows can be both learned and tested on.
+    """
+    rows_in = {split: F.count_if(in_split(split)) for split in SPLITS}
+    items = dataset.groupBy("item_id").agg(
+        F.count("*").alias("rows"), *[count.alias(split) for split, count in rows_in.items()]
+    )
+
+    def figures(split: str) -> Column:
+        own = F.col(split)
+        shared = (own > 0) & (own < F.col("rows"))
+        return F.struct(F.zeroifnull(F.sum(own)), F.count_if(own > 0), F.count_if(shared))
+
+    total, *found = items.agg(F.zeroifnull(F.sum("rows")), *map(figures, SPLITS)).first()
+    report = [
+        (split, rows, expected, rows == expected, ids, shared_ids)
+        for (split, expected), (rows, ids, shared_ids) in zip(ratios.sizes(total).items(), found)
+    ]
+    return small_result(dataset.sparkSession, report, _REPORT_FIELDS)
+
+
 def nth_lot(
     lots: DataFrame,
     rank: int,

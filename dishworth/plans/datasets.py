@@ -13,7 +13,7 @@ from dishworth.operators.pictures import with_picture
 from dishworth.operators.preparation import ITEM_FIELDS, Preparation
 from dishworth.operators.shuffling import shuffled_batches
 from dishworth.operators.skew import balanced_join
-from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, in_split
+from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, in_split, split_report
 from dishworth.plans.steps import joined_inputs, store_corpus, store_dataset
 from dishworth.sources import documents
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, read_input
@@ -102,6 +102,13 @@ def resplit_dataset(
     return store_dataset(rows, output_folder(spark, output_dir, "dataset"), ratios, seed)
 
 
+def check_dataset_split(
+    spark: SparkSession, data_dir: str, ratios: SplitRatios = SplitRatios()
+) -> DataFrame:
+    """Tell whether the release has the wanted ratios, and how many ids its splits share."""
+    return split_report(read_input(spark, data_dir, "dataset_rows"), ratios)
+
+
 def export_train_corpus(
     spark: SparkSession,
     data_dir: str,

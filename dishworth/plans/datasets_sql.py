@@ -34,6 +34,25 @@ LEFT JOIN zone_coordinates USING (city, zone)
 GROUP BY ALL
 """
 
+SPLIT_CHECK = """
+WITH sizes AS (
+    SELECT count(*) AS n, floor(n * CAST(0.7 AS DOUBLE)) AS train,
+           floor(n * ((1 - CAST(0.7 AS DOUBLE)) / 2)) AS dev
+    FROM dataset_rows
+),
+expected AS (
+    SELECT unnest(['train', 'dev', 'test']) AS split,
+           CAST(unnest([train, dev, n - train - dev]) AS BIGINT) AS expected_rows
+    FROM sizes
+),
+marked AS (SELECT *, count(DISTINCT split) OVER (PARTITION BY item_id) AS splits FROM dataset_rows)
+SELECT split, count(item_id) AS row_count, expected_rows,
+       count(item_id) = expected_rows AS as_expected, count(DISTINCT item_id) AS item_ids,
+       count(DISTINCT item_id) FILTER (splits > 1) AS shared_item_ids
+FROM expected LEFT JOIN marked USING (split)
+GROUP BY split, expected_rows
+"""
+
 TRAIN_CORPUS = """
 SELECT item_id, txt AS line FROM dataset_rows WHERE split = 'train' AND txt IS NOT NULL
 """

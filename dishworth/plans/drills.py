@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dishworth.models import features
 from dishworth.models.network import Architecture, Network
+from dishworth.models.settings import Configuration
 from dishworth.models.trainer import TrainingSettings, train_network
 from dishworth.operators.batches import small_result
 from dishworth.plans.steps import run_stages, table_stages, usable_inputs
@@ -22,6 +23,8 @@ from dishworth.sources.inputs import read_input
 from dishworth.storage.tables import publish
 from dishworth.storage.workspace import output_folder
 
+SHORT_TRAININGS = {"network": {"max_epochs": 10}, "trees": {"max_rounds": 10}}
+
 
 class DrillStop(Exception):
     """Ends an attempt at the point where a drill rehearses a crash."""
@@ -78,8 +81,8 @@ def train_all_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings_path: str | None = None,
+    config: Configuration = SHORT_TRAININGS,
 ) -> DataFrame:
     """Train the usual models with a name among them that is no model, which must fail alone."""
     models = ("mean_baseline", "concat_head", "unknown_model", "gated_head", "boosted_trees")
-    return train_models(spark, data_dir, output_dir, models=models, settings_path=settings_path)
+    return train_models(spark, data_dir, output_dir, models=models, config=config)

@@ -10,7 +10,7 @@ from dishworth.operators.batches import small_result
 from dishworth.plans.crawl import convert_menus_to_csv
 from dishworth.plans.steps import load_csv_files, zoned_table
 from dishworth.session import apply_defaults, side_by_side
-from dishworth.sources import folders, layout
+from dishworth.sources import folders
 from dishworth.sources.csv_files import MENU_FILES
 from dishworth.sources.inputs import read_input
 from dishworth.storage.workspace import output_folder
@@ -25,10 +25,10 @@ def import_crawl(spark: SparkSession, crawl_dir: str, output_dir: str) -> DataFr
     text = partial(folders.read_text_files, apply_defaults(spark), crawl_dir)
     tables = {
         "bucket_objects": folders.list_objects(spark, crawl_dir),
-        "location_pages": text(area="response").withColumnRenamed("content", "html"),
-        "store_documents": text(f"*{layout.DOCUMENT_ENDING}"),
-        "csv_files": text("*.csv"),
-        "image_files": folders.read_binary_files(spark, crawl_dir, area="images"),
+        "location_pages": text("response").withColumnRenamed("content", "html"),
+        "store_documents": text("content"),
+        "csv_files": text("processed"),
+        "image_files": folders.read_binary_files(spark, crawl_dir, "images"),
     }
 
     def pack(name: str) -> tuple[str, int]:
@@ -36,7 +36,7 @@ def import_crawl(spark: SparkSession, crawl_dir: str, output_dir: str) -> DataFr
         return name, read_input(spark, output_dir, name).count()
 
     counts = side_by_side(spark, [partial(pack, name) for name in tables])
-    return small_result(spark, counts, "table string, row_count bigint")
+    return small_result(spark, counts, "table_name string, row_count bigint")
 
 
 def load_converted_menus(

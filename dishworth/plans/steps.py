@@ -57,8 +57,9 @@ def split_table(spark: SparkSession, output: str, name: str = "dataset") -> Stor
 
 def load_csv_files(files: DataFrame, kind: CsvKind, table: StoredTable, output: str) -> StoredTable:
     """Make `table` the good records of the files, and quarantine the others."""
+    rejects = quarantine(table.spark, output, f"{kind.name}_records")
     with cached(csv_files.parse_records(files, kind).drop("modified_at")) as records:
-        quarantine(table.spark, output, f"{kind.name}_records").write(csv_files.bad_records(records))
+        rejects.write(csv_files.bad_records(records))
         return table.write(csv_files.good_records(records))
 
 

@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,10 +44,10 @@ def build_session(app_name: str = "dishworth", master: str | None = None) -> Spa
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the default settings that the session leaves unset; its own choices stay."""
-    settings = dict(DEFAULT_SETTINGS)
-    if runs_on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
+    cores = spark.sparkContext.defaultParallelism
+    # On a cluster, shuffles start wide and adaptive execution merges what turns out small.
+    partitions = cores if runs_on_one_machine(spark) else max(8 * cores, 1024)
+    for key, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

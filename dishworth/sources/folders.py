@@ -10,29 +10,25 @@ from pyspark.sql import functions as F
 from dishworth.storage import filesystem
 
 
-def list_objects(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Each file's `path`, `size_bytes` and `modified_at`. No content is read."""
-    return _scan(spark, root, name_pattern).select("path", "size_bytes", "modified_at")
+    return _scan(spark, root).select("path", "size_bytes", "modified_at")
 
 
-def read_binary_files(
-    spark: SparkSession, root: str, name_pattern: str = "*", area: str | None = None
-) -> DataFrame:
+def read_binary_files(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
     """Each file's `path`, `modified_at` and `content`; with `area`, only under `data/AREA`."""
-    return _scan(spark, root, name_pattern, area).select("path", "modified_at", "content")
+    return _scan(spark, root, area).select("path", "modified_at", "content")
 
 
-def read_text_files(
-    spark: SparkSession, root: str, name_pattern: str = "*", area: str | None = None
-) -> DataFrame:
+def read_text_files(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
     """As `read_binary_files`, with the content as UTF-8 text and invalid bytes replaced."""
-    files = read_binary_files(spark, root, name_pattern, area)
+    files = read_binary_files(spark, root, area)
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
-def _scan(spark: SparkSession, root: str, name_pattern: str, area: str | None = None) -> DataFrame:
+def _scan(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
     reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(root)
+    files = reader.option("recursiveFileLookup", True).load(root)
     if area:
         # A filter on the metadata column keeps the other files from being opened at all.
         files = files.where(F.col("_metadata.file_path").contains(f"/data/{area}/"))

@@ -6,27 +6,21 @@ from pyspark.sql import functions as F
 from dishworth.functions import paths
 from dishworth.operators.evaluation import compute_once
 from dishworth.sources import layout
+from dishworth.sources.inputs import ITEM_KEY
 
 
 def keyed_pictures(objects: DataFrame, *keep: str) -> DataFrame:
     """The objects at picture paths, with `img_path`, item key, `format` and the columns `keep`."""
     name = paths.file_name("path")
-    row_and_format = F.substring_index("path", "-", -1)
-    key = [
+    ending = F.substring_index(name, "-", -1)
+    pictures = compute_once(
+        objects.where(F.col("path").rlike(layout.PICTURE_PATH)),
         *layout.zone_columns("path"),
-        F.left(name, F.length(name) - F.length(row_and_format) - 1).alias("store"),
-        F.substring_index(row_and_format, ".", 1).try_cast("bigint").alias("menu_row"),
-    ]
-    pictures = compute_once(objects.where(F.col("path").rlike(layout.PICTURE_PATH)), *key)
-    return pictures.select(
-        F.col("path").alias("img_path"),
-        "city",
-        "zone",
-        "store",
-        "menu_row",
-        paths.extension("path").alias("format"),
-        *keep,
+        F.left(name, F.octet_length(name) - F.octet_length(ending) - 1).alias("store"),
+        F.substring_index(ending, ".", 1).try_cast("bigint").alias("menu_row"),
     )
+    file_format = F.concat(F.lit("."), F.substring_index("path", ".", -1)).alias("format")
+    return pictures.select(F.col("path").alias("img_path"), *ITEM_KEY, file_format, *keep)
 
 
 def listed_pictures(listing: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is in the table already, so that a replay must skip it."""
-        return self._commit().get("batch_id", -1) >= batch_id
+        return self._commit().get("batch_id", batch_id - 1) >= batch_id
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of the stored partitions, known from folder names alone."""
@@ -194,13 +194,11 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> "KeyedTable":
         """Insert or replace `rows`, in which no key may repeat."""
-        super().append(rows, batch_id)
+        self.append(rows, batch_id)
         if len(self._commit()["folders"]) > self.compact_after:
             self.write(self.read())
         return self
 
-    append = upsert
-
 
 def quarantine(spark: SparkSession, output: str, name: str) -> StoredTable:
     """The table where a job sets aside the input that it can't use."""

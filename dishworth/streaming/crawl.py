@@ -131,11 +131,12 @@ def stream_item_image_join(
     pictures = keyed_pictures(stream_input(spark, data_dir, "bucket_objects", files_per_batch))
     pictures = first_arrivals(pictures.select(*ITEM_KEY, "img_path"), ["img_path"])
     pictures = pictures.select("*", *layout.crawl_columns("img_path"))
+    dataset_columns = ("img_path", "item_id", "txt", "price_fractional", "lat", "lon")
     pairs = (
         items.join(pictures, list(CRAWLED_ITEM_KEY))
         .join(read_input(spark, data_dir, "zone_coordinates"), list(ZONE_KEY), "left")
         .withColumn("item_id", item_id())
-        .select("file_path", "menu_row", "img_path", "item_id", "txt", "price_fractional", "lat", "lon")
+        .select("file_path", "menu_row", *dataset_columns)
     )
     catch_up(pairs, f"{output}/checkpoints/pictured_items", into(table))
     return table.read()

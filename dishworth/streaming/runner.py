@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dishworth.storage.tables import StoredTable
+from dishworth.storage import filesystem
+from dishworth.storage.tables import KeyedTable, StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -25,17 +26,22 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    spark = stream.sparkSession
+    if not filesystem.entries(spark, f"{checkpoint}/commits"):
+        # Nothing has ever arrived. An empty batch ahead of the first gives readers empty tables.
+        store(spark.createDataFrame([], stream.schema), -1)
 
 
 def into(table: StoredTable) -> BatchHandler:
-    """A handler that adds the batches of a stateful stream to `table`."""
+    """A handler that adds the batches of a stateful stream to `table`, by key if it has one."""
+    add = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # The stream's state advances only as its batch is computed, so a replay still runs.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch, batch_id)
+            add(batch, batch_id)
 
     return store
 

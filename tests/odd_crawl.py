@@ -55,7 +55,13 @@ def dish(**changes) -> dict:
 
 
 def document(items, **changes) -> str:
-    address = {"address1": "Via 1", "postCode": "007", "neighborhood": "", "city": "A", "country": "Z"}
+    address = {
+        "address1": "Via 1",
+        "postCode": "007",
+        "neighborhood": "",
+        "city": "A",
+        "country": "Z",
+    }
     restaurant = {
         "id": "1",
         "name": 'Da "Gino", è qui',
@@ -144,7 +150,9 @@ def _csv_files() -> list[dict]:
         file(crawl_path("processed", "old-menu.csv", 1, "007"), "name\ntoo late\n"),
         file(crawl_path("processed", "old-menu.csv", 5, "007"), "name\nstored already\n"),
         file(crawl_path("processed", "caffè-menu.csv", 1, "a=b %41*"), "name\nnull\n"),
-        file(crawl_path("processed", "gino-store.csv"), "location_address_postCode,menuId\n007,3\n"),
+        file(
+            crawl_path("processed", "gino-store.csv"), "location_address_postCode,menuId\n007,3\n"
+        ),
         file(crawl_path("processed", "bad-store.csv"), "menuDisabled\n0\n"),
         file(crawl_path("processed", "-menu.csv"), "name\nno store\n"),
         file(crawl_path("processed", "gino-menu.csv.bak"), "name\ncopy\n"),
@@ -196,7 +204,14 @@ def _items() -> list[dict]:
 
 
 def _listing() -> list[dict]:
-    pictures = ("gino-0.jpeg", "gino-0.jpeg", "gino-000.PNG", "gino-1.jpg", "007-2.jpeg", "7-2.jpeg")
+    pictures = (
+        "gino-0.jpeg",
+        "gino-0.jpeg",
+        "gino-000.PNG",
+        "gino-1.jpg",
+        "007-2.jpeg",
+        "7-2.jpeg",
+    )
     misnamed = ("gino-1", "gino-1.tar.gz", "gino.jpeg", f"gino-{'9' * 19}.jpeg", "gino-3.jpeg\n")
     checkpoints = ("b=9.5", "a=9.50", "c=10", "d=nan", "e=1-v1", "f=1.", "g=1e-3", "sub/h=-2")
     return [
@@ -209,9 +224,15 @@ def _listing() -> list[dict]:
         *[listed(f"b/m/{name.replace('=', '-avg_val_loss=')}.ckpt") for name in checkpoints],
         listed("b/avg_val_loss/other=1.ckpt"),
         listed("avg_val_loss=3.ckpt"),
-        *[listed(path) for path in ("top.txt", "b/.json", "b/..json", "b.json/x", "/b//c/", "b/X.CSV")],
+        *[
+            listed(path)
+            for path in ("top.txt", "b/.json", "b/..json", "b.json/x", "/b//c/", "b/X.CSV")
+        ],
         listed("b/empty/nothing.csv", 0),
-        *[listed(f"b/data/data/content/{name}.jsonlines") for name in ("a", "a", "b", "c.jsonlines")],
+        *[
+            listed(f"b/data/data/content/{name}.jsonlines")
+            for name in ("a", "a", "b", "c.jsonlines")
+        ],
         listed("b/data-interim/data/processed/a-menu.csv"),
         listed("b/data/data/processed/a-store.csv", 0),
         listed("b/data/data/processed/b-store.csv"),
@@ -279,14 +300,21 @@ def _encodings() -> list[dict]:
 def head_weights() -> list[dict]:
     random = np.random.default_rng(2)
     return [
-        {"layer": name, "unit": unit, "bias": random.normal(), "weights": random.normal(size=inputs)}
+        {
+            "layer": name,
+            "unit": unit,
+            "bias": random.normal(),
+            "weights": random.normal(size=inputs),
+        }
         for name, (units, inputs) in SAVED_HEAD.shapes.items()
         for unit in reversed(range(units))
     ]
 
 
 def _submissions() -> list[dict]:
-    test = [(row["item_id"], row["price_fractional"]) for row in _dataset() if row["split"] == "test"]
+    test = [
+        (row["item_id"], row["price_fractional"]) for row in _dataset() if row["split"] == "test"
+    ]
     rows = [
         *[("r1", "mean_baseline", item_id, price, 300.0) for item_id, price in test],
         *[("r1", "Trees", "a_z_s_2", 300.0, predicted) for predicted in (290.0, 330.0, None)],

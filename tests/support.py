@@ -64,7 +64,9 @@ def stored_rows(spark, path: str) -> list[dict]:
 
 def stored_files(spark, path: str) -> list[Path]:
     """The data files that currently make up a table or export, in the order of their names."""
-    return sorted(file for top in current_folders(spark, path) for file in Path(top).rglob("part-*"))
+    return sorted(
+        file for top in current_folders(spark, path) for file in Path(top).rglob("part-*")
+    )
 
 
 def file_states(folder: Path | str) -> dict[Path, int]:

@@ -73,5 +73,7 @@ def test_a_restarted_build_equals_an_uninterrupted_one(spark, odd_dir, tmp_path)
 
     build.make_dataset(spark, odd_dir, f"{tmp_path}/whole", corpus=False, thumbnails=False)
     for stage, *_ in outcomes:
-        resumed, whole = (stored_rows(spark, f"{tmp_path}/{run}/{stage}") for run in ("resumed", "whole"))
+        resumed, whole = (
+            stored_rows(spark, f"{tmp_path}/{run}/{stage}") for run in ("resumed", "whole")
+        )
         assert_same_rows(resumed, whole)

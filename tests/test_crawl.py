@@ -34,7 +34,10 @@ def written_files(output: str) -> dict[str, str]:
 
 
 def converted_path(path: str, kind: str) -> str:
-    steps = ("/data/", "/data-interim/"), ("/content/", "/processed/"), (".jsonlines", f"-{kind}.csv")
+    steps = ("/data/", "/data-interim/"), ("/content/", "/processed/"), (
+        ".jsonlines",
+        f"-{kind}.csv",
+    )
     return brute_force.rewritten(path, *steps)
 
 
@@ -143,7 +146,9 @@ def assert_files_hold(output: str, paths: list[str], rows: list[dict]) -> None:
     for path, content in files.items():
         (header, *records), _ = brute_force.csv_table(content)
         assert header[0] == "" and {"categoryId", "location_address_postCode"} & set(header)
-        values = [[row[column_name(f)] for f in header[1:]] for row in rows if row["out_path"] == path]
+        values = [
+            [row[column_name(f)] for f in header[1:]] for row in rows if row["out_path"] == path
+        ]
         cells = [["" if value is None else as_cell(value) for value in row] for row in values]
         assert records == [[str(index), *row] for index, row in enumerate(cells)]
 
@@ -153,7 +158,9 @@ def test_menus_become_csv_files(spark, data_dir, output):
     expected = [item | {"out_path": converted_path(item["path"], "menu")} for item in items]
     assert_same_rows(crawl.convert_menus_to_csv(spark, data_dir, output), expected)
 
-    paths = [converted_path(found["path"], "menu") for found in brute_force.valid_documents(data_dir)]
+    paths = [
+        converted_path(found["path"], "menu") for found in brute_force.valid_documents(data_dir)
+    ]
     assert_files_hold(output, paths, expected)
     reasons = {r["path"]: r["reason"] for r in stored_rows(spark, f"{output}/quarantine/documents")}
     verdicts = {found["path"]: found["verdict"] for found in brute_force.documents(data_dir)}

@@ -57,7 +57,9 @@ def test_documents_become_a_dataset(spark, data_dir, output):
 
 def test_missing_descriptions_can_be_filled(spark, odd_dir):
     switches = Preparation(missing_description="n/a")
-    texts = {row.txt for row in datasets.prepare_dataset(spark, odd_dir, switches=switches).collect()}
+    texts = {
+        row.txt for row in datasets.prepare_dataset(spark, odd_dir, switches=switches).collect()
+    }
     assert {"dish 2 n/a", "dish 0 two lines\r", None} <= texts
 
 
@@ -72,13 +74,18 @@ def test_a_resplit_is_stored_in_id_order_and_ignores_the_old_split(spark, sample
     assert statistics.mean(was_held_out) == pytest.approx(0.8, abs=1.6 / len(was_held_out) ** 0.5)
     parts = [f for f in stored_files(spark, f"{output}/dataset") if f.parent.name == "split=train"]
     ids = [item_id for part in parts for item_id in pq.read_table(part)["item_id"].to_pylist()]
-    assert len(parts) > 1 and ids == sorted(row["item_id"] for row in rows if row["split"] == "train")
+    assert len(parts) > 1 and ids == sorted(
+        row["item_id"] for row in rows if row["split"] == "train"
+    )
 
 
 def test_the_corpus_is_verbatim_and_in_id_order(spark, tmp_path, output):
     texts = ["", ' "a", \\ ', "b\r", "\tè 🍝", *[f"text {n}" for n in range(40)]]
     rows = [{"item_id": f"id_{n}", "txt": text, "split": "train"} for n, text in enumerate(texts)]
-    others = [{"item_id": "x", "txt": "held out", "split": "dev"}, {"item_id": "y", "split": "train"}]
+    others = [
+        {"item_id": "x", "txt": "held out", "split": "dev"},
+        {"item_id": "y", "split": "train"},
+    ]
     data_dir = write_inputs(tmp_path, dataset_rows=rows + others)
     with settings(spark, SEVERAL_FILES):
         datasets.export_train_corpus(spark, data_dir, output)
@@ -121,7 +128,9 @@ def test_every_epoch_deals_the_whole_train_split(spark, data_dir):
 
 def test_epoch_orders_are_independent_and_ignore_storage(spark, tmp_path):
     rows = [{"item_id": f"{n:04d}", "price_fractional": n, "split": "train"} for n in range(2000)]
-    dealt = rows_of(datasets.shuffle_train_batches(spark, write_inputs(tmp_path, dataset_rows=rows)))
+    dealt = rows_of(
+        datasets.shuffle_train_batches(spark, write_inputs(tmp_path, dataset_rows=rows))
+    )
     dealt.sort(key=lambda row: row["item_id"])
     orders = [[row["position"] for row in dealt if row["epoch"] == epoch] for epoch in range(3)]
     for first, second in zip([list(range(2000)), *orders], orders):

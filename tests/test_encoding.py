@@ -21,7 +21,9 @@ def onnx_files(tmp_path) -> list[str]:
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    contents = tiny_onnx.embedding(np.eye(3)), tokenizer.to_str().encode(), tiny_onnx.channel_means()
+    contents = tiny_onnx.embedding(
+        np.eye(3)
+    ), tokenizer.to_str().encode(), tiny_onnx.channel_means()
     paths = [tmp_path / name for name in ("text.onnx", "tokenizer.json", "vision.onnx")]
     for path, content in zip(paths, contents):
         path.write_bytes(content)
@@ -39,7 +41,12 @@ def test_a_language_model_sees_whole_texts_and_each_text_once(spark, tmp_path, o
     assert encode("b a", "b a", "a a a b", None) == first
     assert encode("b a", "new") == first | {"new": [1, 0, 0]}
     (cache,) = Path(output, "cache").iterdir()
-    assert sorted(row["txt"] for row in stored_rows(spark, str(cache))) == ["", "a a a b", "b a", "new"]
+    assert sorted(row["txt"] for row in stored_rows(spark, str(cache))) == [
+        "",
+        "a a a b",
+        "b a",
+        "new",
+    ]
 
 
 def test_a_vision_network_gets_the_normalised_tensors(spark, odd_dir, onnx_files):
@@ -72,32 +79,46 @@ def test_a_dual_encoder_takes_all_its_files_or_none(spark, odd_dir, output, onnx
 def test_the_own_text_encoder_is_frozen_and_keeps_like_texts_close(spark, tmp_path, output):
     dishes = ["pizza pomodoro", "pizza basilico pomodoro", "torta cacao", "torta panna cacao"]
     rows = [{"item_id": text, "split": "train", "txt": text} for text in dishes]
-    first = encoding.encode_texts_pretrained(spark, write_inputs(tmp_path, dataset_rows=rows), output)
+    first = encoding.encode_texts_pretrained(
+        spark, write_inputs(tmp_path, dataset_rows=rows), output
+    )
     vectors = {row.item_id: np.array(row.txt_vec) for row in first.collect()}
     distances = [np.linalg.norm(vectors[dishes[0]] - vectors[dish]) for dish in dishes[1:]]
     assert len(vectors[dishes[0]]) == 48 and distances[0] < min(distances[1:])
 
-    write_inputs(tmp_path, dataset_rows=[{"item_id": "new", "split": "train", "txt": "CACAO torta"}])
+    write_inputs(
+        tmp_path, dataset_rows=[{"item_id": "new", "split": "train", "txt": "CACAO torta"}]
+    )
     second = encoding.encode_texts_pretrained(spark, str(tmp_path), output)
-    assert second.where("item_id = 'new'").first().txt_vec == pytest.approx(vectors[dishes[2]], abs=1e-5)
+    assert second.where("item_id = 'new'").first().txt_vec == pytest.approx(
+        vectors[dishes[2]], abs=1e-5
+    )
 
 
 def test_the_own_picture_encoder_covers_the_readable_pictures(spark, odd_dir):
     rows = rows_of(encoding.encode_images_pretrained(spark, odd_dir))
     widths = {row["img_path"].rpartition("/")[2]: len(row["img_vec"] or []) for row in rows}
-    assert {name for name in widths if widths[name] == 64} == {"gino-0.jpeg", "gino-1.jpg", "007-2.jpeg"}
+    assert {name for name in widths if widths[name] == 64} == {
+        "gino-0.jpeg",
+        "gino-1.jpg",
+        "007-2.jpeg",
+    }
 
 
 def test_held_out_texts_find_their_own_pictures(spark, large_sample_dir):
     encoded = encoding.encode_pairs_pretrained(spark, large_sample_dir)
     pairs = rows_of(encoded.where("split = 'test' AND img_vec IS NOT NULL"))
     texts, images = (np.array([row[side] for row in pairs]) for side in ("txt_vec", "img_vec"))
-    cosines = texts @ images.T / np.outer(*(np.linalg.norm(side, axis=1) for side in (texts, images)))
+    cosines = texts @ images.T / np.outer(
+        *(np.linalg.norm(side, axis=1) for side in (texts, images))
+    )
     assert [row["similarity"] for row in pairs] == pytest.approx(np.diag(cosines))
     assert (np.diag(cosines)[:, None] > cosines).mean() > 0.8
 
 
-def test_encoders_learn_only_after_unfreezing_and_prices_are_learned(spark, large_sample_dir, output):
+def test_encoders_learn_only_after_unfreezing_and_prices_are_learned(
+    spark, large_sample_dir, output
+):
     settings = replace(encoding.FINE_TUNING, max_epochs=15)
     predicted = encoding.finetune_encoders(spark, large_sample_dir, output, "run", settings)
     assert relative_error(predicted) < 0.8

@@ -16,7 +16,7 @@ def test_a_crawl_folder_is_packed_into_the_input_tables(spark, odd_dir, tmp_path
     for table in ("location_pages", "store_documents", "csv_files", "image_files"):
         for row in without(input_rows(odd_dir, table), "modified_at"):
             content = row.get("html", row.get("content"))
-            if content and not row["path"].endswith((".bak", "\n")):
+            if content:
                 file = Path(root, row["path"])
                 file.parent.mkdir(parents=True, exist_ok=True)
                 size = file.write_bytes(content if isinstance(content, bytes) else content.encode())
@@ -32,7 +32,9 @@ def test_a_crawl_folder_is_packed_into_the_input_tables(spark, odd_dir, tmp_path
 def test_the_loader_reads_what_the_converter_writes(spark, data_dir):
     fields = ("city", "zone", "store", "menu_row", "id", "name", "description", "price_fractional")
     expected = [
-        item | {"id": int(item["id"])} | {text: item[text] or None for text in ("name", "description")}
+        item | {"id": int(item["id"])} | {
+            text: item[text] or None for text in ("name", "description")
+        }
         for item in only(brute_force.document_items(data_dir), *fields)
     ]
     assert_same_rows(only(folders.load_converted_menus(spark, data_dir), *fields), expected)
@@ -45,7 +47,12 @@ def test_a_job_runs_from_the_command_line(spark, odd_dir, output, capsys):
 
 
 def test_options_become_arguments():
-    options = ["ratios=[0.5, 0.1]", "seed=7", 'switches={"drop_undescribed": true}', "output_dir=a=b"]
+    options = [
+        "ratios=[0.5, 0.1]",
+        "seed=7",
+        'switches={"drop_undescribed": true}',
+        "output_dir=a=b",
+    ]
     arguments = cli.job_arguments(datasets.prepare_dataset, options)
     assert arguments.pop("switches").drop_undescribed
     assert arguments == {"ratios": SplitRatios(0.5, 0.1), "seed": 7, "output_dir": "a=b"}

@@ -17,7 +17,9 @@ from dishworth.imaging import pixels, png
 def photo(width: int, height: int) -> np.ndarray:
     """Smooth colours with grainy brightness, which exercises all JPEG coefficients."""
     y, x = np.mgrid[:height, :width]
-    colours = np.stack([128 + 70 * np.sin(x / 29 + c) * np.cos(y / 37 - c) for c in range(3)], axis=2)
+    colours = np.stack(
+        [128 + 70 * np.sin(x / 29 + c) * np.cos(y / 37 - c) for c in range(3)], axis=2
+    )
     grain = np.random.default_rng(0).normal(0, 14, (height, width, 1))
     return (colours + grain).clip(0, 255).astype(np.uint8)
 
@@ -57,7 +59,9 @@ def decoded_by_spark(spark, folder, contents: list[bytes]) -> list[np.ndarray |
     return pictures
 
 
-def filtered_png(samples: np.ndarray, colour: int, filters: list[int], palette: bytes = b"") -> bytes:
+def filtered_png(
+    samples: np.ndarray, colour: int, filters: list[int], palette: bytes = b""
+) -> bytes:
     height, width, channels = samples.shape
     padded = np.pad(samples.astype(int), ((1, 0), (1, 0), (0, 0)))
     lines = bytearray()
@@ -69,7 +73,11 @@ def filtered_png(samples: np.ndarray, colour: int, filters: list[int], palette:
             lines.append((int(samples[y, x, c]) - (0, a, b, (a + b) // 2, paeth)[kind]) % 256)
     data = zlib.compress(lines)
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)]
-    chunks += [b"PLTE" + palette] * bool(palette) + [b"IDAT" + data[:9], b"IDAT" + data[9:], b"IEND"]
+    chunks += [b"PLTE" + palette] * bool(palette) + [
+        b"IDAT" + data[:9],
+        b"IDAT" + data[9:],
+        b"IEND",
+    ]
     return png.SIGNATURE + b"".join(
         (len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks
     )

@@ -19,7 +19,10 @@ from tests.support import (
 
 
 @pytest.mark.parametrize(
-    "job, kind", [(interim.build_items_table, MENU_FILES), (interim.build_stores_table, STORE_FILES)]
+    "job, kind", [
+        (interim.build_items_table, MENU_FILES),
+        (interim.build_stores_table, STORE_FILES),
+    ]
 )
 def test_csv_cells_bind_by_header_name(spark, data_dir, output, job, kind):
     assert_same_rows(job(spark, data_dir, output), brute_force.csv_records(data_dir, kind))
@@ -42,7 +45,9 @@ def test_misnamed_pictures_are_quarantined_and_the_table_is_gzip_by_zone(spark,
 
 def test_pending_zones_are_listed_once(spark, odd_dir, output):
     interim.build_coordinates_table(spark, odd_dir, output)
-    assert sorted(row["zone"] for row in stored_rows(spark, f"{output}/pending_zones")) == ["", "Porto"]
+    assert sorted(
+        row["zone"] for row in stored_rows(spark, f"{output}/pending_zones")
+    ) == ["", "Porto"]
 
 
 def test_item_sources_are_stacked(spark, data_dir):

@@ -36,7 +36,9 @@ def merged_menus(data_dir: str) -> list[dict]:
     for store, (recency, lines) in newest_menus(brute_force.csv_records(data_dir)).items():
         if store not in held or recency > held[store][0]:
             menus[store] = ("replaced" if store in held else "inserted", lines)
-    return [line | {"action": action} for action, lines in menus.values() for line in lines.values()]
+    return [
+        line | {"action": action} for action, lines in menus.values() for line in lines.values()
+    ]
 
 
 def test_only_newer_menus_replace_stored_ones(spark, data_dir):

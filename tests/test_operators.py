@@ -37,7 +37,17 @@ def test_missing_ratios_divide_the_rest(given, expected):
 
 @pytest.mark.parametrize(
     "given",
-    [(0.0,), (1.0,), (1,), ("0.7",), (float("nan"),), (None,), (0.7, 0.3), (0.7, -0.1), (0.6, 0.2, 0.21)],
+    [
+        (0.0,),
+        (1.0,),
+        (1,),
+        ("0.7",),
+        (float("nan"),),
+        (None,),
+        (0.7, 0.3),
+        (0.7, -0.1),
+        (0.6, 0.2, 0.21),
+    ],
 )
 def test_impossible_ratios_are_refused(given):
     with pytest.raises(ValueError):
@@ -72,7 +82,9 @@ def test_rows_that_differ_only_in_where_their_nulls_are_get_different_hashes(spa
 
 
 def test_many_copies_are_numbered_by_several_tasks(spark):
-    rows = spark.range(130).selectExpr("CASE WHEN id < 101 THEN 0 WHEN id < 121 THEN 1 ELSE 2 END a")
+    rows = spark.range(130).selectExpr(
+        "CASE WHEN id < 101 THEN 0 WHEN id < 121 THEN 1 ELSE 2 END a"
+    )
     numbered = with_identity(rows, copies_per_slice=10).withColumn("task", F.spark_partition_id())
     found = rows_of(numbered)
     expected = [(a, copy) for a, copies in enumerate((101, 20, 9)) for copy in range(copies)]
@@ -89,7 +101,9 @@ def test_a_lot_is_found_by_narrowing_in_several_passes(spark):
 
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_positions_run_on_across_partitions(spark, within):
-    rows = spark.range(500).selectExpr("if(id < 400, 'big', string(id % 7)) AS group", "hash(id) AS key")
+    rows = spark.range(500).selectExpr(
+        "if(id < 400, 'big', string(id % 7)) AS group", "hash(id) AS key"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = rows_of(with_position(rows, ["key"], within))
     seen, expected = Counter(), []
@@ -102,7 +116,9 @@ def test_positions_run_on_across_partitions(spark, within):
 
 def test_looking_back_carries_figures_from_block_to_block(spark):
     draw = random.Random(0)
-    rows = [(name, step, draw.random()) for name in "ab" for step in draw.sample(range(-40, 40), 30)]
+    rows = [
+        (name, step, draw.random()) for name in "ab" for step in draw.sample(range(-40, 40), 30)
+    ]
     value = F.col("value")
     figures = {"low": series.lowest(value), "high": series.highest(value), "n": series.row_count()}
     table = small_result(spark, rows, "name string, step int, value double")
@@ -116,7 +132,9 @@ def test_looking_back_carries_figures_from_block_to_block(spark):
 @pytest.mark.parametrize("tasks", [1, 70])
 def test_moments_keep_their_precision_far_from_zero(spark, tasks):
     rows = spark.range(0, 300, 1, tasks).where("id >= 20")
-    rows = rows.selectExpr("if(id % 3 = 0, 'dev', 'train') AS split", "array(1e9 + id, sin(id)) AS x")
+    rows = rows.selectExpr(
+        "if(id % 3 = 0, 'dev', 'train') AS split", "array(1e9 + id, sin(id)) AS x"
+    )
     moments = moments_by_split(rows, F.col("x"), 2)
     assert sorted(moments) == ["dev", "train"]
     for split, found in moments.items():
@@ -143,7 +161,12 @@ def test_no_condition_is_met_by_null_or_nan(spark, filters, expected):
 
 @pytest.mark.parametrize(
     "columns, condition",
-    [(["x"], ("id", "=", 1)), (["id"], ("ID", "=", 1)), (["id"], ("id", "~", 1)), (["id"], ("id", "in", "1"))],
+    [
+        (["x"], ("id", "=", 1)),
+        (["id"], ("ID", "=", 1)),
+        (["id"], ("id", "~", 1)),
+        (["id"], ("id", "in", "1")),
+    ],
 )
 def test_unknown_columns_and_operators_are_refused(spark, columns, condition):
     with pytest.raises(ValueError):

@@ -16,8 +16,12 @@ def by_name(rows, path: str = "path") -> dict[str, dict]:
 def whole_pictures(spark, sample_dir, tmp_path_factory) -> dict[str, np.ndarray]:
     """The sample's uncut pictures by path, decoded by the JVM."""
     ends = (b"\xff\xd9", b"IEND\xaeB`\x82")
-    files = [file for file in input_rows(sample_dir, "image_files") if file["content"].endswith(ends)]
-    decoded = decoded_by_spark(spark, tmp_path_factory.mktemp("files"), [f["content"] for f in files])
+    files = [
+        file for file in input_rows(sample_dir, "image_files") if file["content"].endswith(ends)
+    ]
+    decoded = decoded_by_spark(
+        spark, tmp_path_factory.mktemp("files"), [f["content"] for f in files]
+    )
     return {file["path"]: picture for file, picture in zip(files, decoded)}
 
 
@@ -38,12 +42,18 @@ def test_unreadable_files_give_nulls(spark, odd_dir):
     assert rows["007-2.jpeg"]["codec"] == "png" and 0 <= rows["007-2.jpeg"]["mean_red"] <= 255
 
 
-def test_pooled_tensors_are_the_normalised_means_of_their_squares(spark, sample_dir, whole_pictures):
-    rows = {row["path"]: row for row in rows_of(pictures.normalize_image_tensors(spark, sample_dir))}
+def test_pooled_tensors_are_the_normalised_means_of_their_squares(
+    spark, sample_dir, whole_pictures
+):
+    rows = {
+        row["path"]: row for row in rows_of(pictures.normalize_image_tensors(spark, sample_dir))
+    }
     assert {row["tensor_size"] for row in rows.values()} == {150528}
     for path, picture in whole_pictures.items():
         if min(picture.shape[:2]) >= 32:
-            down, across = (np.eye(4).repeat(n, 1).reshape(4, n, 4).sum(2) / n for n in picture.shape[:2])
+            down, across = (
+                np.eye(4).repeat(n, 1).reshape(4, n, 4).sum(2) / n for n in picture.shape[:2]
+            )
             squares = down @ picture.transpose(2, 0, 1) @ across.T / 255
             expected = (squares.T - (0.485, 0.456, 0.406)) / (0.229, 0.224, 0.225)
             assert rows[path]["pooled"] == pytest.approx(expected.T.ravel(), abs=0.1)
@@ -77,16 +87,26 @@ def test_thumbnails_are_one_per_item_whatever_the_picture(spark, odd_dir, output
         *[(item_id, "failed", None, None) for item_id in ("a_z_s_3", "a_z_s_4", "b_z_s_0")],
         *[(item_id, "missing", None, None) for item_id in ("c", "\N{FULLWIDTH TILDE}", "🍝_z_s_0")],
     ]
-    contents = {row["item_id"]: row["content"] for row in stored_rows(spark, f"{output}/thumbnails")}
-    assert (contents["b_z_s_0"], contents["a_z_s_4"], contents["c"]) == (b"<html>403</html>", b"", None)
+    contents = {
+        row["item_id"]: row["content"] for row in stored_rows(spark, f"{output}/thumbnails")
+    }
+    assert (contents["b_z_s_0"], contents["a_z_s_4"], contents["c"]) == (
+        b"<html>403</html>",
+        b"",
+        None,
+    )
 
 
 def test_stored_thumbnails_show_their_pictures(spark, sample_dir, whole_pictures, tmp_path_factory):
     output = tmp_path_factory.mktemp("output")
     pictures.make_thumbnails(spark, sample_dir, output)
-    rows = [r for r in stored_rows(spark, f"{output}/thumbnails") if r["img_path"] in whole_pictures]
+    rows = [
+        r for r in stored_rows(spark, f"{output}/thumbnails") if r["img_path"] in whole_pictures
+    ]
     assert {row["status"] for row in rows} == {"kept", "shrunk"}
-    thumbnails = decoded_by_spark(spark, tmp_path_factory.mktemp("files"), [r["content"] for r in rows])
+    thumbnails = decoded_by_spark(
+        spark, tmp_path_factory.mktemp("files"), [r["content"] for r in rows]
+    )
     for row, thumbnail in zip(rows, thumbnails):
         original = whole_pictures[row["img_path"]]
         assert thumbnail.shape == (row["height"], row["width"], 3)

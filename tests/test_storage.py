@@ -20,7 +20,9 @@ def zones(spark, *rows: tuple):
 
 
 def test_partition_values_come_back_verbatim(spark, output):
-    rows = zones(spark, *[(zone, 1) for zone in ("007", "7", "", " a/b=%2F ", "città", "2023-01-01")])
+    rows = zones(
+        spark, *[(zone, 1) for zone in ("007", "7", "", " a/b=%2F ", "città", "2023-01-01")]
+    )
     table = StoredTable(spark, output, ["zone"]).write(rows)
     assert_same_rows(table.read(), rows)
     assert table.partitions() == sorted((row.zone,) for row in rows.collect())
@@ -41,7 +43,9 @@ def test_a_failed_write_changes_nothing_and_no_write_removes_a_file(spark, outpu
     table = StoredTable(spark, output).write(zones(spark, ("a", 1)))
     first_files = file_states(output)
     with pytest.raises(Exception, match="stopped"):
-        table.write(table.read().withColumn("n", F.raise_error("stopped").cast("int")), rebalance=False)
+        table.write(
+            table.read().withColumn("n", F.raise_error("stopped").cast("int")), rebalance=False
+        )
     assert table.read().collect() == [("a", 1)]
     assert table.write(table.read().withColumn("n", F.col("n") + 1)).read().collect() == [("a", 2)]
     assert first_files.items() <= file_states(output).items()

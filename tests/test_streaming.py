@@ -56,7 +56,10 @@ STREAMS = {
     crawl.stream_menu_csv_ingest: (["csv_files"], ingested_items),
     crawl.stream_store_registry: (["store_documents"], registered_stores),
     crawl.stream_latest_items: (["menu_items"], stated(crawl_sql.LATEST_ITEMS)),
-    crawl.stream_item_image_join: (["menu_items", "bucket_objects"], stated(crawl_sql.PICTURED_ITEMS)),
+    crawl.stream_item_image_join: (
+        ["menu_items", "bucket_objects"],
+        stated(crawl_sql.PICTURED_ITEMS),
+    ),
     crawl.stream_image_arrivals: (["bucket_objects"], stated(crawl_sql.PICTURE_ARRIVALS)),
     models.stream_training_monitor: (["training_log"], stated(models_sql.TRAINING_STATUS)),
     models.stream_price_scoring: (["item_encodings"], stated(fusion_sql.PRICED_ENCODINGS)),
@@ -101,7 +104,11 @@ def test_a_stream_survives_stops_between_and_within_batches(
 
 
 def test_streams_quarantine_what_they_cannot_use(spark, odd_dir, output):
-    for job in (crawl.stream_menu_csv_ingest, crawl.stream_store_registry, models.stream_price_scoring):
+    for job in (
+        crawl.stream_menu_csv_ingest,
+        crawl.stream_store_registry,
+        models.stream_price_scoring,
+    ):
         job(spark, odd_dir, output)
         job(spark, odd_dir, output)
     records, documents, encodings = (
@@ -125,3 +132,12 @@ def test_a_late_batch_undoes_a_best_epoch(spark, tmp_path, output):
     assert best_epochs() == {"m": (1, 4.0), "other": (0, 1.0)}
     write_inputs(tmp_path, training_log=[early[1], logged("m", "val_loss", 1, 8.0, batch=1)])
     assert best_epochs() == {"m": (0, 6.0), "other": (0, 1.0)}
+
+
+@pytest.mark.parametrize("job", [crawl.stream_store_registry, models.stream_training_monitor])
+def test_a_stream_can_start_before_the_first_delivery(spark, odd_dir, tmp_path, output, job):
+    (name,), expected = STREAMS[job]
+    (tmp_path / f"{name}.parquet").mkdir()
+    assert job(spark, str(tmp_path), output).isEmpty()
+    arrivals = write_inputs(tmp_path, **{name: input_rows(odd_dir, name)})
+    assert_same_rows(job(spark, arrivals, output), expected(odd_dir))

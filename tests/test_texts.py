@@ -52,7 +52,9 @@ def test_the_text_encoder_is_replaceable_and_gets_whole_texts_in_batches(spark,
         return [[len(text), len(batch)] for text in batch]
 
     data_dir = write_inputs(tmp_path, dataset_rows=rows)
-    encoded = texts.encode_texts_in_batches(spark, data_dir, encoder=measure, batch_size=3).collect()
+    encoded = texts.encode_texts_in_batches(
+        spark, data_dir, encoder=measure, batch_size=3
+    ).collect()
     assert all(row.vector[0] == int(row.item_id) * 1000 for row in encoded)
     assert max(row.vector[1] for row in encoded) == 3
 
@@ -63,14 +65,18 @@ def test_words_in_like_contexts_lie_close(spark, large_sample_dir, method):
     rows = rows_of(texts.train_word_vectors(spark, large_sample_dir, settings=settings))
     train = [row for row in input_rows(large_sample_dir, "dataset_rows") if row["split"] == "train"]
     counts = Counter(word for row in train for word in split_words(row["txt"]))
-    assert {r["word"]: r["occurrences"] for r in rows} == {w: n for w, n in counts.items() if n >= 5}
+    assert {r["word"]: r["occurrences"] for r in rows} == {
+        w: n for w, n in counts.items() if n >= 5
+    }
     vectors = unit_vectors(rows)
     assert all(vector.shape == (300,) and np.isfinite(vector).all() for vector in vectors.values())
-    assert vectors["mozzarella"] @ vectors["basilico"] > vectors["mozzarella"] @ vectors["cioccolato"]
+    cheese = vectors["mozzarella"]
+    assert cheese @ vectors["basilico"] > cheese @ vectors["cioccolato"]
 
 
 def test_word_vectors_ignore_held_out_texts_and_cover_lone_words(spark, tmp_path, output):
-    train = [{"txt": text, "split": "train"} for text in ["solo", "a b", "a c", None, "rare"] * 5][:-1]
+    corpus = ["solo", "a b", "a c", None] * 5 + ["rare"] * 4
+    train = [{"txt": text, "split": "train"} for text in corpus]
     held_out = [{"txt": "solo b rare", "split": split} for split in ("dev", "test")] * 5
     learned = texts.train_word_vectors(spark, write_inputs(tmp_path, dataset_rows=train), output)
     vectors = unit_vectors(learned)

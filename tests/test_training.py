@@ -60,7 +60,10 @@ def submitted(spark, output: str, model: str, run_id: str = "run") -> list[dict]
     parts = stored_files(spark, f"{output}/submissions/{run_id}/{model}.csv")
     rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     return [
-        {name: cell if name == "item_id" else float(cell) if cell else None for name, cell in row.items()}
+        {
+            name: cell if name == "item_id" else float(cell) if cell else None
+            for name, cell in row.items()
+        }
         for row in rows
     ]
 
@@ -149,7 +152,8 @@ def test_learned_models_beat_the_mean_on_the_test_split(spark, sample_dir, outpu
     assert any(Path(output, "models", model, "run").iterdir())
     if model == "gated_head":
         shares = np.array([(row["txt_weight"], row["img_weight"]) for row in predicted])
-        assert shares.min() >= 0 and shares.sum(axis=1) == pytest.approx(1) and shares[:, 0].std() > 0
+        assert shares.min() >= 0 and shares.sum(axis=1) == pytest.approx(1)
+        assert shares[:, 0].std() > 0
 
 
 def test_the_text_model_learns_prices_and_ignores_case_and_spacing(spark, sample_dir, output):
@@ -160,7 +164,9 @@ def test_the_text_model_learns_prices_and_ignores_case_and_spacing(spark, sample
 
     pipeline = PipelineModel.load(f"{output}/models/text_model/run/version=1/pipeline")
     texts = [("tè con manzo",), (" TÈ\tCon  manzo\r",), ("",), (None,), ("zzzz",)]
-    prices = [r.pred_price for r in pipeline.transform(spark.createDataFrame(texts, ["txt"])).collect()]
+    prices = [
+        r.pred_price for r in pipeline.transform(spark.createDataFrame(texts, ["txt"])).collect()
+    ]
     assert prices[0] == prices[1] != prices[2] == prices[3] and all(map(is_finite, prices))
 
 
@@ -192,7 +198,9 @@ def test_a_failing_model_stops_no_other(spark, odd_dir, output, quick_settings):
     assert re.fullmatch(r"\d{8}T\d{6}Z", run.name)
     assert {file.stem for file in run.iterdir()} == {row.model for row in outcomes}
     for row in outcomes:
-        errors = [r["true_price"] - r["pred_price"] for r in submitted(spark, output, row.model, run.name)]
+        errors = [
+            r["true_price"] - r["pred_price"] for r in submitted(spark, output, row.model, run.name)
+        ]
         assert (row.test_rows, row.error) == (2, None)
         assert row.test_mse == pytest.approx(np.mean(np.square(errors)))
 
@@ -206,9 +214,13 @@ def test_test_prices_affect_no_model(spark, odd_dir, tmp_path, quick_settings):
     )
     models, messages = ("mean_baseline", "linear_head", "gated_head", "boosted_trees"), []
     for run_id, data_dir in (("a", odd_dir), ("b", repriced)):
-        training.train_models(spark, data_dir, tmp_path, run_id, models, quick_settings, messages.append)
+        training.train_models(
+            spark, data_dir, tmp_path, run_id, models, quick_settings, messages.append
+        )
     for model in models:
-        assert_same_rows(*(only(submitted(spark, tmp_path, model, run), "pred_price") for run in "ab"))
+        assert_same_rows(
+            *(only(submitted(spark, tmp_path, model, run), "pred_price") for run in "ab")
+        )
     assert len(messages) == 2 * (len(models) + 2)
 
 
