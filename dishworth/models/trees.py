@@ -33,6 +33,8 @@ class BoostingSettings:
     max_rounds: int = 100
     # Rounds without a lower dev error after which to stop; None keeps all rounds.
     patience: int | None = 5
+    # MLlib neither shrinks the first tree nor penalises leaves, so tiny leaves would overfit.
+    min_leaf_rows: int = 10
     max_bins: int = 32
     seed: int = 42
 
@@ -166,6 +168,7 @@ def _regressor(settings: BoostingSettings, rounds: int) -> GBTRegressor:
         maxDepth=settings.max_depth,
         subsamplingRate=float(settings.subsample),
         featureSubsetStrategy=str(float(settings.colsample)),
+        minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ class SplitRatios:
             object.__setattr__(self, name, rest / len(missing))
 
     def sizes(self, rows: int) -> dict[str, int]:
-        train, dev = int(rows * self.train), int(rows * self.dev)
+        train = int(rows * self.train)
+        dev = min(int(rows * self.dev), rows - train)
         return {TRAIN: train, DEV: dev, TEST: rows - train - dev}
 
 
@@ -73,20 +75,18 @@ def exact_split(
     drawn = with_identity(rows).withColumn("_lot", draw(seed)).drop(*IDENTITY)
     lots = drawn.select("_lot.*")
     counts = count_by_prefix(lots, BITS_PER_PASS)
-    sizes = ratios.sizes(sum(count for _, count in counts))
-    if not counts:
-        return drawn.select(*rows.columns, F.lit(TEST).alias("split"))
-
-    def lot_at(rank: int) -> Column:
-        high, low = nth_lot(lots, rank, counts)
-        return F.expr(f"named_struct('high', {high}L, 'low', {low}L)")
-
-    first_dev, first_test = side_by_side(
-        rows.sparkSession,
-        [lambda: lot_at(sizes[TRAIN]), lambda: lot_at(sizes[TRAIN] + sizes[DEV])],
-    )
-    lot = F.col("_lot")
-    split = F.when(lot < first_dev, TRAIN).when(lot < first_test, DEV).otherwise(TEST)
+    total = sum(count for _, count in counts)
+    sizes = ratios.sizes(total)
+
+    def is_among_lowest(size: int) -> Column:
+        if size in (0, total):
+            return F.lit(size > 0)
+        high, low = nth_lot(lots, size, counts)
+        return F.col("_lot") < F.expr(f"named_struct('high', {high}L, 'low', {low}L)")
+
+    borders = [partial(is_among_lowest, size) for size in (sizes[TRAIN], total - sizes[TEST])]
+    is_train, is_not_test = side_by_side(rows.sparkSession, borders)
+    split = F.when(is_train, TRAIN).when(is_not_test, DEV).otherwise(TEST)
     return drawn.select(*rows.columns, split.alias("split"))
 
 

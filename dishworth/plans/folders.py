@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions import paths
@@ -10,7 +10,7 @@ from dishworth.operators.batches import small_result
 from dishworth.plans.crawl import convert_menus_to_csv
 from dishworth.plans.steps import load_csv_files, zoned_table
 from dishworth.session import apply_defaults, side_by_side
-from dishworth.sources import folders
+from dishworth.sources import folders, layout
 from dishworth.sources.csv_files import MENU_FILES
 from dishworth.sources.inputs import read_input
 from dishworth.storage.workspace import output_folder
@@ -22,17 +22,23 @@ def import_crawl(spark: SparkSession, crawl_dir: str, output_dir: str) -> DataFr
     `crawl_dir` is the folder that holds the buckets. The tables are appended to, so import each
     delivery once; the streaming jobs pick it up from there.
     """
-    text = partial(folders.read_text_files, apply_defaults(spark), crawl_dir)
+    objects = folders.list_objects(apply_defaults(spark), crawl_dir)
+
+    def files_in(area: str, content: Column) -> DataFrame:
+        listed = objects.where(layout.is_in_area("path", area))
+        return folders.with_content(listed, crawl_dir).select("path", "modified_at", content)
+
+    text = folders.as_text("content")
     tables = {
-        "bucket_objects": folders.list_objects(spark, crawl_dir),
-        "location_pages": text("response").withColumnRenamed("content", "html"),
-        "store_documents": text("content"),
-        "csv_files": text("processed"),
-        "image_files": folders.read_binary_files(spark, crawl_dir, "images"),
+        "bucket_objects": lambda: objects,
+        "location_pages": partial(files_in, "response", text.alias("html")),
+        "store_documents": partial(files_in, "content", text.alias("content")),
+        "csv_files": partial(files_in, "processed", text.alias("content")),
+        "image_files": partial(files_in, "images", F.col("content")),
     }
 
     def pack(name: str) -> tuple[str, int]:
-        tables[name].hint("rebalance").write.mode("append").parquet(f"{output_dir}/{name}.parquet")
+        tables[name]().write.mode("append").parquet(f"{output_dir}/{name}.parquet")
         return name, read_input(spark, output_dir, name).count()
 
     counts = side_by_side(spark, [partial(pack, name) for name in tables])
@@ -52,5 +58,6 @@ def load_converted_menus(
     # Where a name held `.jsonlines` twice, the converter replaced the first instead of the ending.
     ending_last = F.regexp_replace("path", r"-menu\.csv(.*)\.jsonlines\z", ".jsonlines$1-menu.csv")
     loading_path = paths.rewrite(ending_last, {"/data-interim/": "/data/"})
-    files = folders.read_text_files(spark, f"{output}/files").withColumn("path", loading_path)
+    files = folders.with_content(folders.list_objects(spark, f"{output}/files"), f"{output}/files")
+    files = files.withColumns({"path": loading_path, "content": folders.as_text("content")})
     return load_csv_files(files, MENU_FILES, zoned_table(spark, output, "items"), output).read()

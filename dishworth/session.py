@@ -47,7 +47,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     cores = spark.sparkContext.defaultParallelism
     # On a cluster, shuffles start wide and adaptive execution merges what turns out small.
     partitions = cores if runs_on_one_machine(spark) else max(8 * cores, 1024)
-    for key, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
+    sized = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": partitions,
+    }
+    for key, value in (DEFAULT_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,41 +1,93 @@
 """Reading a bucket as the crawler leaves it: a tree of single files.
 
-Paths are given from below `root`. Spark's file sources pass over empty files, and over names that
-start with `_` or `.`.
+Spark's file sources keep the whole listing in one process and pass over empty files. A crawl has
+billions of files, and its empty ones tell of failures, so here tasks walk the tree and read it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishworth.operators.batches import small_result
 from dishworth.storage import filesystem
+from dishworth.storage.files import open_filesystem
+from dishworth.storage.workspace import materialize
+
+# The folders found are dealt out anew after these many levels: at cities, jobs and crawl times.
+LEVELS_PER_STAGE = (6, 2, 1, math.inf)
+ENTRIES_PER_BATCH = 4096
+PARALLEL_READS = 16
+
+_ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Each file's `path`, `size_bytes` and `modified_at`. No content is read."""
-    return _scan(spark, root).select("path", "size_bytes", "modified_at")
-
-
-def read_binary_files(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
-    """Each file's `path`, `modified_at` and `content`; with `area`, only under `data/AREA`."""
-    return _scan(spark, root, area).select("path", "modified_at", "content")
-
-
-def read_text_files(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
-    """As `read_binary_files`, with the content as UTF-8 text and invalid bytes replaced."""
-    files = read_binary_files(spark, root, area)
-    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
-
-
-def _scan(spark: SparkSession, root: str, area: str | None = None) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    files = reader.option("recursiveFileLookup", True).load(root)
-    if area:
-        # A filter on the metadata column keeps the other files from being opened at all.
-        files = files.where(F.col("_metadata.file_path").contains(f"/data/{area}/"))
-    below_root = F.substr("path", F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
-    return files.select(
-        below_root.alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    """The `path` below `root`, `size_bytes` and `modified_at` of every file, as they are now."""
+    root_uri = filesystem.uri(spark, root)
+    entries = small_result(spark, [("", None, None, True)], _ENTRY)
+    for levels in LEVELS_PER_STAGE:
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = dealt.mapInArrow(partial(_open_folders, root_uri, levels), _ENTRY)
+    return materialize(entries.drop("is_folder"))
+
+
+def with_content(objects: DataFrame, root: str, bytes_per_task: int = 128 << 20) -> DataFrame:
+    """Add the binary `content` of listed files, read by tasks with about equal loads."""
+    spark = objects.sparkSession
+    root_uri = filesystem.uri(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_filesystem(root_uri)
+
+        def fetch(path: str) -> bytes:
+            with store.open_input_stream(f"{base}/{path}", compression=None) as file:
+                return file.read()
+
+        with ThreadPoolExecutor(PARALLEL_READS) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), PARALLEL_READS):
+                    few = batch.slice(start, PARALLEL_READS)
+                    contents = list(pool.map(fetch, few["path"].to_pylist()))
+                    yield few.append_column("content", pa.array(contents, pa.binary()))
+
+    total = objects.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / bytes_per_task))
+    schema = objects.withColumn("content", F.lit(None).cast("binary")).schema
+    return objects.repartition(tasks, "path").mapInArrow(read, schema)
+
+
+def as_text(content: str) -> Column:
+    """Bytes as UTF-8 text, with invalid ones replaced."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
+def _open_folders(
+    root_uri: str, levels: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what lies in it, down to `levels` below it."""
+    store, base = open_filesystem(root_uri)
+
+    def walk(entry: dict, depth: float) -> Iterator[dict]:
+        if not entry["is_folder"] or not depth:
+            yield entry
+            return
+        for found in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['path']}")):
+            child = {
+                "path": f"{entry['path']}/{found.base_name}".removeprefix("/"),
+                "size_bytes": found.size,
+                "modified_at": found.mtime,
+                "is_folder": found.type == arrow_fs.FileType.Directory,
+            }
+            yield from walk(child, depth - 1)
+
+    for batch in batches:
+        entries = (found for entry in batch.to_pylist() for found in walk(entry, levels))
+        while some := list(islice(entries, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, batch.schema)

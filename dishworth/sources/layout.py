@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from dishworth.functions import paths
 
 PAGE_PATH = r"\A[^/]+/data/response/[^/]+/location/[^/]+/[^/]+/[^/]+/[^/]+\z"
-PICTURE_FOLDER = r"\A[^/]+/data/images/"
 PICTURE_PATH = (
-    PICTURE_FOLDER + r"[A-Za-z.]+/store/[A-Za-z-]+/[A-Za-z-]+/[^/]+/[T0-9.:-]+/"
+    r"\A[^/]+/data/images/[A-Za-z.]+/store/[A-Za-z-]+/[A-Za-z-]+/[^/]+/[T0-9.:-]+/"
     r"[A-Za-z0-9-]+-[0-9]{1,18}\.[A-Za-z0-9]+\z"
 )
 DOCUMENT_ENDING = ".jsonlines"
@@ -37,6 +36,11 @@ IMPORTABLE_EXTENSIONS = (
 )
 
 
+def is_in_area(path: str, area: str) -> Column:
+    """Whether the path lies under `BUCKET/data/AREA`."""
+    return F.col(path).rlike(rf"\A[^/]+/data/{area}/")
+
+
 def is_store_file(path: str, area: str, ending: str) -> Column:
     """Whether the path is that of one store's file in an area such as `content`."""
     folder = rf"\A[^/]+/data/{area}/[^/]+/store/[^/]+/[^/]+/[^/]+/[^/]+/"

@@ -30,6 +30,5 @@ def listed_pictures(listing: DataFrame) -> DataFrame:
 
 def misnamed_pictures(listing: DataFrame) -> DataFrame:
     """The paths in the picture folder that name no menu line."""
-    path = F.col("path")
-    misnamed = path.rlike(layout.PICTURE_FOLDER) & ~path.rlike(layout.PICTURE_PATH)
+    misnamed = layout.is_in_area("path", "images") & ~F.col("path").rlike(layout.PICTURE_PATH)
     return listing.where(misnamed).select("path").distinct()

@@ -90,7 +90,7 @@ def test_a_missing_or_misshapen_layer_is_refused(spark, tmp_path, dropped_units,
     dropped = {("img_proj", unit) for unit in dropped_units}
     kept = [row for row in odd_crawl.head_weights() if (row["layer"], row["unit"]) not in dropped]
     data_dir = write_inputs(tmp_path, head_weights=kept + added, item_encodings=[])
-    jobs = fusion.project_features, fusion.gate_modalities, fusion.score_saved_head, stream_price_scoring
-    for job in jobs:
+    batch_jobs = fusion.project_features, fusion.gate_modalities, fusion.score_saved_head
+    for job in (*batch_jobs, stream_price_scoring):
         with pytest.raises(ValueError):
             job(spark, data_dir)

@@ -63,6 +63,11 @@ def test_split_sizes_are_exact_even_if_all_rows_are_equal(spark, n, sizes):
     assert (counts["train"], counts["dev"], counts["test"]) == sizes
 
 
+def test_a_tiny_share_may_get_no_row(spark):
+    split = exact_split(spark.range(10), SplitRatios(0.5, 0.5, 1e-8))
+    assert Counter(row.split for row in split.collect()) == {"train": 5, "dev": 5}
+
+
 def test_a_split_follows_from_the_seed_and_the_rows_alone(spark):
     rows = spark.range(3000).selectExpr("id % 1000 AS a", "if(id % 7 = 0, NULL, 1) AS b")
     first = rows_of(exact_split(rows))

@@ -21,7 +21,7 @@ def zones(spark, *rows: tuple):
 
 def test_partition_values_come_back_verbatim(spark, output):
     rows = zones(
-        spark, *[(zone, 1) for zone in ("007", "7", "", " a/b=%2F ", "città", "2023-01-01")]
+        spark, *[(zone, 1) for zone in ("007", "7", "", " a/b=%2F ", "città", "{x}", "2023-01-01")]
     )
     table = StoredTable(spark, output, ["zone"]).write(rows)
     assert_same_rows(table.read(), rows)

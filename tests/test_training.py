@@ -264,6 +264,20 @@ def test_the_best_saved_trees_score_the_test_split(spark, sample_dir, output):
     assert_same_rows(again, predicted)
 
 
+def test_a_few_rounds_on_a_few_hundred_rows_do_not_overfit(spark, large_sample_dir, tmp_path):
+    some = """
+        (FROM dataset_rows WHERE split = 'train' ORDER BY hash(item_id) LIMIT 525)
+        UNION ALL (FROM dataset_rows WHERE split <> 'train' ORDER BY hash(item_id) LIMIT 230)
+    """
+    encodings = f"FROM item_encodings SEMI JOIN ({some}) USING (item_id)"
+    data_dir = write_inputs(
+        tmp_path,
+        dataset_rows=run_sql(large_sample_dir, some),
+        item_encodings=run_sql(large_sample_dir, encodings),
+    )
+    assert relative_error(training.score_from_best_checkpoint(spark, data_dir)) <= 0.75
+
+
 def test_scores_in_names_compare_as_numbers(spark, tmp_path):
     for name in ("b-loss=9.5", "a-loss=9.50", "loss=10", "loss=nan", "other=1"):
         (tmp_path / f"{name}.ckpt").touch()
