@@ -40,7 +40,7 @@ def mean_baseline(rows: DataFrame, run: Run, name: str, settings: ModelSettings)
 
 def linear_head(rows: DataFrame, run: Run, name: str, settings: ModelSettings) -> DataFrame:
     examples = features.examples(rows, features.text_then_picture())
-    moments = linear.labelled_moments(examples.where(in_split(TRAIN)), features.FUSED_WIDTH)
+    moments = linear.labelled_moments(examples.where(in_split(TRAIN)), settings.widths.total)
     model = linear.fit_ridge(moments[TRAIN], settings.ridge_penalty) if moments else None
     return _linear_predictions(examples, model, moments, run, name)
 
@@ -78,15 +78,13 @@ def word_vector_model(
     )
     embedded = word_vectors.with_sentence_vectors(rows, vectors, width)
     examples = features.examples(embedded, F.concat("vector", "img_vec"))
-    return tuned_ridge(examples, width + features.IMG_WIDTH, run, name)
+    return tuned_ridge(examples, width + settings.widths.img, run, name)
 
 
 def fusion_head(
     rows: DataFrame, run: Run, name: str, settings: ModelSettings, gated: bool
 ) -> DataFrame:
-    shape = Architecture(
-        features.TXT_WIDTH, features.IMG_WIDTH, gated=gated, hidden=settings.hidden
-    )
+    shape = Architecture(*settings.widths, gated=gated, hidden=settings.hidden)
     examples = features.examples(rows, features.text_then_picture())
     start = Network.initial(shape, settings.training.seed)
     return trained_network(examples, start, run, name, settings.training)

@@ -1,18 +1,30 @@
 """The rows that price models learn from: dataset rows joined with their frozen encodings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.functions.numbers import QUANTILE_SKETCH_SIZE, constant_vector, is_finite, is_sound
 from dishworth.operators.skew import balanced_join
 
-TXT_WIDTH = 48
-IMG_WIDTH = 64
-FUSED_WIDTH = TXT_WIDTH + IMG_WIDTH
+
+class Widths(NamedTuple):
+    """How many values the text and the picture encoder give."""
+
+    txt: int
+    img: int
+
+    @property
+    def total(self) -> int:
+        return self.txt + self.img
+
+
+WIDTHS = Widths(txt=48, img=64)
 
 
-def has_sound_encoding() -> Column:
-    return is_sound("txt_vec", TXT_WIDTH) & is_sound("img_vec", IMG_WIDTH)
+def has_sound_encoding(widths: Widths = WIDTHS) -> Column:
+    return is_sound("txt_vec", widths.txt) & is_sound("img_vec", widths.img)
 
 
 def text_then_picture() -> Column:
@@ -30,9 +42,9 @@ def priced_rows(dataset: DataFrame) -> DataFrame:
     return dataset.withColumnRenamed("price_fractional", "label").where(is_finite("label"))
 
 
-def usable_rows(dataset: DataFrame, encodings: DataFrame) -> DataFrame:
+def usable_rows(dataset: DataFrame, encodings: DataFrame, widths: Widths = WIDTHS) -> DataFrame:
     """The priced rows whose item has a sound encoding, with its `txt_vec` and `img_vec`."""
-    sound = encodings.where(has_sound_encoding()).select("item_id", "txt_vec", "img_vec")
+    sound = encodings.where(has_sound_encoding(widths)).select("item_id", "txt_vec", "img_vec")
     return balanced_join(priced_rows(dataset), sound, ["item_id"])
 
 

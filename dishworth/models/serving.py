@@ -5,12 +5,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions.numbers import is_sound
-from dishworth.models.features import IMG_WIDTH, TXT_WIDTH, has_sound_encoding, text_then_picture
+from dishworth.models.features import WIDTHS, Widths, has_sound_encoding, text_then_picture
 from dishworth.models.network import Architecture, Network, standardise
 from dishworth.operators.batches import map_vectors, small_result
 from dishworth.sources.inputs import SCHEMAS
 
-SAVED_HEAD = Architecture(TXT_WIDTH, IMG_WIDTH, projection=32, gated=True, hidden=(32,))
+SAVED_HEAD = Architecture(*WIDTHS, projection=32, gated=True, hidden=(32,))
 
 
 def network_from_table(
@@ -93,7 +93,13 @@ def prediction(network: Network, features: Column | str, decimals: int | None =
     return map_vectors(features, network.architecture.input_width, predict, fields)
 
 
+def suits(network: Network) -> Column:
+    """Whether a row's encoding is sound and of the widths that the network takes."""
+    shape = network.architecture
+    return has_sound_encoding(Widths(shape.txt_width, shape.img_width))
+
+
 def priced(encodings: DataFrame, network: Network) -> DataFrame:
     """The sound encodings, batch or stream, each with the network's `pred_price`."""
     price = prediction(network, text_then_picture()).pred_price
-    return encodings.where(has_sound_encoding()).withColumn("pred_price", price)
+    return encodings.where(suits(network)).withColumn("pred_price", price)

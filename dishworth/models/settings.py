@@ -7,6 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
+from dishworth.models.features import Widths
 from dishworth.models.grid import Grid
 from dishworth.models.trainer import TrainingSettings
 from dishworth.models.word_vectors import WordVectorSettings
@@ -18,6 +19,7 @@ Configuration = str | Mapping[str, Mapping[str, object]] | None
 
 @dataclass(frozen=True)
 class ModelSettings:
+    widths: Widths
     hidden: tuple[int, ...]
     training: TrainingSettings
     tree_grid: Grid
@@ -32,7 +34,7 @@ def load_settings(spark: SparkSession, config: Configuration = None) -> ModelSet
         config = tomllib.loads(filesystem.read_bytes(spark, config).decode())
     for family, values in (config or {}).items():
         if family not in sections or not isinstance(values, Mapping):
-            raise ValueError(f"{family!r} is no model family; use {list(sections)}")
+            raise ValueError(f"{family!r} is no section; use {list(sections)}")
         if unknown := [name for name in values if name not in sections[family]]:
             raise ValueError(f"unknown {family} settings {unknown}; use {list(sections[family])}")
         sections[family] |= values
@@ -40,6 +42,7 @@ def load_settings(spark: SparkSession, config: Configuration = None) -> ModelSet
     hidden = sections["network"].pop("hidden")
     max_iter = sections["trees"].pop("max_iter")
     return ModelSettings(
+        widths=Widths(**sections["encoding_widths"]),
         hidden=(hidden,) if isinstance(hidden, int) else tuple(hidden),
         training=TrainingSettings(**sections["network"]),
         tree_grid=Grid(sections["trees"], max_iter),

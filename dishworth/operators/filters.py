@@ -1,5 +1,6 @@
 """Row filters given as data: alternatives, each a list of conditions that must all hold."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -55,7 +56,8 @@ def _test(rows: DataFrame, name: str, relation: str, value: Any) -> Column:
         member = column.isin([entry for entry in value if entry is not None])
         met = member if relation == "in" else ~member & column.isNotNull()
     is_floating = dict(rows.dtypes)[name] in ("float", "double")
-    return met & ~F.isnan(column) if is_floating else met
+    # Spark orders NaN above infinity. Unlike isnan, a comparison can be pushed down to the scan.
+    return met & (column <= math.inf) if is_floating else met
 
 
 def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:

@@ -19,7 +19,7 @@ from dishworth.models.pretrained import FrozenEncoder, ProjectedEncoder, Project
 from dishworth.models.runs import Run
 from dishworth.models.trainer import TrainingSettings
 from dishworth.operators.evaluation import compute_once, spread
-from dishworth.operators.keys import compute_missing
+from dishworth.operators.keys import compute_missing, greatest_per_key
 from dishworth.operators.pictures import pictures_of
 from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import TRAIN, in_split
@@ -47,17 +47,7 @@ def encode_texts_pretrained(
     """Give every dataset row the `txt_vec` of a frozen language model."""
     output = output_folder(spark, output_dir, "encodings")
     dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
-
-    def pretrain() -> list[Projection]:
-        counts = encoders.encode_texts("txt", WORD_COUNTS)
-        described = spread(dataset).withColumn("features", counts)
-        moments = pretrained.train_moments(described, WORD_COUNTS.width)
-        return [pretrained.principal_components(moments, features.TXT_WIDTH)]
-
-    if _all_or_none(model_path, tokenizer_path):
-        encoder = pretrained.OnnxTextEncoder(spark, model_path, tokenizer_path, max_tokens)
-    else:
-        encoder = ProjectedEncoder(WORD_COUNTS, *_frozen(spark, output, "text", pretrain))
+    encoder = _text_encoder(dataset, output, model_path, tokenizer_path, max_tokens)
     vectors = _text_vectors(dataset, encoder, output, batch_size)
     return balanced_join(dataset, vectors, ["txt"]).select("item_id", "split", "txt_vec")
 
@@ -73,21 +63,43 @@ def encode_images_pretrained(
     output = output_folder(spark, output_dir, "encodings")
     dataset = read_input(spark, data_dir, "dataset_rows")
     files = read_input(spark, data_dir, "image_files")
-
-    def pretrain() -> list[Projection]:
-        described = with_colour_profiles(dataset.where(in_split(TRAIN)), files)
-        moments = pretrained.train_moments(described, COLOUR_PROFILE_WIDTH)
-        return [pretrained.principal_components(moments, features.IMG_WIDTH)]
-
-    if model_path:
-        encoder = pretrained.OnnxPictureEncoder(spark, model_path)
-    else:
-        encoder = ProjectedEncoder(colour_profile, *_frozen(spark, output, "picture", pretrain))
+    encoder = _picture_encoder(dataset, files, output, model_path)
     vectors = _picture_vectors(dataset, files, encoder, output, batch_size)
     encoded = balanced_join(dataset, vectors, ["img_path"], "left")
     return encoded.select("item_id", "split", "img_path", "img_vec")
 
 
+def encode_items(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_model_path: str | None = None,
+    tokenizer_path: str | None = None,
+    picture_model_path: str | None = None,
+    max_tokens: int = 512,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Store `encodings`, the text and picture vector per item id that the price models read.
+
+    An id with several rows is encoded from the one with the greatest picture path, then text.
+    """
+    output = output_folder(spark, output_dir, "encodings")
+    dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
+    files = read_input(spark, data_dir, "image_files")
+    of_texts = _text_encoder(dataset, output, text_model_path, tokenizer_path, max_tokens)
+    of_pictures = _picture_encoder(dataset, files, output, picture_model_path)
+
+    items = greatest_per_key(
+        dataset.select("item_id", "img_path", "txt"), ["item_id"], ["img_path"]
+    )
+    encoded = _with_both(materialize(items), files, of_texts, of_pictures, output, batch_size)
+    rows = encoded.select(
+        "item_id", F.current_timestamp().alias("encoded_at"), "txt_vec", "img_vec"
+    )
+    table = StoredTable(spark, f"{output}/encodings", compression="snappy")
+    return table.write(rows, rebalance=False).read().drop("encoded_at")
+
+
 def encode_pairs_pretrained(
     spark: SparkSession,
     data_dir: str,
@@ -116,9 +128,7 @@ def encode_pairs_pretrained(
         text_tower = ProjectedEncoder(WORD_COUNTS, of_texts)
         picture_tower = ProjectedEncoder(colour_profile, of_pictures)
 
-    texts = _text_vectors(dataset, text_tower, output, batch_size)
-    pictures = _picture_vectors(dataset, files, picture_tower, output, batch_size)
-    encoded = balanced_join(balanced_join(dataset, pictures, ["img_path"], "left"), texts, ["txt"])
+    encoded = _with_both(dataset, files, text_tower, picture_tower, output, batch_size)
     return encoded.select(
         "item_id", "split", "txt_vec", "img_vec", cosine("txt_vec", "img_vec").alias("similarity")
     )
@@ -158,6 +168,48 @@ def finetune_encoders(
     return run.submit(name, catalog.trained_network(examples, start, run, name, settings))
 
 
+def _text_encoder(
+    dataset: DataFrame, output: str, model: str | None, tokenizer: str | None, max_tokens: int
+) -> FrozenEncoder:
+    def pretrain() -> list[Projection]:
+        counts = encoders.encode_texts("txt", WORD_COUNTS)
+        described = spread(dataset).withColumn("features", counts)
+        moments = pretrained.train_moments(described, WORD_COUNTS.width)
+        return [pretrained.principal_components(moments, features.WIDTHS.txt)]
+
+    spark = dataset.sparkSession
+    if _all_or_none(model, tokenizer):
+        return pretrained.OnnxTextEncoder(spark, model, tokenizer, max_tokens)
+    return ProjectedEncoder(WORD_COUNTS, *_frozen(spark, output, "text", pretrain))
+
+
+def _picture_encoder(
+    dataset: DataFrame, files: DataFrame, output: str, model: str | None
+) -> FrozenEncoder:
+    def pretrain() -> list[Projection]:
+        described = with_colour_profiles(dataset.where(in_split(TRAIN)), files)
+        moments = pretrained.train_moments(described, COLOUR_PROFILE_WIDTH)
+        return [pretrained.principal_components(moments, features.WIDTHS.img)]
+
+    spark = dataset.sparkSession
+    if model:
+        return pretrained.OnnxPictureEncoder(spark, model)
+    return ProjectedEncoder(colour_profile, *_frozen(spark, output, "picture", pretrain))
+
+
+def _with_both(
+    rows: DataFrame,
+    files: DataFrame,
+    of_texts: FrozenEncoder,
+    of_pictures: FrozenEncoder,
+    output: str,
+    batch_size: int,
+) -> DataFrame:
+    texts = _text_vectors(rows, of_texts, output, batch_size)
+    pictures = _picture_vectors(rows, files, of_pictures, output, batch_size)
+    return balanced_join(balanced_join(rows, pictures, ["img_path"], "left"), texts, ["txt"])
+
+
 def _described_pairs(rows: DataFrame, files: DataFrame) -> DataFrame:
     counts = encoders.encode_texts("txt", WORD_COUNTS).alias("counts")
     pictured = compute_once(with_colour_profiles(rows, files), counts)

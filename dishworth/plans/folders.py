@@ -60,4 +60,4 @@ def load_converted_menus(
     loading_path = paths.rewrite(ending_last, {"/data-interim/": "/data/"})
     files = folders.with_content(folders.list_objects(spark, f"{output}/files"), f"{output}/files")
     files = files.withColumns({"path": loading_path, "content": folders.as_text("content")})
-    return load_csv_files(files, MENU_FILES, zoned_table(spark, output, "items"), output).read()
+    return load_csv_files(files, MENU_FILES, zoned_table(spark, output, "items"), output)

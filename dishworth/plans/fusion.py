@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dishworth.models import features, serving
 from dishworth.models.network import PROJECTIONS
 from dishworth.operators.splitting import TRAIN, in_split
-from dishworth.plans.steps import usable_inputs
+from dishworth.plans.steps import price_network, usable_inputs
 from dishworth.sources.inputs import read_input
 from dishworth.storage.exports import export_csv
 from dishworth.storage.tables import StoredTable, quarantine
@@ -49,7 +49,7 @@ def feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) -> Da
 
 def layer_normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each item's text and picture vectors and standardise them within the row."""
-    normalized = serving.layer_norm(features.text_then_picture(), features.FUSED_WIDTH)
+    normalized = serving.layer_norm(features.text_then_picture(), features.WIDTHS.total)
     rows = _sound_encodings(spark, data_dir).select("item_id", normalized.alias("normalized"))
     return rows.select("item_id", "normalized.*")
 
@@ -74,13 +74,13 @@ def gate_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_head(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Predict a price for every soundly encoded item with the saved network."""
+    """Price every soundly encoded item with the saved network, or one trained into `model_dir`."""
     output = output_folder(spark, output_dir, "scoring")
-    network = serving.network_from_table(read_input(spark, data_dir, "head_weights"))
+    network = price_network(spark, data_dir, model_dir)
     encodings = read_input(spark, data_dir, "item_encodings")
-    quarantine(spark, output, "encodings").write(encodings.where(~features.has_sound_encoding()))
+    quarantine(spark, output, "encodings").write(encodings.where(~serving.suits(network)))
     prices = materialize(serving.priced(encodings, network).select("item_id", "pred_price"))
     export_csv(prices, f"{output}/predictions.csv")
     return prices

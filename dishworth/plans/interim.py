@@ -23,7 +23,7 @@ def build_items_table(
     """Load all menu CSV files, whatever their headers, into one typed table."""
     output = output_folder(spark, output_dir, "items")
     files = read_input(spark, data_dir, "csv_files")
-    return load_csv_files(files, MENU_FILES, zoned_table(spark, output, "items"), output).read()
+    return load_csv_files(files, MENU_FILES, zoned_table(spark, output, "items"), output)
 
 
 def build_stores_table(
@@ -32,7 +32,7 @@ def build_stores_table(
     """Load all store CSV files, whatever their headers, into one typed table."""
     output = output_folder(spark, output_dir, "stores")
     files = read_input(spark, data_dir, "csv_files")
-    return load_csv_files(files, STORE_FILES, zoned_table(spark, output, "stores"), output).read()
+    return load_csv_files(files, STORE_FILES, zoned_table(spark, output, "stores"), output)
 
 
 def build_images_table(

@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishworth.models import features
+from dishworth.models import features, serving, trainer
 from dishworth.models.encoders import colour_profile, encode_pictures
+from dishworth.models.features import WIDTHS, Widths
+from dishworth.models.network import Network
 from dishworth.operators import pictures, preparation, recrawls
 from dishworth.operators.evaluation import spread
 from dishworth.operators.keys import require_unique
@@ -41,10 +43,17 @@ def joined_inputs(spark: SparkSession, data_dir: str, items: DataFrame | None =
     )
 
 
-def usable_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_inputs(spark: SparkSession, data_dir: str, widths: Widths = WIDTHS) -> DataFrame:
     """The priced dataset rows that have a sound encoding, with that encoding."""
     dataset = read_input(spark, data_dir, "dataset_rows")
-    return features.usable_rows(dataset, read_input(spark, data_dir, "item_encodings"))
+    return features.usable_rows(dataset, read_input(spark, data_dir, "item_encodings"), widths)
+
+
+def price_network(spark: SparkSession, data_dir: str, model_dir: str | None) -> Network:
+    """The best checkpoint in a training's `model_dir`, by default the network of `head_weights`."""
+    if model_dir:
+        return trainer.best_network(spark, model_dir)
+    return serving.network_from_table(read_input(spark, data_dir, "head_weights"))
 
 
 def zoned_table(spark: SparkSession, output: str, name: str) -> StoredTable:
@@ -55,12 +64,12 @@ def split_table(spark: SparkSession, output: str, name: str = "dataset") -> Stor
     return StoredTable(spark, f"{output}/{name}", ["split"])
 
 
-def load_csv_files(files: DataFrame, kind: CsvKind, table: StoredTable, output: str) -> StoredTable:
-    """Make `table` the good records of the files, and quarantine the others."""
+def load_csv_files(files: DataFrame, kind: CsvKind, table: StoredTable, output: str) -> DataFrame:
+    """Make `table` the files' good records with their crawl time, and quarantine the others."""
     rejects = quarantine(table.spark, output, f"{kind.name}_records")
     with cached(csv_files.parse_records(files, kind).drop("modified_at")) as records:
         rejects.write(csv_files.bad_records(records))
-        return table.write(csv_files.good_records(records))
+        return table.write(csv_files.good_records(records)).read().drop("crawled_at")
 
 
 def load_pictures(listing: DataFrame, table: StoredTable, output: str) -> StoredTable:

@@ -97,6 +97,7 @@ def parse_records(files: DataFrame, kind: CsvKind) -> DataFrame:
         "city",
         "zone",
         "store",
+        "crawled_at",
         "modified_at",
         *kind.columns,
         "reason",
@@ -139,7 +140,8 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
     files = spread(files.where(layout.is_store_file("path", "processed", kind.ending)))
     files = compute_once(files, csv_text.records(F.col("content")).alias("records"))
     header = F.transform(csv_text.raw_cells(F.get("records", 0)), csv_text.unquoted)
-    files = compute_once(files, header.alias("header"), *layout.store_columns("path", kind.ending))
+    origin = [*layout.store_columns("path", kind.ending), layout.crawled_at("path")]
+    files = compute_once(files, header.alias("header"), *origin)
     places = F.transform(
         F.lit(list(kind.fields)), lambda field: F.array_position("header", field).cast("int") - 1
     )
@@ -157,6 +159,7 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
         "city",
         "zone",
         "store",
+        "crawled_at",
         "modified_at",
         "header",
         (F.col("line") + _HEADER_ROW).cast("bigint").alias("menu_row"),

@@ -1,9 +1,15 @@
-"""The input tables. Each is `NAME.parquet`, a file or a folder, in one data folder."""
+"""The input tables. Each is `NAME.parquet`, a file or a folder, in one data folder.
+
+Where that is absent, the table that an earlier job stored in the folder takes its place. So jobs
+feed each other when their `output_dir` is the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dishworth.session import apply_defaults
 from dishworth.storage import filesystem
+from dishworth.storage.tables import StoredTable
 
 ZONE_KEY = ("city", "zone")
 STORE_KEY = (*ZONE_KEY, "store")
@@ -45,12 +51,20 @@ SCHEMAS = {
     """,
 }
 
+STORED_AS = {"menu_items": "items", "dataset_rows": "dataset", "item_encodings": "encodings"}
+
 STREAM_BYTES_PER_CORE = 512 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    apply_defaults(spark)
+    path = f"{data_dir}/{name}.parquet"
+    if name in STORED_AS and not filesystem.exists(spark, path):
+        stored = StoredTable(spark, f"{data_dir}/{STORED_AS[name]}")
+        if stored.exists():
+            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_input(

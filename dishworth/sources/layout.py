@@ -68,6 +68,11 @@ def crawl_time(path: str) -> Column:
     return F.coalesce(paths.folder_above(path), F.lit(""))
 
 
+def crawled_at(path: str) -> Column:
+    """The path's TIME as a UTC timestamp; null if it isn't one."""
+    return F.concat(crawl_time(path), F.lit("Z")).try_cast("timestamp").alias("crawled_at")
+
+
 def page_data_path(path: str) -> Column:
     """Where the data extracted from a page goes."""
     steps = {"/data/": "/data-interim/", "/response/": "/content/", ".html": ".json"}

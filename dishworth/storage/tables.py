@@ -138,7 +138,7 @@ class StoredTable:
             facts = self._commit()
             rows.write.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
             facts["folders"] = choose_folders(facts.get("folders", []), folder.rpartition("/")[2])
-            facts["schema"] = rows.schema.jsonValue()
+            facts |= {"schema": rows.schema.jsonValue(), "partition_by": list(self.partition_by)}
             return facts if batch_id is None else {**facts, "batch_id": batch_id}
 
         publish(self.spark, self.path, write)
@@ -168,7 +168,7 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{name}" for name in folders])
         # Spark reads the folder of an empty partition value back as null.
-        restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
+        restored = {name: F.coalesce(name, F.lit("")) for name in commit["partition_by"]}
         return rows.withColumns(restored).select(*schema.names)
 
 

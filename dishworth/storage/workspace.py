@@ -15,11 +15,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dishworth-"))
-        folder = context.getCheckpointDir()
+    if not folder and not runs_on_one_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    if not context.getCheckpointDir():
+        # MLlib cuts the lineage of long fits there.
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="dishworth-"))
+        folder = folder or context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.models import serving
-from dishworth.models.features import has_sound_encoding
 from dishworth.operators import losses
 from dishworth.operators.losses import TRAINING_KEY, TRIAL_KEY
 from dishworth.operators.skew import balanced_join
-from dishworth.sources.inputs import read_input, stream_input
+from dishworth.plans.steps import price_network
+from dishworth.sources.inputs import stream_input
 from dishworth.storage.tables import KeyedTable, StoredTable, quarantine
 from dishworth.storage.workspace import output_folder
 from dishworth.streaming.runner import catch_up, first_arrivals, into
@@ -49,15 +49,16 @@ def stream_price_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Price newly encoded items with the saved network, quarantining unsound encodings."""
+    """Price newly encoded items with the saved network, or one trained into `model_dir`."""
     output = output_folder(spark, output_dir, "price-scoring")
-    network = serving.network_from_table(read_input(spark, data_dir, "head_weights"))
+    network = price_network(spark, data_dir, model_dir)
     prices = StoredTable(spark, f"{output}/streamed_prices")
     rejects = quarantine(spark, output, "streamed_encodings")
 
     def store(encodings: DataFrame, batch_id: int) -> None:
-        rejects.append(encodings.where(~has_sound_encoding()), batch_id)
+        rejects.append(encodings.where(~serving.suits(network)), batch_id)
         priced = serving.priced(encodings, network)
         prices.append(priced.select("item_id", "encoded_at", "pred_price"), batch_id)
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from dishworth.functions import paths
 from dishworth.models.moments import moments_by_split
-from dishworth.operators import series
+from dishworth.operators import ordering, series
 from dishworth.operators.batches import small_result
 from dishworth.operators.filters import select_where
 from dishworth.operators.joins import JoinSide, left_join_all
 from dishworth.operators.keys import require_unique
-from dishworth.operators.ordering import with_position
 from dishworth.operators.shuffling import with_identity
 from dishworth.operators.splitting import SplitRatios, count_by_prefix, exact_split, nth_lot
 from tests.support import assert_same_rows, rows_of, settings
@@ -104,13 +103,14 @@ def test_a_lot_is_found_by_narrowing_in_several_passes(spark):
         assert nth_lot(lots, rank, counts, lots_to_fetch=1) == ordered[rank]
 
 
-@pytest.mark.parametrize("within", [[], ["group"]])
-def test_positions_run_on_across_partitions(spark, within):
+@pytest.mark.parametrize("within, spans", [([], 100), (["group"], 100), (["group"], 3)])
+def test_positions_run_on_across_partitions(spark, monkeypatch, within, spans):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_SPANS", spans)
     rows = spark.range(500).selectExpr(
         "if(id < 400, 'big', string(id % 7)) AS group", "hash(id) AS key"
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = rows_of(with_position(rows, ["key"], within))
+        placed = rows_of(ordering.with_position(rows, ["key"], within))
     seen, expected = Counter(), []
     for row in sorted(rows_of(rows), key=lambda row: row["key"]):
         group = row["group"] if within else None
