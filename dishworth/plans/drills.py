@@ -69,7 +69,7 @@ def resume_head_training(
     folder = f"{output_folder(spark, output_dir, 'training-drill')}/concat_head"
     settings = TrainingSettings(max_epochs=epochs, patience=epochs, backup_every=5)
     examples = features.examples(usable_inputs(spark, data_dir), features.text_then_picture())
-    start = Network.initial(Architecture(features.TXT_WIDTH, features.IMG_WIDTH), settings.seed)
+    start = Network.initial(Architecture(*features.WIDTHS), settings.seed)
 
     train_network(examples, start, folder, settings, lambda state: state.epoch == stop_after)
     history = train_network(examples, start, folder, settings).history

@@ -12,12 +12,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of `path`, with its scheme."""
-    fs, location = _locate(spark, path)
-    return fs.makeQualified(location).toString()
-
-
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of `path`."""
     fs, location = _locate(spark, path)
