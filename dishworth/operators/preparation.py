@@ -34,12 +34,11 @@ def full_table(items: DataFrame, coordinates: DataFrame, pictures: DataFrame) ->
 
 
 def dataset_rows(full: DataFrame, preparation: Preparation = Preparation()) -> DataFrame:
-    """The dataset's rows, before the split, from those of the full table."""
+    """The dataset's rows from those of the full table, still unsplit and with their item key."""
     if preparation.drop_unpictured:
         full = full.where(F.col("img_path").isNotNull())
     if preparation.drop_undescribed:
         full = full.where(F.col("description").isNotNull())
     text = item_text(preparation.missing_description, preparation.replace_line_feeds)
-    return full.select(
-        item_id().alias("item_id"), "img_path", "price_fractional", "lat", "lon", text.alias("txt")
-    )
+    unchanged = ("img_path", "price_fractional", "lat", "lon")
+    return full.select(*ITEM_KEY, item_id().alias("item_id"), *unchanged, text.alias("txt"))

@@ -1,5 +1,7 @@
 """Seeded pseudo-random orders that depend on the rows' content, not on how they are stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ IDENTITY = ("_hash_a", "_hash_b", "_copy")
 COPIES_PER_SLICE = 1 << 16
 
 
-def with_identity(rows: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
+def with_identity(
+    rows: DataFrame, clustered_by: Sequence[str] = (), copies_per_slice: int = COPIES_PER_SLICE
+) -> DataFrame:
     """Add the IDENTITY columns: a 128-bit hash of the row, and its number among equal rows.
 
     Equal rows are counted rather than sorted, so they collapse before the shuffle, and a row with
-    very many copies is expanded again by many tasks.
+    very many copies is expanded again by many tasks. Rows that a join left partitioned by its
+    keys need no shuffle at all: keep those columns, and name them in `clustered_by` to drop them.
     """
     # The hash skips nulls, so where they are is hashed as well.
     content = [*rows.columns, *[F.isnull(name) for name in rows.columns]]
@@ -22,6 +27,7 @@ def with_identity(rows: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumns({name: F.xxhash64(F.lit(name), *content) for name in IDENTITY[:2]})
+        .drop(*clustered_by)
     )
     copies, start = F.col("_copies"), F.col("_start")
     slices = counted.withColumn("_start", F.lit(0).cast("bigint"))

@@ -20,6 +20,7 @@ BUCKETS = 4096
 # A bucket is overfull at this many times the mean, and no salt is worth fewer rows than this.
 OVERFULL_FACTOR = 8
 MIN_ROWS_PER_SALT = 10_000
+MAX_BROADCAST_BULK_BYTES = 128 << 20
 
 
 def balanced_join(
@@ -31,15 +32,19 @@ def balanced_join(
 ) -> DataFrame:
     """An `inner`, `left`, `semi` or `anti` join whose hot keys are split over many tasks.
 
-    Left keys may be hot; set `right_repeats` if right keys may be too. Where Spark finds the right
-    side small enough to broadcast, nothing is counted or salted.
+    Left keys may be hot; set `right_repeats` if right keys may be too. A right side that is
+    found to be small is broadcast, and then nothing is counted or salted.
     """
     on = list(on)
-    if _will_be_broadcast(right):
-        return left.join(right, on, how)
     right_repeats = right_repeats and how in ("inner", "left")
-    if right_repeats and follows_a_shuffle(right):
+    if right_repeats and not _is_stored_small(right) and follows_a_shuffle(right):
+        # It is about to be read twice, and its true size may turn out small.
         right = materialize(right)
+    if _is_stored_small(right):
+        if _bulk_bytes(right) <= MAX_BROADCAST_BULK_BYTES:
+            return left.join(F.broadcast(right), on, how)
+        right = right.hint("merge")
+
     bucket = F.pmod(F.xxhash64(*on), F.lit(BUCKETS)).cast("int")
     left_salts = _salts(left, bucket)
     right_salts = _salts(right, bucket) if right_repeats else {}
@@ -71,14 +76,27 @@ def _salted_join(
             sides[dealt] = sides[dealt].withColumn(name, own)
             sides[1 - dealt] = sides[1 - dealt].withColumn(name, every)
             keys.append(name)
-    return sides[0].join(sides[1], keys, how).drop(*keys[len(on) :])
+    if keys == on:
+        return left.join(right, on, how)
+    # Copies compress so well that a hot side can look small enough to broadcast.
+    return sides[0].join(sides[1].hint("merge"), keys, how).drop(*keys[len(on) :])
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def _is_stored_small(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _bulk_bytes(rows: DataFrame) -> int:
+    """The unpacked size of pictures and vectors, whose copies take next to no room in a file."""
+    sizes = [
+        F.octet_length(name) if kind == "binary" else 8 * F.array_size(name)
+        for name, kind in rows.dtypes
+        if kind.startswith(("binary", "array"))
+    ]
+    return sum(rows.agg(*[F.zeroifnull(F.sum(size)) for size in sizes]).first()) if sizes else 0
+
+
 def _salts(rows: DataFrame, bucket: Column) -> dict[int, int]:
     """How many salts each overfull bucket needs. They sum to at most BUCKETS."""
     counts = dict(rows.groupBy(bucket).count().collect())

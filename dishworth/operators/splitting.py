@@ -65,14 +65,18 @@ def in_split(split: str) -> Column:
 
 
 def exact_split(
-    rows: DataFrame, ratios: SplitRatios = SplitRatios(), seed: int = SEED
+    rows: DataFrame,
+    ratios: SplitRatios = SplitRatios(),
+    seed: int = SEED,
+    clustered_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add `split`, with exactly `ratios.sizes(n)` rows in each. Equal rows are split separately.
 
     Every row draws a lot, and the lowest lots go to train, the next to dev. Nothing is sorted:
-    only the two lots at the borders are looked for, and each row is compared with them.
+    only the two lots at the borders are looked for, and each row is compared with them. For
+    `clustered_by`, see `with_identity`.
     """
-    drawn = with_identity(rows).withColumn("_lot", draw(seed)).drop(*IDENTITY)
+    drawn = with_identity(rows, clustered_by).withColumn("_lot", draw(seed)).drop(*IDENTITY)
     lots = drawn.select("_lot.*")
     counts = count_by_prefix(lots, BITS_PER_PASS)
     total = sum(count for _, count in counts)
@@ -87,7 +91,7 @@ def exact_split(
     borders = [partial(is_among_lowest, size) for size in (sizes[TRAIN], total - sizes[TEST])]
     is_train, is_not_test = side_by_side(rows.sparkSession, borders)
     split = F.when(is_train, TRAIN).when(is_not_test, DEV).otherwise(TEST)
-    return drawn.select(*rows.columns, split.alias("split"))
+    return drawn.withColumn("split", split).drop("_lot")
 
 
 def split_report(dataset: DataFrame, ratios: SplitRatios) -> DataFrame:

@@ -20,7 +20,7 @@ from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, exact_split,
 from dishworth.session import side_by_side
 from dishworth.sources import csv_files
 from dishworth.sources.csv_files import MENU_FILES, CsvKind
-from dishworth.sources.inputs import ZONE_KEY, read_input
+from dishworth.sources.inputs import ITEM_KEY, ZONE_KEY, read_input
 from dishworth.sources.listing import listed_pictures, misnamed_pictures
 from dishworth.storage.exports import export_text, require_text_name, write_report
 from dishworth.storage.tables import StoredTable, quarantine
@@ -83,7 +83,7 @@ def store_dataset(
 ) -> DataFrame:
     """Split the rows, and write them as `dataset`, partitioned by split and ordered by item id."""
     spark = rows.sparkSession
-    dataset = exact_split(rows, ratios, seed)
+    dataset = exact_split(rows, ratios, seed, clustered_by=ITEM_KEY)
     if unique_ids:
         require_unique(dataset, ["item_id"])
     table = split_table(spark, output).write(dataset, order_by=["item_id"])
@@ -184,6 +184,6 @@ def run_stages(
     """Build what is missing, half-written or named in `rebuild`; tell what became of each stage."""
     actions = {}
     for group in STAGE_ORDER:
-        steps = [partial(stages[name].ensure, name in rebuild) for name in group]
-        actions.update(zip(group, side_by_side(spark, steps)))
+        builds = [partial(stages[name].ensure, name in rebuild) for name in group]
+        actions.update(zip(group, side_by_side(spark, builds)))
     return actions

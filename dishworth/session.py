@@ -44,12 +44,14 @@ def build_session(app_name: str = "dishworth", master: str | None = None) -> Spa
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the default settings that the session leaves unset; its own choices stay."""
-    cores = spark.sparkContext.defaultParallelism
+    cores, is_local = spark.sparkContext.defaultParallelism, runs_on_one_machine(spark)
     # On a cluster, shuffles start wide and adaptive execution merges what turns out small.
-    partitions = cores if runs_on_one_machine(spark) else max(8 * cores, 1024)
+    partitions = cores if is_local else max(8 * cores, 1024)
     sized = {
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": partitions,
+        # The target size of a task's share, and so of a stored table's files before compression.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10MB" if is_local else "256MB",
     }
     for key, value in (DEFAULT_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:

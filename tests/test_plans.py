@@ -36,6 +36,13 @@ def test_the_dataset_reads_few_columns_and_joins_pictures_as_an_inner_join(spark
     assert "image_url" not in plan and "size_bytes" not in plan
 
 
+def test_copies_are_counted_in_the_partitions_that_the_picture_join_leaves(spark, odd_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = preparation.dataset_rows(steps.joined_inputs(spark, odd_dir))
+        plan = plan_of(spark, rows.groupBy(*rows.columns).count)
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_filtering_on_the_verdict_parses_a_document_only_once(spark, odd_dir):
     parsed = documents.parse_documents(read_input(spark, odd_dir, "store_documents"))
     assert plan_of(spark, lambda: documents.document_items(parsed)).count("parseJson") == 1
