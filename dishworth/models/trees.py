@@ -20,6 +20,7 @@ from dishworth.storage.workspace import materialize
 log = logging.getLogger(__name__)
 
 SCORE_NAME = "dev_rmse"
+MIN_ROWS_PER_TASK = 4096
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,8 @@ class TreeData:
         counts = dict(rows.groupBy("split").count().collect())
         if TRAIN not in counts:
             raise ValueError("there are no usable train rows to fit trees on")
+        # Every level of every tree is a job of its own, so needless tasks cost dearly.
+        rows = rows.coalesce(math.ceil(counts[TRAIN] / MIN_ROWS_PER_TASK))
         dev = rows.where(in_split(DEV)) if DEV in counts else None
         return cls(rows.where(in_split(TRAIN)), counts[TRAIN], dev)
 

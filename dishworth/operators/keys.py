@@ -1,6 +1,7 @@
 """Tables whose keys repeat: picking one row per key, and insisting on unique keys."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str
     return winners.select(*key, "_winner.*").select(*rows.columns)
 
 
+def with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows in which no part of the key is null."""
+    return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), key, rows)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
     if repeated:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dishworth.operators.keys import with_whole_key
+
 # A 32-bit step gives at most 65,536 blocks of at most 65,536 steps.
 STEP_BLOCK_BITS = 16
 
@@ -48,7 +50,9 @@ def look_back(
     with `step`; the default suits integer steps.
     """
     block = F.shiftright(step, STEP_BLOCK_BITS) if block is None else block
-    blocks, block_key = rows.withColumn("_block", block), [*series, "_block"]
+    block_key = [*series, "_block"]
+    # With the join's null checks stated here, both of its sides read one and the same shuffle.
+    blocks = with_whole_key(rows.withColumn("_block", block), block_key).repartition(*block_key)
 
     summaries = blocks.groupBy(*block_key).agg(
         *[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()]

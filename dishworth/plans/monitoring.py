@@ -9,6 +9,7 @@ from dishworth.models.grid import Grid
 from dishworth.operators import losses
 from dishworth.operators.losses import TRAINING_KEY, TRIAL_KEY
 from dishworth.sources.inputs import read_input
+from dishworth.storage.workspace import materialize
 
 PATIENCE = 10
 FULL_GRID = {
@@ -32,7 +33,7 @@ def running_best_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stop_epochs(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Find where early stopping ends each network training, and which epoch it keeps."""
     curve = losses.validation_curve(read_input(spark, data_dir, "training_log"))
-    return losses.early_stops(curve, patience)
+    return losses.early_stops(materialize(curve), patience)
 
 
 def boosting_best_rounds(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
@@ -48,12 +49,15 @@ def grid_search_results(
     scores = losses.finite_losses(read_input(spark, data_dir, "training_log"), losses.DEV_RMSE)
     scores = scores.where(trial.between(0, combinations.size - 1))
     scores = scores.groupBy(*TRIAL_KEY).agg(F.min("loss").alias("best_score"))
-    winner = F.min(F.struct("best_score", "trial"))["trial"].alias("winner")
-    every_trial = F.explode(F.sequence(F.lit(0), F.lit(combinations.size - 1)))
-    trials = scores.groupBy(*TRAINING_KEY).agg(winner).withColumn("trial", every_trial)
-    return trials.join(scores, list(TRIAL_KEY), "left").select(
-        *TRIAL_KEY,
-        *combinations.columns(trial),
-        "best_score",
-        (trial == F.col("winner")).alias("is_best"),
+    # A search has one score per combination at most, so the grid bounds what is collected.
+    searches = scores.groupBy(*TRAINING_KEY).agg(
+        F.collect_list(F.struct("trial", "best_score")).alias("tried"),
+        F.min(F.struct("best_score", "trial"))["trial"].alias("winner"),
     )
+    untried = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.lit(combinations.size - 1)), "tried.trial"),
+        lambda number: F.struct(number.alias("trial"), F.lit(None).alias("best_score")),
+    )
+    trials = searches.select(*TRAINING_KEY, "winner", F.inline(F.concat("tried", untried)))
+    is_best = (trial == F.col("winner")).alias("is_best")
+    return trials.select(*TRIAL_KEY, *combinations.columns(trial), "best_score", is_best)

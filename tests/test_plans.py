@@ -43,6 +43,13 @@ def test_copies_are_counted_in_the_partitions_that_the_picture_join_leaves(spark
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
 
 
+@pytest.mark.parametrize("job", [monitoring.running_best_loss, quality.recrawl_price_changes])
+def test_looking_back_in_blocks_scans_its_input_once(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    result.collect()
+    assert plan_of(spark, lambda: result).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_filtering_on_the_verdict_parses_a_document_only_once(spark, odd_dir):
     parsed = documents.parse_documents(read_input(spark, odd_dir, "store_documents"))
     assert plan_of(spark, lambda: documents.document_items(parsed)).count("parseJson") == 1
