@@ -35,8 +35,9 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_METRIC = "avg_val_loss"
 CHECKPOINT_EXTENSION = ".ckpt"
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 512, 65_536
-MAX_TASK_ROWS = 4 * MAX_SHARD_ROWS
+MIN_SHARD_ROWS = 512
+MAX_SHARD_BYTES = 32 << 20
+MAX_TASK_BYTES = 128 << 20
 EVALUATION_ROWS = 256
 
 # Named means, each with the number of rows behind it.
@@ -86,7 +87,7 @@ class TrainingState:
     label_mean: float
     label_scale: float
     learning_rate: float
-    # The steps taken so far by the projection layers and by the others.
+    # The steps taken so far by the head and by the projection layers.
     steps: tuple[float, float] = (0.0, 0.0)
     history: list[dict] = field(default_factory=list)
 
@@ -167,7 +168,8 @@ def train_network(
             # The pass that measures this epoch already trains the next one. That work is kept
             # unless the measurement changes the learning rate.
             losses, ahead = run_pass(state, train=state.epoch < settings.max_epochs)
-            entry.update(losses)
+            history = [*state.history[:-1], entry | losses]
+            state, ahead = replace(state, history=history), replace(ahead, history=history)
             if (rate := _next_rate(state, settings)) != state.learning_rate:
                 state, ahead = replace(state, learning_rate=rate), None
             _record(spark, folder, state, settings)
@@ -223,10 +225,10 @@ def _last_backup(spark: SparkSession, folder: str) -> TrainingState | None:
 def _pack_shards(rows: DataFrame, count: int, width: int, seed: int) -> tuple[DataFrame, int]:
     """One row per shard and split, its features and labels packed; and the number of tasks."""
     # Shards grow with the root of the data, so that more rows add both tasks and steps per epoch.
-    shard_rows = min(max(16 * math.isqrt(count), MIN_SHARD_ROWS), MAX_SHARD_ROWS)
-    shards = max(math.ceil(count / shard_rows), 1)
+    shard_rows, total_bytes = max(16 * math.isqrt(count), MIN_SHARD_ROWS), 4 * width * count
+    shards = math.ceil(max(count / shard_rows, total_bytes / MAX_SHARD_BYTES, 1))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, math.ceil(count / MAX_TASK_ROWS)))
+    tasks = min(shards, max(cores, math.ceil(total_bytes / MAX_TASK_BYTES)))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by("order")
@@ -299,19 +301,20 @@ def _descend(
     vectors, steps = state.vectors.copy(), list(state.steps)
     network, update = Network(state.architecture, vectors[0]), OPTIMIZERS[settings.optimizer]
     border = state.architecture.parameter_count(PROJECTIONS)
-    groups = {1: (slice(border, None), state.learning_rate)}
-    if border and state.epoch >= settings.unfreeze_epoch:
-        groups[0] = (slice(border), state.learning_rate * settings.projection_rate_share)
+    is_frozen = state.epoch < settings.unfreeze_epoch
+    groups = [(slice(border, None), state.learning_rate)]
+    if border and not is_frozen:
+        groups.append((slice(border), state.learning_rate * settings.projection_rate_share))
 
     order = random.permutation(len(targets))
     for batch in np.array_split(order, math.ceil(len(order) / settings.batch_size)):
         gradient = network.gradient(features[batch], targets[batch], settings.dropout, random)
-        if 0 not in groups:
+        if is_frozen:
             gradient[:border] = 0
         if not np.isfinite(gradient @ gradient):
             continue
         gradient = clipped(gradient, settings.clip_norm)
-        for group, (part, rate) in groups.items():
+        for group, (part, rate) in enumerate(groups):
             steps[group] += 1
             parameters, *means = vectors[:, part]
             update(parameters, gradient[part], *means, steps[group], rate, settings.weight_decay)

@@ -76,6 +76,14 @@ def test_the_baseline_reports_its_errors(spark, odd_dir, output):
     assert report["test_mse"] == pytest.approx(np.mean(np.square([350, 350, 650])))
 
 
+def test_a_run_id_may_hold_characters_that_paths_cannot(spark, odd_dir, output):
+    run_id = "2023-01-20T08:14:05+00:00"
+    fitted = training.score_from_best_checkpoint(spark, odd_dir, output, run_id, rounds=[1])
+    restored = training.score_from_best_checkpoint(spark, odd_dir, output, run_id, rounds=())
+    assert_same_rows(restored, fitted)
+    assert len(submitted(spark, output, "boosted_trees", "2023-01-20T08%3A14%3A05%2B00%3A00")) == 2
+
+
 def test_the_linear_head_is_the_exact_minimum(spark, data_dir, output):
     rows, x, _ = usable(data_dir, "test")
     prices = ridge(*usable(data_dir, "train")[1:])(x)
