@@ -17,6 +17,7 @@ from dishworth.storage.files import write_files
 from dishworth.storage.tables import quarantine
 from dishworth.storage.workspace import materialize, output_folder
 
+# The id of the script element in which a page embeds its data.
 PAGE_DATA_ID = "__NEXT_DATA__"
 
 

@@ -89,10 +89,9 @@ def encode_items(
     of_texts = _text_encoder(dataset, output, text_model_path, tokenizer_path, max_tokens)
     of_pictures = _picture_encoder(dataset, files, output, picture_model_path)
 
-    items = greatest_per_key(
-        dataset.select("item_id", "img_path", "txt"), ["item_id"], ["img_path"]
-    )
-    encoded = _with_both(materialize(items), files, of_texts, of_pictures, output, batch_size)
+    inputs = dataset.select("item_id", "img_path", "txt")
+    items = materialize(greatest_per_key(inputs, ["item_id"], ["img_path", "txt"]))
+    encoded = _with_both(items, files, of_texts, of_pictures, output, batch_size)
     rows = encoded.select(
         "item_id", F.current_timestamp().alias("encoded_at"), "txt_vec", "img_vec"
     )

@@ -12,6 +12,7 @@ from dishworth.sources.inputs import read_input
 from dishworth.storage.workspace import materialize
 
 PATIENCE = 10
+# The 450 combinations by which the logged tree searches number their trials.
 FULL_GRID = {
     "colsample": [0.5, 0.6, 0.7, 0.8, 0.9, 1.0],
     "eta": [0.01, 0.05, 0.1, 0.2, 0.3],

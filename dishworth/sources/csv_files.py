@@ -28,6 +28,7 @@ class CsvKind:
         return [column_name(field) for field in self.fields]
 
 
+# The declared fields of the two families of files, with their types.
 MENU_FILES = CsvKind(
     "menu",
     {

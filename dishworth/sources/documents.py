@@ -30,6 +30,7 @@ def _shape(fields: dict[str, DataType]) -> StructType:
     )
 
 
+# The fields of a menu item and of a restaurant, spelled as in the documents.
 _PRICE = _shape({"code?": _TEXT, "fractional?": _WHOLE, "formatted?": _TEXT})
 _IMAGE = _shape({"typeName?": _TEXT, "altText?": _TEXT, "url?": _TEXT, "type?": _TEXT})
 _ADDRESS = _shape(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dishworth.functions import paths
 
+# The forms that the whole path of a location page and of a picture must have.
 PAGE_PATH = r"\A[^/]+/data/response/[^/]+/location/[^/]+/[^/]+/[^/]+/[^/]+\z"
 PICTURE_PATH = (
     r"\A[^/]+/data/images/[A-Za-z.]+/store/[A-Za-z-]+/[A-Za-z-]+/[^/]+/[T0-9.:-]+/"

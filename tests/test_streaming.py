@@ -10,7 +10,7 @@ from dishworth.plans import fusion_sql
 from dishworth.storage import filesystem
 from dishworth.streaming import crawl, crawl_sql, models, models_sql
 from tests import brute_force
-from tests.odd_crawl import logged
+from tests.odd_crawl import crawl_path, listed, logged
 from tests.support import (
     assert_same_rows,
     input_rows,
@@ -121,6 +121,13 @@ def test_streams_quarantine_what_they_cannot_use(spark, odd_dir, output):
     assert len(encodings) == 7
 
 
+def test_a_picture_listed_very_often_counts_once(spark, tmp_path):
+    often, once = (listed(crawl_path("images", f"gino-{row}.jpeg")) for row in range(2))
+    data_dir = write_inputs(tmp_path, bucket_objects=[*[often] * 30_000, once, often])
+    (hour,) = crawl.stream_image_arrivals(spark, data_dir).collect()
+    assert (hour.images, hour.total_bytes) == (2, 20)
+
+
 def test_a_late_batch_undoes_a_best_epoch(spark, tmp_path, output):
     early = [logged("m", "val_loss", 0, 5.0), logged("m", "val_loss", 1, 4.0)]
     data_dir = write_inputs(tmp_path, training_log=[*early, logged("other", "val_loss", 0, 1.0)])

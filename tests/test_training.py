@@ -16,6 +16,7 @@ from dishworth.models.checkpoints import best_checkpoint
 from dishworth.models.grid import Grid
 from dishworth.models.linear import LinearModel
 from dishworth.models.settings import load_settings
+from dishworth.operators.batches import small_result
 from dishworth.plans import drills, training
 from dishworth.plans.shared_sql import SOUND_ENCODINGS
 from dishworth.plans.steps import usable_inputs
@@ -301,6 +302,18 @@ def test_patience_counts_from_the_last_improvement(errors, expected):
     assert trees.rounds_to_keep(errors, patience=2) == expected
 
 
+def test_boosting_goes_on_to_the_last_round_while_the_dev_error_falls(spark):
+    points = np.random.default_rng(0).normal(size=(16, 8)).tolist()
+    rows = [(split, sum(point), point) for point in points for split in ("train", "dev")]
+    examples = small_result(spark, rows, "split string, label double, features array<float>")
+    settings = trees.BoostingSettings(
+        colsample=1, eta=1, max_depth=1, subsample=1, max_rounds=10, patience=1, min_leaf_rows=1
+    )
+    fitted = trees.fit_trees(trees.TreeData.of(examples), settings)
+    assert fitted.rounds == fitted.model.getNumTrees == 10
+    assert fitted.dev_rmse == pytest.approx(fitted.train_rmse)
+
+
 def test_a_grid_is_numbered_alike_as_a_list_and_as_columns(spark):
     grid = Grid({"a": [1, 2, 3], "fixed": "x", "b": (0.5, 1)}, max_iter=5)
     assert grid.combinations()[:2] == [{"a": 1, "fixed": "x", "b": b} for b in (0.5, 1)]
