@@ -14,8 +14,17 @@ def compute_once(rows: DataFrame, *columns: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that it pushes down,
     which would parse a file once per condition. Nothing is pushed through a generator.
     """
-    computed = rows.withColumn("_computed", F.struct(*columns))
-    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
+    name = unused_name(rows, "_computed")
+    computed = rows.withColumn(name, F.struct(*columns))
+    return computed.select("*", F.inline(F.array(name))).drop(name)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until it is that of none of the columns."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def spread(rows: DataFrame) -> DataFrame:

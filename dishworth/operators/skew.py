@@ -11,16 +11,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from dishworth.functions.numbers import constant_vector
-from dishworth.operators.evaluation import estimated_bytes, follows_a_shuffle, repeatable_serial
+from dishworth.operators.evaluation import (
+    estimated_bytes,
+    follows_a_shuffle,
+    repeatable_serial,
+    unused_name,
+)
 from dishworth.storage.workspace import materialize
 
 BUCKETS = 4096
 # A bucket is overfull at this many times the mean, and no salt is worth fewer rows than this.
 OVERFULL_FACTOR = 8
 MIN_ROWS_PER_SALT = 10_000
-MAX_BROADCAST_BULK_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+FIELD_BYTES = 8
 
 
 def balanced_join(
@@ -29,19 +36,22 @@ def balanced_join(
     on: Sequence[str],
     how: str = "inner",
     right_repeats: bool = False,
+    left_is_bulky: bool = False,
 ) -> DataFrame:
     """An `inner`, `left`, `semi` or `anti` join whose hot keys are split over many tasks.
 
     Left keys may be hot; set `right_repeats` if right keys may be too. A right side that is
-    found to be small is broadcast, and then nothing is counted or salted.
+    found to be small is broadcast, and then nothing is counted or salted. Small means within the
+    session's broadcast threshold as stored, and within MAX_BROADCAST_BYTES when unpacked. To spare
+    texts or pictures a shuffle, `left_is_bulky` lets the second bound alone decide.
     """
     on = list(on)
     right_repeats = right_repeats and how in ("inner", "left")
     if right_repeats and not _is_stored_small(right) and follows_a_shuffle(right):
         # It is about to be read twice, and its true size may turn out small.
         right = materialize(right)
-    if _is_stored_small(right):
-        if _bulk_bytes(right) <= MAX_BROADCAST_BULK_BYTES:
+    if _is_stored_small(right) or left_is_bulky and estimated_bytes(right) <= MAX_BROADCAST_BYTES:
+        if unpacked_bytes(right) <= MAX_BROADCAST_BYTES:
             return left.join(F.broadcast(right), on, how)
         right = right.hint("merge")
 
@@ -68,7 +78,7 @@ def _salted_join(
     sides, keys = [left, right], list(on)
     for dealt, salts in enumerate((left_salts, right_salts)):
         if salts:
-            name = f"_salt{dealt}"
+            name = unused_name(left, unused_name(right, f"_salt{dealt}"))
             per_bucket = constant_vector([salts.get(number, 1) for number in range(BUCKETS)])
             count = per_bucket[bucket].cast("bigint")
             own = F.pmod(F.xxhash64(repeatable_serial(sides[dealt])), count)
@@ -87,14 +97,24 @@ def _is_stored_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def _bulk_bytes(rows: DataFrame) -> int:
-    """The unpacked size of pictures and vectors, whose copies take next to no room in a file."""
-    sizes = [
-        F.octet_length(name) if kind == "binary" else 8 * F.array_size(name)
-        for name, kind in rows.dtypes
-        if kind.startswith(("binary", "array"))
-    ]
-    return sum(rows.agg(*[F.zeroifnull(F.sum(size)) for size in sizes]).first()) if sizes else 0
+def unpacked_bytes(rows: DataFrame) -> int:
+    """The measured size of rows in memory. In a file, copies of a value take next to no room."""
+    size = _value_bytes(F.struct("*"), rows.schema)
+    return rows.select(size.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()[0]
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if not isinstance(kind, ArrayType):
+        return slot
+    if isinstance(kind.elementType, StringType | BinaryType | StructType | ArrayType):
+        total = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return slot + F.zeroifnull(total)
+    return slot + slot * F.zeroifnull(F.array_size(value))
 
 
 def _salts(rows: DataFrame, bucket: Column) -> dict[int, int]:

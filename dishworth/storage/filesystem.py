@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,6 +58,18 @@ def create_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent` that is removed when the block ends."""
+    path = create_scratch_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        fs, location = _locate(spark, path)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     fs, location = _locate(spark, path)
     stream = fs.open(location)

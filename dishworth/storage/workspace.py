@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishworth.session import runs_on_one_machine
+from dishworth.session import runs_on_one_machine, temporary_settings
 from dishworth.storage import filesystem
 
+Keep = Callable[[DataFrame], DataFrame]
+
+# Once rows are in the shared folder, nothing reads the shuffles that led to them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
@@ -38,9 +43,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     files last as long as the application.
     """
     spark = rows.sparkSession
-    scratch = filesystem.create_scratch_folder(spark, f"{shared_folder(spark)}/dishworth")
-    rows.write.parquet(f"{scratch}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
+    folder = filesystem.create_scratch_folder(spark, f"{shared_folder(spark)}/dishworth")
+    return _write_and_scan(rows, f"{folder}/rows")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `materialize` whose files are removed when the block ends.
+
+    Whatever leaves the block must not read them any more, so `materialize` it.
+    """
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/dishworth") as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with temporary_settings(spark, _RELEASE_SHUFFLES):
+                return _write_and_scan(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield keep
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
