@@ -35,15 +35,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def repeatable_serial(rows: DataFrame) -> Column:
-    """A number to scatter equal rows by, which a retried task gives to the same rows again.
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number to scatter equal rows by, which a retried task gives to the same rows again.
 
     Rows straight from files always come in the same order, so they can simply be counted. After a
-    shuffle only a partition's content is certain, so the number rests on that.
+    shuffle only a partition's content is certain, so it is sorted by that first.
     """
     if follows_a_shuffle(rows):
-        return F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.monotonically_increasing_id()
+        row = F.struct("*")
+        has_maps = any("map<" in kind for _, kind in rows.dtypes)
+        rows = rows.withColumn(name, F.xxhash64(F.to_json(row) if has_maps else row))
+        rows = rows.sortWithinPartitions(name)
+    return rows.withColumn(name, F.monotonically_increasing_id())
 
 
 def follows_a_shuffle(rows: DataFrame) -> bool:

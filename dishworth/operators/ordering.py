@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishworth.operators.batches import small_result
-from dishworth.operators.evaluation import repeatable_serial
+from dishworth.operators.evaluation import with_serial
 from dishworth.storage.workspace import materialize
 
 MAX_BROADCAST_SPANS = 100_000
@@ -18,11 +18,11 @@ def range_sorted(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame
 
     A last, meaningless key lets a huge run of equal rows span many partitions.
     """
-    order_by = [*order_by, repeatable_serial(rows)]
+    rows, order_by = with_serial(rows, "_tie"), [*order_by, "_tie"]
     keys = {f"_key{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
     names = [key if isinstance(key, str) else f"_key{i}" for i, key in enumerate(order_by)]
     ranged = rows.withColumns(keys).repartitionByRange(*names)
-    return ranged.sortWithinPartitions(*names).drop(*keys)
+    return ranged.sortWithinPartitions(*names).drop(*keys, "_tie")
 
 
 def with_position(

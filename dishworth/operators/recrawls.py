@@ -27,12 +27,10 @@ def latest_crawl(items: DataFrame, coordinates: DataFrame, pictures: DataFrame)
     files = greatest_per_key(items.select(*STORE_KEY, *recency).distinct(), STORE_KEY, recency)
     current = menus_in(items, files)
     pictures = pictures.select(*ITEM_KEY, *layout.crawl_columns("img_path"), "img_path")
-    return (
-        current.select("*", *layout.crawl_columns("file_path"))
-        .join(greatest_per_key(pictures, CRAWLED_ITEM_KEY, ["img_path"]), list(CRAWLED_ITEM_KEY))
-        .join(coordinates, list(ZONE_KEY), "left")
-        .select(*FULL_COLUMNS)
+    pictured = current.select("*", *layout.crawl_columns("file_path")).join(
+        greatest_per_key(pictures, CRAWLED_ITEM_KEY, ["img_path"]), list(CRAWLED_ITEM_KEY)
     )
+    return balanced_join(pictured, coordinates, ZONE_KEY, "left").select(*FULL_COLUMNS)
 
 
 def newest_files(items: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from dishworth.functions.numbers import constant_vector
 from dishworth.operators.evaluation import (
     estimated_bytes,
     follows_a_shuffle,
-    repeatable_serial,
     unused_name,
+    with_serial,
 )
 from dishworth.storage.workspace import materialize
 
@@ -50,8 +50,8 @@ def balanced_join(
     if right_repeats and not _is_stored_small(right) and follows_a_shuffle(right):
         # It is about to be read twice, and its true size may turn out small.
         right = materialize(right)
-    if _is_stored_small(right) or left_is_bulky and estimated_bytes(right) <= MAX_BROADCAST_BYTES:
-        if unpacked_bytes(right) <= MAX_BROADCAST_BYTES:
+    if left_is_bulky or _is_stored_small(right):
+        if can_broadcast(right):
             return left.join(F.broadcast(right), on, how)
         right = right.hint("merge")
 
@@ -81,9 +81,9 @@ def _salted_join(
             name = unused_name(left, unused_name(right, f"_salt{dealt}"))
             per_bucket = constant_vector([salts.get(number, 1) for number in range(BUCKETS)])
             count = per_bucket[bucket].cast("bigint")
-            own = F.pmod(F.xxhash64(repeatable_serial(sides[dealt])), count)
+            own = F.pmod(F.xxhash64(name), count)
             every = F.explode(F.sequence(F.lit(0), count - 1))
-            sides[dealt] = sides[dealt].withColumn(name, own)
+            sides[dealt] = with_serial(sides[dealt], name).withColumn(name, own)
             sides[1 - dealt] = sides[1 - dealt].withColumn(name, every)
             keys.append(name)
     if keys == on:
@@ -97,7 +97,12 @@ def _is_stored_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def unpacked_bytes(rows: DataFrame) -> int:
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows are within MAX_BROADCAST_BYTES, both in their files and unpacked."""
+    return all(size(rows) <= MAX_BROADCAST_BYTES for size in (estimated_bytes, _unpacked_bytes))
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
     """The measured size of rows in memory. In a file, copies of a value take next to no room."""
     size = _value_bytes(F.struct("*"), rows.schema)
     return rows.select(size.alias("size")).agg(F.zeroifnull(F.sum("size"))).first()[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dishworth.operators import recrawls
+from dishworth.operators.skew import balanced_join
 from dishworth.plans.steps import merge_menus, split_table, zoned_table
 from dishworth.sources import csv_files
 from dishworth.sources.inputs import STORE_KEY, read_input
@@ -30,7 +31,7 @@ def upsert_recrawled_menus(
     records = materialize(records.select(*recrawls.MENU_COLUMNS, "reason"))
     quarantine(spark, output, "menu_records").write(csv_files.bad_records(records))
     actions = merge_menus(table, csv_files.good_records(records)).drop("file_path")
-    return table.read().join(actions, list(STORE_KEY), "left").fillna({"action": recrawls.KEPT})
+    return balanced_join(table.read(), actions, STORE_KEY, "left").fillna({"action": recrawls.KEPT})
 
 
 def refresh_dataset_release(

@@ -1,7 +1,6 @@
 """Writing input tables, reading them without Spark, and comparing rows."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -47,10 +46,9 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if (table := Path(data_dir, f"{name}.parquet")).exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(database.sql(statement)).to_pylist()
 
 
@@ -114,19 +112,3 @@ def _sort_key(row: dict) -> tuple:
 
     values = [row[name] for name in sorted(row)]
     return [text(v) for v in values if not _has_floats(v)], [text(value) for value in values]
-
-
-@contextmanager
-def settings(spark, values: dict[str, object]):
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

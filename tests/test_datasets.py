@@ -10,6 +10,7 @@ import pytest
 
 from dishworth.operators.preparation import Preparation
 from dishworth.plans import datasets, datasets_sql
+from dishworth.session import temporary_settings
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -17,7 +18,6 @@ from tests.support import (
     only,
     rows_of,
     run_sql,
-    settings,
     stored_files,
     stored_rows,
     without,
@@ -66,7 +66,7 @@ def test_missing_descriptions_can_be_filled(spark, odd_dir):
 def test_a_resplit_is_stored_in_id_order_and_ignores_the_old_split(spark, sample_dir, output):
     released = input_rows(sample_dir, "dataset_rows")
     expected = without([row | {"old_split": row["split"]} for row in released], "split")
-    with settings(spark, SEVERAL_FILES):
+    with temporary_settings(spark, SEVERAL_FILES):
         rows = rows_of(datasets.resplit_dataset(spark, sample_dir, output))
     assert_split_of(rows, expected, 0.8, 0.1)
 
@@ -87,7 +87,7 @@ def test_the_corpus_is_verbatim_and_in_id_order(spark, tmp_path, output):
         {"item_id": "y", "split": "train"},
     ]
     data_dir = write_inputs(tmp_path, dataset_rows=rows + others)
-    with settings(spark, SEVERAL_FILES):
+    with temporary_settings(spark, SEVERAL_FILES):
         datasets.export_train_corpus(spark, data_dir, output)
 
     parts = stored_files(spark, f"{output}/train.txt")

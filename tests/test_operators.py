@@ -16,7 +16,8 @@ from dishworth.operators.joins import JoinSide, left_join_all
 from dishworth.operators.keys import require_unique
 from dishworth.operators.shuffling import with_identity
 from dishworth.operators.splitting import SplitRatios, count_by_prefix, exact_split, nth_lot
-from tests.support import assert_same_rows, rows_of, settings
+from dishworth.session import temporary_settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,7 @@ def test_positions_run_on_across_partitions(spark, monkeypatch, within, spans):
     rows = spark.range(500).selectExpr(
         "if(id < 400, 'big', string(id % 7)) AS group", "hash(id) AS key"
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = rows_of(ordering.with_position(rows, ["key"], within))
     seen, expected = Counter(), []
     for row in sorted(rows_of(rows), key=lambda row: row["key"]):

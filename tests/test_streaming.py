@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dishworth.plans import fusion_sql
+from dishworth.session import temporary_settings
 from dishworth.storage import filesystem
 from dishworth.streaming import crawl, crawl_sql, models, models_sql
 from tests import brute_force
@@ -16,7 +17,6 @@ from tests.support import (
     input_rows,
     only,
     run_sql,
-    settings,
     stored_rows,
     write_inputs,
 )
@@ -69,7 +69,7 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 @each_stream
 def test_a_stream_of_the_sample_ends_at_the_batch_result(spark, sample_dir, job):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         assert_same_rows(job(spark, sample_dir), STREAMS[job][1](sample_dir))
 
 
@@ -92,7 +92,7 @@ def test_a_stream_survives_stops_between_and_within_batches(
         if "quarantine" not in path:
             raise OSError("stopped after storing a batch")
 
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         deliver(0)
         job(spark, arrivals, output, files_per_batch=1)
         deliver(1)
