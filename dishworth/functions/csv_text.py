@@ -20,7 +20,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CELL_FORMS = {
     "boolean": r"\A(?i:true|false)\z",
     "bigint": r"\A[+-]?[0-9]++(?:\.0)?\z",
-    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?\z",
+    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
 }
 
 

@@ -4,6 +4,10 @@ Values are held as VARIANT, which, unlike `from_json`, keeps each value's own JS
 is a Spark type whose non-nullable fields are required.
 """
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
@@ -17,9 +21,17 @@ _FITTING = {
 }
 _NULL = "VOID"
 
+# Spark's parser refuses long strings and numbers, and deep nesting. No shorter text has any.
+_LIMITS_FROM_BYTES = 1000
+_NO_LIMITS = {"maxStringLen": str(2**31 - 1)}
+_DEPTH_AT_ONCE = 200
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,18}+)(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
 
 def parse_object(text: Column) -> Column:
-    """The text as a VARIANT if all of it is one well-formed JSON object, else null."""
+    """The text as a VARIANT if all of it is one JSON object within Spark's limits, else null."""
     # Spark's parser ignores whatever follows the first value. So the text is parsed as the
     # first element of a list, and must be followed directly by a seal that it can't contain.
     seal = F.concat(F.lit("seal"), F.hex(F.xxhash64(text)))
@@ -32,6 +44,68 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.transform(F.array(wrapped), unwrap)[0])
 
 
+def parse_refused(text: Column, parsed: Column, shape: StructType) -> Column:
+    """`parsed` or, for a well-formed object beyond the limits, the part that `shape` declares."""
+
+    @F.arrow_udf("string")
+    def declared_parts(texts: pa.Array) -> pa.Array:
+        values = (text and _load_at_any_depth(text) for text in texts.to_pylist())
+        parts = [{"part": _pruned(x, shape)} if isinstance(x, dict) else None for x in values]
+        return pa.array([part and json.dumps(part) for part in parts], pa.string())
+
+    refused = F.when(parsed.isNull() & (F.octet_length(text) >= _LIMITS_FROM_BYTES), text)
+    return F.coalesce(parsed, F.from_json(declared_parts(refused), "part variant", _NO_LIMITS).part)
+
+
+def _load_at_any_depth(text: str) -> object:
+    """The value of a JSON text, or None. Its deepest parts are checked and then left out."""
+
+    def load(part: str) -> object:
+        return json.loads(
+            part,
+            parse_constant=int,
+            parse_float=lambda digits: 0.5,
+            parse_int=lambda digits: int(digits) if len(digits) <= 20 else 0.5,
+        )
+
+    open_parts, depth, copied = [[]], 0, 0
+    try:
+        for token in re.finditer(rf'{_STRING}?|([\[{{])|([\]}}])', text):
+            depth += bool(token[1])
+            if token.lastindex and depth > 0 and depth % _DEPTH_AT_ONCE == 0:
+                border = token.start() if token[1] else token.end()
+                open_parts[-1].append(text[copied:border])
+                copied = border
+                if token[1]:
+                    open_parts.append([])
+                else:
+                    load("".join(open_parts.pop()))
+                    open_parts[-1].append("[]")
+            depth -= bool(token[2])
+        return load("".join(open_parts[0]) + text[copied:]) if depth == 0 else None
+    except ValueError:
+        return None
+
+
+def _pruned(value: object, shape: DataType) -> object:
+    if isinstance(value, dict):
+        fields = shape if isinstance(shape, StructType) else []
+        return {f.name: _pruned(value[f.name], f.dataType) for f in fields if f.name in value}
+    if isinstance(value, list):
+        elements = value if isinstance(shape, ArrayType) else []
+        return [_pruned(element, shape.elementType) for element in elements]
+    return value
+
+
+def numbers_as_strings(text: Column) -> Column:
+    """Quote the numbers whose spelling a VARIANT would lose: all but plain, short whole ones.
+
+    As strings they fit just the same declared types, and a malformed text stays malformed.
+    """
+    up_to_next = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return F.regexp_replace(text, up_to_next, '$1"$2"')
+
+
 def string_at(value: Column | str, path: str) -> Column:
     """The JSON string at `path`; null if it is absent or of another type."""
     is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"

@@ -73,6 +73,11 @@ RESTAURANT = _shape(
     }
 )
 
+_MENU = _shape({"meta": _shape({"restaurant": RESTAURANT, "items": ArrayType(ITEM)})})
+_PROPS = _shape({"initialState": _shape({"menuPage": _shape({"menu": _MENU})})})
+# All that any job reads of a line.
+LINE = _shape({"data": _shape({"page?": _TEXT, "buildId?": _TEXT, "props": _PROPS})})
+
 VALID = "ok"
 
 
@@ -82,7 +87,14 @@ def parse_lines(files: DataFrame) -> DataFrame:
     lines = files.select("path", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"[^ \t\r]"))
     lines = lines.withColumn("line_no", F.col("line_no").cast("bigint"))
-    return compute_once(lines, json_values.parse_object(F.col("line")).alias("record"))
+    return _with_parsed_line(lines, "record")
+
+
+def _with_parsed_line(rows: DataFrame, name: str) -> DataFrame:
+    line = F.col("line")
+    rows = compute_once(rows, json_values.parse_object(line).alias("_parsed"))
+    parsed = json_values.parse_refused(line, F.col("_parsed"), LINE)
+    return compute_once(rows, parsed.alias(name)).drop("_parsed")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -92,8 +104,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
     applies, else `ok`; `reason` adds the first field at fault.
     """
     files = spread(files.where(layout.is_store_file("path", "content", layout.DOCUMENT_ENDING)))
-    rows = compute_once(files, F.substring_index("content", "\n", 1).alias("line"))
-    rows = compute_once(rows, json_values.parse_object(F.col("line")).alias("document"))
+    first_line = json_values.numbers_as_strings(F.substring_index("content", "\n", 1))
+    rows = _with_parsed_line(compute_once(files, first_line.alias("line")), "document")
     rows = compute_once(
         rows,
         F.try_variant_get("document", f"{MENU_PATH}.restaurant", "variant").alias("restaurant"),

@@ -215,3 +215,45 @@ def test_random_csv_text_is_cut_as_the_csv_module_cuts_it(spark):
         table, unclosed = brute_force.csv_table(row["text"])
         assert (row["unclosed"], len(row["table"])) == (unclosed, len(table))
         assert row["table"][: len(table) - unclosed] == table[: len(table) - unclosed]
+
+
+def menu_documents(folder, **lines: str) -> str:
+    paths = {name: odd_crawl.crawl_path("content", f"{name}.jsonlines") for name in lines}
+    return write_inputs(folder, store_documents=[odd_crawl.file(paths[n], lines[n]) for n in lines])
+
+
+def test_documents_of_any_length_and_depth_keep_their_menus(spark, tmp_path):
+    def with_ignored(value: str) -> str:
+        return odd_crawl.document([odd_crawl.dish(ignored="?")]).replace('"?"', value)
+
+    data_dir = menu_documents(
+        tmp_path,
+        long=with_ignored(f'"{"x" * 21_000_000}"'),
+        deep=with_ignored('[{"a": "]", "b": ' * 30_000 + "1" + "}]" * 30_000),
+        digits=with_ignored("9" * 5000),
+        described=odd_crawl.document([odd_crawl.dish(description="x" * 21_000_000)]),
+        broken=with_ignored("[" * 1500 + "1 2" + "]" * 1500),
+        unbalanced=with_ignored("[" * 1500 + "]" * 1499),
+    )
+    verdicts = crawl.validate_store_documents(spark, data_dir).collect()
+    assert {Path(row.path).stem: (row.verdict, row.item_count) for row in verdicts} == {
+        **dict.fromkeys(["long", "deep", "digits", "described"], ("ok", 1)),
+        **dict.fromkeys(["broken", "unbalanced"], ("not_json", None)),
+    }
+    lines = crawl.load_document_lines(spark, data_dir).where("parsed").select("page", "item_count")
+    assert lines.collect() == [("/menu", 1)] * 4
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, tmp_path):
+    numbers = ["20.0", "12.50", "1e3", "-0", "7", "-1.5E-07", "1" * 50]
+    dishes = [odd_crawl.dish(name='a "1.0", 2.0]', description=f"<{number}>") for number in numbers]
+    line = odd_crawl.document(dishes).replace('"<', "").replace('>"', "")
+    data_dir = menu_documents(tmp_path, good=line, keyed=line.replace('"page"', "1.5"))
+    items = crawl.convert_menus_to_csv(spark, data_dir).orderBy("menu_row")
+    expected = [(dishes[0]["name"], number) for number in numbers]
+    assert items.select("name", "description").collect() == expected
+
+
+def test_an_exponent_may_have_any_number_of_digits(spark):
+    cells = [csv_text.typed(F.lit(cell), "double") for cell in ("1e99", "1e100", "1e+003", "1e")]
+    assert spark.range(1).select(*cells).first() == (1e99, 1e100, 1000, None)

@@ -7,13 +7,13 @@ import pytest
 from dishworth.operators import preparation
 from dishworth.operators.filters import select_where
 from dishworth.plans import crawl, datasets, evaluation, fusion, interim, monitoring, quality, steps
+from dishworth.session import temporary_settings
 from dishworth.sources import documents
 from dishworth.sources.inputs import read_input
-from tests.support import settings
 
 
 def plan_of(spark, build) -> str:
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 9999}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 9999}):
         return build()._jdf.queryExecution().executedPlan().toString()
 
 
@@ -37,7 +37,7 @@ def test_the_dataset_reads_few_columns_and_joins_pictures_as_an_inner_join(spark
 
 
 def test_copies_are_counted_in_the_partitions_that_the_picture_join_leaves(spark, odd_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         rows = preparation.dataset_rows(steps.joined_inputs(spark, odd_dir))
         plan = plan_of(spark, rows.groupBy(*rows.columns).count)
     assert "Exchange" not in plan.partition("SortMergeJoin")[0]
@@ -58,9 +58,9 @@ def test_filtering_on_the_verdict_parses_a_document_only_once(spark, odd_dir):
 @pytest.mark.parametrize(
     "job, python_steps",
     [
-        (crawl.validate_store_documents, 0),
+        (crawl.validate_store_documents, 1),
         (crawl.audit_csv_files, 0),
-        (interim.union_item_sources, 0),
+        (interim.union_item_sources, 1),
         (monitoring.early_stop_epochs, 0),
         (monitoring.grid_search_results, 0),
         (quality.recrawl_price_changes, 0),
