@@ -3,7 +3,7 @@
 import re
 import struct
 from collections.abc import Iterator
-from itertools import cycle
+from itertools import accumulate
 
 import numpy as np
 
@@ -13,6 +13,8 @@ _FRAMES = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _SEQUENTIAL_FRAMES = (0xC0, 0xC1)
 _HUFFMAN, _SCAN, _QUANTIZATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
 _YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], np.float32)
+# Coded data is read in portions. A block's 64 codes and values take at most 32 bits each.
+_PORTION_BYTES, _PORTION_BLOCKS, _MAX_BLOCK_BYTES = 1 << 18, 1 << 16, 256
 
 
 def _cosine_basis() -> np.ndarray:
@@ -47,8 +49,8 @@ def read_size(data: bytes) -> tuple[int, int] | None:
     return None
 
 
-def decode(data: bytes) -> np.ndarray:
-    """RGB pixels. What is missing from cut pixel data comes out grey."""
+def strips(data: bytes, strip_pixels: int) -> Iterator[np.ndarray]:
+    """RGB pixels from the top, in strips of rows as far as the data is sound."""
     codes, steps, components, interval = {}, {}, [], 0
     for marker, body, end in _segments(data):
         if marker in _SEQUENTIAL_FRAMES and body[0] == 8:
@@ -61,13 +63,13 @@ def decode(data: bytes) -> np.ndarray:
             steps.update(_quantization_tables(body))
         elif marker == _SCAN:
             if len(components) not in (1, 3) or body[0] != len(components):
-                raise ValueError("not a baseline JPEG in grey or YCbCr with one scan")
+                raise NotImplementedError("not a baseline JPEG in grey or YCbCr with one scan")
             channels = [
                 (across, down, steps[table], (codes[choice >> 4], codes[16 + (choice & 15)]))
                 for (across, down, table), choice in zip(components, body[2::2])
             ]
-            return _pixels(data[end:], read_size(data), channels, interval)
-    return np.full((*read_size(data)[::-1], 3), 128, np.uint8)
+            yield from _scan_strips(data[end:], read_size(data), channels, interval, strip_pixels)
+            return
 
 
 def _quantization_tables(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,67 +79,114 @@ def _quantization_tables(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
         body = body[1 + table.nbytes :]
 
 
-def _huffman_tables(body: bytes) -> Iterator[tuple[int, list]]:
-    """Tables from the next 16 bits to the bits used, the zeros skipped and the value's bits."""
+def _huffman_tables(body: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """Tables from the next 16 bits to the bits used, the cells advanced and the value's bits."""
     while body:
-        lengths = [length for length in range(1, 17) for _ in range(body[length])]
-        table = []
-        for length, symbol in zip(lengths, body[17:]):
-            table += [(length + (symbol & 15), symbol >> 4, symbol & 15)] * (1 << 16 - length)
+        lengths = np.arange(1, 17).repeat(list(body[1:17]))
+        zeros, bits = np.divmod(np.frombuffer(body, np.uint8, len(lengths), 17), 16)
+        advance = np.where((bits == 0) & (zeros < 15), 64, zeros + 1)
+        table = np.uint8([lengths + bits, advance, bits]).repeat(1 << 16 - lengths, axis=1)
         yield body[0], table
         body = body[17 + len(lengths) :]
 
 
-def _pixels(scan: bytes, size: tuple[int, int], channels: list, interval: int) -> np.ndarray:
+def _scan_strips(
+    scan: bytes, size: tuple[int, int], channels: list, interval: int, strip_pixels: int
+) -> Iterator[np.ndarray]:
     if len(channels) == 1:
         channels = [(1, 1, *channels[0][2:])]
-    most_across, most_down = max(c[0] for c in channels), max(c[1] for c in channels)
-    columns, rows = -(-size[0] // (8 * most_across)), -(-size[1] // (8 * most_down))
+    (width, height), (unit_width, unit_height) = size, _unit_size(channels)
+    columns, rows = -(-width // unit_width), -(-height // unit_height)
     owners = np.repeat(range(len(channels)), [across * down for across, down, *_ in channels])
-    units = np.zeros((rows * columns, len(owners), 64), np.float32)
-    interval = interval or len(units)
-    coded = re.split(rb"\xff[^\x00\xd0-\xd7\xff]", scan, maxsplit=1)[0]
-    for start, run in zip(range(0, len(units), interval), re.split(rb"\xff[\xd0-\xd7]", coded)):
-        _read_units(run, owners, [channels[i][3] for i in owners], units[start : start + interval])
+    tables = [(owner, *channels[owner][3]) for owner in owners.tolist()]
+    strip_units = columns * max(strip_pixels // (width * unit_height), 1)
+
+    waiting = np.zeros((0, len(owners), 64), np.float32)
+    for units in _read_units(scan, tables, rows * columns, interval or rows * columns):
+        waiting = np.concatenate([waiting, units])
+        while len(waiting) >= strip_units:
+            strip = _pixels(waiting[:strip_units], channels, owners, columns)
+            yield strip[:height, :width]
+            waiting, height = waiting[strip_units:], height - len(strip)
+    if len(waiting):
+        waiting = np.pad(waiting, ((0, -len(waiting) % columns), (0, 0), (0, 0)))
+        yield _pixels(waiting, channels, owners, columns)[:height, :width]
+
 
-    planes = np.zeros((size[1], size[0], 3), np.float32)
+def _unit_size(channels: list) -> tuple[int, int]:
+    return 8 * max(channel[0] for channel in channels), 8 * max(channel[1] for channel in channels)
+
+
+def _pixels(units: np.ndarray, channels: list, owners: np.ndarray, columns: int) -> np.ndarray:
+    (unit_width, unit_height), rows = _unit_size(channels), len(units) // columns
+    planes = np.zeros((rows * unit_height, columns * unit_width, 3), np.float32)
     for index, (across, down, steps, _) in enumerate(channels):
         blocks = units[:, owners == index].reshape(-1, 64) @ (steps[:, None] * _BASIS)
         plane = blocks.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
         plane = plane.reshape(rows * down * 8, -1)
-        if (across, down) != (most_across, most_down):
-            plane = plane.repeat(most_across // across, 1).repeat(most_down // down, 0)
-        planes[..., index] = plane[: size[1], : size[0]]
+        if plane.shape != planes.shape[:2]:
+            plane = plane.repeat(unit_width // 8 // across, 1).repeat(unit_height // 8 // down, 0)
+        planes[..., index] = plane
     colours = planes.reshape(-1, 3) @ _YCC_TO_RGB
     colours += 128.5
     return colours.clip(0, 255, out=colours).astype(np.uint8).reshape(planes.shape)
 
 
-def _read_units(run: bytes, owners: np.ndarray, tables: list, units: np.ndarray) -> None:
-    """Fill `units` with the coefficients coded between two restart markers."""
-    octets = np.frombuffer(run.replace(b"\xff\x00", b"\xff") + bytes(6), np.uint8).astype(np.uint32)
+def _read_units(scan: bytes, tables: list, count: int, interval: int) -> Iterator[np.ndarray]:
+    """The coefficients of the units, a portion at a time.
+
+    Only finding where each block starts has to go code by code. Their values are then read for all
+    blocks at once.
+    """
+    coded = re.split(rb"\xff[^\x00\xd0-\xd7\xff]", scan, maxsplit=1)[0]
+    runs = [run.replace(b"\xff\x00", b"\xff") for run in re.split(rb"\xff[\xd0-\xd7]", coded)]
+    data, run_starts = b"".join(runs), list(accumulate(map(len, runs), initial=0))
+    lookups = [(own, *map(bytes, (dc[0], dc[2], ac[0], ac[1]))) for own, dc, ac in tables]
+    done, base, at, levels = 0, 0, 0, [0, 0, 0]
+    while done < count:
+        windows = _bit_windows(data[base : base + _PORTION_BYTES + _MAX_BLOCK_BYTES * len(tables)])
+        ahead, found = memoryview(windows[:-32]), []
+        try:
+            while done < count and 0 <= at < 8 * _PORTION_BYTES and len(found) < _PORTION_BLOCKS:
+                for owner, dc_used, dc_bits, ac_used, ac_advance in lookups:
+                    bits = dc_bits[code := ahead[at]]
+                    start = at = at + dc_used[code]
+                    raw, cell = ahead[at - bits] >> 16 - bits, 0
+                    levels[owner] += raw if 2 * raw >> bits else raw + 1 - (1 << bits)
+                    while cell < 63:
+                        at += ac_used[code := ahead[at]]
+                        cell += ac_advance[code]
+                    found.append((start, levels[owner]))
+                done += 1
+                if done % interval == 0:
+                    at, levels = 8 * (run_starts[done // interval] - base), [0, 0, 0]
+        except IndexError:
+            # The data ended or holds an unknown code; the units before that point stay.
+            count = done
+        base, at = base + at // 8, at % 8
+        blocks = np.array(found[: len(found) - len(found) % len(tables)], np.int64)
+        yield _coefficients(windows, blocks.reshape(-1, len(tables), 2), tables)
+
+
+def _bit_windows(data: bytes) -> np.ndarray:
+    """The 16 bits from each bit on, and from 32 more beyond the end."""
+    octets = np.frombuffer(data + bytes(6), np.uint8).astype(np.uint32)
     triples = octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]
-    windows = (triples[:, None] >> np.arange(8, 0, -1, dtype=np.uint32)).astype(np.uint16).ravel()
-    ahead, found, at = memoryview(windows[:-32]), [], 0
-    try:
-        for cell, (dc_codes, ac_codes) in zip(range(0, units.size, 64), cycle(tables)):
-            used, _, bits = dc_codes[ahead[at]]
-            at += used
-            found += (cell, at, bits)
-            last = cell + 63
-            while cell < last:
-                used, zeros, bits = ac_codes[ahead[at]]
-                at += used
-                if not bits and zeros < 15:
-                    break
-                cell += zeros + 1
-                found += (min(cell, last), at, bits)
-    except IndexError:
-        # The data ended or holds an unknown code; the units before that point stay.
-        units = units[: cell // units[0].size + 1]
-    cells, ends, bits = np.array(found, np.int64).reshape(-1, 3).T
-    raw = windows[ends - bits] >> (16 - bits)
-    units.reshape(-1)[cells] = np.where(2 * raw >> bits, raw, raw + 1 - (1 << bits))
-    for index in np.unique(owners):
-        differences = units[:, owners == index, 0]
-        units[:, owners == index, 0] = differences.cumsum().reshape(differences.shape)
+    return np.stack([(triples >> shift).astype(np.uint16) for shift in range(8, 0, -1)], 1).ravel()
+
+
+def _coefficients(windows: np.ndarray, blocks: np.ndarray, tables: list) -> np.ndarray:
+    """Given each block's first bit and first value, read a further code of all in each step."""
+    table_starts = np.cumsum([0] + [ac.shape[1] for _, _, ac in tables[:-1]])
+    used, advance, value_bits = np.hstack([ac for _, _, ac in tables])
+    values = np.zeros((len(blocks) * len(tables), 64), np.float32)
+    values[:, 0], at = blocks[..., 1].ravel(), blocks[..., 0].ravel()
+    block, cell = np.arange(len(values)), np.zeros(len(values), np.int64)
+    while len(block):
+        code = table_starts[block % len(tables)] + windows[at]
+        at, cell, bits = at + used[code], cell + advance[code], value_bits[code].astype(np.int64)
+        raw = windows[at - bits] >> 16 - bits
+        values[block, np.minimum(cell, 63)] = np.where(2 * raw >> bits, raw, raw + 1 - (1 << bits))
+        unfinished = np.flatnonzero(cell < 63)
+        block, at, cell = block[unfinished], at[unfinished], cell[unfinished]
+    return values.reshape(len(blocks), len(tables), 64)

@@ -1,8 +1,15 @@
-"""From a picture's bytes to RGB pixels, thumbnails and tensors. The content decides the format."""
+"""From a picture's bytes to colours, thumbnails and tensors. The content decides the format.
+
+Pixels are decoded in strips and reduced as they come, so a picture of any size fits in a task.
+Rows that are cut off or damaged count as black, and cost no time.
+"""
 
 import io
-import zlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +18,16 @@ from dishworth.imaging import jpeg, png
 
 _CODECS = {"jpeg": jpeg, "png": png}
 
-# A header may claim any size; beyond this, decoding would exhaust a task's memory.
-MAX_PIXELS = 1 << 26
+STRIP_PIXELS = 1 << 21
+
+
+@dataclass(frozen=True)
+class TensorForm:
+    """The side and the colour statistics that a network expects; by default, ImageNet's."""
 
-# The input size and the red, green and blue statistics that ImageNet networks expect.
-TENSOR_SIDE = 224
-CHANNEL_MEANS = (0.485, 0.456, 0.406)
-CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
+    size: int = 224
+    mean: Sequence[float] = (0.485, 0.456, 0.406)
+    std: Sequence[float] = (0.229, 0.224, 0.225)
 
 
 class Header(NamedTuple):
@@ -35,42 +45,78 @@ def read_header(content: bytes | None) -> Header | None:
     return None
 
 
-def decode(content: bytes | None) -> np.ndarray | None:
-    """Pixels as height x width x RGB, or None if they can't be had. Cut pictures are decoded.
+class Picture(NamedTuple):
+    """`strips` gives the RGB rows from the top, once, and may end early."""
+
+    width: int
+    height: int
+    strips: Iterator[np.ndarray]
 
-    Pillow is used where it is installed: it is much faster on photographs, and also reads
-    progressive and interlaced files.
-    """
+    def placed_strips(self) -> Iterator[tuple[int, np.ndarray]]:
+        top = 0
+        for strip in self.strips:
+            yield top, strip
+            top += len(strip)
+
+
+Decoder = Callable[[bytes | None], Picture | None]
+
+
+def open_picture(content: bytes | None) -> Picture | None:
+    """A baseline JPEG or plain 8-bit PNG, however damaged its pixels; None for anything else."""
     header = read_header(content)
-    if header is None or header.width * header.height > MAX_PIXELS:
+    if header is None:
         return None
-    for decoder in (_decode_with_pillow, _CODECS[header.codec].decode):
-        try:
-            return decoder(content)
-        except (ImportError, OSError, SyntaxError, ValueError, LookupError, ArithmeticError):
-            continue
-        except zlib.error:
-            break
-    return None
 
+    def sound_strips() -> Iterator[np.ndarray]:
+        with suppress(ValueError, LookupError, ArithmeticError):
+            yield from _CODECS[header.codec].strips(content, STRIP_PIXELS)
 
-def _decode_with_pillow(content: bytes) -> np.ndarray:
+    strips = sound_strips()
+    try:
+        return Picture(header.width, header.height, chain(list(islice(strips, 1)), strips))
+    except NotImplementedError:
+        return None
+
+
+def open_with_pillow(content: bytes | None) -> Picture | None:
+    """Faster, and also reads progressive and interlaced files, but holds a picture whole."""
     from PIL import Image, ImageFile
 
     ImageFile.LOAD_TRUNCATED_IMAGES = True
-    return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    if read_header(content):
+        with suppress(OSError, SyntaxError, ValueError, Image.DecompressionBombError):
+            rgb = np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+            return Picture(rgb.shape[1], rgb.shape[0], iter([rgb]))
+    return open_picture(content)
+
+
+DECODERS: dict[str, Decoder] = {"builtin": open_picture, "pillow": open_with_pillow}
+
 
+def mean_colour(picture: Picture) -> np.ndarray:
+    sums = (strip.sum(axis=0, dtype=np.uint64).sum(axis=0) for strip in picture.strips)
+    return sum(sums, np.zeros(3)) / (picture.width * picture.height)
 
-def resize(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
+
+def resize(picture: Picture, width: int, height: int) -> np.ndarray:
     """Bilinear resampling with pixel centres aligned, in floating point."""
-    for axis, size in enumerate((height, width)):
-        last = pixels.shape[axis] - 1
-        centres = ((np.arange(size) + 0.5) * (last + 1) / size - 0.5).clip(0, last)
-        index = centres.astype(np.intp)
-        share = (centres - index).astype(np.float32).reshape(-1, *[1] * (2 - axis))
-        before = pixels.take(index, axis).astype(np.float32, copy=False)
-        pixels = before + (pixels.take(np.minimum(index + 1, last), axis) - before) * share
-    return pixels
+    rows, down = _neighbours(picture.height, height)
+    columns, across = _neighbours(picture.width, width)
+    corners = np.zeros((2 * height, 2 * width, 3), np.float32)
+    for top, strip in picture.placed_strips():
+        inside = np.flatnonzero((top <= rows) & (rows < top + len(strip)))
+        corners[inside] = strip.take(columns, axis=1).take(rows[inside] - top, axis=0)
+    upper, lower = np.split(corners, 2)
+    left, right = np.hsplit(upper + (lower - upper) * down[:, None, None], 2)
+    return left + (right - left) * across[:, None]
+
+
+def _neighbours(old: int, new: int) -> tuple[np.ndarray, np.ndarray]:
+    """The old pixels before all new centres, then those after, and the share of the latter."""
+    centres = ((np.arange(new) + 0.5) * old / new - 0.5).clip(0, old - 1)
+    before = centres.astype(np.int64)
+    return np.concatenate([before, np.minimum(before + 1, old - 1)]), np.float32(centres - before)
 
 
 def thumbnail_size(width: int, height: int, box: int) -> tuple[int, int]:
@@ -82,22 +128,31 @@ def thumbnail_size(width: int, height: int, box: int) -> tuple[int, int]:
     return min(filter(all, sizes), key=lambda size: abs(Fraction(*size) - Fraction(width, height)))
 
 
-def shrink(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
+def shrink(picture: Picture, width: int, height: int) -> np.ndarray:
     """Each new pixel is the mean of those that it covers, so fine patterns don't alias."""
-    if pixels.shape[:2] == (height, width):
+    rows = np.arange(height + 1) * picture.height // height
+    columns = np.arange(width + 1) * picture.width // width
+    sums = np.zeros((height, width, 3), np.float32)
+    for top, strip in picture.placed_strips():
+        first, end = rows.searchsorted(top, "right") - 1, rows.searchsorted(top + len(strip))
+        borders = (rows[first : end + 1] - top).clip(0, len(strip))
+        sums[first:end] += _span_sums(_span_sums(strip, borders, 0), columns, 1)
+    sums /= np.outer(np.diff(rows), np.diff(columns)).astype(np.float32)[..., None]
+    return (sums + 0.5).astype(np.uint8)
+
+
+def _span_sums(pixels: np.ndarray, borders: np.ndarray, axis: int) -> np.ndarray:
+    spans = np.diff(borders).reshape(-1, *[1] * (2 - axis))
+    if spans.max() == 1:
         return pixels
-    for axis, size in enumerate((height, width)):
-        borders = np.arange(size + 1) * pixels.shape[axis] // size
-        spans = np.diff(borders).reshape(-1, *[1] * (2 - axis))
-        pixels = sum(
-            pixels.take(borders[:-1] + step, axis, mode="clip") * np.float32((step < spans) / spans)
-            for step in range(spans.max())
-        )
-    return (pixels + 0.5).astype(np.uint8)
-
-
-def normalized_tensor(pixels: np.ndarray, side: int = TENSOR_SIDE) -> np.ndarray:
-    """The picture as 3 x side x side values, standardised per channel."""
-    planes = np.ascontiguousarray(resize(pixels, side, side).transpose(2, 0, 1)) / 255
-    means, deviations = np.float32([CHANNEL_MEANS, CHANNEL_DEVIATIONS])[..., None, None]
+    return sum(
+        pixels.take(borders[:-1] + step, axis, mode="clip") * np.float32(step < spans)
+        for step in range(spans.max())
+    )
+
+
+def normalized_tensor(picture: Picture, form: TensorForm = TensorForm()) -> np.ndarray:
+    """The picture as 3 x size x size values, standardised per channel."""
+    planes = np.ascontiguousarray(resize(picture, form.size, form.size).transpose(2, 0, 1)) / 255
+    means, deviations = np.float32([form.mean, form.std])[..., None, None]
     return (planes - means) / deviations

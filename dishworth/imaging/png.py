@@ -3,6 +3,8 @@
 import struct
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 
@@ -11,7 +13,8 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _HEADER_END = 33
 _RGB, _PALETTE = 2, 3
 _CHANNELS = {0: 1, _RGB: 3, _PALETTE: 1, 4: 2, 6: 4}
-_FROM_LEFT, _FROM_ABOVE = 1, 2
+_FROM_LEFT, _FROM_ABOVE, _FILTERS = 1, 2, 5
+_PORTION_BYTES = 1024
 
 
 def read_size(data: bytes) -> tuple[int, int] | None:
@@ -20,25 +23,50 @@ def read_size(data: bytes) -> tuple[int, int] | None:
     return struct.unpack(">II", data[16:24])
 
 
-def decode(data: bytes) -> np.ndarray:
-    """RGB pixels, alpha dropped. Rows missing from cut pixel data come out as value 0."""
+def strips(data: bytes, strip_pixels: int) -> Iterator[np.ndarray]:
+    """RGB pixels from the top, alpha dropped, in strips of rows as far as the data is sound."""
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", data[16:29])
-    if depth != 8 or interlaced:
-        raise ValueError("not an 8-bit PNG without interlacing")
+    if depth != 8 or interlaced or colour not in _CHANNELS:
+        raise NotImplementedError("not an 8-bit PNG without interlacing")
     chunks, at = defaultdict(bytearray), _HEADER_END
     while at + 8 <= len(data):
         length = int.from_bytes(data[at : at + 4])
         chunks[data[at + 4 : at + 8]] += data[at + 8 : at + 8 + length]
         at += length + 12
+    palette = np.frombuffer(chunks[b"PLTE"].ljust(768, b"\0"), np.uint8, 768).reshape(-1, 3)
 
-    size = height * (1 + width * _CHANNELS[colour])
-    inflated = zlib.decompressobj().decompress(chunks[b"IDAT"], size).ljust(size, b"\0")
-    lines = np.frombuffer(inflated, np.uint8).reshape(height, -1)
-    samples = _unfiltered(lines[:, 0], lines[:, 1:].reshape(height, width, -1).copy())
-    if colour == _PALETTE:
-        palette = np.frombuffer(chunks[b"PLTE"].ljust(768, b"\0"), np.uint8).reshape(-1, 3)
-        return palette.take(samples[..., 0], axis=0)
-    return samples[..., :3] if samples.shape[2] >= 3 else samples[..., :1].repeat(3, axis=2)
+    line_bytes, above = 1 + width * _CHANNELS[colour], b""
+    strip_bytes = line_bytes * max(strip_pixels // width, 1)
+    for inflated in _inflate(chunks[b"IDAT"], strip_bytes, line_bytes * height):
+        count = len(inflated) // line_bytes
+        if not count:
+            return
+        # The last finished row goes on top, as a line without a filter.
+        lines = np.frombuffer(above + inflated[: count * line_bytes], np.uint8)
+        filters, samples = np.hsplit(lines.reshape(-1, line_bytes), [1])
+        samples = samples.reshape(len(filters), width, -1).copy()
+        samples = _unfiltered(filters[:, 0] % _FILTERS, samples)[-count:]
+        above = b"\0" + samples[-1].tobytes()
+        if colour == _PALETTE:
+            yield palette.take(samples[..., 0], axis=0)
+        else:
+            yield samples[..., :3] if samples.shape[2] >= 3 else samples[..., :1].repeat(3, axis=2)
+
+
+def _inflate(packed: bytes, piece_bytes: int, total_bytes: int) -> Iterator[bytes]:
+    """Pieces of the unpacked data. It is fed in small portions, so that damage costs only one."""
+    inflater, piece = zlib.decompressobj(), bytearray()
+    with suppress(zlib.error):
+        for at in range(0, len(packed), _PORTION_BYTES):
+            portion = packed[at : at + _PORTION_BYTES]
+            while wanted := min(piece_bytes, total_bytes):
+                piece += inflater.decompress(portion, wanted - len(piece))
+                if len(piece) < wanted:
+                    break
+                yield bytes(piece)
+                portion, total_bytes = inflater.unconsumed_tail, total_bytes - wanted
+                piece.clear()
+    yield bytes(piece)
 
 
 def _unfiltered(filters: np.ndarray, samples: np.ndarray) -> np.ndarray:

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dishworth.imaging import pixels
+from dishworth.imaging.pixels import TensorForm
 from dishworth.operators.batches import scatter, to_arrow
+from dishworth.operators.pictures import decoder
 
 # Both return a matrix with one row per input. Pictures come as batch x 3 x side x side tensors.
 TextEncoder = Callable[[Sequence[str]], np.ndarray]
@@ -32,12 +35,17 @@ def encode_texts(text: Column | str, encoder: TextEncoder, batch_size: int = 102
     return _in_batches(text, encode, batch_size)
 
 
-def encode_pictures(content: Column | str, encoder: PictureEncoder, batch_size: int = 32) -> Column:
+def encode_pictures(
+    content: Column | str,
+    encoder: PictureEncoder,
+    batch_size: int = 32,
+    form: TensorForm = TensorForm(),
+) -> Column:
     """The vector of each picture's normalised tensor; null if the picture can't be decoded."""
+    decode = decoder()
 
     def encode(files: list[bytes | None]) -> pa.Array:
-        decoded = (pixels.decode(file) for file in files)
-        tensors = [None if rgb is None else pixels.normalized_tensor(rgb) for rgb in decoded]
+        tensors = [found and pixels.normalized_tensor(found, form) for found in map(decode, files)]
         usable = [tensor for tensor in tensors if tensor is not None]
         if not usable:
             return pa.nulls(len(files), _VECTORS)
@@ -79,26 +87,27 @@ class HashedWordCounts:
     width: int = 300
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        cells = [
-            row * self.width + zlib.crc32(word) % self.width
-            for row, text in enumerate(texts)
-            for word in text.lower().encode().split()
-        ]
-        counts = np.bincount(np.array(cells, np.intp), minlength=len(texts) * self.width)
+        words = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.string()))
+        is_word = pc.not_equal(words.flatten(), "")
+        coded = words.flatten().filter(is_word).dictionary_encode()
+        sums = np.int64([zlib.crc32(word.encode()) for word in coded.dictionary.to_pylist()])
+        rows = words.value_parent_indices().filter(is_word).to_numpy()
+        cells = rows * self.width + sums[coded.indices.to_numpy()] % self.width
+        counts = np.bincount(cells, minlength=len(texts) * self.width)
         return unit_rows(counts.reshape(len(texts), self.width))
 
 
-def pooled_means(tensors: np.ndarray) -> np.ndarray:
-    """The means of a 4 x 4 grid of squares, by channel, row and column."""
+def pooled_means(tensors: np.ndarray, grid: int = POOLING_GRID) -> np.ndarray:
+    """The means of a grid of equal squares, by channel, row and column."""
     count, channels, side, _ = tensors.shape
-    strips = tensors.reshape(count, channels * POOLING_GRID, -1, side).mean(axis=2)
-    return strips.reshape(count, channels * POOLING_GRID**2, -1).mean(axis=2, dtype=np.float64)
+    strips = tensors.reshape(count, channels * grid, -1, side).mean(axis=2)
+    return strips.reshape(count, channels * grid**2, -1).mean(axis=2, dtype=np.float64)
 
 
 def colour_profile(tensors: np.ndarray) -> np.ndarray:
     """A colour histogram that favours the centre, where the dish is, and the coarse layout."""
     count, _, side, _ = tensors.shape
-    means, deviations = np.float32([pixels.CHANNEL_MEANS, pixels.CHANNEL_DEVIATIONS])[..., None]
+    means, deviations = np.float32([TensorForm.mean, TensorForm.std])[..., None]
     shares = tensors.reshape(count, 3, -1) * deviations + means
     red, green, blue = (shares * (COLOUR_LEVELS - 0.001)).astype(np.uint8).transpose(1, 0, 2)
     colours = (red * COLOUR_LEVELS + green) * COLOUR_LEVELS + blue

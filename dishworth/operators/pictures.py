@@ -2,18 +2,27 @@
 
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from dishworth.imaging import pixels, png
-from dishworth.operators.evaluation import compute_once
-from dishworth.operators.skew import balanced_join
+from dishworth.operators.evaluation import compute_once, spread
+from dishworth.operators.skew import balanced_join, can_broadcast
+from dishworth.storage.workspace import materialize
 
 THUMBNAIL_BOX = 450
+DECODER_SETTING = "spark.dishworth.pictureDecoder"
+
+
+def decoder() -> pixels.Decoder:
+    """The decoder that the session names, so that all executors read a picture alike."""
+    name = SparkSession.active().conf.get(DECODER_SETTING, "builtin")
+    if name not in pixels.DECODERS:
+        raise ValueError(f"{DECODER_SETTING} must be one of {list(pixels.DECODERS)}, not {name!r}")
+    return pixels.DECODERS[name]
 
 
 def _per_picture(
@@ -44,42 +53,49 @@ def header(content: Column | str) -> Column:
 
 def colour_summary(content: Column | str) -> Column:
     """The header's fields, and the mean of each colour over all pixels."""
-    names = ("mean_red", "mean_green", "mean_blue")
+    names, decode = ("mean_red", "mean_green", "mean_blue"), decoder()
 
     def describe(data: bytes | None) -> dict | None:
-        found, rgb = pixels.read_header(data), pixels.decode(data)
-        if rgb is None:
-            return found and found._asdict()
-        means = rgb.sum(axis=0, dtype=np.uint64).mean(axis=0) / found.height
-        return {**found._asdict(), **dict(zip(names, means))}
+        found, picture = pixels.read_header(data), decode(data)
+        means = dict(zip(names, pixels.mean_colour(picture))) if picture else {}
+        return found and found._asdict() | means
 
     means = ", ".join(f"{name} double" for name in names)
     return _per_picture(content, describe, f"codec string, width int, height int, {means}")
 
 
-def thumbnails(dataset: DataFrame, files: DataFrame, box: int = THUMBNAIL_BOX) -> DataFrame:
-    """One row per item id, for its greatest picture path, with `status`, size and `content`.
+def thumbnail_sources(dataset: DataFrame, files: DataFrame, box: int) -> DataFrame:
+    """Per item id, its greatest picture path, and a `stamp` that changes with file or box."""
+    chosen = dataset.groupBy("item_id").agg(F.max("img_path").alias("img_path"))
+    times = files.select(F.col("path").alias("img_path"), "modified_at")
+    stamp = F.xxhash64("modified_at", F.lit(box)).alias("stamp")
+    return balanced_join(chosen, times, ["img_path"], "left").select("item_id", "img_path", stamp)
+
+
+def thumbnails(items: DataFrame, files: DataFrame, box: int = THUMBNAIL_BOX) -> DataFrame:
+    """Add the `status`, size and `content` of the thumbnail of each row's `img_path`.
 
     The content is an RGB PNG within `box`, the original bytes if they `failed` to decode, and
     null if the picture is `missing`.
     """
+    decode = decoder()
 
-    def describe(data: bytes | None) -> dict:
-        rgb = pixels.decode(data)
-        if rgb is None:
-            return {"status": "missing" if data is None else "failed", "content": data}
-        width, height = pixels.thumbnail_size(rgb.shape[1], rgb.shape[0], box)
+    def describe(data: bytes) -> dict:
+        picture = decode(data)
+        if picture is None:
+            return {"status": "failed", "content": data}
+        width, height = pixels.thumbnail_size(picture.width, picture.height, box)
         return {
-            "status": "kept" if (height, width) == rgb.shape[:2] else "shrunk",
+            "status": "kept" if (width, height) == picture[:2] else "shrunk",
             "width": width,
             "height": height,
-            "content": png.encode(pixels.shrink(rgb, width, height)),
+            "content": png.encode(pixels.shrink(picture, width, height)),
         }
 
-    chosen = dataset.groupBy("item_id").agg(F.max("img_path").alias("img_path"))
-    made = _per_picture("picture", describe, "status string, width int, height int, content binary")
-    rows = compute_once(with_picture(chosen, files), made.alias("thumbnail"))
-    return rows.select("item_id", "img_path", "thumbnail.*")
+    made = _per_picture("content", describe, "status string, width int, height int, content binary")
+    made = materialize(describe_wanted(items, files, made.alias("thumbnail")))
+    joined = balanced_join(items, made, ["img_path"], "left")
+    return joined.select(*items.columns, "thumbnail.*").fillna({"status": "missing"})
 
 
 def with_picture(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -88,7 +104,16 @@ def with_picture(rows: DataFrame, files: DataFrame) -> DataFrame:
     return balanced_join(rows, pictures, ["img_path"], "left")
 
 
-def pictures_of(dataset: DataFrame, files: DataFrame) -> DataFrame:
-    """The `img_path` and `content` of each file that the dataset names, once."""
-    named = dataset.select("img_path").distinct()
-    return files.select(F.col("path").alias("img_path"), "content").join(named, "img_path", "semi")
+def describe_wanted(rows: DataFrame, files: DataFrame, description: Column) -> DataFrame:
+    """Each `img_path` of `rows` that has a file, once, with a named column made of its `content`.
+
+    Pictures are decoded where they are read, before any shuffle. If the wanted paths are few enough
+    to be sent there, the others are skipped; if not, their small descriptions are dropped later.
+    """
+    wanted = materialize(rows.select("img_path").distinct())
+    pictures = files.select(F.col("path").alias("img_path"), "content")
+    if can_broadcast(wanted):
+        chosen = spread(pictures.join(F.broadcast(wanted), "img_path", "semi"))
+        return chosen.select("img_path", description)
+    described = compute_once(pictures, description).drop("content")
+    return described.join(wanted.hint("merge"), "img_path")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishworth.imaging.pixels import TENSOR_SIDE
+from dishworth.imaging.pixels import TensorForm
 from dishworth.models.encoders import PictureEncoder, encode_pictures, pooled_means
 from dishworth.operators import pictures
 from dishworth.operators.evaluation import compute_once, spread
@@ -22,7 +22,7 @@ def make_thumbnails(
     dataset = read_input(spark, data_dir, "dataset_rows")
     files = read_input(spark, data_dir, "image_files")
     output = output_folder(spark, output_dir, "thumbnails")
-    return store_thumbnails(dataset, files, output, box).read().drop("content")
+    return store_thumbnails(dataset, files, output, box).read().drop("stamp", "content")
 
 
 def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,15 @@ def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_image_tensors(
-    spark: SparkSession, data_dir: str, encoder: PictureEncoder = pooled_means, batch_size: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    encoder: PictureEncoder = pooled_means,
+    batch_size: int = 32,
+    form: TensorForm = TensorForm(),
 ) -> DataFrame:
     """Hand each readable picture, as the tensor that vision networks take, to an encoder."""
     files = spread(read_input(spark, data_dir, "image_files"))
-    encoded = compute_once(files, encode_pictures("content", encoder, batch_size).alias("pooled"))
-    size = F.lit(3 * TENSOR_SIDE**2).alias("tensor_size")
+    vector = encode_pictures("content", encoder, batch_size, form)
+    encoded = compute_once(files, vector.alias("pooled"))
+    size = F.lit(3 * form.size**2).alias("tensor_size")
     return encoded.where(F.col("pooled").isNotNull()).select("path", size, "pooled")

@@ -94,6 +94,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not finish writing {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    fs, location = _locate(spark, path)
+    if not fs.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 

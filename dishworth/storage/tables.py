@@ -122,6 +122,15 @@ class StoredTable:
 
         return self._store(self._rebalanced(rows), newest)
 
+    def hide_superseded(self) -> "StoredTable":
+        """Give unused versions a name that plain Parquet readers skip. Their files stay."""
+        in_use = {folder.partition("/")[0] for folder in self._commit()["folders"]}
+        for number in _versions(self.spark, self.path):
+            if (name := f"{VERSION}={number}") not in in_use:
+                hidden = f"{self.path}/_superseded-{number}"
+                filesystem.rename(self.spark, f"{self.path}/{name}", hidden)
+        return self
+
     def _commit(self) -> dict:
         return latest_commit(self.spark, self.path) or {}
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dishworth.imaging import pixels, png
+from dishworth.imaging import jpeg, pixels, png
 
 
 def photo(width: int, height: int) -> np.ndarray:
@@ -24,6 +24,24 @@ def photo(width: int, height: int) -> np.ndarray:
     return (colours + grain).clip(0, 255).astype(np.uint8)
 
 
+def decode(content: bytes, decoder: pixels.Decoder = pixels.open_picture) -> np.ndarray | None:
+    """All rows that can be decoded."""
+    picture = decoder(content)
+    return picture and np.vstack([np.zeros((0, picture.width, 3), np.uint8), *picture.strips])
+
+
+def in_strips(rgb: np.ndarray, count: int = 1) -> pixels.Picture:
+    return pixels.Picture(rgb.shape[1], rgb.shape[0], iter(np.array_split(rgb, count)))
+
+
+@pytest.fixture(params=["whole", "in small parts"])
+def any_strips(request, monkeypatch):
+    if request.param != "whole":
+        monkeypatch.setattr(pixels, "STRIP_PIXELS", 20)
+        monkeypatch.setattr(jpeg, "_PORTION_BYTES", 50)
+        monkeypatch.setattr(png, "_PORTION_BYTES", 7)
+
+
 def as_jpeg(spark, picture: bytes, restart_interval: int = 0, progressive: bool = False) -> bytes:
     java = spark._jvm
     image_io = java.javax.imageio
@@ -83,24 +101,24 @@ def filtered_png(
     )
 
 
-def test_jpeg_pixels_agree_with_the_jvm(spark, tmp_path):
+def test_jpeg_pixels_agree_with_the_jvm(spark, tmp_path, any_strips):
     sources = [png.encode(photo(*size)) for size in ((1, 1), (17, 33), (200, 123))]
     sources.append(filtered_png(photo(45, 20)[..., :1], 0, [0]))
     contents = [as_jpeg(spark, source, interval) for source in sources for interval in (0, 3)]
     assert b"\xff\xd0" in contents[5]
     for content, expected in zip(contents, decoded_by_spark(spark, tmp_path, contents)):
-        error = pixels.decode(content).astype(int) - expected
+        error = decode(content).astype(int) - expected
         assert np.abs(error).mean() < 1.2 and np.abs(error.mean(axis=(0, 1))).max() <= 1
 
 
 @pytest.mark.parametrize("filters", [[0], [2, 1, 2, 0], [4, 3, 2, 1, 0], [3]])
 @pytest.mark.parametrize("colour, channels", [(0, 1), (2, 3), (3, 1), (4, 2), (6, 4)])
-def test_png_pixels_are_exact(colour, channels, filters):
+def test_png_pixels_are_exact(colour, channels, filters, any_strips):
     random = np.random.default_rng(1)
     samples = random.integers(0, 256, (11, 7, channels), np.uint8)
     palette = random.integers(0, 256, (256, 3), np.uint8)
     expected = samples[..., [0, 1, 2] if channels > 2 else [0, 0, 0]]
-    decoded = pixels.decode(filtered_png(samples, colour, filters, palette.tobytes()))
+    decoded = decode(filtered_png(samples, colour, filters, palette.tobytes()))
     assert np.array_equal(decoded, palette[samples[..., 0]] if colour == 3 else expected)
 
 
@@ -108,10 +126,13 @@ def test_a_picture_cut_anywhere_decodes_exactly_if_its_header_is_whole(spark):
     source = png.encode(photo(24, 40))
     for content in (source, as_jpeg(spark, source), as_jpeg(spark, source, 1)):
         for length in range(len(content)):
-            header, decoded = pixels.read_header(content[:length]), pixels.decode(content[:length])
-            assert (header is None) == (decoded is None)
-            assert header is None or header[1:] == (24, 40) and decoded.shape == (40, 24, 3)
-        assert np.array_equal(pixels.decode(content[:-60])[:16], pixels.decode(content)[:16])
+            cut = content[:length]
+            header, picture = pixels.read_header(cut), pixels.open_picture(cut)
+            assert (header is None) == (picture is None)
+            if picture:
+                assert header[1:] == (24, 40)
+                assert pixels.shrink(picture, 24, 40).shape == (40, 24, 3)
+        assert np.array_equal(decode(content[:-60])[:16], decode(content)[:16])
 
 
 def test_damaged_bytes_never_raise(spark):
@@ -120,19 +141,22 @@ def test_damaged_bytes_never_raise(spark):
     for content in (source, as_jpeg(spark, source, 2)):
         for place in range(len(content)):
             damaged = content[:place] + random.bytes(1) + content[place + 1 :]
-            decoded = pixels.decode(damaged)
-            assert decoded is None or decoded.shape[1::-1] == pixels.read_header(damaged)[1:]
+            picture = pixels.open_picture(damaged)
+            assert picture is None or np.isfinite(pixels.resize(picture, 8, 8)).all()
 
 
 def test_progressive_files_need_pillow(spark, monkeypatch):
     content = as_jpeg(spark, png.encode(photo(9, 8)), progressive=True)
     monkeypatch.setitem(sys.modules, "PIL", None)
-    assert pixels.read_header(content) == ("jpeg", 9, 8) and pixels.decode(content) is None
+    assert pixels.read_header(content) == ("jpeg", 9, 8) and decode(content) is None
+    with pytest.raises(ImportError):
+        pixels.open_with_pillow(content)
 
     opened = SimpleNamespace(convert=lambda mode: photo(9, 8))
-    pillow = SimpleNamespace(Image=SimpleNamespace(open=lambda file: opened), ImageFile=opened)
-    monkeypatch.setitem(sys.modules, "PIL", pillow)
-    assert np.array_equal(pixels.decode(content), photo(9, 8))
+    image = SimpleNamespace(open=lambda file: opened, DecompressionBombError=OverflowError)
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=image, ImageFile=opened))
+    assert np.array_equal(decode(content, pixels.open_with_pillow), photo(9, 8))
+    assert decode(content) is None
 
 
 @settings(deadline=None, database=None)
@@ -151,7 +175,14 @@ def test_thumbnail_ties_take_the_smaller_side():
 
 def test_resizing_aligns_centres_and_shrinking_averages():
     ramp = np.array([[0, 100]], np.uint8)[..., None]
-    assert pixels.resize(ramp, 4, 2)[..., 0].tolist() == [[0, 25, 75, 100]] * 2
-    assert pixels.resize(ramp[:, ::-1], 1, 1).item() == 50
+    assert pixels.resize(in_strips(ramp), 4, 2)[..., 0].tolist() == [[0, 25, 75, 100]] * 2
+    assert pixels.resize(in_strips(ramp[:, ::-1]), 1, 1).tolist() == [[[50] * 3]]
     stripes = np.tile(np.array([0, 0, 255], np.uint8), (6, 4))[..., None]
-    assert np.array_equal(pixels.shrink(stripes, 4, 2), np.full((2, 4, 1), 85))
+    assert np.array_equal(pixels.shrink(in_strips(stripes), 4, 2), np.full((2, 4, 3), 85))
+
+
+@pytest.mark.parametrize("reduce", [pixels.resize, pixels.shrink])
+@pytest.mark.parametrize("size", [(50, 61), (17, 9), (1, 1)])
+def test_strips_are_reduced_like_the_whole_picture(reduce, size):
+    whole, *parted = (reduce(in_strips(photo(50, 61), count), *size) for count in (1, 7, 61))
+    assert all(np.array_equal(whole, result) for result in parted)

@@ -1,11 +1,19 @@
 """The jobs on picture bytes."""
 
+import re
+from datetime import timedelta
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from dishworth.plans import interim, pictures
-from tests.support import input_rows, rows_of, stored_rows
-from tests.test_imaging import decoded_by_spark
+from dishworth.imaging import png
+from dishworth.operators import evaluation, skew
+from dishworth.plans import interim, pictures, training
+from dishworth.storage import workspace
+from tests.odd_crawl import file
+from tests.support import EPOCH, file_states, input_rows, rows_of, stored_rows, write_inputs
+from tests.test_imaging import decoded_by_spark, photo
 
 
 def by_name(rows, path: str = "path") -> dict[str, dict]:
@@ -16,13 +24,11 @@ def by_name(rows, path: str = "path") -> dict[str, dict]:
 def whole_pictures(spark, sample_dir, tmp_path_factory) -> dict[str, np.ndarray]:
     """The sample's uncut pictures by path, decoded by the JVM."""
     ends = (b"\xff\xd9", b"IEND\xaeB`\x82")
-    files = [
-        file for file in input_rows(sample_dir, "image_files") if file["content"].endswith(ends)
-    ]
+    files = [one for one in input_rows(sample_dir, "image_files") if one["content"].endswith(ends)]
     decoded = decoded_by_spark(
         spark, tmp_path_factory.mktemp("files"), [f["content"] for f in files]
     )
-    return {file["path"]: picture for file, picture in zip(files, decoded)}
+    return {one["path"]: picture for one, picture in zip(files, decoded)}
 
 
 def test_sizes_and_mean_colours_agree_with_the_jvm(spark, sample_dir, whole_pictures):
@@ -112,3 +118,54 @@ def test_stored_thumbnails_show_their_pictures(spark, sample_dir, whole_pictures
         assert thumbnail.shape == (row["height"], row["width"], 3)
         assert max(thumbnail.shape[:2]) == min(max(original.shape[:2]), 450)
         assert thumbnail.mean(axis=(0, 1)) == pytest.approx(original.mean(axis=(0, 1)), abs=3)
+
+
+def pictured_items(folder, files: list[dict]) -> str:
+    rows = [{"item_id": one["path"], "img_path": one["path"], "split": "dev"} for one in files]
+    return write_inputs(folder, image_files=files, dataset_rows=rows)
+
+
+def test_huge_and_damaged_pictures_keep_their_rows(spark, tmp_path):
+    huge = png.encode(np.broadcast_to(np.uint8([10, 20, 30]), (8200, 8200, 3)))
+    # Made-up damage: the pixel data is overwritten from its middle on.
+    damaged = png.encode(photo(500, 100))
+    damaged = damaged[: len(damaged) // 2].ljust(len(damaged), b"\xff")
+    data_dir = pictured_items(tmp_path, [file("huge", huge), file("damaged", damaged)])
+
+    made = pictures.make_thumbnails(spark, data_dir).select("status", "width", "height").collect()
+    assert sorted(made) == [("shrunk", 450, 90), ("shrunk", 450, 450)]
+    means = by_name(pictures.decode_images_rgb(spark, data_dir))
+    assert means["huge"]["mean_blue"] == 30 and 30 < means["damaged"]["mean_blue"] < 255
+    assert pictures.normalize_image_tensors(spark, data_dir).count() == 2
+
+
+def test_reruns_show_a_plain_reader_each_thumbnail_once(spark, tmp_path, output):
+    def rerun(name: str, *files: dict) -> list[tuple]:
+        pictures.make_thumbnails(spark, pictured_items(tmp_path / name, files), output)
+        rows = pq.read_table(f"{output}/thumbnails").to_pylist()
+        return sorted((row["item_id"], row["width"]) for row in rows)
+
+    a, b, c = (file(name, png.encode(photo(3, 3))) for name in "abc")
+    assert rerun("first", a, b) == [("a", 3), ("b", 3)]
+    first_files = file_states(output)
+    assert rerun("more", a, b, c) == [("a", 3), ("b", 3), ("c", 3)]
+    assert first_files.items() <= file_states(output).items()
+    fetched_again = file("a", png.encode(photo(5, 5))) | {"modified_at": EPOCH + timedelta(1)}
+    assert rerun("changed", fetched_again, c) == [("a", 5), ("c", 3)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+@pytest.mark.parametrize("job", [pictures.make_thumbnails, training.image_price_model])
+def test_pictures_are_decoded_where_they_lie(spark, odd_dir, monkeypatch, job, broadcast_bytes):
+    plans, write = [], workspace._write_and_scan
+
+    def watched(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_scan", watched)
+    monkeypatch.setattr(evaluation, "FULL_CORE_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert job(spark, odd_dir).count() > 0
+    (decoding,) = [plan for plan in plans if "content:binary" in plan]
+    assert "Exchange" not in re.search("ArrowEvalPython.*?content:binary", decoding, re.DOTALL)[0]

@@ -3,16 +3,17 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from dishworth.operators.batches import small_result
-from dishworth.session import apply_defaults
+from dishworth.session import apply_defaults, temporary_settings
 from dishworth.storage import exports, filesystem
 from dishworth.storage.tables import KeyedTable, StoredTable
-from dishworth.storage.workspace import materialize, output_folder, shared_folder
-from tests.support import assert_same_rows, file_states, settings, stored_files
+from dishworth.storage.workspace import materialize, output_folder, scratch, shared_folder
+from tests.support import assert_same_rows, file_states, stored_files
 
 
 def zones(spark, *rows: tuple):
@@ -89,6 +90,15 @@ def test_unnamed_output_and_scratch_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(1)).inputFiles())
 
 
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch(spark) as keep:
+        kept = keep(spark.range(3))
+        files = [Path(urlparse(file).path) for file in kept.inputFiles()]
+        lasting = materialize(kept)
+        assert all(file.exists() for file in files)
+    assert lasting.count() == 3 and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -97,5 +107,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_defaults_leave_the_sessions_own_choices(spark):
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    with settings(spark, {key: "5MB"}):
+    with temporary_settings(spark, {key: "5MB"}):
         assert apply_defaults(spark).conf.get(key) == "5MB"
