@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from dishworth.models import features, linear, serving, trainer, trees, word_vectors
 from dishworth.models.baseline import baseline_scores
-from dishworth.models.moments import Moments
+from dishworth.models.grid import Grid
 from dishworth.models.network import Architecture, Network
 from dishworth.models.runs import Run
 from dishworth.models.settings import ModelSettings
-from dishworth.operators.splitting import SPLITS, TEST, TRAIN, in_split
+from dishworth.operators.losses import DEV_RMSE, TRAIN_LOSS, VALIDATION_LOSS
+from dishworth.operators.splitting import DEV, SPLITS, TEST, TRAIN, in_split
 from dishworth.storage.tables import StoredTable
 
 PriceModel = Callable[[DataFrame, Run, str, ModelSettings], DataFrame]
 
 PREDICTION_DECIMALS = 7
+REGRESSION_FILE = "regression.json"
 
 
 def predictions(rows: DataFrame, *predicted: Column) -> DataFrame:
@@ -40,28 +42,18 @@ def mean_baseline(rows: DataFrame, run: Run, name: str, settings: ModelSettings)
 
 def linear_head(rows: DataFrame, run: Run, name: str, settings: ModelSettings) -> DataFrame:
     examples = features.examples(rows, features.text_then_picture())
-    moments = linear.labelled_moments(examples.where(in_split(TRAIN)), settings.widths.total)
-    model = linear.fit_ridge(moments[TRAIN], settings.ridge_penalty) if moments else None
-    return _linear_predictions(examples, model, moments, run, name)
+    return ridge(examples, settings.widths.total, run, name, settings.ridge_penalty)
 
 
-def tuned_ridge(examples: DataFrame, width: int, run: Run, name: str) -> DataFrame:
-    """A ridge regression on any `features` of that width, with the penalty that dev prefers."""
-    moments = linear.labelled_moments(examples.where(~in_split(TEST)), width)
-    return _linear_predictions(examples, linear.tune_ridge(moments), moments, run, name)
-
-
-def _linear_predictions(
-    examples: DataFrame,
-    model: linear.LinearModel | None,
-    moments: dict[str, Moments],
-    run: Run,
-    name: str,
+def ridge(
+    examples: DataFrame, width: int, run: Run, name: str, penalty: float | None = None
 ) -> DataFrame:
+    """A ridge regression on any `features` of that width; by default, dev chooses the penalty."""
+    model, errors = linear.ridge_regression(examples, width, penalty)
     if model is None:
         return predictions(examples, F.lit(None).cast("double").alias("pred_price"))
-    errors = {f"{split}_mse": model.mse(figures) for split, figures in moments.items()}
-    model.save(run.spark, f"{run.model_folder(name)}/regression.json", **errors)
+    errors = {f"{split}_mse": mse for split, mse in errors.items()}
+    model.save(run.spark, f"{run.model_folder(name)}/{REGRESSION_FILE}", **errors)
     run.report(name, errors)
     return predictions(examples, model.predict().alias("pred_price"))
 
@@ -78,13 +70,13 @@ def word_vector_model(
     )
     embedded = word_vectors.with_sentence_vectors(rows, vectors, width)
     examples = features.examples(embedded, F.concat("vector", "img_vec"))
-    return tuned_ridge(examples, width + settings.widths.img, run, name)
+    return ridge(examples, width + settings.widths.img, run, name)
 
 
 def fusion_head(
     rows: DataFrame, run: Run, name: str, settings: ModelSettings, gated: bool
 ) -> DataFrame:
-    shape = Architecture(*settings.widths, gated=gated, hidden=settings.hidden)
+    shape = Architecture(*settings.widths, settings.projection, gated, settings.hidden)
     examples = features.examples(rows, features.text_then_picture())
     start = Network.initial(shape, settings.training.seed)
     return trained_network(examples, start, run, name, settings.training)
@@ -94,9 +86,16 @@ def trained_network(
     examples: DataFrame, start: Network, run: Run, name: str, settings: trainer.TrainingSettings
 ) -> DataFrame:
     """Train from `start`, and predict with the best checkpoint, which is also saved as a table."""
+
+    def log_epoch(entry: dict) -> None:
+        splits = {TRAIN_LOSS: TRAIN, VALIDATION_LOSS: DEV}
+        losses = {metric: (entry[f"{s}_mse"], entry[f"{s}_rows"]) for metric, s in splits.items()}
+        run.log(name, 0, entry["epoch"], losses)
+
     folder = run.model_folder(name)
-    history = trainer.train_network(examples, start, folder, settings).history
-    run.report(name, {"epochs": len(history), "best": min(history, key=trainer.monitored_loss)})
+    state = trainer.train_network(examples, start, folder, settings, on_epoch=log_epoch)
+    errors = {key: state.best[key] for key in ("train_mse", "dev_mse")}
+    run.report(name, {"epochs": state.epoch, "kept_epoch": state.best["epoch"], **errors})
     network = trainer.best_network(run.spark, folder)
     StoredTable(run.spark, f"{folder}/weights").write(serving.network_to_table(run.spark, network))
     predicted = serving.prediction(network, "features", PREDICTION_DECIMALS).alias("predicted")
@@ -105,15 +104,21 @@ def trained_network(
 
 def boosted_trees(rows: DataFrame, run: Run, name: str, settings: ModelSettings) -> DataFrame:
     examples = features.examples(rows, features.picture_then_text())
-    trials = trees.search_grid(trees.TreeData.of(examples), settings.tree_grid)
-    return kept_trees(examples, trees.best_of(trials), run, name)
+    return searched_trees(examples, settings.tree_grid, run, name)[1]
+
+
+def searched_trees(
+    examples: DataFrame, grid: Grid, run: Run, name: str
+) -> tuple[list[trees.Trial], DataFrame]:
+    """All trials of a grid, and the predictions of the best, which is saved and reported."""
 
+    def log_round(trial: int, number: int, dev_rmse: float) -> None:
+        run.log(name, trial, number, {DEV_RMSE: (dev_rmse, None)})
 
-def kept_trees(examples: DataFrame, model: trees.BoostedTrees, run: Run, name: str) -> DataFrame:
-    """Save and report fitted trees, and predict with them."""
-    model.save(run.spark, run.model_folder(name))
-    run.report(name, {"best_round": model.rounds - 1, **model.figures})
-    return predictions(model.predict(examples), F.col("pred_price"))
+    trials, best = trees.search_grid(examples, grid, log_round)
+    best.save(run.spark, run.model_folder(name))
+    run.report(name, {"best_round": best.rounds - 1, **best.figures})
+    return trials, predictions(best.predict(examples), F.col("pred_price"))
 
 
 MODELS: dict[str, PriceModel] = {

@@ -37,6 +37,13 @@ def picture_then_text() -> Column:
     return F.concat("img_vec", "txt_vec").alias("features")
 
 
+def with_vectors(matrix: DataFrame, widths: Widths) -> DataFrame:
+    """The rows of a tree models' feature matrix with their `img_vec` and `txt_vec` apart again."""
+    picture = F.slice("features", 1, widths.img)
+    text = F.slice("features", widths.img + 1, widths.txt)
+    return matrix.withColumns({"img_vec": picture, "txt_vec": text}).drop("features")
+
+
 def priced_rows(dataset: DataFrame) -> DataFrame:
     """The dataset rows with a finite price, which becomes their `label`."""
     return dataset.withColumnRenamed("price_fractional", "label").where(is_finite("label"))
@@ -53,9 +60,9 @@ def examples(usable: DataFrame, features: Column) -> DataFrame:
     return usable.select("item_id", "split", "label", features.alias("features"))
 
 
-def left_out_rows(dataset: DataFrame, encodings: DataFrame) -> DataFrame:
+def left_out_rows(dataset: DataFrame, encodings: DataFrame, widths: Widths = WIDTHS) -> DataFrame:
     """How many rows of each split aren't usable, by the first reason that applies."""
-    checked = encodings.select("item_id", has_sound_encoding().alias("is_sound"))
+    checked = encodings.select("item_id", has_sound_encoding(widths).alias("is_sound"))
     counted = dataset.groupBy("item_id", "split", is_finite("price_fractional").alias("is_priced"))
     reason = (
         F.when(~F.col("is_priced"), "no finite price")

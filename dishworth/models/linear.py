@@ -1,20 +1,28 @@
 """Linear price models, fitted and scored from the moments of features followed by the label."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions.numbers import constant_vector, dot
 from dishworth.models.moments import Moments, moments_by_split
 from dishworth.models.optimizers import adamw, clipped
-from dishworth.operators.splitting import DEV, TRAIN
+from dishworth.operators.splitting import DEV, TRAIN, in_split
 from dishworth.storage import filesystem
+from dishworth.storage.workspace import cached
 
 # Penalties to try on the dev split, as multiples of the features' mean variance.
 RELATIVE_PENALTIES = (10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01, 3e-3, 1e-3, 3e-4, 1e-4)
+# For moments, each task holds a square matrix of this side per split.
+MAX_WIDTH = 2048
+# MLlib settings under which only the loss ceasing to fall ends a fit.
+UNTIL_CONVERGED = {"solver": "l-bfgs", "standardization": False, "maxIter": 2**31 - 1}
 
 
 @dataclass(frozen=True)
@@ -67,15 +75,52 @@ def fit_ridge(train: Moments, penalty: float, features: Sequence[int] | None = N
     return LinearModel(weights, float(train.mean[-1] - weights @ train.mean[:-1]))
 
 
-def tune_ridge(moments: Mapping[str, Moments]) -> LinearModel | None:
-    """The ridge model whose penalty does best on dev; None without train rows."""
+def ridge_regression(
+    examples: DataFrame, width: int, penalty: float | None = None
+) -> tuple[LinearModel | None, dict[str, float]]:
+    """A ridge model of any width, and its MSE on train and dev; None without train rows.
+
+    Without a `penalty`, dev chooses one. Features too many for their moments are fitted by L-BFGS.
+    """
+    examples = examples.where(in_split(TRAIN) | in_split(DEV))
+    if width >= MAX_WIDTH:
+        vectors = examples.withColumn("vector", array_to_vector("features"))
+        with cached(vectors.select("split", "label", "features", "vector")) as rows:
+            return _iterated_ridge(rows, penalty)
+    moments = labelled_moments(examples, width)
     if TRAIN not in moments:
-        return None
-    unit = np.diag(moments[TRAIN].covariance)[:-1].mean() or 1.0
-    if DEV not in moments:
-        return fit_ridge(moments[TRAIN], 0.1 * unit)
-    models = [fit_ridge(moments[TRAIN], share * unit) for share in RELATIVE_PENALTIES]
-    return min(models, key=lambda model: model.mse(moments[DEV]))
+        return None, {}
+    variance = np.diag(moments[TRAIN].covariance)[:-1].mean()
+    fits = (fit_ridge(moments[TRAIN], p) for p in _penalties(penalty, variance, DEV in moments))
+    return _best_on_dev((fit, {s: fit.mse(moments[s]) for s in moments}) for fit in fits)
+
+
+def _iterated_ridge(rows: DataFrame, penalty: float | None) -> tuple[LinearModel | None, dict]:
+    train = rows.where(in_split(TRAIN))
+    if train.isEmpty():
+        return None, {}
+    deviation, variances = train.agg(F.stddev("label"), Summarizer.variance(train.vector)).first()
+
+    def fit(strength: float) -> tuple[LinearModel, dict]:
+        # MLlib divides the penalty by the label's deviation.
+        regression = LinearRegression(featuresCol="vector", regParam=strength * (deviation or 0))
+        fitted = regression.setParams(**UNTIL_CONVERGED).fit(train)
+        model = LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+        mse = F.avg(F.pow(model.predict() - F.col("label"), 2))
+        return model, dict(rows.groupBy("split").agg(mse).collect())
+
+    has_dev = not rows.where(in_split(DEV)).isEmpty()
+    return _best_on_dev(map(fit, _penalties(penalty, variances.toArray().mean(), has_dev)))
+
+
+def _penalties(penalty: float | None, variance: float, has_dev: bool) -> list[float]:
+    if penalty is not None:
+        return [penalty]
+    return [share * (variance or 1.0) for share in (RELATIVE_PENALTIES if has_dev else [0.1])]
+
+
+def _best_on_dev(fits: Iterable[tuple[LinearModel, dict]]) -> tuple[LinearModel, dict]:
+    return min(fits, key=lambda fit: fit[1].get(DEV, 0.0))
 
 
 def descend(

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from dishworth.operators.batches import fold_batches, to_matrix
 from dishworth.operators.splitting import SPLITS
 
-# Each task holds a square matrix of this side per split.
-MAX_WIDTH = 2048
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -28,8 +25,6 @@ class Moments:
 
 def moments_by_split(rows: DataFrame, vector: Column, width: int) -> dict[str, Moments]:
     """The moments of a finite `vector` for each of train, dev and test that has rows."""
-    if width > MAX_WIDTH:
-        raise ValueError(f"covariances are kept for at most {MAX_WIDTH} values, not {width}")
 
     def summarise(batch: pa.RecordBatch) -> dict[str, tuple]:
         summary = {}

@@ -1,5 +1,6 @@
 """The fusion network that maps a text vector and a picture vector to a price.
 
+    encoders             optional: pretrained layers for either input, to be fine-tuned
     txt_proj, img_proj   optional: each input to a common width, rectified
     gate                 optional: a softmax of two values that weighs text against picture
     norm                 layer normalisation, with a scale and shift per value
@@ -7,12 +8,21 @@
     output               one linear unit
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 NORM_EPSILON = 1e-5
 PROJECTIONS = ("txt_proj", "img_proj")
+LINEAR, RECTIFIED, UNIT_LENGTH = "linear", "rectified", "unit length"
+
+
+class Layer(NamedTuple):
+    name: str
+    units: int
+    activation: str
 
 
 @dataclass(frozen=True)
@@ -22,6 +32,13 @@ class Architecture:
     projection: int | None = None
     gated: bool = False
     hidden: tuple[int, ...] = (512,)
+    encoders: tuple[tuple[Layer, ...], tuple[Layer, ...]] = ((), ())
+
+    @classmethod
+    def from_json(cls, stored: dict) -> "Architecture":
+        sides = stored.get("encoders", cls.encoders)
+        encoders = tuple(tuple(Layer(*layer) for layer in side) for side in sides)
+        return cls(**stored | {"hidden": tuple(stored["hidden"]), "encoders": encoders})
 
     @property
     def input_width(self) -> int:
@@ -31,14 +48,31 @@ class Architecture:
     def hidden_layers(self) -> list[str]:
         return ["hidden" if i == 0 else f"hidden_{i + 1}" for i in range(len(self.hidden))]
 
+    @property
+    def encoder_layers(self) -> list[str]:
+        return [layer.name for side in self.encoders for layer in side]
+
+    @property
+    def towers(self) -> list[list[Layer]]:
+        """The layers that the text and the picture each pass before they meet."""
+        return [
+            [*encoder, Layer(name, self.projection, RECTIFIED)] if self.projection else [*encoder]
+            for encoder, name in zip(self.encoders, PROJECTIONS)
+        ]
+
+    @property
+    def tower_widths(self) -> list[int]:
+        inputs = self.txt_width, self.img_width
+        return [tower[-1].units if tower else width for tower, width in zip(self.towers, inputs)]
+
     @property
     def shapes(self) -> dict[str, tuple[int, int]]:
-        """Each layer's units and inputs per unit, in the order in which they apply."""
-        shapes, width = {}, self.input_width
-        if self.projection:
-            shapes["txt_proj"] = (self.projection, self.txt_width)
-            shapes["img_proj"] = (self.projection, self.img_width)
-            width = 2 * self.projection
+        """Each layer's units and inputs per unit, those of the encoders first."""
+        shapes = dict.fromkeys(self.encoder_layers)
+        for tower, width in zip(self.towers, (self.txt_width, self.img_width)):
+            for layer in tower:
+                shapes[layer.name], width = (layer.units, width), layer.units
+        width = sum(self.tower_widths)
         if self.gated:
             shapes["gate"] = (2, width)
         shapes["norm"] = (width, 1)
@@ -46,7 +80,7 @@ class Architecture:
             shapes[name], width = (units, width), units
         return shapes
 
-    def parameter_count(self, layers: tuple[str, ...] | None = None) -> int:
+    def parameter_count(self, layers: Sequence[str] | None = None) -> int:
         sizes = {name: units * (inputs + 1) for name, (units, inputs) in self.shapes.items()}
         return sum(size for name, size in sizes.items() if layers is None or name in layers)
 
@@ -95,16 +129,22 @@ class Network:
 
     def fuse(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The `joined` modalities, the gate's `shares` if it has one, and the `fused` result."""
-        joined = inputs
-        if self.architecture.projection:
-            parts = zip(PROJECTIONS, np.hsplit(inputs, [self.architecture.txt_width]))
-            joined = np.hstack([self.rectified(layer, part) for layer, part in parts])
-        if not self.architecture.gated:
-            return {"joined": joined, "fused": joined}
-        scores = self.linear("gate", joined)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        shares = odds / odds.sum(axis=1, keepdims=True)
-        return {"joined": joined, "shares": shares, "fused": joined * self._per_value(shares)}
+        trace, ends = {}, []
+        for tower, rows in self._tower_inputs(inputs):
+            for name, _, activation in tower:
+                rows = (self.rectified if activation == RECTIFIED else self.linear)(name, rows)
+                if activation == UNIT_LENGTH:
+                    trace[f"{name} length"] = np.linalg.norm(rows, axis=1)[:, None].clip(1e-12)
+                    rows /= trace[f"{name} length"]
+                trace[name] = rows
+            ends.append(rows)
+        trace["joined"] = trace["fused"] = np.hstack(ends)
+        if self.architecture.gated:
+            scores = self.linear("gate", trace["joined"])
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            trace["shares"] = odds / odds.sum(axis=1, keepdims=True)
+            trace["fused"] = trace["joined"] * self._per_value(trace["shares"])
+        return trace
 
     def forward(
         self, inputs: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
@@ -152,22 +192,26 @@ class Network:
         slope = slope - slope.mean(axis=1, keepdims=True) - standard * along
         slope /= np.sqrt(trace["variance"] + NORM_EPSILON)[:, None]
 
-        joined, border = trace["joined"], self._modality_widths[0]
+        joined, border = trace["joined"], self.architecture.tower_widths[0]
         if self.architecture.gated:
             shares = trace["shares"]
             pull = shares * np.add.reduceat(slope * joined, [0, border], axis=1)
             by_gate = through("gate", joined, pull - shares * pull.sum(axis=1, keepdims=True))
             slope = slope * self._per_value(shares) + by_gate
-        if self.architecture.projection:
-            parts = np.hsplit(inputs, [self.architecture.txt_width])
-            for step in zip(PROJECTIONS, parts, np.hsplit(slope * (joined > 0), [border])):
-                through(*step)
+
+        for (tower, rows), slope in zip(self._tower_inputs(inputs), np.hsplit(slope, [border])):
+            feeds = [rows, *(trace[layer.name] for layer in tower)]
+            for (name, _, activation), fed, result in reversed(list(zip(tower, feeds, feeds[1:]))):
+                if activation == RECTIFIED:
+                    slope = slope * (result > 0)
+                elif activation == UNIT_LENGTH:
+                    along = (slope * result).sum(axis=1, keepdims=True)
+                    slope = (slope - result * along) / trace[f"{name} length"]
+                slope = through(name, fed, slope)
         return slopes.parameters
 
-    @property
-    def _modality_widths(self) -> tuple[int, int]:
-        shape = self.architecture
-        return shape.projection or shape.txt_width, shape.projection or shape.img_width
+    def _tower_inputs(self, inputs: np.ndarray) -> list[tuple[list[Layer], np.ndarray]]:
+        return list(zip(self.architecture.towers, np.hsplit(inputs, [self.architecture.txt_width])))
 
     def _per_value(self, shares: np.ndarray) -> np.ndarray:
-        return shares.repeat(self._modality_widths, axis=1)
+        return shares.repeat(self.architecture.tower_widths, axis=1)

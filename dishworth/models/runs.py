@@ -1,14 +1,20 @@
-"""A training run: one id under which its models, reports and test predictions are stored."""
+"""A training run: one id under which its models, losses, reports and predictions are stored."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishworth.storage.exports import export_csv, write_report
+from dishworth.operators.batches import small_result
+from dishworth.sources.inputs import SCHEMAS
+from dishworth.storage import filesystem, run_outputs
+from dishworth.storage.exports import read_report, write_report
 from dishworth.storage.workspace import materialize, output_folder
 
+ENCODERS_FILE = "encoders.json"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -28,11 +34,49 @@ class Run:
     def report(self, model: str, figures: dict) -> None:
         write_report(self.spark, self.output, f"{self.run_id}/{model}", figures)
 
+    def save_encoders(self, model: str, facts: dict) -> None:
+        """Keep beside a model which encoders its features came from."""
+        filesystem.write_json(self.spark, f"{self.model_folder(model)}/{ENCODERS_FILE}", facts)
+
+    def reported(self, model: str) -> dict:
+        return read_report(self.spark, self.output, f"{self.run_id}/{model}")
+
+    def log(
+        self, model: str, trial: int, epoch: int, losses: Mapping[str, tuple[float, int | None]]
+    ) -> None:
+        """Add an epoch to the training log, as one batch: per metric, its loss and its rows."""
+        now = datetime.now(UTC)
+        rows = [
+            (unquote(self.run_id), model, trial, epoch, 0, metric, loss, _as_int(count), now)
+            for metric, (loss, count) in losses.items()
+        ]
+        name = f"{self.run_id}-{model}-{trial}-{epoch}"
+        run_outputs.write_losses(self.spark, self.output, name, rows, SCHEMAS["training_log"])
+
     def submit(self, model: str, predictions: DataFrame) -> DataFrame:
         """Store the predictions as `submissions/RUN/MODEL.csv`, and return what was stored.
 
         They are computed in full first, so a model that fails leaves no submission.
         """
         predictions = materialize(predictions)
-        export_csv(predictions, f"{self.output}/submissions/{self.run_id}/{model}.csv")
+        run_outputs.write_submission(predictions, self.output, self.run_id, model)
         return predictions
+
+    def submissions(self) -> DataFrame:
+        """The run's predictions, read back from their CSV files."""
+        return self._own(run_outputs.read_submissions(self.spark, self.output), "submissions")
+
+    def losses(self) -> DataFrame:
+        """The run's part of the stored training log."""
+        fields = SCHEMAS["training_log"]
+        return self._own(run_outputs.read_losses(self.spark, self.output, fields), "training_log")
+
+    def _own(self, stored: DataFrame | None, table: str) -> DataFrame:
+        if stored is None:
+            return small_result(self.spark, [], SCHEMAS[table])
+        return stored.where(stored.run_id == unquote(self.run_id))
+
+
+def _as_int(count: int | None) -> int | None:
+    """A row count within 32 bits. The weight of an epoch's only batch changes no mean."""
+    return count and min(count, 2**31 - 1)

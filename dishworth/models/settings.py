@@ -20,6 +20,7 @@ Configuration = str | Mapping[str, Mapping[str, object]] | None
 @dataclass(frozen=True)
 class ModelSettings:
     widths: Widths
+    projection: int | None
     hidden: tuple[int, ...]
     training: TrainingSettings
     tree_grid: Grid
@@ -27,9 +28,13 @@ class ModelSettings:
     word_vectors: WordVectorSettings
 
 
-def load_settings(spark: SparkSession, config: Configuration = None) -> ModelSettings:
-    """The packaged settings, overridden by those of `config`. Unknown names are refused."""
+def load_settings(
+    spark: SparkSession, config: Configuration = None, widths: Widths | None = None
+) -> ModelSettings:
+    """The packaged settings, overridden by `widths` and `config`. Unknown names are refused."""
     sections = tomllib.loads(files("dishworth.models").joinpath("settings.toml").read_text())
+    if widths:
+        sections["encoding_widths"] = widths._asdict()
     if isinstance(config, str):
         config = tomllib.loads(filesystem.read_bytes(spark, config).decode())
     for family, values in (config or {}).items():
@@ -39,10 +44,11 @@ def load_settings(spark: SparkSession, config: Configuration = None) -> ModelSet
             raise ValueError(f"unknown {family} settings {unknown}; use {list(sections[family])}")
         sections[family] |= values
 
-    hidden = sections["network"].pop("hidden")
+    projection, hidden = map(sections["network"].pop, ("projection", "hidden"))
     max_iter = sections["trees"].pop("max_iter")
     return ModelSettings(
         widths=Widths(**sections["encoding_widths"]),
+        projection=projection or None,
         hidden=(hidden,) if isinstance(hidden, int) else tuple(hidden),
         training=TrainingSettings(**sections["network"]),
         tree_grid=Grid(sections["trees"], max_iter),

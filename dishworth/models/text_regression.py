@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.functions.text import WORD
+from dishworth.models.linear import UNTIL_CONVERGED
 
-HASH_BUCKETS = 1 << 15
+# Words are hashed into this many buckets per distinct word, so that few of them share a weight.
+BUCKETS_PER_WORD = 16
+# Every task of the fit holds a gradient with one value per bucket.
+MAX_BUCKETS = 1 << 22
 
 
-def fit_text_regression(
-    train: DataFrame, prior_rows: float = 4, max_steps: int = 20
-) -> PipelineModel:
+def fit_text_regression(train: DataFrame, prior_rows: float = 4) -> PipelineModel:
     """Fit `label` on which lower-case words `txt` has. The resulting pipeline adds `pred_price`.
 
     The ridge penalty acts as if each word had been seen in `prior_rows` more rows with no effect.
@@ -22,15 +24,16 @@ def fit_text_regression(
     if not rows:
         raise ValueError("there are no priced train rows to fit on")
     tokens = f"regexp_extract_all(lower(coalesce(txt, '')), r'{WORD}', 0)"
+    words = train.select(F.explode(F.expr(tokens))).agg(F.approx_count_distinct("col")).first()[0]
+    buckets = min(1 << (BUCKETS_PER_WORD * words).bit_length(), MAX_BUCKETS)
     stages = [
         SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True),
         LinearRegression(
             predictionCol="pred_price",
             # MLlib divides the penalty by the label's deviation.
             regParam=prior_rows / rows * deviation,
-            standardization=False,
-            maxIter=max_steps,
+            **UNTIL_CONVERGED,
         ),
     ]
     return Pipeline(stages=stages).fit(train)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.models.checkpoints import best_checkpoint
-from dishworth.models.network import PROJECTIONS, Architecture, Network
+from dishworth.models.network import Architecture, Network
 from dishworth.models.optimizers import OPTIMIZERS, clipped
 from dishworth.operators.batches import fold_batches, to_matrix
 from dishworth.operators.shuffling import draw, with_identity
@@ -48,8 +48,11 @@ Means = dict[str, tuple[int, np.ndarray]]
 class TrainingSettings:
     """How to train.
 
-    An epoch makes progress if it lowers the dev loss by the share `min_progress`. After more than
-    `plateau_patience` epochs without, the learning rate falls; after `patience`, training stops.
+    After more than `plateau_patience` epochs without a lower dev loss, the learning rate falls;
+    after `patience`, training stops.
+
+    A network's encoders stay frozen until `unfreeze_epoch`. Training then starts afresh from the
+    best state so far, with full rate and patience, and they learn at `encoder_rate_share` of it.
     """
 
     max_epochs: int = 40
@@ -59,15 +62,13 @@ class TrainingSettings:
     learning_rate: float = 3e-3
     weight_decay: float = 0.1
     clip_norm: float = 5.0
-    min_progress: float = 0.01
-    patience: int = 6
+    patience: int = 10
     plateau_patience: int = 2
     plateau_factor: float = 0.2
     min_learning_rate: float = 1e-7
     backup_every: int = 5
-    # The projection layers stay frozen until this epoch, then learn at a share of the rate.
     unfreeze_epoch: int = 0
-    projection_rate_share: float = 1.0
+    encoder_rate_share: float = 1.0
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -87,7 +88,7 @@ class TrainingState:
     label_mean: float
     label_scale: float
     learning_rate: float
-    # The steps taken so far by the head and by the projection layers.
+    # The steps taken so far by the head and by the encoders.
     steps: tuple[float, float] = (0.0, 0.0)
     history: list[dict] = field(default_factory=list)
 
@@ -96,11 +97,10 @@ class TrainingState:
         """The number of the next epoch."""
         return len(self.history)
 
-    def epochs_without_progress(self, min_progress: float = 0.0) -> int:
-        mark, waited = math.inf, 0
-        for loss in map(monitored_loss, self.history):
-            mark, waited = (loss, 0) if loss < mark * (1 - min_progress) else (mark, waited + 1)
-        return waited
+    @property
+    def best(self) -> dict:
+        """The first epoch with the lowest loss."""
+        return min(self.history, key=monitored_loss)
 
     def network(self) -> Network:
         """The network in double precision, predicting in the labels' own units."""
@@ -120,8 +120,8 @@ class TrainingState:
     def load(cls, spark: SparkSession, path: str) -> "TrainingState":
         archive = np.load(io.BytesIO(filesystem.read_bytes(spark, path)))
         facts = json.loads(str(archive["facts"]))
-        shape = facts["architecture"] | {"hidden": tuple(facts["architecture"]["hidden"])}
-        return cls(**facts | {"architecture": Architecture(**shape), "vectors": archive["vectors"]})
+        shape = Architecture.from_json(facts["architecture"])
+        return cls(**facts | {"architecture": shape, "vectors": archive["vectors"]})
 
 
 def monitored_loss(entry: dict) -> float:
@@ -135,11 +135,12 @@ def train_network(
     folder: str,
     settings: TrainingSettings = TrainingSettings(),
     should_pause: Callable[[TrainingState], bool] = lambda state: False,
+    on_epoch: Callable[[dict], None] = lambda entry: None,
 ) -> TrainingState:
     """Train on split train and monitor on dev, continuing from the folder's last backup if any.
 
     Every improvement is saved as a checkpoint for `best_network`. `should_pause` is asked after
-    each epoch, for trainings that have to fit into a time slot.
+    each epoch, for trainings that have to fit into a time slot, and `on_epoch` is told its losses.
     """
     spark = examples.sparkSession
     rows = examples.where(F.col("split").isin(TRAIN, DEV)).select("split", "label", "features")
@@ -162,6 +163,9 @@ def train_network(
     with cached(packed) as shards:
         run_pass, ahead = partial(_run_pass, shards, tasks, settings), None
         while not _is_finished(state, settings):
+            if state.epoch == settings.unfreeze_epoch > 0:
+                restart = {"history": state.history, "learning_rate": settings.learning_rate}
+                state, ahead = replace(_best_state(spark, folder), **restart), None
             state = ahead or run_pass(state, train=True)[1]
             entry = {"epoch": state.epoch, "attempt": attempt, "learning_rate": state.learning_rate}
             state = replace(state, history=[*state.history, entry])
@@ -173,6 +177,7 @@ def train_network(
             if (rate := _next_rate(state, settings)) != state.learning_rate:
                 state, ahead = replace(state, learning_rate=rate), None
             _record(spark, folder, state, settings)
+            on_epoch(history[-1])
             if should_pause(state):
                 break
     return state
@@ -180,17 +185,29 @@ def train_network(
 
 def best_network(spark: SparkSession, folder: str) -> Network:
     """The network of the checkpoint with the lowest loss in its name."""
+    return _best_state(spark, folder).network()
+
+
+def _best_state(spark: SparkSession, folder: str) -> TrainingState:
     path, _ = best_checkpoint(spark, folder, CHECKPOINT_METRIC, CHECKPOINT_EXTENSION)
-    return TrainingState.load(spark, path).network()
+    return TrainingState.load(spark, path)
+
+
+def _epochs_waited(state: TrainingState, settings: TrainingSettings) -> int:
+    """The epochs since the best one, or since the encoders were unfrozen if that was later."""
+    restart = settings.unfreeze_epoch if state.epoch >= settings.unfreeze_epoch else 0
+    return state.epoch - max(state.best["epoch"] + 1, restart)
 
 
 def _is_finished(state: TrainingState, settings: TrainingSettings) -> bool:
-    waited = state.epochs_without_progress(settings.min_progress)
-    return state.epoch >= settings.max_epochs or waited >= settings.patience
+    if state.epoch >= settings.max_epochs:
+        return True
+    may_stop = state.epoch > settings.unfreeze_epoch
+    return may_stop and _epochs_waited(state, settings) >= settings.patience
 
 
 def _next_rate(state: TrainingState, settings: TrainingSettings) -> float:
-    waited = state.epochs_without_progress(settings.min_progress)
+    waited = _epochs_waited(state, settings)
     if not waited or waited % (settings.plateau_patience + 1):
         return state.learning_rate
     return max(state.learning_rate * settings.plateau_factor, settings.min_learning_rate)
@@ -202,7 +219,7 @@ def _record(
     entry = state.history[-1]
     log.info("%s: %s", folder, entry)
     epoch = f"epoch={entry['epoch']:04d}"
-    if state.epochs_without_progress() == 0:
+    if entry is state.best:
         score = f"{CHECKPOINT_METRIC}={monitored_loss(entry):.6f}"
         state.save(spark, f"{folder}/{epoch}-{score}{CHECKPOINT_EXTENSION}")
     if state.epoch % settings.backup_every == 0:
@@ -258,6 +275,7 @@ def _run_pass(
     pooled = fold_batches(shards, summarise, _pool, tasks) or {}
     means = {name: mean for name, (_, mean) in pooled.items()}
     losses = {f"{s}_mse": float(means[s]) if s in means else None for s in (TRAIN, DEV)}
+    losses |= {f"{s}_rows": pooled[s][0] if s in pooled else 0 for s in (TRAIN, DEV)}
     if "vectors" in means:
         steps = tuple(means["steps"].tolist())
         state = replace(state, vectors=means["vectors"].astype(np.float32), steps=steps)
@@ -300,19 +318,19 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     vectors, steps = state.vectors.copy(), list(state.steps)
     network, update = Network(state.architecture, vectors[0]), OPTIMIZERS[settings.optimizer]
-    border = state.architecture.parameter_count(PROJECTIONS)
+    border = state.architecture.parameter_count(state.architecture.encoder_layers)
     is_frozen = state.epoch < settings.unfreeze_epoch
     groups = [(slice(border, None), state.learning_rate)]
     if border and not is_frozen:
-        groups.append((slice(border), state.learning_rate * settings.projection_rate_share))
+        groups.append((slice(border), state.learning_rate * settings.encoder_rate_share))
 
     order = random.permutation(len(targets))
     for batch in np.array_split(order, math.ceil(len(order) / settings.batch_size)):
         gradient = network.gradient(features[batch], targets[batch], settings.dropout, random)
         if is_frozen:
             gradient[:border] = 0
-        if not np.isfinite(gradient @ gradient):
-            continue
+        if not np.isfinite(gradient).all():
+            raise FloatingPointError(f"the gradient overflowed in epoch {state.epoch}")
         gradient = clipped(gradient, settings.clip_norm)
         for group, (part, rate) in enumerate(groups):
             steps[group] += 1

@@ -1,21 +1,28 @@
-"""Gradient-boosted regression trees on MLlib, with patience-based early stopping."""
+"""Gradient-boosted regression trees, with patience-based early stopping.
+
+MLlib's own booster can't wait out rounds without progress, and doesn't shrink its first tree. So
+here MLlib grows one tree at a time, on what the train mean and the trees so far leave unexplained.
+"""
 
 import logging
 import math
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishworth.models.checkpoints import best_checkpoint
 from dishworth.models.grid import Grid
 from dishworth.operators.splitting import DEV, TRAIN, in_split
 from dishworth.session import side_by_side
 from dishworth.storage.tables import current_folders, latest_commit, publish
-from dishworth.storage.workspace import materialize
+from dishworth.storage.workspace import cached, scratch
 
 log = logging.getLogger(__name__)
 
@@ -34,38 +41,25 @@ class BoostingSettings:
     max_rounds: int = 100
     # Rounds without a lower dev error after which to stop; None keeps all rounds.
     patience: int | None = 5
-    # MLlib neither shrinks the first tree nor penalises leaves, so tiny leaves would overfit.
+    # MLlib doesn't penalise leaves, so tiny ones would overfit.
     min_leaf_rows: int = 10
-    max_bins: int = 32
+    max_bins: int = 256
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class TreeData:
-    """The train and dev rows, stored once for any number of fits."""
+    """Train and dev rows of `vector` and `label`, from which the train `mean` has been taken."""
 
     train: DataFrame
-    train_rows: int
     dev: DataFrame | None
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> "TreeData":
-        # MLlib pairs rows with their residuals by position. Stored files keep that position when
-        # an executor is lost, whereas a recomputed shuffle does not.
-        rows = examples.where(in_split(TRAIN) | in_split(DEV)).select("split", "label", "features")
-        rows = materialize(rows.hint("rebalance")).withColumn("vector", array_to_vector("features"))
-        counts = dict(rows.groupBy("split").count().collect())
-        if TRAIN not in counts:
-            raise ValueError("there are no usable train rows to fit trees on")
-        # Every level of every tree is a job of its own, so needless tasks cost dearly.
-        rows = rows.coalesce(math.ceil(counts[TRAIN] / MIN_ROWS_PER_TASK))
-        dev = rows.where(in_split(DEV)) if DEV in counts else None
-        return cls(rows.where(in_split(TRAIN)), counts[TRAIN], dev)
+    mean: float
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    model: GBTRegressionModel
+class Trial:
+    """How a fit turned out."""
+
     settings: BoostingSettings
     rounds: int
     train_rmse: float
@@ -80,50 +74,73 @@ class BoostedTrees:
     def figures(self) -> dict:
         return {"rounds": self.rounds, "train_rmse": self.train_rmse, "dev_rmse": self.dev_rmse}
 
+
+@dataclass(frozen=True)
+class BoostedTrees(Trial):
+    mean: float
+    model: GBTRegressionModel
+
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `pred_price`."""
-        vectors = examples.withColumn("vector", array_to_vector("features"))
-        return self.model.transform(vectors).drop("vector")
+        rows = self.model.transform(examples.withColumn("vector", array_to_vector("features")))
+        priced = rows.withColumn("pred_price", rows.prediction + self.mean)
+        return priced.drop("vector", "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store model and parameters under a name that ends in the score."""
 
         def write(version: str) -> dict:
             self.model.save(f"{version}/model")
-            return {"settings": asdict(self.settings), **self.figures}
+            return {"settings": asdict(self.settings), "mean": self.mean, **self.figures}
 
         publish(spark, f"{folder}/rounds={self.rounds:04d}-{SCORE_NAME}={self.score:.3f}", write)
 
 
-def fit_trees(data: TreeData, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
-    """Boost until the dev error has stalled, and keep the trees up to its best round.
-
-    MLlib can only stop at the first round without progress, and can't continue a model. So a
-    budget of rounds is fitted and judged afterwards. Only if the dev error is still falling at
-    its end is the fit repeated with all rounds.
-    """
-    stops_early = data.dev is not None and settings.patience is not None
-    budgets = {settings.max_rounds}
-    if stops_early:
-        # Fuller leaves and smaller steps both put off overfitting, so large data gets all rounds.
-        rows_per_leaf = data.train_rows / 2**settings.max_depth
-        likely = math.ceil(3 * math.cbrt(rows_per_leaf) / settings.eta) + settings.patience
-        budgets.add(min(likely, settings.max_rounds))
-    for budget in sorted(budgets):
-        model = _regressor(settings, budget).fit(data.train)
-        errors = data.dev and list(model.evaluateEachIteration(data.dev, "squared"))
-        rounds = budget
-        if stops_early:
-            rounds, stalled = rounds_to_keep(errors, settings.patience)
-            if stalled:
-                break
-
-    model = _first_trees(model, rounds)
-    train_rmse = math.sqrt(model.evaluateEachIteration(data.train, "squared")[-1])
-    dev_rmse = math.sqrt(errors[rounds - 1]) if errors else None
-    trees = BoostedTrees(model, settings, rounds, train_rmse, dev_rmse)
-    log.info("fitted %s: %s", settings, trees.figures)
-    return trees
+@contextmanager
+def tree_data(examples: DataFrame) -> Iterator[TreeData]:
+    """The train and dev rows, stored and cached once for all fits within the block."""
+    rows = examples.where(in_split(TRAIN) | in_split(DEV)).select("split", "label", "features")
+    with scratch(examples.sparkSession) as keep:
+        # MLlib samples rows by their position. Stored files keep that position when an executor
+        # is lost, whereas a recomputed shuffle does not.
+        rows = keep(rows.hint("rebalance"))
+        totals = rows.groupBy("split").agg(F.struct(F.count("*"), F.avg("label")))
+        totals = dict(totals.collect())
+        if TRAIN not in totals:
+            raise ValueError("there are no usable train rows to fit trees on")
+        count, mean = totals[TRAIN]
+        centred = (F.col("label") - mean).alias("label")
+        rows = rows.select("split", centred, array_to_vector("features").alias("vector"))
+        # Every level of every tree is a job of its own, so needless tasks cost dearly.
+        with cached(rows.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))) as rows:
+            dev = rows.where(in_split(DEV)) if DEV in totals else None
+            yield TreeData(rows.where(in_split(TRAIN)), dev, mean)
+
+
+def fit_trees(
+    data: TreeData,
+    settings: BoostingSettings = BoostingSettings(),
+    on_round: Callable[[int, float], None] = lambda number, dev_rmse: None,
+) -> BoostedTrees:
+    """Boost until the dev error has stalled, and keep the trees up to its best round."""
+    trees, errors, residuals = [], [], data.train
+    for number in range(settings.max_rounds):
+        trees.append(_grow_tree(residuals, settings, number))
+        model, rounds, stalled = _ensemble(trees, settings.eta), len(trees), False
+        if data.dev is not None:
+            errors.append(_rmse(model, data.dev))
+            on_round(number, errors[-1])
+            if settings.patience is not None:
+                rounds, stalled = rounds_to_keep(errors, settings.patience)
+        if stalled:
+            break
+        residuals = _residuals(model, data.train)
+
+    model = _ensemble(trees[:rounds], settings.eta)
+    dev_rmse = errors[rounds - 1] if errors else None
+    fitted = BoostedTrees(settings, rounds, _rmse(model, data.train), dev_rmse, data.mean, model)
+    log.info("fitted %s: %s", settings, fitted.figures)
+    return fitted
 
 
 def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, bool]:
@@ -138,16 +155,24 @@ def rounds_to_keep(errors: Sequence[float], patience: int) -> tuple[int, bool]:
 
 
 def search_grid(
-    data: TreeData, grid: Grid, base: BoostingSettings = BoostingSettings(), at_once: int = 4
-) -> list[BoostedTrees]:
-    """One fit per combination, in the grid's order, all on the same rows."""
-    fits = [partial(fit_trees, data, replace(base, **values)) for values in grid.combinations()]
-    return side_by_side(data.train.sparkSession, fits, at_once)
-
-
-def best_of(trials: Sequence[BoostedTrees]) -> BoostedTrees:
-    """The trial with the lowest score; of equals, the first."""
-    return min(trials, key=lambda trees: trees.score)
+    examples: DataFrame,
+    grid: Grid,
+    on_round: Callable[[int, int, float], None] = lambda trial, number, dev_rmse: None,
+    at_once: int = 4,
+) -> tuple[list[Trial], BoostedTrees]:
+    """Fit each combination on the same rows. Only the best model is held; of equals, the first."""
+    leader, lock = [], threading.Lock()
+
+    def attempt(data: TreeData, trial: int, values: dict) -> Trial:
+        fitted = fit_trees(data, replace(BoostingSettings(), **values), partial(on_round, trial))
+        with lock:
+            leader[:] = [min([*leader, (fitted.score, trial, fitted)])]
+        return Trial(fitted.settings, **fitted.figures)
+
+    with tree_data(examples) as data:
+        attempts = [partial(attempt, data, *trial) for trial in enumerate(grid.combinations())]
+        trials = side_by_side(examples.sparkSession, attempts, at_once)
+    return trials, leader[0][-1]
 
 
 def load_best(spark: SparkSession, folder: str) -> tuple[BoostedTrees, float]:
@@ -157,34 +182,42 @@ def load_best(spark: SparkSession, folder: str) -> tuple[BoostedTrees, float]:
     )
     facts = latest_commit(spark, path)
     model = GBTRegressionModel.load(f"{current_folders(spark, path)[0]}/model")
-    figures = [facts[name] for name in ("rounds", "train_rmse", "dev_rmse")]
-    return BoostedTrees(model, BoostingSettings(**facts["settings"]), *figures), score
+    figures = [facts[name] for name in ("rounds", "train_rmse", "dev_rmse", "mean")]
+    return BoostedTrees(BoostingSettings(**facts["settings"]), *figures, model), score
 
 
-def _regressor(settings: BoostingSettings, rounds: int) -> GBTRegressor:
-    return GBTRegressor(
+def _grow_tree(
+    residuals: DataFrame, settings: BoostingSettings, number: int
+) -> DecisionTreeRegressionModel:
+    """One regression tree. Unlike MLlib's plain one, a single boosting round can sample."""
+    single_round = GBTRegressor(
         featuresCol="vector",
-        predictionCol="pred_price",
-        maxIter=rounds,
-        # MLlib fits each tree to twice the residual.
-        stepSize=settings.eta / 2,
+        maxIter=1,
         maxDepth=settings.max_depth,
         subsamplingRate=float(settings.subsample),
         featureSubsetStrategy=str(float(settings.colsample)),
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
-        seed=settings.seed,
+        seed=settings.seed + (number << 20),
     )
+    return single_round.fit(residuals).trees[0]
 
 
-def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model cut to its first trees, through the constructor that only the JVM API offers."""
-    if count == model.getNumTrees:
-        return model
-    jvm, whole = SparkSession.active()._jvm, model._java_obj
-    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures
-    )
-    cut = GBTRegressionModel(cut.copy(whole.extractParamMap()))
-    cut._transfer_params_from_java()
-    return cut
+def _ensemble(trees: Sequence[DecisionTreeRegressionModel], eta: float) -> GBTRegressionModel:
+    """The sum of the shrunk trees, through the constructor that only the JVM API offers."""
+    context = SparkSession.active().sparkContext
+    package = context._jvm.org.apache.spark.ml.regression
+    members = context._gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    weights = context._gateway.new_array(context._jvm.double, len(trees))
+    for number, tree in enumerate(trees):
+        members[number], weights[number] = tree._java_obj, float(eta)
+    model = package.GBTRegressionModel("boosted_trees", members, weights, trees[0].numFeatures)
+    return GBTRegressionModel(model.setFeaturesCol("vector")).setFeaturesCol("vector")
+
+
+def _residuals(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).selectExpr("vector", "label - prediction AS label")
+
+
+def _rmse(model: GBTRegressionModel, rows: DataFrame) -> float:
+    return math.sqrt(model.evaluateEachIteration(rows, "squared")[-1])

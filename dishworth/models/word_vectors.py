@@ -1,5 +1,6 @@
 """Word vectors learned from neighbouring words, and sentence vectors made of them."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,16 +21,19 @@ from dishworth.operators.splitting import TRAIN, in_split
 from dishworth.storage.tables import StoredTable
 from dishworth.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Each context word is hashed to this many signed positions of the vector.
 POSITIONS_PER_CONTEXT = 4
 # A word also counts as its own context, so that one without neighbours still gets a direction.
 OWN_CONTEXT_WEIGHT = 1.0
 SKIPGRAM_WORDS_PER_TASK = 2_000_000
+WORDS_PER_SUM = 4096
 
 
 @dataclass(frozen=True)
 class WordVectorSettings:
-    """`method` is `cooccurrence`, for a vocabulary of any size, or MLlib's `skipgram`."""
+    """`method` is `cooccurrence`, or MLlib's `skipgram` as long as the words can be broadcast."""
 
     width: int = 300
     min_count: int = 5
@@ -119,7 +123,8 @@ def _skipgram_vectors(
     texts: DataFrame, counts: DataFrame, settings: WordVectorSettings
 ) -> DataFrame:
     if not vocabulary.fits_in_broadcast(counts, 4 * settings.width, vocabulary.MAX_BROADCAST_BYTES):
-        raise ValueError("too many words to broadcast for skipgram; use cooccurrence")
+        log.warning("too many words to broadcast for skipgram; counting co-occurrences instead")
+        return _cooccurrence_vectors(texts, counts, settings)
     occurrences = counts.agg(F.sum("occurrences")).first()[0]
     if not occurrences:
         return counts.select("word", F.array().cast("array<float>").alias("vector"))
@@ -169,11 +174,14 @@ def _sentence_by_broadcast(vectors: DataFrame, width: int) -> Column:
     def sentence(tokens: pa.Array) -> pa.Array:
         word_numbers, directions = lexicon.value
         starts, found = vocabulary.look_up(tokens, word_numbers, -1)
-        known, means = np.zeros(len(tokens), np.int32), np.zeros((len(tokens), width), np.float32)
-        for row, text in zip(range(len(tokens)), np.split(found, starts[1:])):
-            distinct, repeats = np.unique(text[text >= 0], return_counts=True)
-            known[row] = repeats.sum()
-            means[row] = repeats @ directions[distinct] / max(known[row], 1)
+        owners = np.searchsorted(starts, np.flatnonzero(found >= 0), "right") - 1
+        found, means = found[found >= 0], np.zeros((len(tokens), width))
+        for at in range(0, len(found), WORDS_PER_SUM):
+            rows, firsts = np.unique(owners[at : at + WORDS_PER_SUM], return_index=True)
+            some = directions[found[at : at + WORDS_PER_SUM]]
+            means[rows] += np.add.reduceat(some, firsts, dtype=np.float64)
+        known = np.bincount(owners, minlength=len(tokens)).astype(np.int32)
+        means = (means / known.clip(1)[:, None]).astype(np.float32)
         return pa.StructArray.from_arrays([known, to_arrow(means)], ["known_words", "vector"])
 
     return sentence("tokens")

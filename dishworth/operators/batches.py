@@ -94,6 +94,9 @@ def fold_batches(
 
 def small_result(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
     """A few computed rows, such as a learning curve, as a DataFrame that needs no task to read."""
-    schema = StructType.fromDDL(fields)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(small_table(rows, fields), StructType.fromDDL(fields))
+
+
+def small_table(rows: Sequence[tuple], fields: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -15,7 +15,7 @@ from dishworth.models.network import Architecture, Network
 from dishworth.models.settings import Configuration
 from dishworth.models.trainer import TrainingSettings, train_network
 from dishworth.operators.batches import small_result
-from dishworth.plans.steps import run_stages, table_stages, usable_inputs
+from dishworth.plans.steps import encoding_widths, run_stages, table_stages, usable_inputs
 from dishworth.plans.training import train_models
 from dishworth.session import side_by_side
 from dishworth.sources import csv_files
@@ -23,8 +23,6 @@ from dishworth.sources.inputs import read_input
 from dishworth.storage.tables import publish
 from dishworth.storage.workspace import output_folder
 
-SHORT_TRAININGS = {"network": {"max_epochs": 10}, "trees": {"max_rounds": 10}}
-
 
 class DrillStop(Exception):
     """Ends an attempt at the point where a drill rehearses a crash."""
@@ -69,7 +67,7 @@ def resume_head_training(
     folder = f"{output_folder(spark, output_dir, 'training-drill')}/concat_head"
     settings = TrainingSettings(max_epochs=epochs, patience=epochs, backup_every=5)
     examples = features.examples(usable_inputs(spark, data_dir), features.text_then_picture())
-    start = Network.initial(Architecture(*features.WIDTHS), settings.seed)
+    start = Network.initial(Architecture(*encoding_widths(spark, data_dir)), settings.seed)
 
     train_network(examples, start, folder, settings, lambda state: state.epoch == stop_after)
     history = train_network(examples, start, folder, settings).history
@@ -81,7 +79,7 @@ def train_all_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    config: Configuration = SHORT_TRAININGS,
+    config: Configuration = None,
 ) -> DataFrame:
     """Train the usual models with a name among them that is no model, which must fail alone."""
     models = ("mean_baseline", "concat_head", "unknown_model", "gated_head", "boosted_trees")

@@ -6,37 +6,32 @@ from pyspark.sql import functions as F
 from dishworth.models import features, serving
 from dishworth.models.network import PROJECTIONS
 from dishworth.operators.splitting import TRAIN, in_split
-from dishworth.plans.steps import price_network, usable_inputs
+from dishworth.plans.steps import encoding_widths, matrix_table, price_network, usable_inputs
 from dishworth.sources.inputs import read_input
 from dishworth.storage.exports import export_csv
 from dishworth.storage.tables import StoredTable, quarantine
 from dishworth.storage.workspace import materialize, output_folder
 
 
-def _sound_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    encodings = read_input(spark, data_dir, "item_encodings")
-    return encodings.where(features.has_sound_encoding())
-
-
 def build_feature_matrices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse: bool = True
 ) -> DataFrame:
     """Store each split's labelled feature matrix; with `reuse`, only those not yet stored."""
     output = output_folder(spark, output_dir, "features")
-    table = StoredTable(spark, f"{output}/feature_matrices", ["split"], compression="snappy")
+    table, widths = matrix_table(spark, output), encoding_widths(spark, data_dir)
     dataset = read_input(spark, data_dir, "dataset_rows")
     encodings = read_input(spark, data_dir, "item_encodings")
     left_out = StoredTable(spark, f"{output}/reports/left_out_rows", ["split"])
 
     stored = [split for (split,) in table.partitions()] if reuse and table.exists() else []
     dataset = dataset.where(~F.col("split").isin(stored))
-    usable = features.usable_rows(dataset, encodings)
+    usable = features.usable_rows(dataset, encodings, widths)
     matrices = features.examples(usable, features.picture_then_text())
     if not stored:
-        left_out.write(features.left_out_rows(dataset, encodings))
+        left_out.write(features.left_out_rows(dataset, encodings, widths))
         table.write(matrices, rebalance=False)
     elif not dataset.isEmpty():
-        left_out.replace_partitions(features.left_out_rows(dataset, encodings))
+        left_out.replace_partitions(features.left_out_rows(dataset, encodings, widths))
         table.replace_partitions(matrices)
     return table.read()
 
@@ -49,9 +44,10 @@ def feature_bin_edges(spark: SparkSession, data_dir: str, bins: int = 256) -> Da
 
 def layer_normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each item's text and picture vectors and standardise them within the row."""
-    normalized = serving.layer_norm(features.text_then_picture(), features.WIDTHS.total)
-    rows = _sound_encodings(spark, data_dir).select("item_id", normalized.alias("normalized"))
-    return rows.select("item_id", "normalized.*")
+    widths = encoding_widths(spark, data_dir)
+    normalized = serving.layer_norm(features.text_then_picture(), widths.total)
+    sound = read_input(spark, data_dir, "item_encodings").where(features.has_sound_encoding(widths))
+    return sound.select("item_id", normalized.alias("normalized")).select("item_id", "normalized.*")
 
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +66,8 @@ def gate_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = read_input(spark, data_dir, "head_weights")
     network = serving.network_from_table(weights, layers=(*PROJECTIONS, "gate"))
     gated = serving.gating(network, features.text_then_picture()).alias("gated")
-    return _sound_encodings(spark, data_dir).select("item_id", gated).select("item_id", "gated.*")
+    sound = read_input(spark, data_dir, "item_encodings").where(serving.suits(network))
+    return sound.select("item_id", gated).select("item_id", "gated.*")
 
 
 def score_saved_head(

@@ -9,20 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.models import features, serving, trainer
-from dishworth.models.encoders import colour_profile, encode_pictures
 from dishworth.models.features import WIDTHS, Widths
 from dishworth.models.network import Network
 from dishworth.operators import pictures, preparation, recrawls
-from dishworth.operators.evaluation import spread
 from dishworth.operators.keys import require_unique
-from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import SEED, TRAIN, SplitRatios, exact_split, in_split
 from dishworth.session import side_by_side
 from dishworth.sources import csv_files
 from dishworth.sources.csv_files import MENU_FILES, CsvKind
 from dishworth.sources.inputs import ITEM_KEY, ZONE_KEY, read_input
 from dishworth.sources.listing import listed_pictures, misnamed_pictures
-from dishworth.storage.exports import export_text, require_text_name, write_report
+from dishworth.storage import filesystem
+from dishworth.storage.exports import export_text, read_report, require_text_name, write_report
 from dishworth.storage.tables import StoredTable, quarantine
 from dishworth.storage.workspace import cached, materialize
 
@@ -43,10 +41,22 @@ def joined_inputs(spark: SparkSession, data_dir: str, items: DataFrame | None =
     )
 
 
-def usable_inputs(spark: SparkSession, data_dir: str, widths: Widths = WIDTHS) -> DataFrame:
+def encoding_widths(spark: SparkSession, data_dir: str) -> Widths:
+    """The widths that `encode_items` recorded, if the folder's encodings are its work."""
+    if filesystem.exists(spark, f"{data_dir}/item_encodings.parquet"):
+        return WIDTHS
+    return Widths(*read_report(spark, data_dir, "encodings").get("widths", WIDTHS))
+
+
+def usable_inputs(spark: SparkSession, data_dir: str, widths: Widths | None = None) -> DataFrame:
     """The priced dataset rows that have a sound encoding, with that encoding."""
     dataset = read_input(spark, data_dir, "dataset_rows")
-    return features.usable_rows(dataset, read_input(spark, data_dir, "item_encodings"), widths)
+    encodings = read_input(spark, data_dir, "item_encodings")
+    return features.usable_rows(dataset, encodings, widths or encoding_widths(spark, data_dir))
+
+
+def matrix_table(spark: SparkSession, folder: str, name: str = "feature_matrices") -> StoredTable:
+    return StoredTable(spark, f"{folder}/{name}", ["split"], compression="snappy")
 
 
 def price_network(spark: SparkSession, data_dir: str, model_dir: str | None) -> Network:
@@ -109,9 +119,21 @@ def store_corpus(dataset: DataFrame, output: str, name: str, strict: bool) -> Da
 def store_thumbnails(
     dataset: DataFrame, files: DataFrame, output: str, box: int = pictures.THUMBNAIL_BOX
 ) -> StoredTable:
-    """Write the table `thumbnails`: unlike a file per item, it stays cheap to list and to scan."""
+    """Bring the table `thumbnails` up to date; unlike a file per item, it is cheap to scan.
+
+    Only new items and changed pictures are decoded, and any Parquet reader sees each item once.
+    """
     table = StoredTable(dataset.sparkSession, f"{output}/thumbnails", compression="snappy")
-    return table.write(pictures.thumbnails(dataset, files, box), rebalance=False)
+    wanted = materialize(pictures.thumbnail_sources(dataset, files, box))
+    if not table.exists():
+        table.write(pictures.thumbnails(wanted, files, box), rebalance=False)
+        return table.hide_superseded()
+    stored, key = table.read(), wanted.columns
+    new = pictures.thumbnails(materialize(wanted.join(stored, key, "anti")), files, box)
+    if stored.join(wanted, key, "anti").isEmpty():
+        return table.append(new).hide_superseded()
+    current = stored.join(wanted, key, "semi").unionByName(new)
+    return table.write(current, rebalance=False).hide_superseded()
 
 
 def merge_menus(table: StoredTable, delivered: DataFrame) -> DataFrame:
@@ -128,13 +150,6 @@ def merge_menus(table: StoredTable, delivered: DataFrame) -> DataFrame:
     return changes
 
 
-def with_colour_profiles(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows with a readable picture, its colour profile as `features`. Each is decoded once."""
-    profile = encode_pictures("content", colour_profile).alias("features")
-    profiles = materialize(pictures.pictures_of(rows, spread(files)).select("img_path", profile))
-    return balanced_join(rows, profiles.where(F.col("features").isNotNull()), ["img_path"])
-
-
 @dataclass(frozen=True)
 class Stage:
     table: StoredTable

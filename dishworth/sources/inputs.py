@@ -1,14 +1,15 @@
 """The input tables. Each is `NAME.parquet`, a file or a folder, in one data folder.
 
-Where that is absent, the table that an earlier job stored in the folder takes its place. So jobs
-feed each other when their `output_dir` is the data folder.
+Jobs feed each other when their `output_dir` is the data folder. Items, dataset and encodings that
+a job stored there stand in for an absent table. The submissions, losses and geocoder answers that
+jobs stored there are read along with the given ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dishworth.session import apply_defaults
-from dishworth.storage import filesystem
+from dishworth.storage import filesystem, run_outputs
 from dishworth.storage.tables import StoredTable
 
 ZONE_KEY = ("city", "zone")
@@ -49,6 +50,11 @@ SCHEMAS = {
         run_id string, model string, trial int, epoch int, batch int, metric string, loss double,
         batch_rows int, logged_at timestamp
     """,
+    "gazetteer": """
+        place_id bigint, city string, zone string, lat double, lon double, importance int
+    """,
+    "encoder_files": "path string, content binary",
+    "encoder_weights": "encoder string, layer string, unit int, bias double, weights array<double>",
 }
 
 STORED_AS = {"menu_items": "items", "dataset_rows": "dataset", "item_encodings": "encodings"}
@@ -60,11 +66,33 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     apply_defaults(spark)
     path = f"{data_dir}/{name}.parquet"
-    if name in STORED_AS and not filesystem.exists(spark, path):
-        stored = StoredTable(spark, f"{data_dir}/{STORED_AS[name]}")
-        if stored.exists():
-            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    is_given = filesystem.exists(spark, path)
+    own = None if is_given and name in STORED_AS else _stored_by_jobs(spark, data_dir, name)
+    if own is None:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    own = own.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    if not is_given:
+        return own
+    given = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name == "zone_coordinates":
+        own = own.join(given, list(ZONE_KEY), "anti")
+    return given.union(own)
+
+
+def geocoder_answers(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/geocoder_answers")
+
+
+def _stored_by_jobs(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    if name == "submissions":
+        return run_outputs.read_submissions(spark, folder)
+    if name == "training_log":
+        return run_outputs.read_losses(spark, folder, SCHEMAS[name])
+    if name == "zone_coordinates" and (answers := geocoder_answers(spark, folder)).exists():
+        return answers.read()
+    if name in STORED_AS and (table := StoredTable(spark, f"{folder}/{STORED_AS[name]}")).exists():
+        return table.read()
+    return None
 
 
 def stream_input(
@@ -78,5 +106,7 @@ def stream_input(
         cores = spark.sparkContext.defaultParallelism
         reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * cores)
     path = f"{data_dir}/{name}.parquet"
+    if name == "training_log" and not filesystem.exists(spark, path):
+        return reader.parquet(run_outputs.log_folder(data_dir))
     # A stream reads a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(path if filesystem.is_folder(spark, path) else f"{path[:-1]}[t]")

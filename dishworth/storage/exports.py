@@ -56,6 +56,12 @@ def write_report(spark: SparkSession, output: str, name: str, figures: dict) ->
     filesystem.write_json(spark, f"{output}/reports/{name}.json", figures)
 
 
+def read_report(spark: SparkSession, output: str, name: str) -> dict:
+    """The figures of a report; none if it wasn't written."""
+    path = f"{output}/reports/{name}.json"
+    return filesystem.read_json(spark, path) if filesystem.exists(spark, path) else {}
+
+
 def _require_ending(path: str, ending: str) -> None:
     if not path.endswith(ending):
         raise ValueError(f"the export's name must end in {ending}: {path}")

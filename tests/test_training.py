@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from dishworth.models import features, trees
+from dishworth.models import features, linear, trees
 from dishworth.models.checkpoints import best_checkpoint
 from dishworth.models.grid import Grid
 from dishworth.models.linear import LinearModel
@@ -214,6 +214,12 @@ def test_a_failing_model_stops_no_other(spark, odd_dir, output, quick_settings):
         assert row.test_mse == pytest.approx(np.mean(np.square(errors)))
 
 
+def test_all_learned_models_of_a_full_run_beat_the_baseline(spark, sample_dir):
+    outcomes = drills.train_all_models(spark, sample_dir).where("status = 'ok'").collect()
+    baseline, *learned = (row.test_mse for row in outcomes)
+    assert len(learned) == 3 and max(learned) <= 0.6 * baseline
+
+
 def test_test_prices_affect_no_model(spark, odd_dir, tmp_path, quick_settings):
     rows = input_rows(odd_dir, "dataset_rows")
     repriced = write_inputs(
@@ -309,11 +315,42 @@ def test_boosting_goes_on_to_the_last_round_while_the_dev_error_falls(spark):
     settings = trees.BoostingSettings(
         colsample=1, eta=1, max_depth=1, subsample=1, max_rounds=10, patience=1, min_leaf_rows=1
     )
-    fitted = trees.fit_trees(trees.TreeData.of(examples), settings)
+    with trees.tree_data(examples) as data:
+        fitted = trees.fit_trees(data, settings)
     assert fitted.rounds == fitted.model.getNumTrees == 10
     assert fitted.dev_rmse == pytest.approx(fitted.train_rmse)
 
 
+def test_boosting_starts_from_the_mean_shrinks_every_tree_and_stops_in_time(spark):
+    rows = [("train", 100.0, [0.0]), ("train", 300.0, [1.0]), ("dev", 275.0, [1.0])]
+    examples = small_result(spark, rows, "split string, label double, features array<float>")
+    settings = trees.BoostingSettings(1, 0.5, 1, 1, patience=2, min_leaf_rows=1)
+    errors = []
+    with trees.tree_data(examples) as data:
+        fitted = trees.fit_trees(data, settings, lambda number, error: errors.append(error))
+    assert errors == [25, 0, 12.5, 18.75]
+    assert [row.pred_price for row in fitted.predict(examples).collect()] == [125, 275, 275]
+
+
+def test_the_default_search_beats_the_mean_on_dev(spark, sample_dir):
+    trials = training.boosted_trees_grid_search(spark, sample_dir).collect()
+    assert [row[1:5] for row in trials] == [(0.5, 0.3, d, s) for d in (6, 10) for s in (0.8, 1)]
+    train, dev = (usable(sample_dir, split)[2] for split in ("train", "dev"))
+    (best,) = [row for row in trials if row.is_best]
+    assert best.dev_rmse <= 0.75 * np.sqrt(np.mean((dev - train.mean()) ** 2))
+
+
+def test_features_too_many_for_their_moments_get_the_same_ridge(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(60, 4))
+    y = x @ [3, -2, 0, 1] + 50
+    rows = [("train", label, row) for label, row in zip(y.tolist(), x.tolist())]
+    examples = small_result(spark, rows, "split string, label double, features array<double>")
+    monkeypatch.setattr(linear, "MAX_WIDTH", 3)
+    model, errors = linear.ridge_regression(examples, 4, penalty=0.1)
+    assert x @ model.weights + model.intercept == pytest.approx(ridge(x, y)(x), abs=0.02)
+    assert errors["train"] == pytest.approx(np.mean((ridge(x, y)(x) - y) ** 2), rel=0.05)
+
+
 def test_a_grid_is_numbered_alike_as_a_list_and_as_columns(spark):
     grid = Grid({"a": [1, 2, 3], "fixed": "x", "b": (0.5, 1)}, max_iter=5)
     assert grid.combinations()[:2] == [{"a": 1, "fixed": "x", "b": b} for b in (0.5, 1)]
