@@ -1,85 +1,107 @@
-"""Frozen encoders: networks exported to ONNX, or small ones fitted here without any price.
+"""Frozen pretrained encoders, run from their ONNX files.
 
-Each has a `name` that changes with its weights, under which its vectors are cached.
+An encoder NAME is the file `NAME/model.onnx`, with `NAME/tokenizer.json` for texts or
+`NAME/preprocessor.json` for pictures. Its width, and how pictures are prepared for it, follow from
+those files.
 """
 
 import hashlib
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishworth.models.moments import Moments, moments_by_split
-from dishworth.operators.splitting import TRAIN, in_split
-from dishworth.storage import filesystem
+from dishworth.imaging.pixels import TensorForm
+from dishworth.models.encoders import encode_pictures, encode_texts
 
 # The most that one ONNX file can hold, and so the most that is broadcast.
 MAX_MODEL_BYTES = 2 << 30
-WHITENING_RIDGE = 0.5
+MODEL, TOKENIZER, PREPROCESSOR = "model.onnx", "tokenizer.json", "preprocessor.json"
+BATCH_SIZE = 32
 
 
-class OnnxModel:
-    """An ONNX file, broadcast once and loaded once per Python worker."""
+class FrozenEncoder:
+    """An encoder's files, broadcast once and parsed once per Python worker.
 
-    def __init__(self, spark: SparkSession, path: str, **further_files: str) -> None:
-        paths = {"model": path, **further_files}
-        if sum(filesystem.total_bytes(spark, file) for file in paths.values()) > MAX_MODEL_BYTES:
-            raise ValueError(f"{path} is too large to broadcast")
-        files = {role: filesystem.read_bytes(spark, file) for role, file in paths.items()}
-        self.name = f"onnx-{_digest(*files.values())}"
-        self._files = spark.sparkContext.broadcast(files)
+    `version` is its name with a digest of the files, under which its vectors are cached.
+    """
 
-    def _loaded(self, role: str, load: Callable[[bytes], object]):
+    def __init__(self, files: DataFrame, name: str, further_file: str) -> None:
+        paths = {f"{name}/{file}": file for file in (MODEL, further_file)}
+        own = files.where(F.col("path").isin(*paths))
+        count, size = own.agg(F.count("*"), F.sum(F.length("content"))).first()
+        if count != len(paths):
+            raise ValueError(f"the encoder {name!r} needs the files {list(paths)}")
+        if size > MAX_MODEL_BYTES:
+            raise ValueError(f"the encoder {name!r} is too large to broadcast")
+        contents = {paths[row.path]: bytes(row.content) for row in own.collect()}
+        digest = hashlib.sha256(contents[MODEL] + contents[further_file]).hexdigest()
+        self.name, self.version = name, f"{name}-{digest[:12]}"
+        self._files = files.sparkSession.sparkContext.broadcast(contents)
+
+    def _loaded(self, file: str, load: Callable[[bytes], object]):
         # A broadcast value outlives the task, so what is parsed from it is kept beside it.
         files = self._files.value
-        if ("loaded", role) not in files:
-            files["loaded", role] = load(files[role])
-        return files["loaded", role]
+        if ("loaded", file) not in files:
+            files["loaded", file] = load(files[file])
+        return files["loaded", file]
 
     def _session(self):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return self._loaded("model", lambda model: onnxruntime.InferenceSession(model, options))
+        return self._loaded(MODEL, lambda model: onnxruntime.InferenceSession(model, options))
 
 
-class OnnxPictureEncoder(OnnxModel):
+class PictureModel(FrozenEncoder):
     """A vision network whose first input takes the tensors and whose first output is the vector."""
 
+    def __init__(self, files: DataFrame, name: str) -> None:
+        super().__init__(files, name, PREPROCESSOR)
+        settings = self._loaded(PREPROCESSOR, json.loads)
+        self.form = TensorForm(settings["size"], settings["mean"], settings["std"])
+        self.width = self(np.ones((1, 3, self.form.size, self.form.size), np.float32)).shape[1]
+
+    def vector(self, content: str, batch_size: int = BATCH_SIZE) -> Column:
+        return encode_pictures(content, self, batch_size, self.form).cast("array<float>")
+
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         session = self._session()
         outputs = session.run(None, {session.get_inputs()[0].name: tensors})
         return outputs[0].reshape(len(tensors), -1)
 
 
-class OnnxTextEncoder(OnnxModel):
-    """A language model with its `tokenizer.json`.
+class TextModel(FrozenEncoder):
+    """A language model whose first output is the vector, or has it as that of the first token.
 
-    The vector is the first output or, if that has one per token, the first token's. A text longer
-    than `max_tokens` is encoded in consecutive windows, whose vectors are averaged by length.
+    Where the tokenizer has a length limit, a longer text is encoded in consecutive windows, whose
+    vectors are averaged by length.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tokenizer_path: str, max_tokens: int = 512
-    ) -> None:
-        super().__init__(spark, path, tokenizer=tokenizer_path)
-        self.max_tokens = max_tokens
-        self.name += f"-{max_tokens}"
+    def __init__(self, files: DataFrame, name: str) -> None:
+        super().__init__(files, name, TOKENIZER)
+        self.width = self([""]).shape[1]
 
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+    def vector(self, text: str, batch_size: int = BATCH_SIZE) -> Column:
+        return encode_texts(text, self, batch_size).cast("array<float>")
+
+    def token_windows(self, texts: Sequence[str]) -> list[tuple[int, list[int]]]:
+        """The number of the text and the token ids of each window."""
         from tokenizers import Tokenizer
 
-        tokenizer = self._loaded("tokenizer", Tokenizer.from_buffer)
+        tokenizer = self._loaded(TOKENIZER, Tokenizer.from_buffer)
         tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens)
-        windows = [
+        return [
             (row, window.ids)
             for row, encoding in enumerate(map(tokenizer.encode, texts))
             for window in (encoding, *encoding.overflowing)
         ]
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        windows = self.token_windows(texts)
         vectors = np.vstack(
             [
                 self._encode_windows([ids for _, ids in windows[at : at + len(texts)]])
@@ -101,78 +123,3 @@ class OnnxTextEncoder(OnnxModel):
         wanted = {port.name: feeds[port.name].astype(np.int64) for port in session.get_inputs()}
         output = session.run(None, wanted)[0]
         return output[:, 0] if output.ndim == 3 else output
-
-
-@dataclass(frozen=True)
-class Projection:
-    """A linear map, with one row of `weights` per output."""
-
-    weights: np.ndarray
-    bias: np.ndarray
-
-    def to_json(self) -> dict:
-        return {"weights": self.weights.tolist(), "bias": self.bias.tolist()}
-
-    @classmethod
-    def from_json(cls, stored: dict) -> "Projection":
-        return cls(np.array(stored["weights"]), np.array(stored["bias"]))
-
-
-@dataclass(frozen=True)
-class ProjectedEncoder:
-    """A fixed description of the input, followed by a learned projection."""
-
-    describe: Callable
-    projection: Projection
-
-    @property
-    def name(self) -> str:
-        return f"projected-{_digest(self.projection.weights.tobytes())}"
-
-    def __call__(self, inputs: Sequence[str] | np.ndarray) -> np.ndarray:
-        return self.describe(inputs) @ self.projection.weights.T + self.projection.bias
-
-
-FrozenEncoder = OnnxTextEncoder | OnnxPictureEncoder | ProjectedEncoder
-
-
-def train_moments(described: DataFrame, width: int) -> Moments:
-    """The moments of `features` in the train split, from which the projections are fitted."""
-    moments = moments_by_split(described.where(in_split(TRAIN)), F.col("features"), width)
-    return moments.get(TRAIN) or Moments(0, np.zeros(width), np.eye(width))
-
-
-def principal_components(moments: Moments, outputs: int, part: slice = slice(None)) -> Projection:
-    """The directions in which a part of the vector varies most, scaled to a mean variance of 1."""
-    variances, directions = np.linalg.eigh(moments.covariance[part, part])
-    scale = np.sqrt(max(variances[-outputs:].mean(), 1e-12))
-    return _centred(directions[:, ::-1][:, :outputs].T / scale, moments.mean[part])
-
-
-def shared_space(moments: Moments, border: int, outputs: int) -> tuple[Projection, Projection]:
-    """Projections of the vector's two parts that agree best, by canonical correlation analysis."""
-    parts = slice(border), slice(border, None)
-    left, right = (_whitening(moments.covariance[part, part]) for part in parts)
-    left_axes, agreement, right_axes = np.linalg.svd(left @ moments.covariance[parts] @ right)
-    strength = agreement[:outputs, None]
-    return (
-        _centred(strength * left_axes.T[:outputs] @ left, moments.mean[parts[0]]),
-        _centred(strength * right_axes[:outputs] @ right, moments.mean[parts[1]]),
-    )
-
-
-def _whitening(covariance: np.ndarray) -> np.ndarray:
-    variances, directions = np.linalg.eigh(covariance)
-    floor = max(WHITENING_RIDGE * variances.mean(), 1e-12)
-    return directions / np.sqrt(variances.clip(0) + floor) @ directions.T
-
-
-def _centred(weights: np.ndarray, mean: np.ndarray) -> Projection:
-    return Projection(weights, -weights @ mean)
-
-
-def _digest(*contents: bytes) -> str:
-    digest = hashlib.sha256()
-    for content in contents:
-        digest.update(content)
-    return digest.hexdigest()[:12]

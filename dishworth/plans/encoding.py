@@ -1,71 +1,67 @@
-"""Encoding the dataset with frozen encoders, and fine-tuning encoders on prices.
+"""Encoding the dataset with the pretrained encoders of `encoder_files`, and fine-tuning them.
 
-Given ONNX files, the jobs run those networks. Without any, they pretrain small encoders on the
-train split, never looking at a price, and freeze them in `encoders/` for later runs. Vectors are
-cached per encoder in `cache/`, so each distinct text or picture is encoded once, ever.
+Vectors are cached per encoder in `cache/`, so each distinct text or picture is encoded once, ever.
+Each job's report names the encoders that it used.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions.numbers import cosine
-from dishworth.models import catalog, encoders, features, pretrained
-from dishworth.models.encoders import COLOUR_PROFILE_WIDTH, HashedWordCounts, colour_profile
-from dishworth.models.network import PROJECTIONS, Architecture, Network
-from dishworth.models.pretrained import FrozenEncoder, ProjectedEncoder, Projection
+from dishworth.models import catalog, features, finetuning
+from dishworth.models.pretrained import BATCH_SIZE, PictureModel, TextModel
 from dishworth.models.runs import Run
 from dishworth.models.trainer import TrainingSettings
-from dishworth.operators.evaluation import compute_once, spread
-from dishworth.operators.keys import compute_missing, greatest_per_key
-from dishworth.operators.pictures import pictures_of
+from dishworth.models.vector_cache import (
+    ENCODER_SETS,
+    EncoderPair,
+    encoder_facts,
+    with_picture_vectors,
+    with_text_vectors,
+)
+from dishworth.operators.keys import greatest_per_key
+from dishworth.operators.pictures import describe_wanted
 from dishworth.operators.skew import balanced_join
-from dishworth.operators.splitting import TRAIN, in_split
-from dishworth.plans.steps import with_colour_profiles
 from dishworth.sources.inputs import read_input
-from dishworth.storage import filesystem
+from dishworth.storage.exports import write_report
 from dishworth.storage.tables import StoredTable
 from dishworth.storage.workspace import materialize, output_folder
 
-WORD_COUNTS = HashedWordCounts(512)
-SHARED_WIDTH = 16
-BATCH_SIZE = 32
-FINE_TUNING = TrainingSettings(unfreeze_epoch=10, projection_rate_share=0.2, batch_size=32)
+FINE_TUNING = TrainingSettings(unfreeze_epoch=10, encoder_rate_share=0.2, batch_size=32)
 
 
 def encode_texts_pretrained(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_path: str | None = None,
-    tokenizer_path: str | None = None,
-    max_tokens: int = 512,
+    encoder: str = "text",
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Give every dataset row the `txt_vec` of a frozen language model."""
     output = output_folder(spark, output_dir, "encodings")
-    dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
-    encoder = _text_encoder(dataset, output, model_path, tokenizer_path, max_tokens)
-    vectors = _text_vectors(dataset, encoder, output, batch_size)
-    return balanced_join(dataset, vectors, ["txt"]).select("item_id", "split", "txt_vec")
+    model = TextModel(read_input(spark, data_dir, "encoder_files"), encoder)
+    dataset = read_input(spark, data_dir, "dataset_rows")
+    encoded = with_text_vectors(dataset, model, output, batch_size)
+    write_report(spark, output, "text_vectors", encoder_facts(model))
+    return encoded.select("item_id", "split", "txt_vec")
 
 
 def encode_images_pretrained(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_path: str | None = None,
+    encoder: str = "picture",
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Give every dataset row the `img_vec` of a frozen vision network; null without a picture."""
     output = output_folder(spark, output_dir, "encodings")
+    model = PictureModel(read_input(spark, data_dir, "encoder_files"), encoder)
     dataset = read_input(spark, data_dir, "dataset_rows")
     files = read_input(spark, data_dir, "image_files")
-    encoder = _picture_encoder(dataset, files, output, model_path)
-    vectors = _picture_vectors(dataset, files, encoder, output, batch_size)
-    encoded = balanced_join(dataset, vectors, ["img_path"], "left")
+    encoded = with_picture_vectors(dataset, files, model, output, batch_size)
+    write_report(spark, output, "picture_vectors", encoder_facts(model))
     return encoded.select("item_id", "split", "img_path", "img_vec")
 
 
@@ -73,10 +69,7 @@ def encode_items(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    text_model_path: str | None = None,
-    tokenizer_path: str | None = None,
-    picture_model_path: str | None = None,
-    max_tokens: int = 512,
+    encoders: Sequence[str] = ENCODER_SETS["separate"],
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Store `encodings`, the text and picture vector per item id that the price models read.
@@ -84,50 +77,33 @@ def encode_items(
     An id with several rows is encoded from the one with the greatest picture path, then text.
     """
     output = output_folder(spark, output_dir, "encodings")
-    dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
-    files = read_input(spark, data_dir, "image_files")
-    of_texts = _text_encoder(dataset, output, text_model_path, tokenizer_path, max_tokens)
-    of_pictures = _picture_encoder(dataset, files, output, picture_model_path)
-
-    inputs = dataset.select("item_id", "img_path", "txt")
+    pair = EncoderPair.load(read_input(spark, data_dir, "encoder_files"), encoders)
+    inputs = read_input(spark, data_dir, "dataset_rows").select("item_id", "img_path", "txt")
     items = materialize(greatest_per_key(inputs, ["item_id"], ["img_path", "txt"]))
-    encoded = _with_both(items, files, of_texts, of_pictures, output, batch_size)
-    rows = encoded.select(
+    rows = _with_both(items, data_dir, pair, output, batch_size).select(
         "item_id", F.current_timestamp().alias("encoded_at"), "txt_vec", "img_vec"
     )
     table = StoredTable(spark, f"{output}/encodings", compression="snappy")
-    return table.write(rows, rebalance=False).read().drop("encoded_at")
+    table.write(rows, rebalance=False)
+    write_report(spark, output, "encodings", encoder_facts(*pair))
+    return table.read().drop("encoded_at")
 
 
 def encode_pairs_pretrained(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    text_model_path: str | None = None,
-    tokenizer_path: str | None = None,
-    picture_model_path: str | None = None,
-    max_tokens: int = 77,
+    encoders: Sequence[str] = ENCODER_SETS["dual"],
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Encode each row's text and picture into one space, with their cosine `similarity`."""
     output = output_folder(spark, output_dir, "encodings")
-    dataset = read_input(spark, data_dir, "dataset_rows").fillna({"txt": ""})
-    files = read_input(spark, data_dir, "image_files")
-
-    def pretrain() -> Sequence[Projection]:
-        described = _described_pairs(dataset.where(in_split(TRAIN)), files)
-        moments = pretrained.train_moments(described, WORD_COUNTS.width + COLOUR_PROFILE_WIDTH)
-        return pretrained.shared_space(moments, WORD_COUNTS.width, SHARED_WIDTH)
-
-    if _all_or_none(text_model_path, tokenizer_path, picture_model_path):
-        text_tower = pretrained.OnnxTextEncoder(spark, text_model_path, tokenizer_path, max_tokens)
-        picture_tower = pretrained.OnnxPictureEncoder(spark, picture_model_path)
-    else:
-        of_texts, of_pictures = _frozen(spark, output, "dual", pretrain)
-        text_tower = ProjectedEncoder(WORD_COUNTS, of_texts)
-        picture_tower = ProjectedEncoder(colour_profile, of_pictures)
-
-    encoded = _with_both(dataset, files, text_tower, picture_tower, output, batch_size)
+    pair = EncoderPair.load(read_input(spark, data_dir, "encoder_files"), encoders)
+    if pair.text.width != pair.picture.width:
+        raise ValueError(f"the encoders {list(encoders)} share no space: they give {pair.widths}")
+    dataset = read_input(spark, data_dir, "dataset_rows")
+    encoded = _with_both(dataset, data_dir, pair, output, batch_size)
+    write_report(spark, output, "pair_vectors", encoder_facts(*pair))
     return encoded.select(
         "item_id", "split", "txt_vec", "img_vec", cosine("txt_vec", "img_vec").alias("similarity")
     )
@@ -139,122 +115,36 @@ def finetune_encoders(
     output_dir: str | None = None,
     run_id: str | None = None,
     settings: TrainingSettings = FINE_TUNING,
+    encoders: Sequence[str] = ENCODER_SETS["separate"],
     gated: bool = True,
 ) -> DataFrame:
     """Train a fusion network from raw texts and pictures, unfreezing its encoders on the way.
 
-    The encoders are the network's first layers, pretrained without prices. They stay frozen while
-    the head finds its feet, then learn at a lower rate. Returns the test predictions of the
-    priced rows that have a readable picture.
+    The encoders start from `encoder_weights`. They stay frozen while the head finds its feet, then
+    learn at a lower rate. The report names the `kept_epoch`, the one with the lowest dev loss.
+    Returns the test predictions of the priced rows that have a readable picture.
     """
-    run = Run.start(spark, output_dir, run_id)
-    priced = features.priced_rows(read_input(spark, data_dir, "dataset_rows"))
-    described = _described_pairs(priced, read_input(spark, data_dir, "image_files"))
-    examples = materialize(features.examples(described, F.col("features").cast("array<float>")))
-
-    shape = Architecture(WORD_COUNTS.width, COLOUR_PROFILE_WIDTH, projection=64, gated=gated)
-    start = Network.initial(shape, settings.seed)
-    moments = pretrained.train_moments(examples, shape.input_width)
-    for layer, part in zip(PROJECTIONS, (slice(shape.txt_width), slice(shape.txt_width, None))):
-        encoder = pretrained.principal_components(moments, shape.projection // 2, part)
-        # Each direction gets a unit for either sign, so that the rectifier loses nothing.
-        start.weights[layer][:] = [*encoder.weights, *-encoder.weights]
-        start.biases[layer][:] = [*encoder.bias, *-encoder.bias]
+    run, name = Run.start(spark, output_dir, run_id), "finetuned_fusion"
+    pair = EncoderPair.load(read_input(spark, data_dir, "encoder_files"), encoders)
+    weights = read_input(spark, data_dir, "encoder_weights")
+    start = finetuning.pretrained_network(weights, pair, gated, settings.seed)
 
-    # A plateau while the encoders are frozen must not end the training.
-    settings = replace(settings, patience=max(settings.patience, settings.unfreeze_epoch + 1))
-    name = "finetuned_fusion"
+    priced = features.priced_rows(read_input(spark, data_dir, "dataset_rows"))
+    files = read_input(spark, data_dir, "image_files")
+    means = finetuning.square_means("content", pair.picture, start.architecture.img_width)
+    pictures = materialize(describe_wanted(priced, files, means.alias("means")))
+    pictured = balanced_join(priced, pictures.where("means IS NOT NULL"), ["img_path"])
+    shares = finetuning.token_shares("txt", pair.text, start.architecture.txt_width)
+    inputs = F.concat(shares, "means").cast("array<float>")
+
+    examples = materialize(features.examples(pictured, inputs))
+    run.save_encoders(name, encoder_facts(*pair))
     return run.submit(name, catalog.trained_network(examples, start, run, name, settings))
 
 
-def _text_encoder(
-    dataset: DataFrame, output: str, model: str | None, tokenizer: str | None, max_tokens: int
-) -> FrozenEncoder:
-    def pretrain() -> list[Projection]:
-        counts = encoders.encode_texts("txt", WORD_COUNTS)
-        described = spread(dataset).withColumn("features", counts)
-        moments = pretrained.train_moments(described, WORD_COUNTS.width)
-        return [pretrained.principal_components(moments, features.WIDTHS.txt)]
-
-    spark = dataset.sparkSession
-    if _all_or_none(model, tokenizer):
-        return pretrained.OnnxTextEncoder(spark, model, tokenizer, max_tokens)
-    return ProjectedEncoder(WORD_COUNTS, *_frozen(spark, output, "text", pretrain))
-
-
-def _picture_encoder(
-    dataset: DataFrame, files: DataFrame, output: str, model: str | None
-) -> FrozenEncoder:
-    def pretrain() -> list[Projection]:
-        described = with_colour_profiles(dataset.where(in_split(TRAIN)), files)
-        moments = pretrained.train_moments(described, COLOUR_PROFILE_WIDTH)
-        return [pretrained.principal_components(moments, features.WIDTHS.img)]
-
-    spark = dataset.sparkSession
-    if model:
-        return pretrained.OnnxPictureEncoder(spark, model)
-    return ProjectedEncoder(colour_profile, *_frozen(spark, output, "picture", pretrain))
-
-
 def _with_both(
-    rows: DataFrame,
-    files: DataFrame,
-    of_texts: FrozenEncoder,
-    of_pictures: FrozenEncoder,
-    output: str,
-    batch_size: int,
+    rows: DataFrame, data_dir: str, pair: EncoderPair, output: str, batch_size: int
 ) -> DataFrame:
-    texts = _text_vectors(rows, of_texts, output, batch_size)
-    pictures = _picture_vectors(rows, files, of_pictures, output, batch_size)
-    return balanced_join(balanced_join(rows, pictures, ["img_path"], "left"), texts, ["txt"])
-
-
-def _described_pairs(rows: DataFrame, files: DataFrame) -> DataFrame:
-    counts = encoders.encode_texts("txt", WORD_COUNTS).alias("counts")
-    pictured = compute_once(with_colour_profiles(rows, files), counts)
-    return pictured.withColumn("features", F.concat("counts", "features"))
-
-
-def _all_or_none(*paths: str | None) -> bool:
-    if any(paths) and not all(paths):
-        raise ValueError("give all of the model and tokenizer paths, or none")
-    return all(paths)
-
-
-def _frozen(
-    spark: SparkSession, output: str, name: str, pretrain: Callable[[], Sequence[Projection]]
-) -> list[Projection]:
-    path = f"{output}/encoders/{name}.json"
-    if not filesystem.exists(spark, path):
-        filesystem.write_json(spark, path, [projection.to_json() for projection in pretrain()])
-    return [Projection.from_json(stored) for stored in filesystem.read_json(spark, path)]
-
-
-def _cached_vectors(
-    wanted: DataFrame, key: str, path: str, encode: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    cache = StoredTable(wanted.sparkSession, path, compression="snappy")
-    known = cache.read() if cache.exists() else None
-    return cache.append(compute_missing(wanted, known, [key], encode)).read()
-
-
-def _text_vectors(
-    rows: DataFrame, encoder: FrozenEncoder, output: str, batch_size: int
-) -> DataFrame:
-    vector = encoders.encode_texts("txt", encoder, batch_size).cast("array<float>")
-
-    def encode(missing: DataFrame) -> DataFrame:
-        return missing.withColumn("txt_vec", vector)
-
-    return _cached_vectors(rows, "txt", f"{output}/cache/text-{encoder.name}", encode)
-
-
-def _picture_vectors(
-    rows: DataFrame, files: DataFrame, encoder: FrozenEncoder, output: str, batch_size: int
-) -> DataFrame:
-    vector = encoders.encode_pictures("content", encoder, batch_size).cast("array<float>")
-
-    def encode(missing: DataFrame) -> DataFrame:
-        return pictures_of(missing, spread(files)).select("img_path", vector.alias("img_vec"))
-
-    return _cached_vectors(rows, "img_path", f"{output}/cache/picture-{encoder.name}", encode)
+    files = read_input(rows.sparkSession, data_dir, "image_files")
+    pictured = materialize(with_picture_vectors(rows, files, pair.picture, output, batch_size))
+    return with_text_vectors(pictured, pair.text, output, batch_size)

@@ -8,6 +8,7 @@ import numpy as np
 
 from dishworth.imaging import png
 from dishworth.models.serving import SAVED_HEAD
+from tests import tiny_onnx
 from tests.support import EPOCH
 
 NAN, INF = math.nan, math.inf
@@ -359,6 +360,18 @@ def _training_log() -> list[dict]:
     ]
 
 
+def _gazetteer() -> list[dict]:
+    places = [
+        (1, "Alba", None, 44.0, 8.0, 90),
+        (2, "ALBA", "Porto", 1.0, 1.0, None),
+        (4, "alba", "porto", 2.0, 2.0, 50),
+        (3, "Alba ", "PORTO", 3.0, 3.0, 50),
+        (5, "Alba", "Porto", None, None, 99),
+        (6, "Other", "Porto", 6.0, 6.0, 99),
+    ]
+    return [dict(zip(("place_id", "city", "zone", "lat", "lon", "importance"), p)) for p in places]
+
+
 def tables() -> dict[str, list[dict]]:
     places = [("porto", 45.0, 9.0), ("porto ", 1.0, 1.0), ("007", 0.0, 0.0), ("isola", NAN, 9.0)]
     return {
@@ -376,4 +389,6 @@ def tables() -> dict[str, list[dict]]:
         "head_weights": head_weights(),
         "submissions": _submissions(),
         "training_log": _training_log(),
+        "gazetteer": _gazetteer(),
+        "encoder_files": tiny_onnx.encoder_files(),
     }

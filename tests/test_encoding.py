@@ -1,55 +1,42 @@
 """Frozen encoders, their caches, and fine-tuning."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from dishworth.models.network import PROJECTIONS
-from dishworth.models.trainer import TrainingState
+from dishworth.models import finetuning
+from dishworth.models.vector_cache import ENCODER_SETS, EncoderPair
+from dishworth.operators.pictures import with_picture
 from dishworth.plans import encoding, pictures
+from dishworth.sources.inputs import read_input
 from tests import tiny_onnx
 from tests.support import assert_same_rows, input_rows, rows_of, stored_rows, write_inputs
 from tests.test_training import relative_error
 
 
-@pytest.fixture
-def onnx_files(tmp_path) -> list[str]:
-    """The paths of a language model, its tokenizer and a vision network, all with 3 outputs."""
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    contents = tiny_onnx.embedding(
-        np.eye(3)
-    ), tokenizer.to_str().encode(), tiny_onnx.channel_means()
-    paths = [tmp_path / name for name in ("text.onnx", "tokenizer.json", "vision.onnx")]
-    for path, content in zip(paths, contents):
-        path.write_bytes(content)
-    return [str(path) for path in paths]
+def test_a_language_model_sees_whole_texts_and_each_text_once(spark, tmp_path, output):
+    data_dir = write_inputs(tmp_path, encoder_files=tiny_onnx.encoder_files())
 
-
-def test_a_language_model_sees_whole_texts_and_each_text_once(spark, tmp_path, output, onnx_files):
     def encode(*texts: str | None) -> dict:
         rows = [{"item_id": str(text), "split": "dev", "txt": text} for text in texts]
-        data_dir = write_inputs(tmp_path, dataset_rows=rows)
-        encoded = encoding.encode_texts_pretrained(spark, data_dir, output, *onnx_files[:2], 3, 2)
+        write_inputs(data_dir, dataset_rows=rows)
+        encoded = encoding.encode_texts_pretrained(spark, data_dir, output, batch_size=2)
         return {row.item_id: row.txt_vec for row in encoded.collect()}
 
     first = {"b a": [0, 0, 1], "a a a b": [0, 0.75, 0.25], "None": [0, 0, 0]}
     assert encode("b a", "b a", "a a a b", None) == first
     assert encode("b a", "new") == first | {"new": [1, 0, 0]}
     (cache,) = Path(output, "cache").iterdir()
-    assert sorted(row["txt"] for row in stored_rows(spark, str(cache))) == [
-        "",
-        "a a a b",
-        "b a",
-        "new",
-    ]
+    cached_texts = sorted(row["text"] for row in stored_rows(spark, str(cache)))
+    assert cached_texts == ["", "a a a b", "b a", "new"]
+    report = json.loads(Path(output, "reports/text_vectors.json").read_text())
+    assert report == {"encoders": ["text"], "versions": [cache.name], "widths": [3]}
 
 
-def test_a_vision_network_gets_the_normalised_tensors(spark, odd_dir, onnx_files):
+def test_a_vision_network_gets_the_normalised_tensors(spark, odd_dir):
     means = {
         row.path: np.reshape(row.pooled, (3, 16)).mean(axis=1).tolist()
         for row in pictures.normalize_image_tensors(spark, odd_dir).collect()
@@ -59,73 +46,59 @@ def test_a_vision_network_gets_the_normalised_tensors(spark, odd_dir, onnx_files
         | {"img_vec": means.get(row["img_path"])}
         for row in input_rows(odd_dir, "dataset_rows")
     ]
-    encoded = encoding.encode_images_pretrained(spark, odd_dir, model_path=onnx_files[2])
-    assert_same_rows(encoded, expected, 1e-3)
+    assert_same_rows(encoding.encode_images_pretrained(spark, odd_dir), expected, 1e-3)
+
 
+def test_pictures_are_prepared_as_each_encoder_says(spark, odd_dir):
+    colours = {row.path: row[-3:] for row in pictures.decode_images_rgb(spark, odd_dir).collect()}
+    encoded = encoding.encode_images_pretrained(spark, odd_dir, encoder="plain").dropna().collect()
+    assert len(encoded) == 8
+    assert all(row.img_vec == pytest.approx(colours[row.img_path], abs=6) for row in encoded)
 
-def test_a_dual_encoder_takes_all_its_files_or_none(spark, odd_dir, output, onnx_files):
-    with pytest.raises(ValueError, match="or none"):
-        encoding.encode_pairs_pretrained(spark, odd_dir, output, *onnx_files[:2])
-    rows = rows_of(encoding.encode_pairs_pretrained(spark, odd_dir, output, *onnx_files))
+
+def test_a_dual_encoder_needs_its_files_and_gives_cosines(spark, odd_dir, output):
+    with pytest.raises(ValueError, match="needs the files"):
+        encoding.encode_pairs_pretrained(spark, odd_dir, output)
+    rows = rows_of(encoding.encode_pairs_pretrained(spark, odd_dir, output, ["text", "picture"]))
     assert len(rows) == len(input_rows(odd_dir, "dataset_rows"))
     for row in rows:
         if row["img_vec"] is None or not any(row["txt_vec"]):
             assert row["similarity"] is None
         else:
-            cosine = row["img_vec"][row["txt_vec"].index(1)] / np.linalg.norm(row["img_vec"])
-            assert row["similarity"] == pytest.approx(cosine)
-
-
-def test_the_own_text_encoder_is_frozen_and_keeps_like_texts_close(spark, tmp_path, output):
-    dishes = ["pizza pomodoro", "pizza basilico pomodoro", "torta cacao", "torta panna cacao"]
-    rows = [{"item_id": text, "split": "train", "txt": text} for text in dishes]
-    first = encoding.encode_texts_pretrained(
-        spark, write_inputs(tmp_path, dataset_rows=rows), output
-    )
-    vectors = {row.item_id: np.array(row.txt_vec) for row in first.collect()}
-    distances = [np.linalg.norm(vectors[dishes[0]] - vectors[dish]) for dish in dishes[1:]]
-    assert len(vectors[dishes[0]]) == 48 and distances[0] < min(distances[1:])
-
-    write_inputs(
-        tmp_path, dataset_rows=[{"item_id": "new", "split": "train", "txt": "CACAO torta"}]
-    )
-    second = encoding.encode_texts_pretrained(spark, str(tmp_path), output)
-    assert second.where("item_id = 'new'").first().txt_vec == pytest.approx(
-        vectors[dishes[2]], abs=1e-5
-    )
-
-
-def test_the_own_picture_encoder_covers_the_readable_pictures(spark, odd_dir):
-    rows = rows_of(encoding.encode_images_pretrained(spark, odd_dir))
-    widths = {row["img_path"].rpartition("/")[2]: len(row["img_vec"] or []) for row in rows}
-    assert {name for name in widths if widths[name] == 64} == {
-        "gino-0.jpeg",
-        "gino-1.jpg",
-        "007-2.jpeg",
-    }
+            text, image = (row[side] / np.linalg.norm(row[side]) for side in ("txt_vec", "img_vec"))
+            assert row["similarity"] == pytest.approx(text @ image)
 
 
 def test_held_out_texts_find_their_own_pictures(spark, large_sample_dir):
     encoded = encoding.encode_pairs_pretrained(spark, large_sample_dir)
     pairs = rows_of(encoded.where("split = 'test' AND img_vec IS NOT NULL"))
     texts, images = (np.array([row[side] for row in pairs]) for side in ("txt_vec", "img_vec"))
-    cosines = texts @ images.T / np.outer(
-        *(np.linalg.norm(side, axis=1) for side in (texts, images))
-    )
+    lengths = [np.linalg.norm(side, axis=1) for side in (texts, images)]
+    cosines = texts @ images.T / np.outer(*lengths)
     assert [row["similarity"] for row in pairs] == pytest.approx(np.diag(cosines))
     assert (np.diag(cosines)[:, None] > cosines).mean() > 0.8
 
 
-def test_encoders_learn_only_after_unfreezing_and_prices_are_learned(
-    spark, large_sample_dir, output
-):
-    settings = replace(encoding.FINE_TUNING, max_epochs=15)
+@pytest.mark.parametrize("names", ENCODER_SETS.values(), ids=ENCODER_SETS)
+def test_the_layers_to_be_tuned_start_as_the_frozen_encoders(spark, sample_dir, names):
+    pair = EncoderPair.load(read_input(spark, sample_dir, "encoder_files"), names)
+    weights = read_input(spark, sample_dir, "encoder_weights")
+    network = finetuning.pretrained_network(weights, pair, gated=False, seed=0)
+    tables = (read_input(spark, sample_dir, name) for name in ("dataset_rows", "image_files"))
+    rows = with_picture(*tables).select(
+        finetuning.token_shares("txt", pair.text, network.architecture.txt_width),
+        finetuning.square_means("picture", pair.picture, network.architecture.img_width),
+        pair.text.vector("txt"),
+        pair.picture.vector("picture"),
+    )
+    rows = [row for row in rows.collect() if row[1]]
+    encoded = network.fuse(np.array([row[0] + row[1] for row in rows]))["joined"]
+    assert np.allclose(encoded, [row[2] + row[3] for row in rows], atol=1e-3)
+
+
+def test_fine_tuning_learns_prices_and_reports_its_kept_epoch(spark, large_sample_dir, output):
+    settings = replace(encoding.FINE_TUNING, max_epochs=25)
     predicted = encoding.finetune_encoders(spark, large_sample_dir, output, "run", settings)
-    assert relative_error(predicted) < 0.8
-
-    backups = sorted(Path(output, "models/finetuned_fusion/run/backups").glob("epoch=*"))
-    fifth, tenth, last = (TrainingState.load(spark, str(backup)).network() for backup in backups)
-    assert not np.array_equal(fifth.weights["hidden"], tenth.weights["hidden"])
-    for layer in PROJECTIONS:
-        assert np.array_equal(fifth.weights[layer], tenth.weights[layer])
-        assert not np.array_equal(tenth.weights[layer], last.weights[layer])
+    assert relative_error(predicted) < 0.7
+    report = json.loads(Path(output, "reports/run/finetuned_fusion.json").read_text())
+    assert report["kept_epoch"] >= settings.unfreeze_epoch

@@ -1,6 +1,9 @@
 """Tiny ONNX networks with known outputs, written directly as protocol buffers."""
 
+import json
+
 import numpy as np
+import tokenizers
 
 FLOAT, INT64 = 1, 7
 
@@ -40,3 +43,21 @@ def embedding(table: np.ndarray) -> bytes:
     shape = [(1, side) for side in table.shape]
     constant = _message(*shape, (2, FLOAT), (8, "table"), (9, table.astype("<f4").tobytes()))
     return _one_node("Gather", ["table", "input_ids"], INT64, constant)
+
+
+def encoder_files() -> list[dict]:
+    """Encoders with 3 outputs: `text` takes 3 tokens at a time, and `plain` unscaled pictures."""
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, "?"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(3)
+    usual = {"size": 224, "mean": [0.485, 0.456, 0.406], "std": [0.229, 0.224, 0.225]}
+    plain = {"size": 160, "mean": [0, 0, 0], "std": [1 / 255] * 3}
+    files = {
+        "text/model.onnx": embedding(np.eye(3)),
+        "text/tokenizer.json": tokenizer.to_str().encode(),
+        "picture/model.onnx": channel_means(),
+        "picture/preprocessor.json": json.dumps(usual).encode(),
+        "plain/model.onnx": channel_means(),
+        "plain/preprocessor.json": json.dumps(plain).encode(),
+    }
+    return [{"path": path, "content": content} for path, content in files.items()]
