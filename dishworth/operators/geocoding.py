@@ -48,25 +48,20 @@ def service_geocoder(
 
 
 def gazetteer_geocoder(places: DataFrame) -> Geocoder:
-    """An offline geocoder over known places, such as earlier answers.
+    """An offline geocoder over a gazetteer. A zone that it doesn't know gets no position.
 
-    Names match whatever their case and outer spaces. An unknown zone gets the centre of its
-    city's known zones. The point 0, 0 is a geocoder's placeholder and never serves as a place.
+    Names match whatever their case, and whether spaces or hyphens part their words. Of namesakes
+    in one city the best known with a position counts, then the one with the lowest id.
     """
-    plain_names = {f"plain_{name}": F.lower(F.trim(name)) for name in ZONE_KEY}
-    is_place = is_finite("lat") & is_finite("lon") & ((F.col("lat") != 0) | (F.col("lon") != 0))
-    places = places.where(is_place).withColumns(plain_names)
-    centre = F.struct(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-    by_zone = places.groupBy(*plain_names).agg(centre.alias("zone_point"))
-    by_city = places.groupBy("plain_city").agg(centre.alias("city_point"))
+    plain_names = {
+        f"plain_{key}": F.trim(F.regexp_replace(F.lower(key), r"[\s-]+", " ")) for key in ZONE_KEY
+    }
+    located = places.where(is_finite("lat") & is_finite("lon")).withColumns(plain_names)
+    candidate = F.struct("importance", F.bitwise_not("place_id"), "lat", "lon")
+    best = located.groupBy(*plain_names).agg(F.max(candidate).alias("place"))
 
     def geocode(zones: DataFrame) -> DataFrame:
-        return (
-            zones.withColumns(plain_names)
-            .join(by_zone, list(plain_names), "left")
-            .join(by_city, "plain_city", "left")
-            .withColumn("point", F.coalesce("zone_point", "city_point"))
-            .select(*ZONE_KEY, "point.lat", "point.lon")
-        )
+        found = zones.withColumns(plain_names).join(best, list(plain_names), "left")
+        return found.select(*ZONE_KEY, "place.lat", "place.lon")
 
     return geocode

@@ -11,7 +11,7 @@ from dishworth.operators.preparation import ITEM_FIELDS
 from dishworth.plans.steps import joined_inputs, load_csv_files, load_pictures, zoned_table
 from dishworth.sources import csv_files, documents, layout
 from dishworth.sources.csv_files import MENU_FILES, STORE_FILES
-from dishworth.sources.inputs import ITEM_KEY, ZONE_KEY, read_input
+from dishworth.sources.inputs import ITEM_KEY, ZONE_KEY, geocoder_answers, read_input
 from dishworth.sources.listing import keyed_pictures
 from dishworth.storage.tables import StoredTable, quarantine
 from dishworth.storage.workspace import materialize, output_folder
@@ -85,16 +85,17 @@ def geocode_pending_zones(
     """Ask a geocoder about each crawled zone that has no stored answer, and store the answers.
 
     Misses are stored too, so a rerun asks about no zone again. Returns all answers, with `is_new`
-    for those of this run. The default geocoder works offline from the earlier answers.
+    for those of this run. The default geocoder works offline from the `gazetteer` table.
+    Answers stored in the data folder reach every job that reads coordinates.
     """
     output = output_folder(spark, output_dir, "geocoding")
     given = read_input(spark, data_dir, "zone_coordinates")
-    table = StoredTable(spark, f"{output}/geocoder_answers")
+    table = geocoder_answers(spark, output)
     known = given
     if table.exists():
         known = given.union(table.read().join(given, list(ZONE_KEY), "left_anti"))
     zones = read_input(spark, data_dir, "menu_items")
-    geocoder = geocoder or geocoding.gazetteer_geocoder(given)
+    geocoder = geocoder or geocoding.gazetteer_geocoder(read_input(spark, data_dir, "gazetteer"))
     new = materialize(compute_missing(zones, known, ZONE_KEY, geocoder))
     answers = known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     table.write(answers.drop("is_new"))

@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     stored_files,
     stored_rows,
+    write_inputs,
 )
 
 
@@ -82,7 +83,14 @@ def test_each_pending_zone_is_asked_about_once(spark, odd_dir, output):
     assert (calls.value, len(first)) == (2, 6)
 
 
-def test_the_offline_geocoder_matches_loosely_and_falls_back_to_the_city(spark, odd_dir):
-    answers = rows_of(interim.geocode_pending_zones(spark, odd_dir))
+def test_only_real_places_are_stored_and_later_jobs_see_them(spark, odd_dir, tmp_path):
+    needed = ("menu_items", "zone_coordinates", "gazetteer")
+    folder = write_inputs(tmp_path, **{name: input_rows(odd_dir, name) for name in needed})
+    answers = rows_of(interim.geocode_pending_zones(spark, folder, folder))
     new = {row["zone"]: (row["lat"], row["lon"]) for row in answers if row["is_new"]}
-    assert new == {"Porto": (23.0, 5.0), "": (23.0, 5.0)}
+    assert new == {"Porto": (3.0, 3.0), "": (None, None)}
+
+    status = dict(interim.build_coordinates_table(spark, folder).select("zone", "status").collect())
+    assert (status["Porto"], status[""]) == ("found", "no_hit") and "pending" not in status.values()
+    again = interim.geocode_pending_zones(spark, folder, folder)
+    assert_same_rows(again, [row | {"is_new": False} for row in answers])
