@@ -44,6 +44,24 @@ def mean_per_epoch(losses: DataFrame) -> DataFrame:
     return losses.groupBy(*TRAINING_KEY, "epoch").agg(F.avg("loss").alias("val_loss"))
 
 
+def best_epochs(log: DataFrame) -> DataFrame:
+    """Per training: its logged `epochs` or rounds, and the first with the lowest loss on dev.
+
+    Of a search's trials, the one with the lowest loss counts.
+    """
+    measured = finite_losses(log, VALIDATION_LOSS).union(finite_losses(log, DEV_RMSE)).distinct()
+    curves = measured.groupBy(*TRIAL_KEY, "epoch").agg(F.avg("loss").alias("loss"))
+    trials = curves.groupBy(*TRIAL_KEY).agg(
+        F.min(F.struct("loss", "trial", "epoch")).alias("best"), F.count("*").alias("epochs")
+    )
+    winner = F.min(F.struct("best", "epochs"))
+    return trials.groupBy(*TRAINING_KEY).agg(
+        winner["epochs"].alias("epochs"),
+        winner["best"]["epoch"].alias("best_epoch"),
+        winner["best"]["loss"].alias("best_loss"),
+    )
+
+
 def running_best(curve: DataFrame) -> DataFrame:
     """Each epoch against the best before it. A tie is no improvement."""
     loss, best = F.col("val_loss"), F.col("previous_best")

@@ -59,6 +59,10 @@ def errors_by_city(submissions: DataFrame, baseline: str = BASELINE_MODEL) -> Da
     return errors.withColumn("rmse_ratio", F.try_divide("rmse", "baseline_rmse"))
 
 
+def count_test_items(dataset: DataFrame) -> Column:
+    return dataset.where(in_split(TEST)).select(F.count_distinct("item_id")).scalar()
+
+
 def audit(submissions: DataFrame, dataset: DataFrame) -> DataFrame:
     """How each submission departs from the dataset's test split.
 
@@ -94,7 +98,7 @@ def audit(submissions: DataFrame, dataset: DataFrame) -> DataFrame:
         _sum_where(is_test, F.col("mislabelled")).alias("wrong_labels"),
         F.sum("bad").alias("bad_predictions"),
     )
-    test_items = test.select(F.count_distinct("item_id")).scalar()
+    test_items = count_test_items(dataset)
     faults = ["missing_items", "foreign_rows", "surplus_rows", "wrong_labels", "bad_predictions"]
     return found.withColumn("missing_items", test_items - F.col("found_items")).select(
         *SUBMISSION_KEY, "row_count", *faults, (F.greatest(*faults) == 0).alias("passed")
