@@ -1,8 +1,9 @@
 """Jobs on trees of single files, as the crawler and the converters leave them."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions import paths
@@ -10,41 +11,68 @@ from dishworth.operators.batches import small_result
 from dishworth.plans.crawl import convert_menus_to_csv
 from dishworth.plans.steps import load_csv_files, zoned_table
 from dishworth.session import apply_defaults, side_by_side
-from dishworth.sources import folders, layout
+from dishworth.sources import archives, folders, layout
 from dishworth.sources.csv_files import MENU_FILES
 from dishworth.sources.inputs import read_input
-from dishworth.storage.workspace import output_folder
+from dishworth.storage import filesystem
+from dishworth.storage.workspace import materialize, output_folder
 
 
 def import_crawl(spark: SparkSession, crawl_dir: str, output_dir: str) -> DataFrame:
     """Pack a crawl's files into the input tables that the other jobs read, and count their rows.
 
-    `crawl_dir` is the folder that holds the buckets. The tables are appended to, so import each
-    delivery once; the streaming jobs pick it up from there.
+    `crawl_dir` is the folder that holds the buckets. Only files that a table doesn't have yet are
+    read and appended, so an import can be repeated or retried; the streaming jobs go on from there.
     """
     objects = folders.list_objects(apply_defaults(spark), crawl_dir)
-
-    def files_in(area: str, content: Column) -> DataFrame:
-        listed = objects.where(layout.is_in_area("path", area))
-        return folders.with_content(listed, crawl_dir).select("path", "modified_at", content)
-
     text = folders.as_text("content")
     tables = {
-        "bucket_objects": lambda: objects,
-        "location_pages": partial(files_in, "response", text.alias("html")),
-        "store_documents": partial(files_in, "content", text.alias("content")),
-        "csv_files": partial(files_in, "processed", text.alias("content")),
-        "image_files": partial(files_in, "images", F.col("content")),
+        "bucket_objects": (None, None),
+        "location_pages": ("response", text.alias("html")),
+        "store_documents": ("content", text.alias("content")),
+        "csv_files": ("processed", text.alias("content")),
+        "image_files": ("images", F.col("content")),
     }
 
     def pack(name: str) -> tuple[str, int]:
-        tables[name]().write.mode("append").parquet(f"{output_dir}/{name}.parquet")
+        (area, content), path = tables[name], f"{output_dir}/{name}.parquet"
+        new = objects.where(layout.is_in_area("path", area)) if area else objects
+        if filesystem.exists(spark, path):
+            new = materialize(new.join(read_input(spark, output_dir, name), "path", "anti"))
+        if area:
+            new = folders.with_content(new, crawl_dir).select("path", "modified_at", content)
+        new.write.mode("append").parquet(path)
         return name, read_input(spark, output_dir, name).count()
 
     counts = side_by_side(spark, [partial(pack, name) for name in tables])
     return small_result(spark, counts, "table_name string, row_count bigint")
 
 
+def unpack_archives(
+    spark: SparkSession,
+    archives_path: str,
+    output_dir: str | None = None,
+    bucket: str = "imported",
+    root_depth: int = 4,
+    extensions: Sequence[str] = layout.IMPORTABLE_EXTENSIONS,
+) -> DataFrame:
+    """Unpack a zip archive, or a folder of them, into the tree of files that `import_crawl` reads.
+
+    An entry's first `root_depth` folders are replaced by `bucket`, and it is `written` under
+    `files/` if its extension is allowed. Of entries for one path, the last by archive and name is
+    stored. Returns every entry, the written ones with their size and SHA-256.
+    """
+    output = output_folder(apply_defaults(spark), output_dir, "unpacked")
+    entries = archives.list_entries(spark, archives_path)
+    below_root = F.get(F.split("entry", "/", root_depth + 1), root_depth)
+    entries = entries.withColumn("out_path", F.concat_ws("/", F.lit(bucket), below_root))
+    is_allowed = F.coalesce(paths.extension("out_path").isin(*extensions), F.lit(False))
+    entries = entries.withColumn("written", is_allowed)
+    unpacked = archives.extract(entries.where("written"), f"{output}/files")
+    every = unpacked.unionByName(entries.where("NOT written"), allowMissingColumns=True)
+    return every.select("archive", "entry", "out_path", "written", "size_bytes", "sha256")
+
+
 def load_converted_menus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

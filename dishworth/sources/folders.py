@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from dishworth.operators.batches import small_result
 from dishworth.storage import filesystem
 from dishworth.storage.files import open_filesystem
-from dishworth.storage.workspace import materialize
+from dishworth.storage.workspace import materialize, scratch
 
-# The folders found are dealt out anew after these many levels: at cities, jobs and crawl times.
-LEVELS_PER_STAGE = (6, 2, 1, math.inf)
 ENTRIES_PER_BATCH = 4096
 PARALLEL_READS = 16
 
@@ -29,13 +27,18 @@ _ENTRY = "path string, size_bytes bigint, modified_at timestamp, is_folder boole
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The `path` below `root`, `size_bytes` and `modified_at` of every file, as they are now."""
-    root_uri = filesystem.uri(spark, root)
-    entries = small_result(spark, [("", None, None, True)], _ENTRY)
-    for levels in LEVELS_PER_STAGE:
-        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = dealt.mapInArrow(partial(_open_folders, root_uri, levels), _ENTRY)
-    return materialize(entries.drop("is_folder"))
+    """The `path` below `root`, `size_bytes` and `modified_at` of every file, as they are now.
+
+    The tree is walked a level at a time, and each level's folders are dealt out to all tasks.
+    """
+    open_folders = partial(_open_folders, filesystem.uri(spark, root))
+    found = folders = small_result(spark, [("", None, None, True)], _ENTRY)
+    with scratch(spark) as keep:
+        while count := folders.count():
+            dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+            level = keep(dealt.mapInArrow(open_folders, _ENTRY))
+            found, folders = found.union(level), level.where("is_folder")
+        return materialize(found.where("NOT is_folder").drop("is_folder").hint("rebalance"))
 
 
 def with_content(objects: DataFrame, root: str, bytes_per_task: int = 128 << 20) -> DataFrame:
@@ -68,26 +71,19 @@ def as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _open_folders(
-    root_uri: str, levels: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by what lies in it, down to `levels` below it."""
+def _open_folders(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what lies directly in it."""
     store, base = open_filesystem(root_uri)
-
-    def walk(entry: dict, depth: float) -> Iterator[dict]:
-        if not entry["is_folder"] or not depth:
-            yield entry
-            return
-        for found in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['path']}")):
-            child = {
-                "path": f"{entry['path']}/{found.base_name}".removeprefix("/"),
+    for batch in batches:
+        entries = (
+            {
+                "path": f"{folder}/{found.base_name}".removeprefix("/"),
                 "size_bytes": found.size,
                 "modified_at": found.mtime,
                 "is_folder": found.type == arrow_fs.FileType.Directory,
             }
-            yield from walk(child, depth - 1)
-
-    for batch in batches:
-        entries = (found for entry in batch.to_pylist() for found in walk(entry, levels))
+            for folder in batch["path"].to_pylist()
+            for found in store.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}"))
+        )
         while some := list(islice(entries, ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, batch.schema)

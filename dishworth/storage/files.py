@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -32,7 +32,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: Column) ->
         store, root = open_filesystem(root_uri)
         for batch in batches:
             for name, data in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                _put(store, f"{root}/{_confined(name)}", data)
+                put_file(store, root, name, [data])
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = rows.select(path.alias("path"), content.cast("binary").alias("content"))
@@ -44,15 +44,14 @@ def _confined(path: str) -> str:
     return "/".join("%2E" * len(piece) if piece in (".", "..") else piece for piece in pieces)
 
 
-def _put(store: arrow_fs.FileSystem, path: str, data: bytes) -> None:
-    """Store a file so that it is never seen half-written."""
-    if store.type_name not in ("local", "hdfs"):
-        with store.open_output_stream(path, compression=None) as upload:
-            upload.write(data)
-        return
-    parent = posixpath.dirname(path)
-    draft = f"{parent}/_{uuid.uuid4().hex}.partial"
-    store.create_dir(parent)
+def put_file(store: arrow_fs.FileSystem, root: str, name: str, pieces: Iterable[bytes]) -> None:
+    """Store a file inside `root` so that it is never seen half-written."""
+    path = draft = f"{root}/{_confined(name)}"
+    if store.type_name in ("local", "hdfs"):
+        draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}.partial"
+        store.create_dir(posixpath.dirname(path))
     with store.open_output_stream(draft, compression=None) as file:
-        file.write(data)
-    store.move(draft, path)
+        for piece in pieces:
+            file.write(piece)
+    if draft != path:
+        store.move(draft, path)

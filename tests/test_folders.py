@@ -1,5 +1,7 @@
 """Trees of single files, and the command line."""
 
+import hashlib
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -8,10 +10,10 @@ from dishworth import cli
 from dishworth.operators.splitting import SplitRatios
 from dishworth.plans import datasets, folders, training
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, only, stored_rows, without
+from tests.support import assert_same_rows, input_rows, only, stored_rows, without, write_inputs
 
 
-def test_a_crawl_folder_is_packed_into_the_input_tables(spark, odd_dir, tmp_path, output):
+def test_a_crawl_folder_is_packed_once_however_often_it_is_tried(spark, odd_dir, tmp_path, output):
     root, listing, expected = tmp_path / "crawl 1", [], {}
     for table in ("location_pages", "store_documents", "csv_files", "image_files"):
         for row in without(input_rows(odd_dir, table), "modified_at"):
@@ -22,12 +24,45 @@ def test_a_crawl_folder_is_packed_into_the_input_tables(spark, odd_dir, tmp_path
             listing.append({"path": row["path"], "size_bytes": size})
             expected.setdefault(table, []).append(row)
 
+    write_inputs(output, csv_files=input_rows(odd_dir, "csv_files")[:2])
+    folders.import_crawl(spark, str(root), output)
     counts = dict(folders.import_crawl(spark, str(root), output).collect())
     for table, rows in (expected | {"bucket_objects": listing}).items():
         assert_same_rows(without(input_rows(output, table), "modified_at"), rows)
         assert counts[table] == len(rows)
 
 
+def test_archives_are_unpacked_inside_the_output_folder(spark, tmp_path, output):
+    deliveries = {
+        "1.zip": {"a/b/c/old/x y/è.csv": b"first", "a/b/c/old/empty.txt": b"", "a/b/c/old/d/": b""},
+        "2.zip": {
+            "a/b/c/new/x y/è.csv": b"\xef\xbb\xbflast\r\n",
+            "a/b/c/new/loud.JPEG": b"skipped",
+            "a/b/c/new/../../../out.txt": b"confined",
+            "shallow.txt": b"skipped",
+        },
+    }
+    (tmp_path / "in").mkdir()
+    for name, entries in deliveries.items():
+        with zipfile.ZipFile(tmp_path / "in" / name, "w", zipfile.ZIP_DEFLATED) as archive:
+            for entry in entries.items():
+                archive.writestr(*entry)
+
+    assert folders.unpack_archives(spark, f"{tmp_path}/in/1.zip", output, "b").count() == 2
+    rows = folders.unpack_archives(spark, f"{tmp_path}/in", output, "b").collect()
+    assert len(rows) == 6
+    for row in rows:
+        content = deliveries[row.archive][row.entry]
+        facts = (True, len(content), hashlib.sha256(content).hexdigest())
+        assert row[3:] == ((False, None, None) if content == b"skipped" else facts)
+    files = filter(Path.is_file, Path(output).rglob("*"))
+    assert {str(file.relative_to(output)): file.read_bytes() for file in files} == {
+        "files/b/x y/è.csv": b"\xef\xbb\xbflast\r\n",
+        "files/b/empty.txt": b"",
+        "files/b/%2E%2E/%2E%2E/%2E%2E/out.txt": b"confined",
+    }
+
+
 def test_the_loader_reads_what_the_converter_writes(spark, data_dir):
     fields = ("city", "zone", "store", "menu_row", "id", "name", "description", "price_fractional")
     expected = [
