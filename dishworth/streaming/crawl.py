@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from dishworth.functions.text import item_id, item_text
 from dishworth.operators.preparation import ITEM_FIELDS
 from dishworth.operators.recrawls import CRAWLED_ITEM_KEY, MENU_COLUMNS
+from dishworth.operators.skew import can_broadcast
 from dishworth.sources import csv_files, documents, layout
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY, read_input, stream_input
 from dishworth.sources.listing import keyed_pictures
 from dishworth.storage.tables import KeyedTable, StoredTable, quarantine
-from dishworth.storage.workspace import cached, output_folder
+from dishworth.storage.workspace import cached, output_folder, scratch
 from dishworth.streaming.runner import catch_up, first_arrivals, into
 
+ZONE_SALTS = 32
+
 
 def stream_menu_csv_ingest(
     spark: SparkSession,
@@ -45,47 +48,41 @@ def stream_store_registry(
     """Validate store documents as they arrive, and keep each store's latest details.
 
     Latest goes by the crawl time in the path, so an old crawl stored late replaces nothing. The
-    registry itself is the state: documents are parsed once for both it and the quarantine.
+    stream's state holds each store's entry, so a batch costs what it brings and reads no table.
     """
     output = output_folder(spark, output_dir, "store-registry")
     registry = KeyedTable(spark, f"{output}/store_registry", key=STORE_KEY)
     rejects = quarantine(spark, output, "streamed_documents")
 
-    def store(files: DataFrame, batch_id: int) -> None:
-        with cached(_registry_entries(documents.parse_documents(files))) as parsed:
-            rejects.append(documents.invalid_documents(parsed), batch_id)
-            entries = documents.valid_documents(parsed).drop("verdict", "reason")
-            if registry.exists():
-                stores = entries.select(*STORE_KEY).distinct()
-                entries = entries.unionByName(registry.read().join(stores, list(STORE_KEY), "semi"))
-            registry.upsert(_latest_entries(entries), batch_id)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with scratch(changed.sparkSession) as keep:
+            entries = keep(changed)
+            rejects.append(documents.invalid_documents(entries), batch_id)
+            registry.upsert(documents.valid_documents(entries).drop("verdict", "reason"), batch_id)
 
     deliveries = stream_input(spark, data_dir, "store_documents", files_per_batch)
-    catch_up(deliveries, f"{output}/checkpoints/store_registry", store)
+    entries = _latest_entries(documents.parse_documents(deliveries))
+    catch_up(entries, f"{output}/checkpoints/store_registry", store, "update")
     return registry.read()
 
 
-def _registry_entries(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
-        *STORE_KEY,
+def _latest_entries(parsed: DataFrame) -> DataFrame:
+    """One entry for all valid documents of a store, and one for each invalid document."""
+    details = F.struct(
+        layout.crawl_time("path").alias("time"),
+        "path",
         "verdict",
         "reason",
-        F.lit(1).cast("bigint").alias("documents"),
-        "path",
         F.col("restaurant.id").alias("restaurant_id"),
         "restaurant.name",
         F.col("restaurant.menuDisabled").alias("menu_disabled"),
         "item_count",
     )
-
-
-def _latest_entries(entries: DataFrame) -> DataFrame:
-    details = entries.drop(*STORE_KEY, "documents", "path").columns
-    latest = F.max(F.struct(layout.crawl_time("path").alias("time"), "path", *details))
-    stores = entries.groupBy(*STORE_KEY).agg(
-        F.sum("documents").alias("documents"), latest.alias("latest")
+    rejected_path = F.when(F.col("verdict") != documents.VALID, F.col("path"))
+    entries = parsed.groupBy(*STORE_KEY, rejected_path.alias("rejected_path")).agg(
+        F.count("*").alias("documents"), F.max(details).alias("latest")
     )
-    return stores.select(*STORE_KEY, "documents", "latest.*").drop("time")
+    return entries.select(*STORE_KEY, "documents", "latest.*").drop("time")
 
 
 def stream_latest_items(
@@ -132,16 +129,22 @@ def stream_item_image_join(
     pictures = first_arrivals(pictures.select(*ITEM_KEY, "img_path"), ["img_path"])
     pictures = pictures.select("*", *layout.crawl_columns("img_path"))
     dataset_columns = ("img_path", "item_id", "txt", "price_fractional", "lat", "lon")
-    pairs = (
-        items.join(pictures, list(CRAWLED_ITEM_KEY))
-        .join(read_input(spark, data_dir, "zone_coordinates"), list(ZONE_KEY), "left")
-        .withColumn("item_id", item_id())
-        .select("file_path", "menu_row", *dataset_columns)
-    )
+    pairs = items.join(pictures, list(CRAWLED_ITEM_KEY)).withColumn("item_id", item_id())
+    pairs = _with_coordinates(pairs, read_input(spark, data_dir, "zone_coordinates"))
+    pairs = pairs.select("file_path", "menu_row", *dataset_columns)
     catch_up(pairs, f"{output}/checkpoints/pictured_items", into(table))
     return table.read()
 
 
+def _with_coordinates(items: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """A stream's hot zones can't be counted beforehand, so all are salted unless none need be."""
+    if can_broadcast(coordinates):
+        return items.join(F.broadcast(coordinates), list(ZONE_KEY), "left")
+    salted = items.withColumn("salt", F.pmod(F.hash("item_id"), F.lit(ZONE_SALTS)))
+    repeated = coordinates.withColumn("salt", F.explode(F.lit(list(range(ZONE_SALTS)))))
+    return salted.join(repeated.hint("merge"), [*ZONE_KEY, "salt"], "left").drop("salt")
+
+
 def stream_image_arrivals(
     spark: SparkSession,
     data_dir: str,

@@ -10,8 +10,10 @@ from dishworth.operators.skew import balanced_join
 from dishworth.plans.steps import price_network
 from dishworth.sources.inputs import stream_input
 from dishworth.storage.tables import KeyedTable, StoredTable, quarantine
-from dishworth.storage.workspace import output_folder
-from dishworth.streaming.runner import catch_up, first_arrivals, into
+from dishworth.storage.workspace import output_folder, scratch
+from dishworth.streaming.runner import catch_up, first_arrivals
+
+RUN_BUCKETS = 256
 
 
 def stream_training_monitor(
@@ -24,18 +26,23 @@ def stream_training_monitor(
     """Keep each training's latest and best validation loss as its batch losses arrive.
 
     A late batch can undo a best result, so epochs are stored too, and the status of each training
-    that a batch touches is worked out from them again.
+    that a batch touches is worked out from them again. Epochs lie in RUN_BUCKETS folders by their
+    run, and only the folders of the runs that are still logging are read.
     """
     output = output_folder(spark, output_dir, "training-monitor")
-    epochs = KeyedTable(spark, f"{output}/validation_curves", key=(*TRAINING_KEY, "epoch"))
+    epoch_key = ("bucket", *TRAINING_KEY, "epoch")
+    epochs = KeyedTable(spark, f"{output}/validation_curves", ["bucket"], key=epoch_key)
     status = KeyedTable(spark, f"{output}/training_status", key=TRAINING_KEY)
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("string")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        into(epochs)(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        stored = epochs.read()
-        touched = stored.where(F.col("batch_id") == batch_id).select(*TRAINING_KEY).distinct()
-        curves = balanced_join(stored, touched, TRAINING_KEY, "semi")
-        status.upsert(losses.training_status(curves, patience), batch_id)
+        with scratch(changed.sparkSession) as keep:
+            changed = keep(changed.withColumn("bucket", bucket))
+            buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
+            stored = epochs.upsert(changed, batch_id).read().where(F.col("bucket").isin(buckets))
+            touched = changed.select(*TRAINING_KEY).distinct()
+            curves = balanced_join(stored, touched, TRAINING_KEY, "semi")
+            status.upsert(losses.training_status(curves, patience), batch_id)
 
     log = stream_input(spark, data_dir, "training_log", files_per_batch)
     measured = losses.finite_losses(log, losses.VALIDATION_LOSS)
