@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dishworth.functions.numbers import QUANTILE_SKETCH_SIZE, constant_vector, is_finite
 from dishworth.operators import recrawls
-from dishworth.operators.joins import rows_per_key, unify_categories
+from dishworth.operators.joins import rows_per_key, stack, unify_categories
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY, read_input
 from dishworth.sources.listing import keyed_pictures, listed_pictures
 
@@ -94,10 +94,11 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("row_count"),
         *[F.theta_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items()],
     )
-    merged = {name: F.theta_union_agg(name, SKETCH_BITS) for name in keys}
-    estimates = cities.rollup("city").agg(
-        F.when(F.grouping("city") == 0, "city").otherwise("all").alias("level"),
-        F.sum("row_count").alias("row_count"),
-        *[F.theta_sketch_estimate(merged[name]).alias(name) for name in keys],
+    # Unlike a rollup, a global aggregate gives its row for an empty table too.
+    overall = cities.agg(
+        F.lit(ANY).alias("city"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *[F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in keys],
     )
-    return estimates.fillna({"city": ANY}).select("level", "city", "row_count", *keys)
+    sketches = stack({"city": cities, "all": overall}, "level")
+    return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in keys})
