@@ -28,15 +28,15 @@ def available_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            for name, function in vars(module).items():
-                if module not in (steps, runner) and _is_job(function, module):
-                    jobs[name] = function
+            if module not in (steps, runner):
+                jobs |= jobs_in(module)
     return jobs
 
 
-def _is_job(function: object, module: ModuleType) -> bool:
-    is_own = inspect.isfunction(function) and function.__module__ == module.__name__
-    return is_own and not function.__name__.startswith("_")
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    functions = {name: value for name, value in vars(module).items() if inspect.isfunction(value)}
+    own = {name: job for name, job in functions.items() if job.__module__ == module.__name__}
+    return {name: job for name, job in own.items() if not name.startswith("_")}
 
 
 def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
@@ -63,8 +63,8 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or available_jobs()
     summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="dishworth",
