@@ -8,7 +8,6 @@ their names. Texts count in full at any length, and an empty table passes throug
 from pyspark.sql import DataFrame, SparkSession
 
 from dishworth.llm import decontamination, language, near_duplicates, pieces, secrets
-from dishworth.llm.jobs import piece_transducer
 from dishworth.llm.tables import read_table
 from dishworth.session import apply_defaults
 from dishworth.storage.workspace import materialize, scratch
@@ -55,7 +54,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Columns of those names are replaced.
     """
-    return pieces.encode_documents(docs, piece_transducer(apply_defaults(spark))).drop("text")
+    apply_defaults(spark)
+    return pieces.encode_documents(docs, pieces.load_transducer(spark)).drop("text")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishworth.functions.binding import let
 from dishworth.llm import shingles
 from dishworth.llm.arrays import map_texts, to_binaries
 from dishworth.llm.banding import Sketcher, similarity_classes
@@ -52,12 +53,13 @@ def fingerprint(text: Column | str, sketcher: MinHash = MinHash()) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal minima of two fingerprints, which estimates the Jaccard similarity."""
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(MINIMUM_BYTES))
 
-    def agrees(start: Column) -> Column:
-        return F.substring(one, start, MINIMUM_BYTES) == F.substring(other, start, MINIMUM_BYTES)
+    def minima(packed: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(packed), F.lit(MINIMUM_BYTES))
+        return F.transform(starts, lambda start: F.substring(packed, start, MINIMUM_BYTES))
 
-    return F.array_size(F.filter(starts, agrees)) / F.array_size(starts)
+    agreements = F.zip_with(let(one, minima), let(other, minima), lambda a, b: a == b)
+    return let(agreements, lambda each: F.size(F.array_remove(each, False)) / F.size(each))
 
 
 def fingerprint_classes(

@@ -1,18 +1,14 @@
 """Each corpus operator as a job over the whole tables of a data folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.llm import decontamination, language, licenses, pieces, pii, secrets, sharding
 from dishworth.llm.near_duplicates import near_duplicate_components
 from dishworth.llm.tables import read_table
-from dishworth.llm.transducer import PieceTransducer
 
 # Anyone can recompute the surrogates of this key, so real data needs a secret one.
 TRIAL_KEY = "for trials only"
-PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
@@ -72,17 +68,10 @@ def license_labels(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document as SentencePiece ids, and decode them again as a check."""
     docs = read_table(spark, data_dir, "documents")
-    encoded = pieces.encode_documents(docs, piece_transducer(spark, model_path))
+    encoded = pieces.encode_documents(docs, pieces.load_transducer(spark, model_path))
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
-def piece_transducer(spark: SparkSession, model_path: str | None = None) -> PieceTransducer:
-    """The model at `model_path`, by default PIECE_MODEL in the local folder TOKENIZER_DIR."""
-    if model_path is None:
-        model_path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{PIECE_MODEL}"
-    return pieces.load_transducer(spark, model_path)
-
-
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a third of them held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding of documents, in one pass without a shuffle."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,12 +13,18 @@ from dishworth.llm.piece_model import PieceModel
 from dishworth.llm.transducer import PieceTransducer
 from dishworth.storage import filesystem
 
+DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text a block has, the more of its words repeat and are solved only once.
 BLOCK_BYTES = 3 << 20
 
 
-def load_transducer(spark: SparkSession, model_path: str) -> PieceTransducer:
-    """Compile a model file from any file system that the session reaches; tasks don't read it."""
+def load_transducer(spark: SparkSession, model_path: str | None = None) -> PieceTransducer:
+    """Compile a model file from any file system that the session reaches; tasks don't read it.
+
+    By default that is DEFAULT_MODEL in the local folder which the variable TOKENIZER_DIR names.
+    """
+    if model_path is None:
+        model_path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     return PieceTransducer(PieceModel.parse(filesystem.read_bytes(spark, model_path)))
 
 

@@ -11,7 +11,7 @@ with a filter whose state is the last piece and which gives any other pair infin
 """
 
 import math
-from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -39,7 +39,8 @@ class PieceTransducer:
         normal = np.flatnonzero(self.kinds == NORMAL).tolist()
         piece_weights = np.zeros(len(scores)) if model.is_bpe else -scores
         self.weights = np.where(self.kinds == BYTE, piece_weights.max() + 10, piece_weights)
-        self.ranks = {self.surfaces[i]: -model.pieces[i].score for i in normal if model.is_bpe}
+        ranks = {self.surfaces[i]: -model.pieces[i].score for i in normal if model.is_bpe}
+        self.pair_weights = _PairFilter(self.surfaces, ranks)
 
         arcs, outputs = {}, {}
         self.joins = np.zeros(1 << 16, bool)
@@ -54,7 +55,6 @@ class PieceTransducer:
         self.arcs = pd.Index(list(arcs))
         self.outputs = np.full(len(arcs) + 1, -1, np.int32)
         self.outputs[list(outputs)] = list(outputs.values())
-        self._pair_filter = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text.
@@ -115,9 +115,7 @@ class PieceTransducer:
 
         One best arc per position is enough, since the filter lets only one path reach each.
         """
-        if self._pair_filter is None:
-            self._pair_filter = _pair_filter(self.surfaces, self.ranks)
-        pair_weight, size, segment = self._pair_filter, len(self.kinds), owners_of(offsets)
+        pair_weights, size, segment = self.pair_weights, len(self.kinds), owners_of(offsets)
         first, last, pieces = self._compose(data, offsets[1:][segment])
         depth = np.minimum(np.arange(len(data)) - offsets[segment], SWEEP_DEPTH).astype(np.uint8)
         by_depth = np.argsort(depth[last], kind="stable")
@@ -130,14 +128,14 @@ class PieceTransducer:
         for layer in filter(len, layers):
             start, end, piece = before[first[layer]], before[last[layer]] + 1, pieces[layer]
             codes, pairs = pd.factorize(best[start] * size + piece)
-            filtered = np.fromiter(map(pair_weight, pairs.tolist()), float)[codes]
+            filtered = np.array([pair_weights[pair] for pair in pairs.tolist()])[codes]
             cost = distance[start] + self.weights[piece] + filtered
             np.minimum.at(distance, end, cost)
             won = cost == distance[end]
             best[end[won]] = piece[won]
         for arc in deep[np.argsort(last[deep], kind="stable")]:
             start, end, piece = before[first[arc]], before[last[arc]] + 1, pieces.item(arc)
-            filtered = pair_weight(best.item(start) * size + piece)
+            filtered = pair_weights[best.item(start) * size + piece]
             cost = distance[start] + self.weights[piece] + filtered
             if cost <= distance[end]:
                 distance[end], best[end] = cost, piece
@@ -157,41 +155,48 @@ def _surface(piece: Piece) -> bytes:
     return special.get(piece.kind, piece.text.replace(SPACE_MARK, " ")).encode()
 
 
-def _pair_filter(surfaces: list[bytes], ranks: dict[bytes, float]):
-    """The weight of a piece after another, for a pair given as left * len(surfaces) + right."""
-
-    @cache
-    def history(piece: int) -> list[tuple[bytes, bytes, float]] | None:
-        """The outer symbols and next rank at each step to a piece; None if no merges reach it."""
-        symbols, steps = [char.encode() for char in surfaces[piece].decode()], []
-        while len(symbols) > 1:
-            pairs = enumerate(zip(symbols, symbols[1:]))
-            rank, at = min((ranks.get(one + other, math.inf), at) for at, (one, other) in pairs)
-            if rank == math.inf:
-                return None
-            steps.append((symbols[0], symbols[-1], rank))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*steps, (symbols[0], symbols[0], math.inf)]
-
-    @lru_cache(CACHED_PAIRS)
-    def weight(pair: int) -> float:
-        left, right = divmod(pair, len(surfaces))
-        if surfaces[right] not in ranks:
-            return 0.0
-        if not history(right):
-            return math.inf
-        if left < 0 or surfaces[left] not in ranks or not history(left):
-            return 0.0
+class _PairFilter(dict):
+    """The weight of a piece after another, by left * len(surfaces) + right, found on demand."""
+
+    def __init__(self, surfaces: list[bytes], ranks: dict[bytes, float]):
+        self.surfaces, self.ranks, self.histories = surfaces, ranks, {}
+
+    def __missing__(self, pair: int) -> float:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        self[pair] = 0.0 if self._may_follow(*divmod(pair, len(self.surfaces))) else math.inf
+        return self[pair]
+
+    def _may_follow(self, left: int, right: int) -> bool:
+        if self.surfaces[right] not in self.ranks:
+            return True
+        if not self._history(right):
+            return False
+        if left < 0 or self.surfaces[left] not in self.ranks or not self._history(left):
+            return True
         # Both pieces grow side by side, and stay apart unless a merge across them comes first.
-        lefts, rights = iter(history(left)), iter(history(right))
+        lefts, rights = iter(self.histories[left]), iter(self.histories[right])
         (_, before, left_rank), (after, _, right_rank) = next(lefts), next(rights)
-        while (across := ranks.get(before + after, math.inf)) >= left_rank or across > right_rank:
+        while True:
+            across = self.ranks.get(before + after, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
             if left_rank == right_rank == math.inf:
-                return 0.0
+                return True
             if left_rank <= right_rank:
                 _, before, left_rank = next(lefts)
             else:
                 after, _, right_rank = next(rights)
-        return math.inf
 
-    return weight
+    def _history(self, piece: int) -> list[tuple[bytes, bytes, float]]:
+        """The outer symbols and next rank at each step to a piece; empty if no merges reach it."""
+        if piece not in self.histories:
+            symbols, steps = [char.encode() for char in self.surfaces[piece].decode()], []
+            while not steps or steps[-1][2] < math.inf:
+                ranks = [self.ranks.get(a + b, math.inf) for a, b in pairwise(symbols)]
+                steps.append((symbols[0], symbols[-1], rank := min(ranks, default=math.inf)))
+                if rank < math.inf:
+                    at = ranks.index(rank)
+                    symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            self.histories[piece] = steps if len(symbols) == 1 else []
+        return self.histories[piece]
