@@ -13,7 +13,6 @@ MinHash; Koslicki and Zabeti, 2019), with items partitioned by size (Zhu et al.,
 Candidates are verified on the shingles themselves.
 """
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,20 +88,23 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _per_shingle(words: Column, width: int, make: Callable[..., Column]) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.array_size(words) - width, F.lit(0)))
-    shingles = F.transform(starts, lambda at: make(*(F.get(words, at + i) for i in range(width))))
-    return F.when(F.array_size(words) > 0, shingles)
+def _shingles(words: Column, width: int) -> Column:
+    """Each run of words as a struct. Fewer words give one with nulls, which hashing skips."""
+    count = F.greatest(F.array_size(words) - width + 1, F.lit(1))
+    return F.arrays_zip(*[F.slice(words, i + 1, count).alias(str(i)) for i in range(width)])
 
 
 def _shingle_texts(words: Column, width: int) -> Column:
-    return _per_shingle(words, width, lambda *run: F.concat_ws(" ", *run))
+    def spell(shingle: Column) -> Column:
+        return F.concat_ws(" ", *[shingle[str(i)] for i in range(width)])
+
+    return F.transform(_shingles(words, width), spell)
 
 
 def _signatures(items: DataFrame, share: Column, width: int, keep: Keep) -> DataFrame:
     """One row per item and minimum, with the number of its minima that a leak must show."""
-    hashes = F.array_distinct(_per_shingle(F.col("words"), width, F.xxhash64))
-    entries = items.select("item", hashes.alias("hashes")).select(
+    hashes = F.transform(_shingles(F.col("words"), width), lambda shingle: F.xxhash64(shingle))
+    entries = items.select("item", F.array_distinct(hashes).alias("hashes")).select(
         "item", F.array_size("hashes").alias("size"), F.explode("hashes").alias("hash")
     )
     common = entries.groupBy("hash").count().where(F.col("count") > MAX_SHARING_ITEMS)
@@ -133,8 +135,9 @@ def _candidates(docs: DataFrame, index: DataFrame, width: int, keep: Keep) -> Da
     nothing = F.lit(None).cast("bigint")
     texts = docs.select(row_key().alias("row"), _words("text").alias("words"))
     texts = texts.withColumn("ceiling", F.greatest(nothing, nothing, *ceilings))
-    hashes = F.explode(_per_shingle(F.col("words"), width, F.xxhash64)).alias("hash")
-    sketches = texts.select("row", "ceiling", hashes).where("hash <= ceiling").drop("ceiling")
+    shingles = texts.select("row", "ceiling", F.explode(_shingles(F.col("words"), width)))
+    hashed = shingles.withColumn("hash", F.xxhash64("col"))
+    sketches = hashed.where("hash <= ceiling").select("row", "hash")
 
     minima = index.select("hash", "item", "min_hits")
     hits = balanced_join(sketches, minima, ["hash"], left_is_bulky=True)
