@@ -1,7 +1,7 @@
 """Whole experiments: train several models under one run id, and judge what the run stored."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from urllib.parse import unquote
@@ -82,7 +82,7 @@ def compare_encoder_sets(
     run = Run.start(spark, output_dir, run_id)
     settings = replace(load_settings(spark, config), projection=projection)
 
-    def try_set(label: str, names: Sequence[str]) -> list[tuple]:
+    def fits_of(label: str, names: Sequence[str]) -> list[Callable[[], tuple]]:
         pair = EncoderPair.load(read_input(spark, data_dir, "encoder_files"), names)
         matrix = _stored_matrix(spark, data_dir, run.output, label, pair, load_matrices)
         splits = {row.split: row for row in baseline_scores(matrix, "label").collect()}
@@ -99,10 +99,11 @@ def compare_encoder_sets(
             test_rmse = run.submit(name, predicted).agg(F.sqrt(scoring.mean_squared_error()))
             return label, model, *facts, _dev_rmse(run.reported(name)), test_rmse.first()[0]
 
-        return side_by_side(spark, [partial(fit, model) for model in models])
+        return [partial(fit, model) for model in models]
 
-    outcomes = side_by_side(spark, [partial(try_set, *item) for item in encoder_sets.items()])
-    return small_result(spark, [row for rows in outcomes for row in rows], _COMPARISON)
+    # Sets may share an encoder and so its cache. They are encoded in turn, and fitted side by side.
+    fits = [fit for label, names in encoder_sets.items() for fit in fits_of(label, names)]
+    return small_result(spark, side_by_side(spark, fits), _COMPARISON)
 
 
 def _stored_matrix(
