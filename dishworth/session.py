@@ -66,9 +66,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in values}
+    # What another thread's block has just set is for that block to take back.
+    before = {key: value for key, value in before.items() if value != values[key]}
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, values[key])
         yield
     finally:
         for key, value in before.items():
