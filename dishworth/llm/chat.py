@@ -35,7 +35,7 @@ def format_turns(
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and repeated rows are all kept. Rows without an id are one conversation. A long conversation is
-    shared among tasks in stretches of STRETCH_TURNS turn numbers; `is_split` marks its rows.
+    shared among tasks by its `stretch` of STRETCH_TURNS turn numbers; `is_split` marks its rows.
     """
     turns = _with_states(conversations)
     role, state = F.col("role"), F.col("state")
@@ -49,6 +49,7 @@ def format_turns(
         _segments(template).alias("segments"),
         problem.alias("problem"),
         (F.col("is_last") & role.isin(*template.final_states)).alias("completes"),
+        "stretch",
         "is_split",
     )
 
@@ -126,7 +127,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
         while some := list(islice(summaries, 4096)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    whole = formatted.where("NOT is_split")
+    # Unlike repartitioning, a window moves no rows that are together already.
+    in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy("position"))
+    whole = formatted.where("NOT is_split").withColumn("position", in_stretch)
     split = formatted.where("is_split").repartition("conv_id")
     one, other = (rows.sortWithinPartitions("conv_id", "position") for rows in (whole, split))
     return one.mapInArrow(summarise, schema).union(other.mapInArrow(summarise, schema))

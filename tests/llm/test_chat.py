@@ -112,7 +112,7 @@ def test_a_hot_conversation_is_formatted_by_several_tasks(spark, as_at_scale, mo
     formatted = format_turns(_conversations(spark, rows))
     hot = formatted.withColumn("task", F.spark_partition_id()).where("conv_id = 0").collect()
     assert len({turn.task for turn in hot}) > 1 and not any(turn.problem for turn in hot)
-    _assert_round_trip(formatted, rows)
+    _assert_round_trip(formatted.repartition(5), rows)
 
 
 def test_an_empty_table_has_no_conversations(spark):
