@@ -17,7 +17,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents that are more likely than not in one of the corpus's languages.
 
     The languages are learned from the rows with a `lang`; the others are judged all the same. Null
-    texts and those without a letter go. Repeated rows share their fate.
+    texts, those without a letter and those in an unlearned script go, with all their copies.
     """
     apply_defaults(spark)
     return language.keep_languages(docs, language.fit_languages(docs))

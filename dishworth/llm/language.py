@@ -108,16 +108,18 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    max_bits_per_byte: float = 12.0,
 ) -> DataFrame:
     """The unchanged rows that are in one of `languages`, by default any, with at least `min_score`.
 
-    Null texts and those without a letter go. A model without languages can reject no others.
+    Null texts and those without a letter go. So does a text whose best code is far longer than the
+    text itself, as in a script that no language has. A model without languages rejects no others.
     """
     if not model.trees:
         return docs.where(_has_letter())
     verdict, wanted = _verdict(model), list(model.trees if languages is None else languages)
     is_wanted = verdict["lang_pred"].isin(wanted) & (verdict["score"] >= min_score)
-    return docs.where(_has_letter() & is_wanted)
+    return docs.where(_has_letter() & is_wanted & (verdict["bits_per_byte"] <= max_bits_per_byte))
 
 
 def _has_letter() -> Column:

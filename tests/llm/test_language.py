@@ -8,6 +8,7 @@ import pytest
 
 from dishworth.llm import jobs, language
 from dishworth.llm.language import fit_languages, identify_languages, keep_languages
+from dishworth.llm.tables import read_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 from tests.support import input_rows, rows_of
@@ -88,6 +89,12 @@ def test_odd_rows_get_a_verdict_from_their_whole_text(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["en"]).collect()] == [6, 6]
 
 
+def test_a_script_that_no_language_has_is_rejected(spark, sample_dir):
+    model = fit_languages(read_table(spark, sample_dir, "documents"))
+    texts = ["The quick brown fox jumps over 13 lazy dogs.", "Привет, как дела?", "今日は良い天気"]
+    assert [row.doc_id for row in keep_languages(documents(spark, texts), model).collect()] == [0]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     docs = documents(spark, [(n, "same words", name) for n, name in enumerate("cab")])
     model = fit_languages(docs)
