@@ -1,17 +1,14 @@
 """Total orders and row positions without a single-task sort."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishworth.operators.batches import small_result
 from dishworth.operators.evaluation import with_serial
+from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import materialize
 
-MAX_BROADCAST_SPANS = 100_000
-
 
 def range_sorted(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort across partitions, so that files written from the result are in order.
@@ -45,21 +42,9 @@ def with_position(
     spans = numbered.groupBy(*within, "_part").agg(
         F.count("*").alias("rows"), F.min("_serial").alias("first")
     )
-    position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return numbered.join(_shifts(spans, within), [*within, "_part"]).select(*rows.columns, position)
-
-
-def _shifts(spans: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per group and partition, what turns a row's serial into its position."""
+    # A group has one span per partition at most. Its shift turns a row's serial into its position.
     key = [*within, "_part"]
-    few = spans.orderBy(*key).take(MAX_BROADCAST_SPANS + 1)
-    if len(few) > MAX_BROADCAST_SPANS:
-        rows_so_far = F.sum("rows").over(Window.partitionBy(*within).orderBy("_part"))
-        return spans.select(*key, (rows_so_far - F.col("rows") - F.col("first")).alias("_shift"))
-
-    shifts, rows_before = [], Counter()
-    for *group, part, rows, first in few:
-        shifts.append((*group, part, rows_before[tuple(group)] - first))
-        rows_before[tuple(group)] += rows
-    fields = f"{spans.select(*key).schema.toDDL()}, _shift bigint"
-    return F.broadcast(small_result(spans.sparkSession, shifts, fields))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*within).orderBy("_part"))
+    shifts = spans.select(*key, (rows_so_far - F.col("rows") - F.col("first")).alias("_shift"))
+    shifted = balanced_join(numbered, materialize(shifts), key, left_is_bulky=True)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

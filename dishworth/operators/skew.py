@@ -43,7 +43,7 @@ def balanced_join(
     Left keys may be hot; set `right_repeats` if right keys may be too. A right side that is
     found to be small is broadcast, and then nothing is counted or salted. Small means within the
     session's broadcast threshold as stored, and within MAX_BROADCAST_BYTES when unpacked. To spare
-    texts or pictures a shuffle, `left_is_bulky` lets the second bound alone decide.
+    a large left side its shuffle, `left_is_bulky` lets the second bound alone decide.
     """
     on = list(on)
     right_repeats = right_repeats and how in ("inner", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dishworth.functions import paths
 from dishworth.models.moments import moments_by_split
-from dishworth.operators import ordering, series
+from dishworth.operators import ordering, series, skew
 from dishworth.operators.batches import small_result
 from dishworth.operators.filters import select_where
 from dishworth.operators.joins import JoinSide, left_join_all
@@ -104,9 +104,9 @@ def test_a_lot_is_found_by_narrowing_in_several_passes(spark):
         assert nth_lot(lots, rank, counts, lots_to_fetch=1) == ordered[rank]
 
 
-@pytest.mark.parametrize("within, spans", [([], 100), (["group"], 100), (["group"], 3)])
-def test_positions_run_on_across_partitions(spark, monkeypatch, within, spans):
-    monkeypatch.setattr(ordering, "MAX_BROADCAST_SPANS", spans)
+@pytest.mark.parametrize("within, limit", [([], 1 << 20), (["group"], 1 << 20), (["group"], -1)])
+def test_positions_run_on_across_partitions(spark, monkeypatch, within, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     rows = spark.range(500).selectExpr(
         "if(id < 400, 'big', string(id % 7)) AS group", "hash(id) AS key"
     )
