@@ -139,7 +139,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     wanted = nodes.select(F.col("node").alias("doc_id"), "signature")
     texts = balanced_join(docs, wanted, ["doc_id"], left_is_bulky=True)
     full_set = map_texts("text", pack, "binary").alias("shingles")
-    return texts.select(F.col("doc_id").alias("node"), "signature", full_set)
+    return texts.select(F.col("doc_id").alias("node"), "signature", full_set).distinct()
 
 
 def _estimate_matcher(sketcher: Sketcher, threshold: float) -> Matcher:
