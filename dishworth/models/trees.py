@@ -12,8 +12,14 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +60,7 @@ class TreeData:
     train: DataFrame
     dev: DataFrame | None
     mean: float
+    width: int
 
 
 @dataclass(frozen=True)
@@ -104,17 +111,17 @@ def tree_data(examples: DataFrame) -> Iterator[TreeData]:
         # MLlib samples rows by their position. Stored files keep that position when an executor
         # is lost, whereas a recomputed shuffle does not.
         rows = keep(rows.hint("rebalance"))
-        totals = rows.groupBy("split").agg(F.struct(F.count("*"), F.avg("label")))
-        totals = dict(totals.collect())
+        figures = F.struct(F.count("*"), F.avg("label"), F.max(F.size("features")))
+        totals = dict(rows.groupBy("split").agg(figures).collect())
         if TRAIN not in totals:
             raise ValueError("there are no usable train rows to fit trees on")
-        count, mean = totals[TRAIN]
+        count, mean, width = totals[TRAIN]
         centred = (F.col("label") - mean).alias("label")
         rows = rows.select("split", centred, array_to_vector("features").alias("vector"))
         # Every level of every tree is a job of its own, so needless tasks cost dearly.
         with cached(rows.coalesce(math.ceil(count / MIN_ROWS_PER_TASK))) as rows:
             dev = rows.where(in_split(DEV)) if DEV in totals else None
-            yield TreeData(rows.where(in_split(TRAIN)), dev, mean)
+            yield TreeData(rows.where(in_split(TRAIN)), dev, mean, width)
 
 
 def fit_trees(
@@ -125,7 +132,7 @@ def fit_trees(
     """Boost until the dev error has stalled, and keep the trees up to its best round."""
     trees, errors, residuals = [], [], data.train
     for number in range(settings.max_rounds):
-        trees.append(_grow_tree(residuals, settings, number))
+        trees.append(_grow_tree(residuals, data.width, settings, number))
         model, rounds, stalled = _ensemble(trees, settings.eta), len(trees), False
         if data.dev is not None:
             errors.append(_rmse(model, data.dev))
@@ -187,20 +194,23 @@ def load_best(spark: SparkSession, folder: str) -> tuple[BoostedTrees, float]:
 
 
 def _grow_tree(
-    residuals: DataFrame, settings: BoostingSettings, number: int
+    residuals: DataFrame, width: int, settings: BoostingSettings, number: int
 ) -> DecisionTreeRegressionModel:
-    """One regression tree. Unlike MLlib's plain one, a single boosting round can sample."""
-    single_round = GBTRegressor(
-        featuresCol="vector",
-        maxIter=1,
-        maxDepth=settings.max_depth,
+    """One tree on a sample of the rows and features. The other features are set to 0."""
+    random = np.random.default_rng([settings.seed, number])
+    is_used = random.permutation(width) < math.ceil(settings.colsample * width)
+    mask = ElementwiseProduct(scalingVec=1.0 * is_used, inputCol="vector", outputCol="features")
+    # Unlike MLlib's plain tree, a forest of one can sample rows.
+    forest = RandomForestRegressor(
+        numTrees=1,
+        bootstrap=False,
         subsamplingRate=float(settings.subsample),
-        featureSubsetStrategy=str(float(settings.colsample)),
+        maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
-        seed=settings.seed + (number << 20),
+        seed=int(random.integers(1 << 62)),
     )
-    return single_round.fit(residuals).trees[0]
+    return forest.fit(mask.transform(residuals)).trees[0]
 
 
 def _ensemble(trees: Sequence[DecisionTreeRegressionModel], eta: float) -> GBTRegressionModel:
