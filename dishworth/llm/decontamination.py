@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dishworth.functions.binding import let
 from dishworth.llm.tables import attach_findings, row_key
-from dishworth.operators.evaluation import unused_name
+from dishworth.operators.evaluation import compute_once, unused_name
 from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import Keep, scratch
 
@@ -133,7 +133,7 @@ def _candidates(docs: DataFrame, index: DataFrame, width: int, keep: Keep) -> Da
     partitions = index.groupBy("partition").agg(F.min("min_words"), F.max("hash")).collect()
     ceilings = [F.when(F.array_size("words") >= least, top) for _, least, top in partitions]
     nothing = F.lit(None).cast("bigint")
-    texts = docs.select(row_key().alias("row"), _words("text").alias("words"))
+    texts = compute_once(docs.select(row_key().alias("row"), "text"), _words("text").alias("words"))
     texts = texts.withColumn("ceiling", F.greatest(nothing, nothing, *ceilings))
     shingles = texts.select("row", "ceiling", F.explode(_shingles(F.col("words"), width)))
     hashed = shingles.withColumn("hash", F.xxhash64("col"))
