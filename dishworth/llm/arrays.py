@@ -28,6 +28,8 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def on_blocks(texts: pa.Array) -> pa.Array:
+        # A worker outlives its task, and would hold on to the most that any operator ever used.
+        pa.default_memory_pool().release_unused()
         blocks = _blocks(texts.fill_null(""), block_bytes)
         return pa.concat_arrays([compute(block) for block in blocks])
 

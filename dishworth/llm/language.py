@@ -24,7 +24,7 @@ from dishworth.storage.workspace import scratch
 UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 START = 0xFF
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 512 << 10
 LOTS = 1 << 52
 
 
@@ -142,7 +142,7 @@ def _verdict(model: LanguageModel) -> Column:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    judged = map_texts("text", judge, schema, 8 * WINDOW_BYTES)
+    judged = map_texts("text", judge, schema, 4 * WINDOW_BYTES)
     return F.when(_has_letter(), judged).otherwise(undetermined)
 
 

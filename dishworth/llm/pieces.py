@@ -14,8 +14,8 @@ from dishworth.llm.transducer import PieceTransducer
 from dishworth.storage import filesystem
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The more text a block has, the more of its words repeat and are solved only once.
-BLOCK_BYTES = 3 << 20
+# A larger block solves more repeated words only once, but needs some 50 times its size in memory.
+BLOCK_BYTES = 768 << 10
 
 
 def load_transducer(spark: SparkSession, model_path: str | None = None) -> PieceTransducer:
