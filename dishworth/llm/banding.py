@@ -22,9 +22,11 @@ from dishworth.operators.batches import to_arrow
 from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import Keep, materialize, scratch
 
-# A bucket or family is dealt into blocks of about this many nodes and payload bytes at most.
-BLOCK_NODES = 512
-BLOCK_BYTES = 8 << 20
+# A large bucket or family is dealt into this many blocks: more would only copy its members to more
+# tiles. Beyond the bounds on a block's nodes and payload bytes, it gets as many as it needs.
+USUAL_BLOCKS = 32
+MIN_BLOCK_NODES, MAX_BLOCK_NODES = 64, 2048
+MAX_BLOCK_BYTES = 8 << 20
 # A candidate is dropped only if its estimate is this many standard errors short of the threshold.
 SAFETY_ERRORS = 5
 
@@ -129,7 +131,9 @@ def _families(relatives: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _blocks(nodes: Column, payload_bytes: Column) -> Column:
-    return F.ceil(F.greatest(nodes / BLOCK_NODES, payload_bytes / BLOCK_BYTES)).alias("blocks")
+    usual = F.least(nodes / MIN_BLOCK_NODES, F.lit(USUAL_BLOCKS))
+    needed = F.greatest(usual, nodes / MAX_BLOCK_NODES, payload_bytes / MAX_BLOCK_BYTES)
+    return F.ceil(needed).alias("blocks")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
