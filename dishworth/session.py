@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     # The JVM never compiles longer methods, such as whole-stage code for two dozen typed cells.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Texts and pictures are long, and a Python worker holds several copies of its batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
     # JSON allows a key to repeat; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
