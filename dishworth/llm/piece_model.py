@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 # The kinds of piece and of model, as the file format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# How pieces spell a space.
+SPACE_MARK = "\u2581"
 
 
 @dataclass(frozen=True)
@@ -24,24 +26,31 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool = True
     trims_spaces: bool = False
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a unigram or BPE model with byte fallback and the identity normaliser."""
+        """Read a unigram or BPE model whose pieces mark the starts of words."""
         parts = list(_fields(content))
         pieces = tuple(_piece(dict(_fields(value))) for number, value in parts if number == 1)
-        trainer, normaliser = (dict(_fields(dict(parts).get(number, b""))) for number in (2, 3))
+        trainer, normaliser = _settings(parts, 2), _settings(parts, 3)
         model_type, marks_word_ends = trainer.get(3, UNIGRAM), trainer.get(24, False)
-        character_map, escapes_spaces = normaliser.get(2), normaliser.get(5, True)
+        character_map, escapes_spaces = normaliser.get(2, b""), normaliser.get(5, True)
 
         kinds = [piece.kind for piece in pieces]
-        if kinds.count(BYTE) != 256 or not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError("the model needs byte fallback, and no user-defined or unused pieces")
-        is_plain = escapes_spaces and not character_map and not marks_word_ends
-        if model_type not in (UNIGRAM, BPE) or not is_plain:
-            raise ValueError("only unigram and BPE models with the identity normaliser are read")
+        if UNKNOWN not in kinds or kinds.count(BYTE) not in (0, 256):
+            raise ValueError("a model needs an unknown piece, and byte fallback needs all bytes")
+        if model_type not in (UNIGRAM, BPE) or UNUSED in kinds:
+            raise ValueError("only unigram and BPE models without unused pieces are read")
+        if marks_word_ends or not escapes_spaces:
+            raise ValueError("the pieces must mark the starts of words")
         adds_space, trims_spaces = (bool(normaliser.get(number, True)) for number in (3, 4))
-        return cls(pieces, model_type == BPE, adds_space, trims_spaces)
+        return cls(pieces, model_type == BPE, adds_space, trims_spaces, character_map)
+
+
+def _settings(parts: list[tuple[int, int | bytes]], wanted: int) -> dict:
+    """The fields of an inner message. If it is given in several parts, later values count."""
+    return dict(_fields(b"".join(value for number, value in parts if number == wanted)))
 
 
 def _piece(fields: dict) -> Piece:

@@ -33,7 +33,9 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
 
     The ids are those of SentencePiece itself, for the whole text, without marks of its beginning
     and end. Strings such as `</s>` are ordinary text. A null or empty text has no tokens. The round
-    trip fails only where the normaliser loses something: it reads U+2581 as a space.
+    trip fails only where the model loses something: by reading U+2581 as a space, by its character
+    map or trimming of spaces, or by an unknown character if it has no byte fallback. Repeated rows
+    are encoded alike, and columns of these three names are replaced.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from bytes to piece ids.
 
-The lexicon is a trie of the pieces' bytes that emits an id and starts over at each piece's end,
-with costly fallback arcs for single bytes. Composed with a normalised text it gives a lattice,
-whose shortest path in the tropical semiring (minimum over paths, sum along a path) is the encoding.
+It is a cascade of the normaliser and a lexicon, a trie of the pieces' bytes that emits an id and
+starts over at each piece's end, with costly fallback arcs for single bytes. Composed with a text it
+gives a lattice, whose shortest path in the tropical semiring (minimum over paths, sum along a path)
+is the encoding.
 
 A unigram model weighs a piece by its score. The scores of a BPE model are only ranks of merges, and
 no weights on single pieces reproduce it. But a sequence of pieces is BPE's own exactly if every two
@@ -19,9 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dishworth.llm.arrays import Lists, flat_bytes, offsets_of, owners_of, to_binaries, to_lists
-from dishworth.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
+from dishworth.llm.automata import Trie, compose, inside, leftmost
+from dishworth.llm.normaliser import Normaliser
+from dishworth.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    Piece,
+    PieceModel,
+)
 
-SPACE_MARK = "\u2581"
 UNKNOWN_TEXT = " \u2047 "
 # Up to this many bytes into a segment, all segments advance together.
 SWEEP_DEPTH = 255
@@ -32,83 +43,78 @@ class PieceTransducer:
     """The compiled model. It is small, and travels with the tasks."""
 
     def __init__(self, model: PieceModel):
-        self.adds_space, self.trims_spaces = model.adds_space, model.trims_spaces
-        self.surfaces = [_surface(piece) for piece in model.pieces]
-        self.kinds = np.array([piece.kind for piece in model.pieces])
-        scores = np.array([piece.score for piece in model.pieces])
-        normal = np.flatnonzero(self.kinds == NORMAL).tolist()
+        self.normaliser, self.n_ids, pieces = Normaliser(model), len(model.pieces), model.pieces
+        if all(piece.kind != BYTE for piece in pieces):
+            # Arcs beyond the model's ids keep the lattice connected, and are emitted as unknown.
+            pieces += tuple(Piece(f"<0x{byte:02X}>", kind=BYTE) for byte in range(256))
+        self.surfaces = [_surface(piece) for piece in pieces]
+        self.kinds = np.array([piece.kind for piece in pieces])
+        self.is_marked = np.array([piece.text.startswith(SPACE_MARK) for piece in pieces])
+        scores = np.array([piece.score for piece in pieces])
         piece_weights = np.zeros(len(scores)) if model.is_bpe else -scores
         self.weights = np.where(self.kinds == BYTE, piece_weights.max() + 10, piece_weights)
-        ranks = {self.surfaces[i]: -model.pieces[i].score for i in normal if model.is_bpe}
+        normal, self.unknown = self._of_kind(NORMAL), self._of_kind(UNKNOWN)[0]
+        ranks = {self.surfaces[i]: -pieces[i].score for i in normal if model.is_bpe}
         self.pair_weights = _PairFilter(self.surfaces, ranks)
 
-        arcs, outputs = {}, {}
+        self.lexicon = Trie({self.surfaces[i]: i for i in self._of_kind(BYTE) + normal})
         self.joins = np.zeros(1 << 16, bool)
-        for piece in [*np.flatnonzero(self.kinds == BYTE), *normal]:
-            state, surface = 0, self.surfaces[piece]
-            for byte in surface:
-                state = arcs.setdefault(state << 8 | byte, len(arcs) + 1)
-            outputs[state] = piece
-            for first, second in zip(surface, surface[1:]):
-                self.joins[first << 8 | second] = True
-        # Arc i, known by its state and byte, leads to state i + 1.
-        self.arcs = pd.Index(list(arcs))
-        self.outputs = np.full(len(arcs) + 1, -1, np.int32)
-        self.outputs[list(outputs)] = list(outputs.values())
+        self.joins[[a << 8 | b for i in normal for a, b in pairwise(self.surfaces[i])]] = True
+        symbols = [i for i in self._of_kind(USER_DEFINED) if " " not in pieces[i].text]
+        self.symbols = Trie({self.surfaces[i]: i for i in symbols}) if symbols else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text.
 
         Every path passes between two bytes that no piece joins. So the lattice falls into segments
-        of about a word, and each distinct one is solved once.
+        of about a word, and each distinct one is solved once. A user-defined piece is a segment of
+        its own wherever it occurs.
         """
-        data, offsets = self._normalise(texts)
+        data, offsets = self.normaliser(texts)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
+        first, last, symbols = np.zeros((3, 0), np.int32)
+        if self.symbols:
+            first, last, symbols = leftmost(compose(self.symbols, data, offsets))
+            is_cut &= ~inside(first, last, len(is_cut))
+        is_cut[offsets] = is_cut[first] = is_cut[last + 1] = True
         cuts = np.flatnonzero(is_cut)
+
         segments = to_binaries(data, cuts).dictionary_encode()
-        paths = to_lists(*self._shortest_paths(*flat_bytes(segments.dictionary)))
-        paths = paths.take(segments.indices)
-        return to_lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+        solved = to_lists(*self._shortest_paths(*flat_bytes(segments.dictionary)))
+        fixed = to_lists(symbols, np.arange(len(symbols) + 1))
+        chosen = np.array(segments.indices)
+        chosen[np.searchsorted(cuts, first)] = len(solved) + np.arange(len(fixed))
+        paths = pa.concat_arrays([solved, fixed]).take(chosen)
+        ends = paths.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return to_lists(*self._with_unknowns(paths.values.to_numpy(), ends))
 
     def decode(self, encodings: pa.Array) -> pa.Array:
         """The bytes of each list of ids. A null id, or one that the model lacks, is unknown."""
-        unknown = np.flatnonzero(self.kinds == UNKNOWN)[0]
         ids = encodings.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self.kinds)), ids, unknown)
+        ids = np.where((ids >= 0) & (ids < self.n_ids), ids, self.unknown)
         lists = offsets_of(pc.list_value_length(encodings).fill_null(0).to_numpy())
         data, starts = flat_bytes(pa.array(self.surfaces).take(ids))
-        offsets = starts[lists]
-
-        has_added_space = (np.diff(offsets) > 0) & self.adds_space
-        firsts = offsets[:-1][has_added_space]
-        first_ids = ids[np.searchsorted(starts, firsts, "right") - 1]
-        has_added_space[has_added_space] = (data[firsts] == 32) & (self.kinds[first_ids] == NORMAL)
-        data = np.delete(data, offsets[:-1][has_added_space])
-        return to_binaries(data, offsets - offsets_of(has_added_space))
-
-    def _normalise(self, texts: pa.Array) -> Lists:
-        if self.trims_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), " +", " ")
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self.adds_space:
-            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
-        return flat_bytes(texts)
-
-    def _compose(self, data: np.ndarray, segment_end: np.ndarray) -> np.ndarray:
-        """The arcs of the lattice, as rows of first bytes, last bytes and pieces."""
-        first = np.arange(len(data), dtype=np.int32)
-        last, state, arcs = first, np.zeros(len(data), np.int64), [np.zeros((3, 0), np.int32)]
-        while len(first):
-            state = self.arcs.get_indexer(state << 8 | data[last]) + 1
-            piece = self.outputs[state]
-            emits = np.flatnonzero(piece >= 0)
-            arcs.append([first[emits], last[emits], piece[emits]])
-            alive = np.flatnonzero((state > 0) & (last + 1 < segment_end[first]))
-            first, last, state = first[alive], last[alive] + 1, state[alive]
-        return np.concatenate(arcs, axis=1)
+
+        # A text's first piece loses its space. With trimming, so do the next, until one shows.
+        is_marked, trims = self.is_marked[ids], self.normaliser.trims_spaces
+        shown = offsets_of(np.diff(starts) - is_marked) if trims else starts
+        is_leading = shown[:-1] == np.repeat(shown[lists[:-1]], np.diff(lists))
+        losers = np.flatnonzero(is_leading & is_marked & (trims or self.normaliser.adds_space))
+        offsets = starts[lists] - np.searchsorted(losers, lists)
+        return to_binaries(np.delete(data, starts[losers]), offsets)
+
+    def _of_kind(self, kind: int) -> list[int]:
+        return np.flatnonzero(self.kinds == kind).tolist()
+
+    def _with_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> Lists:
+        """Without byte fallback, each run of bytes that no piece covers is one unknown piece."""
+        is_known = ids < self.n_ids
+        if is_known.all():
+            return ids, offsets
+        stays = np.append(is_known, True) | np.append(True, is_known)
+        stays[offsets] = True
+        return np.where(is_known, ids, self.unknown)[stays[:-1]], offsets_of(stays)[offsets]
 
     def _shortest_paths(self, data: np.ndarray, offsets: np.ndarray) -> Lists:
         """Relax the arcs in the order of their ends, and walk back from each segment's end.
@@ -116,7 +122,7 @@ class PieceTransducer:
         One best arc per position is enough, since the filter lets only one path reach each.
         """
         pair_weights, size, segment = self.pair_weights, len(self.kinds), owners_of(offsets)
-        first, last, pieces = self._compose(data, offsets[1:][segment])
+        first, last, pieces = compose(self.lexicon, data, offsets)
         depth = np.minimum(np.arange(len(data)) - offsets[segment], SWEEP_DEPTH).astype(np.uint8)
         by_depth = np.argsort(depth[last], kind="stable")
         *layers, deep = np.split(by_depth, np.bincount(depth[last], minlength=256).cumsum()[:-1])
