@@ -27,6 +27,9 @@ GIVEN_NAMES = {
 # Forms of address, after which capitalised words are taken for a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
+# The lower-case words that can lead a surname.
+PARTICLES = "bin, da, de, de la, del, di, dos, du, van, van den, van der, von, von der".split(", ")
+
 # The consonants and vowels that made-up words are built of.
 ALPHABETS = {
     "LATIN": ("bdfghklmnprstvz", "aeiou"),
@@ -35,4 +38,8 @@ ALPHABETS = {
 }
 
 # Surname endings that show the bearer's gender, and which a surrogate therefore keeps.
-GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ου ος ης ας".split()
+GENDERED_ENDINGS = """
+    ová ova eva skaya ska dóttir ov ev sky ski
+    ова ева ина ская ов ев ин ский
+    ου ος ης ας
+""".split()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishworth.llm import surrogates
-from dishworth.llm.names import GIVEN_NAMES, TITLES
+from dishworth.llm.names import GIVEN_NAMES, PARTICLES, TITLES
 from dishworth.llm.spans import SpanPattern, find_spans, outermost, replace_spans, with_text
 from dishworth.llm.tables import attach_findings
 from dishworth.operators.skew import balanced_join
@@ -48,12 +48,16 @@ IDENTIFIERS = {
 }
 
 _NAME_WORD = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]++"
-_NAME_WORDS = rf"{_NAME_WORD}(?:-{_NAME_WORD})?"
-_GIVEN = rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?iu:{'|'.join(_GIVEN_NAMES)})"
-# A name follows a title, or starts with a known given name and goes on with another word.
+_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+# Initials, a particle, and a letter with an apostrophe can come before a surname's own words.
+_LEAD_IN = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) )?(?:\p{{L}}['’])?"
+_SURNAME = rf"(?!{_TITLE}){_LEAD_IN}{_NAME_WORD}(?:-{_NAME_WORD})?"
+_GIVEN = rf"(?=\p{{Lu}}\p{{Ll}}++[ -]{_LEAD_IN}\p{{Lu}})(?iu:{'|'.join(_GIVEN_NAMES)})"
+# A name follows titles, or starts with a known given name and goes on with another word. It takes
+# in one more capitalised word unless that starts the next name.
 FULL_NAME = SpanPattern(
-    rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?=({_GIVEN}) (?!\1)))"
-    rf"((?:{_GIVEN} ){{0,3}}{_NAME_WORDS})",
+    rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}|(?=({_GIVEN})[ -](?!\1)))"
+    rf"((?:{_GIVEN}[ -]){{0,3}}{_SURNAME}(?: (?!{_GIVEN}[ -]){_SURNAME})?)",
     group=2,
 )
 
@@ -65,7 +69,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     surrogates of the same kind, script and format; check digits hold where they held, and names
     keep their gender. One value has one surrogate throughout the corpus, however it is written,
     and a name's words are also replaced where a document uses them alone. Different values have
-    different surrogates, and none but a given name is a value that the corpus really holds.
+    different surrogates, and none but a given name is a value that the corpus really holds. A name
+    is found by a title or a listed given name; its initials and particles stay.
 
     Surrogates follow from the secret `key`. Spans count code points of the original text, and
     `n_chars` follows a changed text. Null and empty texts stay as they are, without entities.
@@ -89,7 +94,8 @@ def _mentions(docs: DataFrame, keep: Keep) -> DataFrame:
     kind, lowered = F.col("kind"), F.lower("value")
     patterns = {"name": FULL_NAME, "word": SpanPattern(_NAME_WORD)}
     spans = keep(find_spans(docs.where(FULL_NAME.occurs_in(F.col("text"))), patterns))
-    in_names = spans.where(kind == "name").select("row", F.explode(F.split(lowered, "[ -]")))
+    name_words = F.transform(F.regexp_extract_all("value", F.lit(_NAME_WORD), 0), F.lower)
+    in_names = spans.where(kind == "name").select("row", F.explode(name_words))
     words = spans.where(kind == "word").withColumn("word", lowered)
     words = words.join(in_names.toDF("row", "word"), ["row", "word"], "semi").drop("word")
     names = words.withColumn(

@@ -26,13 +26,23 @@ ENTITIES = {
     "2001:db8::ff00:42:8329": "ipv6",
 }
 STORY = "Anna Weber met Dr. Okafor and Иван Петров. Weber told ANNA of Ольга Иванова and Okafor."
+# Texts with names, and the words of each that must change. All else must stay.
+NAMED = {
+    "John F. Quillby left.": "John Quillby",
+    "Ask Ms. J.R. Oddvale now.": "Oddvale",
+    "Juan de la Zorbeda came. De nada, Zorbeda.": "Juan Zorbeda",
+    "Mary O'Brannick and Pierre d’Orvanne": "Mary Brannick Pierre Orvanne",
+    "Frau Prof. Dr. Ilsabeth van der Twiel spoke.": "Ilsabeth Twiel",
+    "Carlos Mendrano Lupez Anna Wexel Dr. Obrun": "Carlos Mendrano Lupez Anna Wexel Obrun",
+    "Marie-Claire Dubrel-Fanton and Petra Zelkova": "Marie Claire Dubrel Fanton Petra Zelkova",
+}
 CLEAN = ["Issue 1.2.3.4.5 of 2023-06-08 costs 1234.50", "Mark my words. The Weber grill", "", None]
 
 
 @pytest.fixture(scope="module")
 def rewritten(spark):
     """Each made-up text with its result."""
-    texts = [f"é😀 {value}, then." for value in ENTITIES] + [STORY, *CLEAN]
+    texts = [f"é😀 {value}, then." for value in ENTITIES] + [STORY, *NAMED, *CLEAN]
     texts += ["JO.DOE7@MAIL.EXAMPLE.COM", f"{prose(1, 150_000)} 192.0.2.17"]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, STORY, None, None)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
@@ -95,6 +105,14 @@ def test_names_keep_gender_script_and_references(rewritten):
     assert story["n_chars"] == len(story["text"])
 
 
+@pytest.mark.parametrize("text", NAMED)
+def test_no_part_of_a_longer_name_is_left(rewritten, text):
+    parts = (re.split(r"(\W+)", one) for one in (text, rewritten[text]["text"]))
+    changes = {old: new for old, new in zip(*parts, strict=True) if old != new}
+    assert set(changes) == set(NAMED[text].split())
+    assert all(new.endswith("ova") for old, new in changes.items() if old.endswith("ova"))
+
+
 @pytest.mark.parametrize("text", CLEAN)
 def test_clean_texts_stay(rewritten, text):
     assert (rewritten[text]["text"], rewritten[text]["entities"]) == (text, [])
