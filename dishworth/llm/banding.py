@@ -2,7 +2,8 @@
 
 1. One scan sketches every text, and documents with equal shingle sets become one node.
 2. Nodes that share a band of minima are candidates. Those whose signatures also estimate a
-   similarity near the threshold or above it are connected into families.
+   similarity near the threshold or above it are connected into families. Buckets and families
+   that boilerplate has crowded are thinned out by an exact filter.
 3. Only the texts of families are read again, and links are confirmed on their full sets.
 """
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishworth.llm import shingles
+from dishworth.llm import crowds, shingles
 from dishworth.llm.arrays import flat_bytes, map_texts, mix, to_binaries
 from dishworth.llm.components import Matcher, components_within_groups
 from dishworth.operators.batches import to_arrow
@@ -27,6 +28,8 @@ from dishworth.storage.workspace import Keep, materialize, scratch
 USUAL_BLOCKS = 32
 MIN_BLOCK_NODES, MAX_BLOCK_NODES = 64, 2048
 MAX_BLOCK_BYTES = 8 << 20
+# In larger buckets, comparing the members costs more than reading their texts to thin them out.
+CROWDED_NODES = 8192
 # A candidate is dropped only if its estimate is this many standard errors short of the threshold.
 SAFETY_ERRORS = 5
 
@@ -72,13 +75,11 @@ def similarity_classes(docs: DataFrame, sketcher: Sketcher, threshold: float) ->
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     with scratch(docs.sparkSession) as keep:
         rows, nodes = _sketch(docs, sketcher, keep)
-        signatures = nodes.select("node", "signature")
-        is_plausible = _estimate_matcher(sketcher, threshold)
-        families = components_within_groups(_buckets(nodes, keep), signatures, is_plausible, keep)
+        families = _connect_candidates(docs, nodes, sketcher, threshold, keep)
 
         relatives = keep(families.join(nodes.drop("bands", "digest"), "node"))
         sets = keep(_full_sets(docs, relatives, sketcher.shingle_words))
-        is_similar = _exact_matcher(is_plausible, threshold)
+        is_similar = _exact_matcher(_estimate_matcher(sketcher, threshold), threshold)
         roots = components_within_groups(_families(relatives, keep), sets, is_similar, keep)
 
         classes = nodes.join(roots, "node", "left").select(
@@ -116,12 +117,38 @@ def _sketch(docs: DataFrame, sketcher: Sketcher, keep: Keep) -> tuple[DataFrame,
         return keep(sketches.select("doc_id", "n_shingles", digest)), keep(nodes)
 
 
-def _buckets(nodes: DataFrame, keep: Keep) -> DataFrame:
-    """The members of those band buckets that hold more than one node."""
-    entries = nodes.select(F.explode_outer("bands").alias("group"), "node")
+def _connect_candidates(
+    docs: DataFrame, nodes: DataFrame, sketcher: Sketcher, threshold: float, keep: Keep
+) -> DataFrame:
+    """Each `node` that may be similar to another, with the `root` of its family."""
+
+    def connect(members: DataFrame) -> DataFrame:
+        is_plausible = _estimate_matcher(sketcher, threshold)
+        signatures = nodes.select("node", "signature")
+        return components_within_groups(members, signatures, is_plausible, keep)
+
+    def thinned(members: DataFrame) -> DataFrame:
+        return crowds.thin_out(members, docs, sketcher.shingle_words, threshold, keep)
+
+    bands = nodes.select(F.explode_outer("bands").alias("group"), "node")
+    buckets, crowded = _by_crowding(bands, keep)
+    families = connect(buckets if crowded.isEmpty() else buckets.unionByName(thinned(crowded)))
+
+    # Estimates that are too high can chain the members of many ordinary buckets into one crowd.
+    ordinary, crowded = _by_crowding(families.toDF("node", "group"), keep)
+    if crowded.isEmpty():
+        return families
+    return connect(thinned(crowded)).union(ordinary.select("node", "group"))
+
+
+def _by_crowding(entries: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The members of groups with more than one node: of the ordinary ones, and of the crowded."""
     sizes = entries.groupBy("group").count().where("count > 1")
-    shared = keep(sizes.select("group", _blocks(F.col("count"), F.lit(0))))
-    return keep(balanced_join(entries, shared, ["group"], left_is_bulky=True))
+    is_crowded = (F.col("count") > CROWDED_NODES).alias("is_crowded")
+    shared = keep(sizes.select("group", _blocks(F.col("count"), F.lit(0)), is_crowded))
+    members = keep(balanced_join(entries, shared, ["group"], left_is_bulky=True))
+    ordinary, crowded = members.where("NOT is_crowded"), members.where("is_crowded")
+    return ordinary.drop("is_crowded"), crowded.drop("is_crowded")
 
 
 def _families(relatives: DataFrame, keep: Keep) -> DataFrame:
