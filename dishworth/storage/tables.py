@@ -21,6 +21,8 @@ from dishworth.storage import filesystem
 VERSION = "version"
 COMMIT_FILE = "_commit.json"
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# This many folders of a stream's batches become one, and so do as many of those, and so on.
+MERGED_FOLDERS = 16
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -58,6 +60,12 @@ def _partition_of(folder: str) -> tuple[str, ...]:
     return tuple("" if value == EMPTY_PARTITION else value for value in values)
 
 
+def _folders_due(batches: int) -> int:
+    """How many of the latest folders the batch with this count takes in."""
+    merges, rest = divmod(batches, MERGED_FOLDERS)
+    return 0 if rest else MERGED_FOLDERS - 1 + _folders_due(merges)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table, optionally partitioned by text columns that are never null."""
@@ -106,10 +114,21 @@ class StoredTable:
         return self._store(rows, lambda old, new: [new])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Add `rows`; those of a stream's batch are added once, however often it is replayed."""
-        if batch_id is not None and self.has_batch(batch_id):
+        """Add `rows`; those of a stream's batch are added once, however often it is replayed.
+
+        Now and then a batch takes in the folders before it. So the number of folders, and of
+        times that a row is rewritten, grows only with the logarithm of the number of batches.
+        """
+        if batch_id is None:
+            return self._store(self._rebalanced(rows), lambda old, new: [*old, new])
+        if self.has_batch(batch_id):
             return self
-        return self._store(self._rebalanced(rows), lambda old, new: [*old, new], batch_id)
+        commit = self._commit()
+        kept, batches = commit.get("folders", []), commit.get("batches", 0) + 1
+        if due := _folders_due(batches):
+            earlier, kept = self._read_with_version(kept[-due:]).drop(VERSION), kept[:-due]
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        return self._store(self._rebalanced(rows), lambda _, new: [*kept, new], batch_id, batches)
 
     def replace_partitions(self, rows: DataFrame) -> "StoredTable":
         """Replace the partitions that occur in `rows`, leaving the others' files as they are."""
@@ -142,9 +161,12 @@ class StoredTable:
         rows: DataFrame,
         choose_folders: Callable[[list[str], str], list[str]],
         batch_id: int | None = None,
+        batches: int = 0,
     ) -> "StoredTable":
+        """`batches` counts those that a stream has appended since any other kind of write."""
+
         def write(folder: str) -> dict:
-            facts = self._commit()
+            facts = self._commit() | {"batches": batches}
             rows.write.partitionBy(*self.partition_by).parquet(folder, compression=self.compression)
             facts["folders"] = choose_folders(facts.get("folders", []), folder.rpartition("/")[2])
             facts |= {"schema": rows.schema.jsonValue(), "partition_by": list(self.partition_by)}
@@ -203,7 +225,8 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> "KeyedTable":
         """Insert or replace `rows`, in which no key may repeat."""
-        self.append(rows, batch_id)
+        if batch_id is None or not self.has_batch(batch_id):
+            self._store(self._rebalanced(rows), lambda old, new: [*old, new], batch_id)
         if len(self._commit()["folders"]) > self.compact_after:
             self.write(self.read())
         return self

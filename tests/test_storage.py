@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dishworth.operators.batches import small_result
 from dishworth.session import apply_defaults, temporary_settings
 from dishworth.storage import exports, filesystem
-from dishworth.storage.tables import KeyedTable, StoredTable
+from dishworth.storage.tables import KeyedTable, StoredTable, current_folders
 from dishworth.storage.workspace import materialize, output_folder, scratch, shared_folder
 from tests.support import assert_same_rows, file_states, stored_files
 
@@ -109,3 +109,19 @@ def test_defaults_leave_the_sessions_own_choices(spark):
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     with temporary_settings(spark, {key: "5MB"}):
         assert apply_defaults(spark).conf.get(key) == "5MB"
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_long_stream_leaves_few_folders(spark, output, monkeypatch, partition_by):
+    monkeypatch.setattr("dishworth.storage.tables.MERGED_FOLDERS", 3)
+    table, folders = StoredTable(spark, output, partition_by), []
+
+    def batch(number: int):
+        return spark.range(number, number + 1, 1, 1).selectExpr("id", "string(id % 2) AS part")
+
+    table.write(batch(100))
+    for number in range(10):
+        table.append(batch(number), number).append(batch(number), number)
+        folders.append(len(current_folders(spark, output)))
+    assert folders == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert sorted(table.read().collect()) == [(n, str(n % 2)) for n in (*range(10), 100)]
