@@ -8,7 +8,9 @@ a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ COMMIT_FILE = "_commit.json"
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # This many folders of a stream's batches become one, and so do as many of those, and so on.
 MERGED_FOLDERS = 16
+# Listing a folder of an object store is mostly waiting, so this many are listed at once.
+LISTINGS_AT_ONCE = 16
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -177,16 +181,19 @@ class StoredTable:
 
     def _partition_folders(self, folders: list[str]) -> list[str]:
         """The innermost partition folders in or among `folders`."""
-        leaves = []
-        for folder in folders:
+
+        def one_level_down(folder: str) -> list[str]:
             depth = folder.count("/")
             if depth == len(self.partition_by):
-                leaves.append(folder)
-                continue
+                return [folder]
             names = filesystem.entries(self.spark, f"{self.path}/{folder}")
             inner = [name for name in names if name.startswith(f"{self.partition_by[depth]}=")]
-            leaves += self._partition_folders([f"{folder}/{name}" for name in inner])
-        return leaves
+            return [f"{folder}/{name}" for name in inner]
+
+        with ThreadPoolExecutor(LISTINGS_AT_ONCE) as pool:
+            for _ in self.partition_by:
+                folders = list(chain.from_iterable(pool.map(one_level_down, folders)))
+        return folders
 
     def _read_with_version(self, folders: list[str] | None = None) -> DataFrame:
         commit = self._commit()
