@@ -55,7 +55,7 @@ def balanced_join(
             return left.join(F.broadcast(right), on, how)
         right = right.hint("merge")
 
-    bucket = F.pmod(F.xxhash64(*on), F.lit(BUCKETS)).cast("int")
+    bucket = F.pmod(key_hash(left, right, on), F.lit(BUCKETS)).cast("int")
     left_salts = _salts(left, bucket)
     right_salts = _salts(right, bucket) if right_repeats else {}
     if right_salts and how == "left":
@@ -66,6 +66,12 @@ def balanced_join(
     return _salted_join(left, right, on, how, bucket, left_salts, right_salts)
 
 
+def key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that equal keys share on both sides, even where one side's type is the wider."""
+    common = left.select(*on).union(right.select(*on)).schema
+    return F.xxhash64(*[F.col(name).cast(field.dataType) for name, field in zip(on, common)])
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -82,6 +82,9 @@ STORE_FILES = CsvKind(
     },
 )
 
+# The records of a longer file are dealt out to all cores before their cells are cut and typed.
+LONG_FILE_BYTES = 4 << 20
+
 _HEADER_ROW = -1
 
 
@@ -136,9 +139,8 @@ def audit_files(files: DataFrame, kind: CsvKind) -> DataFrame:
     )
 
 
-def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
-    """Every line of every file, the header included; an empty file gives one row of nulls."""
-    files = spread(files.where(layout.is_store_file("path", "processed", kind.ending)))
+def _raw_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
+    """Each `record` as text, with its `line` and the `places` of the declared fields in it."""
     files = compute_once(files, csv_text.records(F.col("content")).alias("records"))
     header = F.transform(csv_text.raw_cells(F.get("records", 0)), csv_text.unquoted)
     origin = [*layout.store_columns("path", kind.ending), layout.crawled_at("path")]
@@ -149,6 +151,16 @@ def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
     rows = files.withColumns({"places": places, "width": F.size("header")}).select(
         "*", F.posexplode_outer("records").alias("line", "record")
     )
+    return rows.drop("content", "records")
+
+
+def _typed_rows(files: DataFrame, kind: CsvKind) -> DataFrame:
+    """Every line of every file, the header included; an empty file gives one row of nulls."""
+    files = files.where(layout.is_store_file("path", "processed", kind.ending))
+    is_long = F.zeroifnull(F.octet_length("content")) > LONG_FILE_BYTES
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt_out = _raw_rows(files.where(is_long), kind).repartition(cores, "path", "line")
+    rows = _raw_rows(spread(files.where(~is_long)), kind).union(dealt_out)
     rows = compute_once(rows, csv_text.raw_cells(F.col("record")).alias("cells"))
     bound = F.transform("places", lambda place: csv_text.unquoted(F.get("cells", place)))
     rows = compute_once(rows, bound.alias("values"))
