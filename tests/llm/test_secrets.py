@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -91,5 +92,18 @@ def test_only_live_credentials_are_masked(spark, without_python):
     assert_same_rows(masked, corpus.with_clashing_columns(documents(spark, after)))
 
 
+def test_private_keys_are_masked_whole_however_they_are_written(spark, as_at_scale):
+    lines = base64.encodebytes(random.Random(1).randbytes(1200)).decode().split()
+    unlucky = [*lines[:3], f"aXxXx{lines[3][5:]}", *lines[4:]]
+    forms = [("PRIVATE KEY", end, lines) for end in ("\n", r"\n", r"\r\n", r"\\n")]
+    forms += [("RSA PRIVATE KEY", "\n", unlucky), ("PGP PRIVATE KEY BLOCK", "\n", lines)]
+    texts, expected = [], []
+    for kind, end, body in forms:
+        opening, closing = f"-----BEGIN {kind}-----{end}", f"-----END {kind}-----"
+        texts.append(opening + end.join([*body, closing]))
+        expected.append(f"{opening}<SECRET>{closing}")
+    assert_same_rows(mask_secrets(documents(spark, texts)), documents(spark, expected))
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
