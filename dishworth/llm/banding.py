@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dishworth.llm import crowds, shingles
 from dishworth.llm.arrays import flat_bytes, map_texts, mix, to_binaries
 from dishworth.llm.components import Matcher, components_within_groups
+from dishworth.llm.sieve import sieved_join
 from dishworth.operators.batches import to_arrow
 from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import Keep, materialize, scratch
@@ -168,7 +169,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         return to_binaries(*shingles.shingle_sets(texts, width))
 
     wanted = nodes.select(F.col("node").alias("doc_id"), "signature")
-    texts = balanced_join(docs, wanted, ["doc_id"], left_is_bulky=True)
+    texts = sieved_join(docs, wanted, ["doc_id"])
     full_set = map_texts("text", pack, "binary").alias("shingles")
     return texts.select(F.col("doc_id").alias("node"), "signature", full_set).distinct()
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dishworth.llm import shingles
 from dishworth.llm.arrays import map_texts, to_lists
+from dishworth.llm.sieve import sieved_join
 from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import Keep, scratch
 
@@ -34,7 +35,7 @@ def thin_out(
     """
     with scratch(docs.sparkSession) as keep_briefly:
         crowd = keep_briefly(members.select(F.col("node").alias("doc_id")).distinct())
-        texts = balanced_join(docs, crowd, ["doc_id"], "semi", left_is_bulky=True)
+        texts = sieved_join(docs, crowd, ["doc_id"], "semi")
         tails = _tails(keep_briefly(_entries(texts, shingle_words)), threshold, keep_briefly)
         stayers = keep_briefly(tails.where("NOT is_rare").select("node").distinct())
         staying = members.join(stayers, "node", "semi")

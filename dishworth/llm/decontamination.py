@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishworth.functions.binding import let
+from dishworth.llm.sieve import sieved_join
 from dishworth.llm.tables import attach_findings, row_key
 from dishworth.operators.evaluation import compute_once, unused_name
 from dishworth.operators.skew import balanced_join
@@ -140,6 +141,6 @@ def _candidates(docs: DataFrame, index: DataFrame, width: int, keep: Keep) -> Da
     sketches = hashed.where("hash <= ceiling").select("row", "hash")
 
     minima = index.select("hash", "item", "min_hits")
-    hits = balanced_join(sketches, minima, ["hash"], left_is_bulky=True)
+    hits = sieved_join(sketches, minima, ["hash"])
     counted = hits.groupBy("row", "item", "min_hits").agg(F.count_distinct("hash").alias("hits"))
     return keep(counted.where("hits >= min_hits").select("row", "item"))

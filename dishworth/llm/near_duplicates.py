@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.llm.banding import Sketcher, similarity_classes
+from dishworth.llm.sieve import sieved_join
 from dishworth.operators.evaluation import unused_name
-from dishworth.operators.skew import balanced_join
 from dishworth.storage.workspace import materialize
 
 
@@ -78,13 +78,12 @@ def drop_near_duplicates(
     components = near_duplicate_components(docs, threshold, sketcher).where("doc_id IS NOT NULL")
     ids = components.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     special = materialize(ids.where("NOT kept OR n > 1").drop("n"))
-    single = balanced_join(docs, special.drop("kept"), ["doc_id"], "anti", left_is_bulky=True)
-    single = single.to(docs.schema)
+    single = sieved_join(docs, special.drop("kept"), ["doc_id"], "anti").to(docs.schema)
     repeated_ids = special.where("kept").drop("kept")
     if repeated_ids.isEmpty():
         return single
     row = unused_name(docs, "_row")
     packed = docs.select("doc_id", F.struct("*").alias(row))
-    repeated = balanced_join(packed, repeated_ids, ["doc_id"], "semi", left_is_bulky=True)
+    repeated = sieved_join(packed, repeated_ids, ["doc_id"], "semi")
     chosen = repeated.groupBy("doc_id").agg(F.max_by(row, F.struct(f"{row}.text")).alias(row))
     return single.union(chosen.select(f"{row}.*"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishworth.llm.sieve import sieved_join
 from dishworth.operators.evaluation import unused_name
-from dishworth.operators.skew import balanced_join
 from dishworth.session import apply_defaults
 from dishworth.storage.workspace import materialize
 
@@ -29,7 +29,7 @@ def attach_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFram
     """Add to each document the sorted list of its distinct findings, which may be empty.
 
     A finding is a row with its document's `row_key` as `row`. The lists are stored and measured;
-    if they are small they go to the documents, and no text is shuffled.
+    if they are small they go to the documents, and else the texts that may have one are shuffled.
     """
     finding = F.struct(*[column for column in findings.columns if column != "row"])
     key = unused_name(docs, f"_{name}_row")
@@ -37,5 +37,5 @@ def attach_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFram
         F.sort_array(F.collect_set(finding)).alias(name)
     )
     keyed = docs.drop(name).withColumn(key, row_key())
-    joined = balanced_join(keyed, materialize(lists), [key], "left", left_is_bulky=True)
+    joined = sieved_join(keyed, materialize(lists), [key], "left")
     return joined.drop(key).withColumn(name, F.coalesce(name, F.array()))
