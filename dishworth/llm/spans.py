@@ -34,7 +34,8 @@ def find_spans(
     """The leftmost, non-overlapping matches of each kind in each distinct document.
 
     A span has its document's `row` key and `carry` columns, its `kind` and `value`, `start` and
-    `end` in code points, and `byte_start` and `byte_end`. Ends are exclusive.
+    `end` in code points, and `byte_start` and `byte_end`. Ends are exclusive. `match_start` is
+    the code point at which the whole match begins, with whatever leads up to the value.
     """
     steps = F.concat(*[_steps(kind, pattern) for kind, pattern in patterns.items()])
     matches = docs.select(row_key().alias("row"), *carry, F.inline(steps)).distinct()
@@ -43,7 +44,9 @@ def find_spans(
     placed = matches.withColumns({"end": end, "byte_end": byte_end}).where("is_long_enough")
     start = (F.col("end") - F.length("value")).alias("start")
     byte_start = (F.col("byte_end") - F.octet_length("value")).alias("byte_start")
-    return placed.select("row", *carry, "kind", "value", start, "end", byte_start, "byte_end")
+    match_start = (F.col("end") - F.col("match_chars")).alias("match_start")
+    places = start, "end", byte_start, "byte_end", match_start
+    return placed.select("row", *carry, "kind", "value", *places)
 
 
 def _steps(kind: str, pattern: SpanPattern) -> Column:
@@ -62,6 +65,7 @@ def _steps(kind: str, pattern: SpanPattern) -> Column:
             ordinal.alias("ordinal"),
             piece["value"].alias("value"),
             (F.length(piece["value"]) >= pattern.min_length).alias("is_long_enough"),
+            F.length(piece["match"]).alias("match_chars"),
             F.length(passed).alias("chars"),
             F.octet_length(passed).alias("bytes"),
         )

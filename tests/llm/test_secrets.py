@@ -25,7 +25,7 @@ _PLAIN_RULES = [
 
 def _base_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in _PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,14 @@ def test_spans_are_exact_in_jumbled_and_very_long_texts(spark):
         assert [span for span in spans if span[0] in BASE_PATTERNS] == _base_spans(row["text"])
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = ['😀 Token = "abcdef" secret=short', f"api_key:{HEX_KEY}"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == ["assign:2:17", "assign:0:40,hex:8:40"]
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
+
+
 def test_ownership_tells_examples_from_live_credentials(spark, as_at_scale):
     tutorial, private = f"{ACCESS_KEY} {VENDOR_KEY}", f"{HEX_KEY} {VENDOR_KEY}7"
     rows = [(n, f"{tutorial} {n}", "en", f"owner{n % 9}") for n in range(90)]
