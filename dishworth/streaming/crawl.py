@@ -1,20 +1,21 @@
 """Following a running crawl: its menus, stores, items and pictures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.functions.text import item_id, item_text
 from dishworth.operators.preparation import ITEM_FIELDS
-from dishworth.operators.recrawls import CRAWLED_ITEM_KEY, MENU_COLUMNS
+from dishworth.operators.recrawls import MENU_COLUMNS
 from dishworth.operators.skew import can_broadcast
 from dishworth.sources import csv_files, documents, layout
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY, read_input, stream_input
 from dishworth.sources.listing import keyed_pictures
 from dishworth.storage.tables import KeyedTable, StoredTable, quarantine
 from dishworth.storage.workspace import cached, output_folder, scratch
-from dishworth.streaming.runner import catch_up, first_arrivals, into
+from dishworth.streaming.runner import catch_up, first_arrivals, first_pairings, into
 
 ZONE_SALTS = 32
+LINES_PER_PART = 64
 
 
 def stream_menu_csv_ingest(
@@ -118,24 +119,27 @@ def stream_item_image_join(
     output = output_folder(spark, output_dir, "item-pictures")
     table = StoredTable(spark, f"{output}/pictured_items")
     items = stream_input(spark, data_dir, "menu_items", files_per_batch).select(*MENU_COLUMNS)
-    items = first_arrivals(items, ["file_path", "menu_row"]).select(
-        *ITEM_KEY,
-        *layout.crawl_columns("file_path"),
-        "file_path",
-        item_text().alias("txt"),
-        "price_fractional",
-    )
+    item = F.struct("menu_row", "file_path", item_text().alias("txt"), "price_fractional")
     pictures = keyed_pictures(stream_input(spark, data_dir, "bucket_objects", files_per_batch))
-    pictures = first_arrivals(pictures.select(*ITEM_KEY, "img_path"), ["img_path"])
-    pictures = pictures.select("*", *layout.crawl_columns("img_path"))
+    pairs = first_pairings(
+        items.select(*_menu_part("file_path"), item.alias("row")),
+        pictures.select(*_menu_part("img_path"), F.struct("menu_row", "img_path").alias("row")),
+        on="menu_row",
+    )
     dataset_columns = ("img_path", "item_id", "txt", "price_fractional", "lat", "lon")
-    pairs = items.join(pictures, list(CRAWLED_ITEM_KEY)).withColumn("item_id", item_id())
+    pairs = pairs.select(*STORE_KEY, "left.*", "right.img_path").withColumn("item_id", item_id())
     pairs = _with_coordinates(pairs, read_input(spark, data_dir, "zone_coordinates"))
     pairs = pairs.select("file_path", "menu_row", *dataset_columns)
-    catch_up(pairs, f"{output}/checkpoints/pictured_items", into(table))
+    catch_up(pairs, f"{output}/checkpoints/pictured_items", into(table, rebalance=False), "update")
     return table.read()
 
 
+def _menu_part(path: str) -> list[Column]:
+    """What a few neighbouring lines of one crawl of a store share with their pictures."""
+    part = F.expr(f"menu_row div {LINES_PER_PART}").alias("part")
+    return [*map(F.col, STORE_KEY), *layout.crawl_columns(path), part]
+
+
 def _with_coordinates(items: DataFrame, coordinates: DataFrame) -> DataFrame:
     """A stream's hot zones can't be counted beforehand, so all are salted unless none need be."""
     if can_broadcast(coordinates):

@@ -1,11 +1,14 @@
-"""Running a stream until it has caught up, and removing the repeats in one."""
+"""Running a stream until it has caught up, removing the repeats in one, and pairing two."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from dishworth.operators.evaluation import compute_once
 from dishworth.storage import filesystem
 from dishworth.storage.tables import KeyedTable, StoredTable
 
@@ -32,9 +35,10 @@ def catch_up(
         store(spark.createDataFrame([], stream.schema), -1)
 
 
-def into(table: StoredTable) -> BatchHandler:
+def into(table: StoredTable, rebalance: bool = True) -> BatchHandler:
     """A handler that adds the batches of a stateful stream to `table`, by key if it has one."""
-    add = table.upsert if isinstance(table, KeyedTable) else table.append
+    append = partial(table.append, rebalance=rebalance)
+    add = table.upsert if isinstance(table, KeyedTable) else append
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -61,3 +65,44 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def first_pairings(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Each distinct pair of a `left` and a `right` row, in the batch in which the later arrives.
+
+    Both streams have a struct `row`, and their other columns name a small group. Rows of a group
+    pair if they agree in the field `on`; nulls pair with nothing. Run the result in update mode.
+
+    Deduplicating and then joining would shuffle each row twice and store its key several times.
+    Here the state has one entry per group, whose rows are marked with the time of their batch,
+    which a replayed batch keeps.
+    """
+    key, now = [name for name in left.columns if name != "row"], F.current_timestamp()
+    marked = F.struct("row", now.alias("batch"))
+    arrivals = left.select(*key, marked.alias("lefts")).unionByName(
+        right.select(*key, marked.alias("rights")), allowMissingColumns=True
+    )
+    sides = ("lefts", "rights")
+    held = [F.collect_set(side).alias(side) for side in sides]
+    groups = arrivals.dropna(subset=key).groupBy(*key).agg(*held)
+
+    def flagged(side: str) -> Column:
+        old = F.array_distinct(F.filter(side, lambda arrival: arrival["batch"] != now)["row"])
+        new = F.array_except(F.col(side)["row"], old)
+        return F.concat(_flag(old, False), _flag(new, True)).alias(f"all_{side}")
+
+    def new_pairs(own: Column) -> Column:
+        def is_due(other: Column) -> Column:
+            return (own["row"][on] == other["row"][on]) & (own["is_new"] | other["is_new"])
+
+        def pair(other: Column) -> Column:
+            return F.struct(own["row"].alias("left"), other["row"].alias("right"))
+
+        return F.transform(F.filter("all_rights", is_due), pair)
+
+    pairs = F.flatten(F.transform("all_lefts", new_pairs))
+    return compute_once(groups, *map(flagged, sides)).select(*key, F.inline(pairs))
+
+
+def _flag(rows: Column, is_new: bool) -> Column:
+    return F.transform(rows, lambda row: F.struct(row.alias("row"), F.lit(is_new).alias("is_new")))

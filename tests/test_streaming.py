@@ -128,6 +128,23 @@ def test_a_picture_listed_very_often_counts_once(spark, tmp_path):
     assert (hour.images, hour.total_bytes) == (2, 20)
 
 
+def test_pairing_keeps_one_state_entry_for_a_short_menu(spark, odd_dir, tmp_path, output):
+    pictures = [listed(crawl_path("images", f"gino-{row}.jpeg")) for row in range(40)]
+    city, zone = pictures[0]["path"].split("/")[-5:-3]
+    menu = {"city": city, "zone": zone, "store": "gino"}
+    menu["file_path"] = crawl_path("processed", "gino-menu.csv")
+    items = [menu | {"menu_row": row} for row in range(40)]
+    write_inputs(tmp_path, zone_coordinates=input_rows(odd_dir, "zone_coordinates"))
+    for some_items, some_pictures, paired in [
+        (items[:30], pictures[10:], range(10, 30)),
+        (items * 2, pictures * 2, range(40)),
+    ]:
+        data_dir = write_inputs(tmp_path, menu_items=some_items, bucket_objects=some_pictures)
+        pairs = crawl.stream_item_image_join(spark, data_dir, output).collect()
+        assert sorted(pair.menu_row for pair in pairs) == list(paired)
+    assert spark.read.format("statestore").load(f"{output}/checkpoints/pictured_items").count() == 1
+
+
 def test_a_late_batch_undoes_a_best_epoch(spark, tmp_path, output):
     early = [logged("m", "val_loss", 0, 5.0), logged("m", "val_loss", 1, 4.0)]
     data_dir = write_inputs(tmp_path, training_log=[*early, logged("other", "val_loss", 0, 1.0)])
