@@ -12,6 +12,7 @@ from dishworth.operators.skew import balanced_join
 from dishworth.operators.splitting import TRAIN
 from dishworth.sources import layout
 from dishworth.sources.inputs import ITEM_KEY, STORE_KEY, ZONE_KEY
+from dishworth.storage.workspace import materialize
 
 MENU_COLUMNS = (*ITEM_KEY, "file_path", *ITEM_FIELDS)
 CRAWLED_ITEM_KEY = (*ITEM_KEY, "crawl_job", "crawl_time")
@@ -94,9 +95,16 @@ def refresh_release(release: DataFrame, items: DataFrame, pictures: DataFrame) -
 
 
 def repeated_item_keys(items: DataFrame) -> DataFrame:
-    """The item keys with several rows, and in how many files, names and prices those differ."""
+    """The item keys with several rows, and in how many files, names and prices those differ.
+
+    Three distinct counts hold every row four times, so keys with a unique hash are dropped first.
+    """
+    rows = items.select(*ITEM_KEY, "file_path", "name", "price_fractional", "crawled_at")
+    rows = rows.withColumn("key_hash", F.xxhash64(*ITEM_KEY))
+    repeated = rows.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
     return (
-        items.groupBy(*ITEM_KEY)
+        balanced_join(rows, materialize(repeated), ["key_hash"], "semi")
+        .groupBy(*ITEM_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("file_path").alias("files"),
