@@ -272,13 +272,13 @@ def _run_pass(
     def summarise(batch: pa.RecordBatch) -> Means:
         return reduce(_pool, (_visit(shard, state, settings, train) for shard in batch.to_pylist()))
 
-    pooled = fold_batches(shards, summarise, _pool, tasks) or {}
+    pooled = fold_batches(shards, summarise, _pool, tasks, _as_stored) or {}
     means = {name: mean for name, (_, mean) in pooled.items()}
     losses = {f"{s}_mse": float(means[s]) if s in means else None for s in (TRAIN, DEV)}
     losses |= {f"{s}_rows": pooled[s][0] if s in pooled else 0 for s in (TRAIN, DEV)}
     if "vectors" in means:
         steps = tuple(means["steps"].tolist())
-        state = replace(state, vectors=means["vectors"].astype(np.float32), steps=steps)
+        state = replace(state, vectors=means["vectors"], steps=steps)
     return losses, state
 
 
@@ -292,6 +292,14 @@ def _pool(left: Means, right: Means) -> Means:
     return pooled
 
 
+def _as_stored(pooled: Means) -> Means:
+    """Once all are merged, the vectors go back to single precision."""
+    if "vectors" not in pooled:
+        return pooled
+    rows, vectors = pooled["vectors"]
+    return pooled | {"vectors": (rows, vectors.astype(np.float32))}
+
+
 def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train: bool) -> Means:
     """A shard's mean squared error under its split's name, and its trained state."""
     labels = np.frombuffer(shard["labels"])

@@ -1,5 +1,8 @@
 """What one task holds must not grow with the input."""
 
+from pyspark import TaskContext
+
+from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
 from tests.support import EPOCH
 
@@ -15,3 +18,12 @@ def test_only_repeated_keys_reach_the_distinct_counts(spark):
     plan = repeated._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan.partition("Expand")[2]
     assert [row[:8] for row in repeated.collect()] == [("a", None, "s", 0, 2, 2, 1, 0)]
+
+
+def test_summaries_are_merged_within_tasks(spark):
+    def merge(left: int, right: int) -> int:
+        assert TaskContext.get() is not None
+        return left + right
+
+    assert fold_batches(spark.range(100, numPartitions=5), len, merge) == 100
+    assert fold_batches(spark.range(0), len, merge) is None
