@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dishworth.imaging.pixels import TensorForm
 from dishworth.models.encoders import PictureEncoder, encode_pictures, pooled_means
 from dishworth.operators import pictures
-from dishworth.operators.evaluation import compute_once, spread
+from dishworth.operators.evaluation import compute_once
 from dishworth.plans.steps import store_thumbnails
 from dishworth.sources.inputs import read_input
 from dishworth.storage.workspace import output_folder
@@ -27,7 +27,7 @@ def make_thumbnails(
 
 def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every fetched picture to RGB, and give its format, size and mean colour."""
-    files = spread(read_input(spark, data_dir, "image_files"))
+    files = pictures.spread_pictures(read_input(spark, data_dir, "image_files"))
     summaries = files.select("path", pictures.colour_summary("content").alias("summary"))
     return summaries.select("path", "summary.*")
 
@@ -40,7 +40,7 @@ def normalize_image_tensors(
     form: TensorForm = TensorForm(),
 ) -> DataFrame:
     """Hand each readable picture, as the tensor that vision networks take, to an encoder."""
-    files = spread(read_input(spark, data_dir, "image_files"))
+    files = pictures.spread_pictures(read_input(spark, data_dir, "image_files"))
     vector = encode_pictures("content", encoder, batch_size, form)
     encoded = compute_once(files, vector.alias("pooled"))
     size = F.lit(3 * form.size**2).alias("tensor_size")

@@ -1,9 +1,13 @@
 """What one task holds must not grow with the input."""
 
+import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from dishworth.operators import evaluation, pictures, skew
 from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
+from dishworth.storage.workspace import materialize
 from tests.support import EPOCH
 
 
@@ -27,3 +31,15 @@ def test_summaries_are_merged_within_tasks(spark):
 
     assert fold_batches(spark.range(100, numPartitions=5), len, merge) == 100
     assert fold_batches(spark.range(0), len, merge) is None
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_a_file_of_many_small_pictures_is_dealt_out(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(evaluation, "FULL_CORE_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    columns = "string(id) AS path", "binary('x') AS content"
+    files = materialize(spark.range(40_000, numPartitions=1).selectExpr(*columns))
+    rows = spark.range(10_000, 50_000).selectExpr("string(id) AS img_path")
+    described = pictures.describe_wanted(rows, files, F.spark_partition_id().alias("task"))
+    counts = dict(described.groupBy("task").count().collect()).values()
+    assert sum(counts) == 30_000 and max(counts) <= pictures.PICTURES_PER_TASK
