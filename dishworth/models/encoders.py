@@ -45,12 +45,15 @@ def encode_pictures(
     decode = decoder()
 
     def encode(files: list[bytes | None]) -> pa.Array:
-        tensors = [found and pixels.normalized_tensor(found, form) for found in map(decode, files)]
-        usable = [tensor for tensor in tensors if tensor is not None]
-        if not usable:
+        tensors, is_usable = np.empty((len(files), 3, form.size, form.size), np.float32), []
+        for found in map(decode, files):
+            if found:
+                tensors[sum(is_usable)] = pixels.normalized_tensor(found, form)
+            is_usable.append(found is not None)
+        count = sum(is_usable)
+        if not count:
             return pa.nulls(len(files), _VECTORS)
-        vectors = _as_vectors(encoder(np.stack(usable)), len(usable))
-        return scatter(vectors, [tensor is not None for tensor in tensors])
+        return scatter(_as_vectors(encoder(tensors[:count]), count), is_usable)
 
     return _in_batches(content, encode, batch_size)
 

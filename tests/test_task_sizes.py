@@ -1,9 +1,13 @@
 """What one task holds must not grow with the input."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from dishworth.imaging import pixels
 from dishworth.operators import evaluation, pictures, skew
 from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
@@ -43,3 +47,14 @@ def test_a_file_of_many_small_pictures_is_dealt_out(spark, monkeypatch, broadcas
     described = pictures.describe_wanted(rows, files, F.spark_partition_id().alias("task"))
     counts = dict(described.groupBy("task").count().collect()).values()
     assert sum(counts) == 30_000 and max(counts) <= pictures.PICTURES_PER_TASK
+
+
+def test_a_small_picture_becomes_a_tensor_with_few_copies():
+    picture = pixels.Picture(40, 30, iter([np.full((30, 40, 3), 255, np.uint8)]))
+    tracemalloc.start()
+    try:
+        tensor = pixels.normalized_tensor(picture, pixels.TensorForm(224, [0] * 3, [1] * 3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (tensor == 1).all() and peak < 4 * tensor.nbytes
