@@ -7,12 +7,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from dishworth import session
 from dishworth.imaging import pixels
 from dishworth.operators import evaluation, pictures, skew
 from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
+from dishworth.plans import datasets
 from dishworth.storage.workspace import materialize
-from tests.support import EPOCH
+from tests.support import EPOCH, assert_same_rows, rows_of
 
 
 def test_only_repeated_keys_reach_the_distinct_counts(spark):
@@ -58,3 +60,24 @@ def test_a_small_picture_becomes_a_tensor_with_few_copies():
     finally:
         tracemalloc.stop()
     assert (tensor == 1).all() and peak < 4 * tensor.nbytes
+
+
+SHUFFLING_JOBS = [
+    datasets.prepare_dataset,
+]
+
+
+@pytest.mark.parametrize("job", SHUFFLING_JOBS)
+def test_a_larger_input_is_shuffled_wider_to_the_same_rows(spark, odd_dir, monkeypatch, job):
+    expected, own = rows_of(job(spark, odd_dir)), spark.newSession()
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 500)
+    assert_same_rows(job(own, odd_dir), expected)
+    stored = evaluation.estimated_bytes(own.read.parquet(f"{odd_dir}/menu_items.parquet"))
+    assert int(own.conf.get(session.INITIAL_PARTITIONS)) >= stored / 500 > 8
+
+
+def test_a_chosen_shuffle_width_stays(spark):
+    own = spark.newSession()
+    own.conf.set(session.INITIAL_PARTITIONS, 3)
+    session.widen_shuffles(own, 1 << 40)
+    assert own.conf.get(session.INITIAL_PARTITIONS) == "3"
