@@ -53,3 +53,11 @@ def test_blocks_of_many_tasks_grow_the_same_tree(spark, monkeypatch):
     growth = tree_growth.Growth(np.arange(4), 32, 1, max_depth=5, min_leaf_rows=10, seed=0)
     tree = tree_growth.grow_tree(spark.sparkContext.parallelize(blocks, 3), len(y), growth)
     assert tree_growth.tree_sum([tree], x.T) == pytest.approx(plain_tree(x, y, 5))
+
+
+def test_rows_are_binned_once_for_all_rounds_and_fits(spark, monkeypatch):
+    binnings, blocks = [], trees._blocks
+    monkeypatch.setattr(trees, "_blocks", lambda *given: binnings.append(1) or blocks(*given))
+    with trees.tree_data(examples_of(spark, *points())) as data:
+        first, again = (trees.fit_trees(data, trees.BoostingSettings(max_rounds=3)) for _ in "ab")
+    assert binnings == [1] and first.figures == again.figures
