@@ -245,7 +245,8 @@ def _pack_shards(rows: DataFrame, count: int, width: int, seed: int) -> tuple[Da
     shard_rows, total_bytes = max(16 * math.isqrt(count), MIN_SHARD_ROWS), 4 * width * count
     shards = math.ceil(max(count / shard_rows, total_bytes / MAX_SHARD_BYTES, 1))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, max(cores, math.ceil(total_bytes / MAX_TASK_BYTES)))
+    # An epoch waits for its last task, so tasks come in whole waves.
+    tasks = min(shards, cores * max(math.ceil(total_bytes / (cores * MAX_TASK_BYTES)), 1))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by("order")
