@@ -12,7 +12,7 @@ from dishworth.imaging import pixels
 from dishworth.operators import evaluation, pictures, skew
 from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
-from dishworth.plans import datasets
+from dishworth.plans import datasets, merges
 from dishworth.storage.workspace import materialize
 from tests.support import EPOCH, assert_same_rows, rows_of
 
@@ -64,6 +64,9 @@ def test_a_small_picture_becomes_a_tensor_with_few_copies():
 
 SHUFFLING_JOBS = [
     datasets.prepare_dataset,
+    merges.upsert_recrawled_menus,
+    datasets.latest_crawl_dataset,
+    datasets.prepare_described_items,
 ]
 
 
