@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dishworth.imaging import pixels
 from dishworth.imaging.pixels import TensorForm
@@ -42,30 +43,51 @@ def encode_pictures(
     form: TensorForm = TensorForm(),
 ) -> Column:
     """The vector of each picture's normalised tensor; null if the picture can't be decoded."""
-    decode = decoder()
+    return encode_pictures_for_all(content, [(encoder, form)], batch_size)[0]
+
+
+def encode_pictures_for_all(
+    content: Column | str,
+    encoders: Sequence[tuple[PictureEncoder, TensorForm]],
+    batch_size: int = 32,
+) -> Column:
+    """An array of what `encode_pictures` gives for each encoder and form, from one decoding."""
+    decode, forms = decoder(), [form for _, form in encoders]
 
     def encode(files: list[bytes | None]) -> pa.Array:
-        tensors, is_usable = np.empty((len(files), 3, form.size, form.size), np.float32), []
+        batches = [np.empty((len(files), 3, form.size, form.size), np.float32) for form in forms]
+        is_usable = []
         for found in map(decode, files):
             if found:
-                tensors[sum(is_usable)] = pixels.normalized_tensor(found, form)
+                for tensors, tensor in zip(batches, pixels.normalized_tensors(found, forms)):
+                    tensors[sum(is_usable)] = tensor
             is_usable.append(found is not None)
-        count = sum(is_usable)
-        if not count:
-            return pa.nulls(len(files), _VECTORS)
-        return scatter(_as_vectors(encoder(tensors[:count]), count), is_usable)
-
-    return _in_batches(content, encode, batch_size)
-
-
-def _in_batches(column: Column | str, encode: Callable[[list], pa.Array], size: int) -> Column:
+        vectors = [pa.nulls(len(files), _VECTORS)] * len(forms)
+        if count := sum(is_usable):
+            vectors = [
+                scatter(_as_vectors(encoder(tensors[:count]), count), is_usable)
+                for (encoder, _), tensors in zip(encoders, batches)
+            ]
+        by_file = np.arange(len(forms) * len(files)).reshape(len(forms), -1).T.ravel()
+        offsets = np.arange(len(files) + 1, dtype=np.int32) * len(forms)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(vectors).take(by_file))
+
+    return _in_batches(content, encode, batch_size, pa.list_(_VECTORS))
+
+
+def _in_batches(
+    column: Column | str,
+    encode: Callable[[list], pa.Array],
+    size: int,
+    kind: pa.DataType = _VECTORS,
+) -> Column:
     if size < 1:
         raise ValueError(f"the batch size must be at least 1, not {size}")
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(from_arrow_type(kind))
     def encoded(values: pa.Array) -> pa.Array:
         batches = [encode(values.slice(at, size).to_pylist()) for at in range(0, len(values), size)]
-        return pa.concat_arrays([pa.array([], _VECTORS), *batches])
+        return pa.concat_arrays([pa.array([], kind), *batches])
 
     return encoded(column)
 

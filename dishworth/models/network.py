@@ -90,7 +90,8 @@ def standardise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mean = rows.mean(axis=1)
     centred = rows - mean[:, None]
     variance = (centred * centred).mean(axis=1)
-    return mean, variance, centred / np.sqrt(variance + NORM_EPSILON)[:, None]
+    centred /= np.sqrt(variance + NORM_EPSILON)[:, None]
+    return mean, variance, centred
 
 
 class Network:
@@ -125,7 +126,8 @@ class Network:
 
     def rectified(self, layer: str, rows: np.ndarray) -> np.ndarray:
         result = self.linear(layer, rows)
-        return np.maximum(result, 0, out=result)
+        # NumPy compares with a row of zeros faster than with a single one.
+        return np.maximum(result, np.zeros(result.shape[1], result.dtype), out=result)
 
     def fuse(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The `joined` modalities, the gate's `shares` if it has one, and the `fused` result."""
@@ -143,7 +145,8 @@ class Network:
             scores = self.linear("gate", trace["joined"])
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
             trace["shares"] = odds / odds.sum(axis=1, keepdims=True)
-            trace["fused"] = trace["joined"] * self._per_value(trace["shares"])
+            trace["fused"] = self._per_value(trace["shares"])
+            trace["fused"] *= trace["joined"]
         return trace
 
     def forward(
@@ -152,7 +155,8 @@ class Network:
         """Every step's values for rows of text then picture features; `output` is the price."""
         trace = self.fuse(inputs)
         _, trace["variance"], trace["standard"] = standardise(trace["fused"])
-        rows = trace["norm"] = trace["standard"] * self.weights["norm"][:, 0] + self.biases["norm"]
+        rows = trace["norm"] = trace["standard"] * self.weights["norm"][:, 0]
+        rows += self.biases["norm"]
         for layer in self.architecture.hidden_layers:
             rows = trace[layer] = self.rectified(layer, rows)
             if dropout:
@@ -172,9 +176,14 @@ class Network:
         trace = self.forward(inputs, dropout, random)
         slopes = Network(self.architecture, np.empty_like(self.parameters))
 
+        def into(layer: str, rows: np.ndarray, slope: np.ndarray) -> None:
+            np.matmul(slope.T, rows, out=slopes.weights[layer])
+            slopes.biases[layer][:] = slope.sum(axis=0)
+
         def through(layer: str, rows: np.ndarray, slope: np.ndarray) -> np.ndarray:
-            slopes.weights[layer][:], slopes.biases[layer][:] = slope.T @ rows, slope.sum(axis=0)
-            return slope @ self.weights[layer]
+            into(layer, rows, slope)
+            weights = self.weights[layer]
+            return slope * weights if len(weights) == 1 else slope @ weights
 
         slope = (2 / len(labels)) * (trace["output"] - labels)[:, None]
         chain = ["norm", *self.architecture.hidden_layers, "output"]
@@ -187,9 +196,10 @@ class Network:
         standard = trace["standard"]
         slopes.weights["norm"][:, 0] = (slope * standard).sum(axis=0)
         slopes.biases["norm"][:] = slope.sum(axis=0)
-        slope = slope * self.weights["norm"][:, 0]
+        slope *= self.weights["norm"][:, 0]
         along = (slope * standard).mean(axis=1, keepdims=True)
-        slope = slope - slope.mean(axis=1, keepdims=True) - standard * along
+        slope -= slope.mean(axis=1, keepdims=True)
+        slope -= standard * along
         slope /= np.sqrt(trace["variance"] + NORM_EPSILON)[:, None]
 
         joined, border = trace["joined"], self.architecture.tower_widths[0]
@@ -197,7 +207,8 @@ class Network:
             shares = trace["shares"]
             pull = shares * np.add.reduceat(slope * joined, [0, border], axis=1)
             by_gate = through("gate", joined, pull - shares * pull.sum(axis=1, keepdims=True))
-            slope = slope * self._per_value(shares) + by_gate
+            slope *= self._per_value(shares)
+            slope += by_gate
 
         for (tower, rows), slope in zip(self._tower_inputs(inputs), np.hsplit(slope, [border])):
             feeds = [rows, *(trace[layer.name] for layer in tower)]
@@ -207,7 +218,10 @@ class Network:
                 elif activation == UNIT_LENGTH:
                     along = (slope * result).sum(axis=1, keepdims=True)
                     slope = (slope - result * along) / trace[f"{name} length"]
-                slope = through(name, fed, slope)
+                if fed is rows:
+                    into(name, fed, slope)
+                else:
+                    slope = through(name, fed, slope)
         return slopes.parameters
 
     def _tower_inputs(self, inputs: np.ndarray) -> list[tuple[list[Layer], np.ndarray]]:

@@ -5,6 +5,8 @@ import math
 import numpy as np
 
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+# Parameters are updated this many at a time, so that all steps find them in the processor's cache.
+STRETCH = 1 << 15
 
 
 def clipped(gradient: np.ndarray, max_norm: float) -> np.ndarray:
@@ -22,9 +24,14 @@ def adamw(
     weight_decay: float,
 ) -> None:
     """Adam with decoupled weight decay (Loshchilov and Hutter, 2019)."""
-    parameters *= 1 - rate * weight_decay
-    direction, scale = _advance(gradient, momentum, variance, step)
-    parameters -= rate * direction / scale
+    for start in range(0, len(parameters), STRETCH):
+        part = slice(start, start + STRETCH)
+        direction, scale = _advance(gradient[part], momentum[part], variance[part], step)
+        direction *= rate
+        direction /= scale
+        own = parameters[part]
+        own *= 1 - rate * weight_decay
+        own -= direction
 
 
 def radam(
@@ -53,6 +60,14 @@ def _advance(
     gradient: np.ndarray, momentum: np.ndarray, variance: np.ndarray, step: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Update the running means, and return the bias-corrected mean and root mean square."""
-    momentum += (1 - BETA_1) * (gradient - momentum)
-    variance += (1 - BETA_2) * (gradient * gradient - variance)
-    return momentum / (1 - BETA_1**step), np.sqrt(variance / (1 - BETA_2**step)) + EPSILON
+    mean = gradient - momentum
+    mean *= 1 - BETA_1
+    momentum += mean
+    square = gradient * gradient
+    square -= variance
+    square *= 1 - BETA_2
+    variance += square
+    np.divide(momentum, 1 - BETA_1**step, out=mean)
+    root = np.sqrt(np.divide(variance, 1 - BETA_2**step, out=square), out=square)
+    root += EPSILON
+    return mean, root

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishworth.imaging.pixels import TensorForm
-from dishworth.models.encoders import encode_pictures, encode_texts
+from dishworth.models.encoders import encode_pictures, encode_pictures_for_all, encode_texts
 
 # The most that one ONNX file can hold, and so the most that is broadcast.
 MAX_MODEL_BYTES = 2 << 30
@@ -74,6 +74,14 @@ class PictureModel(FrozenEncoder):
         return outputs[0].reshape(len(tensors), -1)
 
 
+def picture_vectors(
+    content: str, models: Sequence[PictureModel], batch_size: int = BATCH_SIZE
+) -> Column:
+    """An array of each model's vector of a picture, which is decoded once for all of them."""
+    encoders = [(model, model.form) for model in models]
+    return encode_pictures_for_all(content, encoders, batch_size).cast("array<array<float>>")
+
+
 class TextModel(FrozenEncoder):
     """A language model whose first output is the vector, or has it as that of the first token.
 

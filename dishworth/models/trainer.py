@@ -12,24 +12,25 @@ import json
 import logging
 import math
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.models.checkpoints import best_checkpoint
 from dishworth.models.network import Architecture, Network
 from dishworth.models.optimizers import OPTIMIZERS, clipped
-from dishworth.operators.batches import fold_batches, to_matrix
+from dishworth.operators.batches import fold_summaries, to_matrix
 from dishworth.operators.shuffling import draw, with_identity
 from dishworth.operators.splitting import DEV, TRAIN, in_split
 from dishworth.storage import filesystem
-from dishworth.storage.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -160,22 +161,23 @@ def train_network(
     attempt = state.history[-1]["attempt"] + 1 if state.history else 1
 
     packed, tasks = _pack_shards(rows, count, start.architecture.input_width, settings.seed)
-    with cached(packed) as shards:
+    with _held(packed) as shards:
         run_pass, ahead = partial(_run_pass, shards, tasks, settings), None
         while not _is_finished(state, settings):
             if state.epoch == settings.unfreeze_epoch > 0:
                 restart = {"history": state.history, "learning_rate": settings.learning_rate}
-                state, ahead = replace(_best_state(spark, folder), **restart), None
-            state = ahead or run_pass(state, train=True)[1]
+                state = replace(_best_state(spark, folder), **restart)
+            state = ahead or run_pass(state, train=True, measure=False)[1]
             entry = {"epoch": state.epoch, "attempt": attempt, "learning_rate": state.learning_rate}
             state = replace(state, history=[*state.history, entry])
-            # The pass that measures this epoch already trains the next one. That work is kept
-            # unless the measurement changes the learning rate.
-            losses, ahead = run_pass(state, train=state.epoch < settings.max_epochs)
+            # The pass that measures this epoch also trains the next one, unless that depends on
+            # how the measurement turns out.
+            goes_on = _is_sure_to_go_on(state, settings)
+            losses, trained = run_pass(state, train=goes_on)
             history = [*state.history[:-1], entry | losses]
-            state, ahead = replace(state, history=history), replace(ahead, history=history)
-            if (rate := _next_rate(state, settings)) != state.learning_rate:
-                state, ahead = replace(state, learning_rate=rate), None
+            ahead = replace(trained, history=history) if goes_on else None
+            state = replace(state, history=history)
+            state = replace(state, learning_rate=_next_rate(state, settings))
             _record(spark, folder, state, settings)
             on_epoch(history[-1])
             if should_pause(state):
@@ -213,6 +215,15 @@ def _next_rate(state: TrainingState, settings: TrainingSettings) -> float:
     return max(state.learning_rate * settings.plateau_factor, settings.min_learning_rate)
 
 
+def _is_sure_to_go_on(state: TrainingState, settings: TrainingSettings) -> bool:
+    """Whether the next epoch starts from this state and rate even if the last one was no gain."""
+    *earlier, last = state.history
+    worst = replace(state, history=[*earlier, last | {"dev_mse": math.inf}])
+    if _is_finished(worst, settings) or state.epoch == settings.unfreeze_epoch:
+        return False
+    return _next_rate(worst, settings) == state.learning_rate
+
+
 def _record(
     spark: SparkSession, folder: str, state: TrainingState, settings: TrainingSettings
 ) -> None:
@@ -265,15 +276,34 @@ def _pack_shards(rows: DataFrame, count: int, width: int, seed: int) -> tuple[Da
     return packed, tasks
 
 
+@contextmanager
+def _held(packed: DataFrame) -> Iterator[RDD]:
+    """Cache the shards in the form in which Python reads them, so that no epoch converts them."""
+    shards = packed.rdd.map(Row.asDict).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield shards
+    finally:
+        shards.unpersist()
+
+
 def _run_pass(
-    shards: DataFrame, tasks: int, settings: TrainingSettings, state: TrainingState, train: bool
+    shards: RDD,
+    tasks: int,
+    settings: TrainingSettings,
+    state: TrainingState,
+    train: bool,
+    measure: bool = True,
 ) -> tuple[dict, TrainingState]:
-    """Measure `state` on train and dev and, if asked to, train it for one more epoch."""
+    """As asked, measure `state` on train and dev, and train it for one more epoch."""
+    sent, facts = shards.context.broadcast(state.vectors), replace(state, vectors=None)
 
-    def summarise(batch: pa.RecordBatch) -> Means:
-        return reduce(_pool, (_visit(shard, state, settings, train) for shard in batch.to_pylist()))
+    def visit(shard: dict) -> Means:
+        return _visit(shard, replace(facts, vectors=sent.value), settings, train, measure)
 
-    pooled = fold_batches(shards, summarise, _pool, tasks, _as_stored) or {}
+    try:
+        pooled = fold_summaries(shards.map(visit), _pool, tasks, _as_stored) or {}
+    finally:
+        sent.destroy()
     means = {name: mean for name, (_, mean) in pooled.items()}
     losses = {f"{s}_mse": float(means[s]) if s in means else None for s in (TRAIN, DEV)}
     losses |= {f"{s}_rows": pooled[s][0] if s in pooled else 0 for s in (TRAIN, DEV)}
@@ -288,8 +318,9 @@ def _pool(left: Means, right: Means) -> Means:
     pooled = left | right
     for name in left.keys() & right.keys():
         rows = left[name][0] + right[name][0]
-        parts = (np.float64(weight / rows) * mean for weight, mean in (left[name], right[name]))
-        pooled[name] = rows, sum(parts)
+        total, rest = (np.float64(own / rows) * mean for own, mean in (left[name], right[name]))
+        total += rest
+        pooled[name] = rows, total
     return pooled
 
 
@@ -301,16 +332,17 @@ def _as_stored(pooled: Means) -> Means:
     return pooled | {"vectors": (rows, vectors.astype(np.float32))}
 
 
-def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train: bool) -> Means:
+def _visit(
+    shard: dict, state: TrainingState, settings: TrainingSettings, train: bool, measure: bool
+) -> Means:
     """A shard's mean squared error under its split's name, and its trained state."""
-    labels = np.frombuffer(shard["labels"])
+    labels, means = np.frombuffer(shard["labels"]), {}
     features = np.frombuffer(shard["features"], np.float32).reshape(len(labels), -1)
-    network, errors = state.network(), 0.0
-    for start in range(0, len(labels), EVALUATION_ROWS):
-        part = slice(start, start + EVALUATION_ROWS)
-        predicted = network.forward(features[part].astype(np.float64))["output"]
-        errors += np.square(predicted - labels[part]).sum()
-    means = {shard["split"]: errors / len(labels)}
+    if measure:
+        # Beside a dev loss, the train loss is only logged, and the training's precision will do.
+        is_monitored = shard["split"] == DEV or not state.history[0].get("dev_rows")
+        errors = _predicted(features, state, in_double=is_monitored) - labels
+        means[shard["split"]] = np.square(errors).mean()
     if train and shard["split"] == TRAIN:
         random = np.random.default_rng([settings.seed, state.epoch, shard["shard"]])
         targets = ((labels - state.label_mean) / state.label_scale).astype(np.float32)
@@ -318,6 +350,16 @@ def _visit(shard: dict, state: TrainingState, settings: TrainingSettings, train:
     return {name: (len(labels), mean) for name, mean in means.items()}
 
 
+def _predicted(features: np.ndarray, state: TrainingState, in_double: bool) -> np.ndarray:
+    """The rows' predictions in the labels' own units, without dropout."""
+    network = state.network() if in_double else Network(state.architecture, state.vectors[0])
+    outputs = np.empty(len(features))
+    for start in range(0, len(features), EVALUATION_ROWS):
+        part = slice(start, start + EVALUATION_ROWS)
+        outputs[part] = network.forward(features[part].astype(network.parameters.dtype))["output"]
+    return outputs if in_double else outputs * state.label_scale + state.label_mean
+
+
 def _descend(
     features: np.ndarray,
     targets: np.ndarray,

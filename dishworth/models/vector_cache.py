@@ -3,11 +3,17 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishworth.models.features import Widths
-from dishworth.models.pretrained import BATCH_SIZE, FrozenEncoder, PictureModel, TextModel
+from dishworth.models.pretrained import (
+    BATCH_SIZE,
+    FrozenEncoder,
+    PictureModel,
+    TextModel,
+    picture_vectors,
+)
 from dishworth.operators.keys import compute_missing
 from dishworth.operators.pictures import describe_wanted
 from dishworth.operators.skew import balanced_join
@@ -58,25 +64,50 @@ def with_picture_vectors(
     model: PictureModel,
     folder: str,
     batch_size: int = BATCH_SIZE,
+    also_for: Sequence[PictureModel] = (),
 ) -> DataFrame:
-    """Add the `img_vec` of the file at each row's `img_path`; null without a readable picture."""
+    """Add the `img_vec` of the file at each row's `img_path`; null without a readable picture.
+
+    A picture that has to be decoded is encoded into the caches of the models `also_for` as well.
+    """
+    models = list({one.version: one for one in (model, *also_for)}.values())
 
     def encode(missing: DataFrame) -> DataFrame:
         return describe_wanted(missing, files, model.vector("content", batch_size).alias("img_vec"))
 
-    vectors = _cached(rows, "img_path", model, folder, encode)
+    def encode_for_all(missing: DataFrame) -> DataFrame:
+        together = picture_vectors("content", models, batch_size).alias("vectors")
+        encoded = materialize(describe_wanted(missing, files, together))
+        own, *further = (
+            encoded.select("img_path", encoded.vectors[place].alias("img_vec"))
+            for place in range(len(models))
+        )
+        for other, new in zip(models[1:], further):
+            cache = _cache(rows.sparkSession, other, folder)
+            cache.append(new.join(cache.read(), "img_path", "anti") if cache.exists() else new)
+        return own
+
+    vectors = _cached(rows, "img_path", model, folder, encode_for_all if models[1:] else encode)
     return balanced_join(rows, vectors, ["img_path"], "left")
 
 
 def encode_pictured(
-    rows: DataFrame, files: DataFrame, encoders: EncoderPair, folder: str
+    rows: DataFrame,
+    files: DataFrame,
+    encoders: EncoderPair,
+    folder: str,
+    also_for: Sequence[PictureModel] = (),
 ) -> DataFrame:
     """The rows that have a readable picture, with both vectors. No other row's text is encoded."""
-    pictured = with_picture_vectors(rows, files, encoders.picture, folder)
+    pictured = with_picture_vectors(rows, files, encoders.picture, folder, also_for=also_for)
     pictured = materialize(pictured.where(F.col("img_vec").isNotNull()))
     return with_text_vectors(pictured, encoders.text, folder)
 
 
+def _cache(spark: SparkSession, model: FrozenEncoder, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/cache/{model.version}", (), "snappy")
+
+
 def _cached(
     wanted: DataFrame,
     key: str,
@@ -84,6 +115,6 @@ def _cached(
     folder: str,
     encode: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    cache = StoredTable(wanted.sparkSession, f"{folder}/cache/{model.version}", (), "snappy")
+    cache = _cache(wanted.sparkSession, model, folder)
     known = cache.read() if cache.exists() else None
     return cache.append(compute_missing(wanted, known, [key], encode)).read()

@@ -23,6 +23,8 @@ from dishworth.session import side_by_side
 from dishworth.sources.inputs import read_input
 from dishworth.storage.exports import read_report, write_report
 
+FITS_AT_ONCE = 6
+
 _COMPARISON = """
     encoder_set string, model string, feature_count int, train_rows bigint, test_rows bigint,
     baseline_rmse double, dev_rmse double, test_rmse double
@@ -81,10 +83,12 @@ def compare_encoder_sets(
         raise ValueError(f"there are no models {unknown}; use {list(catalog.MODELS)}")
     run = Run.start(spark, output_dir, run_id)
     settings = replace(load_settings(spark, config), projection=projection)
+    files = read_input(spark, data_dir, "encoder_files")
+    pairs = {label: EncoderPair.load(files, names) for label, names in encoder_sets.items()}
+    matrices = _stored_matrices(spark, data_dir, run.output, pairs, load_matrices)
 
-    def fits_of(label: str, names: Sequence[str]) -> list[Callable[[], tuple]]:
-        pair = EncoderPair.load(read_input(spark, data_dir, "encoder_files"), names)
-        matrix = _stored_matrix(spark, data_dir, run.output, label, pair, load_matrices)
+    def fits_of(label: str) -> list[Callable[[], tuple]]:
+        pair, matrix = pairs[label], matrices[label]
         splits = {row.split: row for row in baseline_scores(matrix, "label").collect()}
         counts = [splits[split].row_count if split in splits else 0 for split in (TRAIN, TEST)]
         facts = pair.widths.total, *counts, splits[TEST].rmse if TEST in splits else None
@@ -101,23 +105,32 @@ def compare_encoder_sets(
 
         return [partial(fit, model) for model in models]
 
-    # Sets may share an encoder and so its cache. They are encoded in turn, and fitted side by side.
-    fits = [fit for label, names in encoder_sets.items() for fit in fits_of(label, names)]
-    return small_result(spark, side_by_side(spark, fits), _COMPARISON)
+    fits = [fit for label in pairs for fit in fits_of(label)]
+    return small_result(spark, side_by_side(spark, fits, FITS_AT_ONCE), _COMPARISON)
 
 
-def _stored_matrix(
-    spark: SparkSession, data_dir: str, output: str, label: str, pair: EncoderPair, reuse: bool
-) -> DataFrame:
-    """A set's feature matrices. Stored ones are reused only if the same encoders made them."""
-    name, facts = f"feature_matrices-{label}", encoder_facts(*pair)
-    table = matrix_table(spark, output, name)
-    if not (reuse and table.exists() and read_report(spark, output, name) == facts):
+def _stored_matrices(
+    spark: SparkSession, data_dir: str, output: str, pairs: Mapping[str, EncoderPair], reuse: bool
+) -> dict[str, DataFrame]:
+    """Each set's feature matrices. Stored ones are reused only if the same encoders made them."""
+    named = {f"feature_matrices-{label}": pair for label, pair in pairs.items()}
+    table = partial(matrix_table, spark, output)
+
+    def is_stored(name: str) -> bool:
+        facts = encoder_facts(*named[name])
+        return table(name).exists() and read_report(spark, output, name) == facts
+
+    due = {name: pair for name, pair in named.items() if not (reuse and is_stored(name))}
+    # Sets may share an encoder and so its cache, so they are encoded in turn. A picture that one
+    # set decodes is encoded for the later ones too.
+    later = [pair.picture for pair in due.values()]
+    for done, (name, pair) in enumerate(due.items(), 1):
         priced = features.priced_rows(read_input(spark, data_dir, "dataset_rows"))
-        encoded = encode_pictured(priced, read_input(spark, data_dir, "image_files"), pair, output)
-        table.write(features.examples(encoded, features.picture_then_text()), rebalance=False)
-        write_report(spark, output, name, facts)
-    return table.read()
+        files = read_input(spark, data_dir, "image_files")
+        encoded = encode_pictured(priced, files, pair, output, also_for=later[done:])
+        table(name).write(features.examples(encoded, features.picture_then_text()), rebalance=False)
+        write_report(spark, output, name, encoder_facts(*pair))
+    return {label: table(name).read() for label, name in zip(pairs, named)}
 
 
 def _dev_rmse(report: dict) -> float | None:

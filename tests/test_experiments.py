@@ -6,9 +6,11 @@ from pathlib import Path
 
 import numpy as np
 
+from dishworth.imaging import pixels
 from dishworth.models.runs import Run
 from dishworth.operators.batches import small_result
 from dishworth.plans import evaluation, experiments, monitoring, pricing
+from dishworth.plans.steps import matrix_table
 from dishworth.sources.inputs import read_input
 from dishworth.streaming.models import stream_training_monitor
 from tests import brute_force
@@ -75,6 +77,22 @@ def test_encoder_sets_are_compared_and_their_matrices_reused(spark, odd_dir, tmp
     assert_same_rows(second, first, 1e-5)
 
 
+def test_sets_share_one_decoding_and_keep_their_own_vectors(spark, odd_dir, tmp_path, monkeypatch):
+    decoded, decode = spark.sparkContext.accumulator(0), pixels.open_picture
+    monkeypatch.setitem(pixels.DECODERS, "builtin", lambda data: decoded.add(1) or decode(data))
+
+    def encode(**sets: list[str]) -> tuple[int, list[dict]]:
+        output, before = str(tmp_path / "-".join(sets)), decoded.value
+        experiments.compare_encoder_sets(spark, odd_dir, output, encoder_sets=sets, models=())
+        matrix = matrix_table(spark, output, "feature_matrices-plain").read()
+        return decoded.value - before, rows_of(matrix)
+
+    for_one, alone = encode(plain=["text", "plain"])
+    for_both, shared = encode(usual=["text", "picture"], plain=["text", "plain"])
+    assert for_both == for_one > 0
+    assert_same_rows(shared, alone)
+
+
 def test_new_dishes_are_priced_by_a_saved_model(spark, large_sample_dir, tmp_path, output):
     priced = rows_of(pricing.price_new_crawl(spark, large_sample_dir, output))
     dishes = {(r["file_path"], r["menu_row"]): r for r in brute_force.csv_records(large_sample_dir)}
