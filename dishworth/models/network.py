@@ -44,6 +44,11 @@ class Architecture:
     def input_width(self) -> int:
         return self.txt_width + self.img_width
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether the inputs reach the layer normalisation as they are."""
+        return not (self.projection or self.gated or any(self.encoders))
+
     @property
     def hidden_layers(self) -> list[str]:
         return ["hidden" if i == 0 else f"hidden_{i + 1}" for i in range(len(self.hidden))]
@@ -131,6 +136,8 @@ class Network:
 
     def fuse(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The `joined` modalities, the gate's `shares` if it has one, and the `fused` result."""
+        if self.architecture.is_plain:
+            return {"joined": inputs, "fused": inputs}
         trace, ends = {}, []
         for tower, rows in self._tower_inputs(inputs):
             for name, _, activation in tower:
@@ -196,6 +203,8 @@ class Network:
         standard = trace["standard"]
         slopes.weights["norm"][:, 0] = (slope * standard).sum(axis=0)
         slopes.biases["norm"][:] = slope.sum(axis=0)
+        if self.architecture.is_plain:
+            return slopes.parameters
         slope *= self.weights["norm"][:, 0]
         along = (slope * standard).mean(axis=1, keepdims=True)
         slope -= slope.mean(axis=1, keepdims=True)

@@ -44,7 +44,10 @@ def train_and_evaluate_run(
     A model that stored no prediction has no rows and no rank, and misses every test item.
     """
     run = Run.start(spark, output_dir, run_id)
-    outcomes = train_models(spark, data_dir, run.output, unquote(run.run_id), models, config)
+    # Boosting is many short jobs, between which a network's epochs keep the cores busy.
+    outcomes = train_models(
+        spark, data_dir, run.output, unquote(run.run_id), models, config, at_once=FITS_AT_ONCE
+    )
     submissions, dataset = run.submissions(), read_input(spark, data_dir, "dataset_rows")
     audit = scoring.audit(submissions, dataset).select("model", "missing_items", "wrong_labels")
     return (

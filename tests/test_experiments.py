@@ -2,11 +2,13 @@
 
 import json
 import math
+import threading
 from pathlib import Path
 
 import numpy as np
 
 from dishworth.imaging import pixels
+from dishworth.models import catalog
 from dishworth.models.runs import Run
 from dishworth.operators.batches import small_result
 from dishworth.plans import evaluation, experiments, monitoring, pricing
@@ -49,6 +51,18 @@ def test_a_run_is_judged_and_monitored_from_its_own_output(spark, sample_dir, ou
     assert (rounds.best_round, rounds.best_score) == (trees["best_epoch"], trees["best_loss"])
 
 
+def test_a_runs_models_are_fitted_side_by_side(spark, odd_dir, monkeypatch):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def waiting_baseline(*given):
+        both_started.wait()
+        return catalog.mean_baseline(*given)
+
+    monkeypatch.setattr(catalog, "MODELS", dict.fromkeys("ab", waiting_baseline))
+    summary = by_model(experiments.train_and_evaluate_run(spark, odd_dir, models=["a", "b"]))
+    assert summary["a"]["row_count"] == summary["b"]["row_count"] > 0
+
+
 def test_predictions_come_back_from_csv_unchanged_and_once(spark, output):
     ids = ["", " a ", 'b,"c"', "d\r\ne\rf\ng", "\\", "#", "null", "🍝"]
     prices = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300, -0.0, 850.0]
