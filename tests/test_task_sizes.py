@@ -13,8 +13,9 @@ from dishworth.operators import evaluation, pictures, skew
 from dishworth.operators.batches import fold_batches
 from dishworth.operators.recrawls import repeated_item_keys
 from dishworth.plans import datasets, merges
+from dishworth.plans.steps import zoned_table
 from dishworth.storage.workspace import materialize
-from tests.support import EPOCH, assert_same_rows, rows_of
+from tests.support import EPOCH, assert_same_rows, rows_of, write_inputs
 
 
 def test_only_repeated_keys_reach_the_distinct_counts(spark):
@@ -79,6 +80,18 @@ def test_a_larger_input_is_shuffled_wider_to_the_same_rows(spark, odd_dir, monke
     assert int(own.conf.get(session.INITIAL_PARTITIONS)) >= stored / 500 > 8
 
 
+def test_a_small_delivery_is_merged_as_wide_as_the_stored_menus(
+    spark, odd_dir, tmp_path, output, monkeypatch
+):
+    merged = rows_of(merges.upsert_recrawled_menus(spark, odd_dir, output))
+    own, delivery = spark.newSession(), write_inputs(tmp_path / "delivery", csv_files=[])
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 200)
+    again = merges.upsert_recrawled_menus(own, delivery, output)
+    assert_same_rows(again, [row | {"action": "kept"} for row in merged])
+    stored = evaluation.estimated_bytes(zoned_table(own, output, "current_menus").read())
+    assert int(own.conf.get(session.INITIAL_PARTITIONS, "8")) >= stored / 200 > 8
+
+
 def test_a_chosen_shuffle_width_stays(spark):
     own = spark.newSession()
     own.conf.set(session.INITIAL_PARTITIONS, 3)
